@@ -1,20 +1,24 @@
-"""Sales lines: current orders left-joined to their current items.
+"""Extracts and totals of sales lines.
 
-An order without items gives one line with null item columns, and an item without its order gives
-none. Every order status counts.
+The operators take any table of lines, such as the stored wide table, and read only the columns
+and time range that they need from it. The queries apply them to the current orders left-joined to
+their current items: an order without items gives one line with null item columns, and an item
+without its order gives none. Every order status counts.
 """
 
 from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.entities import CUSTOMERS, ORDER_ITEMS, ORDERS
-from tillhouse.functions.money import as_total
+from tillhouse.frames import Names, names
 from tillhouse.functions.times import time_literal
 from tillhouse.operators.joins import Strategy, attach_children, lookup, with_strategy
+from tillhouse.operators.skew import HotKeys
+from tillhouse.plans.models import LINE_KEY, SALES_INPUTS
 from tillhouse.sources.feeds import Feeds
 
 SALES_COLUMNS = (
@@ -28,31 +32,63 @@ SALES_COLUMNS = (
 )
 
 
+def ordered_within(lines: DataFrame, start: date, end: date | None = None) -> DataFrame:
+    """The lines ordered from ``start`` on, up to but excluding ``end`` if there is one."""
+    ordered_at = F.col("order_timestamp")
+    since = lines.where(ordered_at >= time_literal(start))
+    return since if end is None else since.where(ordered_at < time_literal(end))
+
+
+def newest(rows: DataFrame, count: int, tie_break: Names = LINE_KEY) -> DataFrame:
+    """The last ``count`` rows by order time. Ties go to the lower ids, so it is repeatable."""
+    return rows.orderBy(F.desc_nulls_last("order_timestamp"), *names(tie_break)).limit(count)
+
+
+def with_email(
+    rows: DataFrame, customers: DataFrame, strategy: Strategy = "auto", hot: HotKeys | None = None
+) -> DataFrame:
+    """The orders or lines of known customers, with their email. ``strategy`` picks the join."""
+    emails = with_strategy(customers.select("customer_id", "email"), strategy)
+    return lookup(rows, emails, "customer_id", how="inner", spread_by="order_id", hot=hot)
+
+
+def count_grain(lines: DataFrame) -> DataFrame:
+    """The number of lines, and of their distinct items and orders."""
+    return lines.select(
+        F.count("*").alias("row_count"),
+        F.count_distinct("order_item_id").alias("distinct_items"),
+        F.count_distinct("order_id").alias("distinct_orders"),
+        F.count_if(F.col("order_item_id").isNull()).alias("itemless_rows"),
+    )
+
+
+def sales_per_customer(lines: DataFrame) -> DataFrame:
+    """The number of lines and the total sales of every customer id."""
+    return lines.groupBy("customer_id").agg(
+        F.count("*").alias("order_item_count"), F.sum("line_amount").alias("total_sales")
+    )
+
+
 def current_lines(feeds: Feeds, orders: DataFrame | None = None) -> DataFrame:
     """The lines of all current orders, or of the given ones."""
-    items = feeds.current(ORDER_ITEMS).select(
-        "order_id", "order_item_id", "product_id", "quantity", "unit_price", "line_amount"
-    )
     return attach_children(
         feeds.current(ORDERS) if orders is None else orders,
-        items,
+        feeds.current(ORDER_ITEMS).select(*SALES_INPUTS[ORDER_ITEMS]),
         "order_id",
         spread_by="order_item_id",
         hot=feeds.hot_keys(ORDER_ITEMS, "order_id"),
     )
 
 
-def orders_with_item_totals(feeds: Feeds) -> DataFrame:
-    """Current orders with their ``item_count`` and ``item_total``, both null without items.
+def with_item_totals(orders: DataFrame, items: DataFrame) -> DataFrame:
+    """Add each order's ``line_count``, which is 1 without items, and its ``item_total``.
 
     Reports that need no single item start here, as the items are summed before they are joined.
     """
-    totals = (
-        feeds.current(ORDER_ITEMS)
-        .groupBy("order_id")
-        .agg(F.count("*").alias("item_count"), F.sum("line_amount").alias("item_total"))
+    totals = items.groupBy("order_id").agg(
+        F.count("*").alias("line_count"), F.sum("line_amount").alias("item_total")
     )
-    return feeds.current(ORDERS).join(totals, "order_id", "left")
+    return orders.join(totals, "order_id", "left").fillna({"line_count": 1})
 
 
 def sales_lines(spark: SparkSession, source: str) -> DataFrame:
@@ -62,63 +98,49 @@ def sales_lines(spark: SparkSession, source: str) -> DataFrame:
 
 def sales_since(spark: SparkSession, source: str, start: date = date(2026, 6, 1)) -> DataFrame:
     """The lines ordered on or after a day."""
-    lines = current_lines(Feeds(spark, source))
-    return lines.where(F.col("order_timestamp") >= time_literal(start)).select(*SALES_COLUMNS)
+    return ordered_within(current_lines(Feeds(spark, source)), start).select(*SALES_COLUMNS)
 
 
 def sales_between(
     spark: SparkSession, source: str, start: date = date(2026, 6, 1), end: date = date(2026, 7, 1)
 ) -> DataFrame:
     """The lines ordered from ``start`` up to but excluding ``end``, without their item id."""
-    ordered_at = F.col("order_timestamp")
-    in_range = (ordered_at >= time_literal(start)) & (ordered_at < time_literal(end))
-    return current_lines(Feeds(spark, source)).where(in_range).select(*SALES_COLUMNS[1:])
+    lines = ordered_within(current_lines(Feeds(spark, source)), start, end)
+    return lines.select(*SALES_COLUMNS).drop("order_item_id")
 
 
 def sales_preview(spark: SparkSession, source: str, rows: int = 1000) -> DataFrame:
-    """The newest lines, in a total order so that the preview is repeatable."""
+    """The newest lines, as a repeatable preview."""
     feeds = Feeds(spark, source)
-    newest_first = [F.desc_nulls_last("order_timestamp"), "order_id"]
     # Every order has at least one line, so the newest lines belong to as many newest orders.
-    orders = feeds.current(ORDERS).orderBy(*newest_first).limit(rows)
-    lines = current_lines(feeds, orders).orderBy(*newest_first, "order_item_id").limit(rows)
-    return lines.select(*SALES_COLUMNS, "order_timestamp")
+    lines = current_lines(feeds, newest(feeds.current(ORDERS), rows, "order_id"))
+    return newest(lines, rows).select(*SALES_COLUMNS, "order_timestamp")
 
 
 def lines_with_customer(spark: SparkSession, source: str, strategy: Strategy = "auto") -> DataFrame:
-    """The lines of known customers, with the email address. ``strategy`` picks how they join."""
+    """The lines of known customers, with the email address. Spark picks the join by default."""
     feeds = Feeds(spark, source)
-    orders = lookup(
-        feeds.current(ORDERS),
-        with_strategy(feeds.current(CUSTOMERS).select("customer_id", "email"), strategy),
-        "customer_id",
-        how="inner",
-        spread_by="order_id",
-        hot=feeds.hot_keys(ORDERS, "customer_id"),
-    )
+    hot = feeds.hot_keys(ORDERS, "customer_id")
+    orders = with_email(feeds.current(ORDERS), feeds.current(CUSTOMERS), strategy, hot)
     lines = current_lines(feeds, orders)
     return lines.select("order_id", "order_item_id", "customer_id", "line_amount", "email")
 
 
+def lines_with_customer_broadcast(spark: SparkSession, source: str) -> DataFrame:
+    """The same rows with the customers broadcast, provided that their files are small enough."""
+    return lines_with_customer(spark, source, "broadcast")
+
+
+def lines_with_customer_merge(spark: SparkSession, source: str) -> DataFrame:
+    """The same rows through a sort-merge join, which holds neither side in memory."""
+    return lines_with_customer(spark, source, "merge")
+
+
 def grain_profile(spark: SparkSession, source: str) -> DataFrame:
     """Count the lines, and their distinct items and orders, to confirm one row per item."""
-    return current_lines(Feeds(spark, source)).select(
-        F.count("*").alias("row_count"),
-        F.count_distinct("order_item_id").alias("distinct_items"),
-        F.count_distinct("order_id").alias("distinct_orders"),
-        F.count_if(F.col("order_item_id").isNull()).alias("itemless_rows"),
-    )
+    return count_grain(current_lines(Feeds(spark, source)))
 
 
 def customer_sales(spark: SparkSession, source: str) -> DataFrame:
-    """The number of lines and the total sales of every customer id."""
-    per_customer = orders_with_item_totals(Feeds(spark, source)).groupBy("customer_id")
-    return per_customer.agg(
-        F.sum(line_count()).alias("order_item_count"),
-        as_total(F.sum("item_total")).alias("total_sales"),
-    )
-
-
-def line_count() -> Column:
-    """An order's number of lines from its ``item_count``: an itemless order still has one."""
-    return F.coalesce("item_count", F.lit(1))
+    """The number of lines and the total sales of every customer id, known or not."""
+    return sales_per_customer(current_lines(Feeds(spark, source)))

@@ -5,10 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.analytics.lines import line_count
+from tillhouse.analytics.lines import with_item_totals
 from tillhouse.entities import CUSTOMERS, EMPLOYEES, ORDER_ITEMS, ORDERS, PRODUCTS, SALES, STORES
 from tillhouse.functions.keys import attribute_or_unknown
-from tillhouse.functions.money import as_total, total_or_zero
+from tillhouse.functions.money import as_total
 from tillhouse.functions.times import month_start, month_text
 from tillhouse.operators.intervals import valid_at
 from tillhouse.operators.scd2 import current_versions
@@ -44,17 +44,12 @@ def category_sales_monthly(spark: SparkSession, source: str) -> DataFrame:
 def sales_then_and_now(spark: SparkSession, source: str) -> DataFrame:
     """Sales by the province where the customer lived when ordering and where they live now."""
     replay = Replay.of(spark, source, [*SALES, CUSTOMERS])
-    item_totals = (
-        replay.silver(ORDER_ITEMS)
-        .groupBy("order_id")
-        .agg(F.count("*").alias("item_count"), F.sum("line_amount").alias("item_total"))
-    )
-    orders = replay.silver(ORDERS).join(item_totals, "order_id", "left")
+    orders = with_item_totals(replay.silver(ORDERS), replay.silver(ORDER_ITEMS))
     province = attribute_or_unknown("customer_sk", "customer_province")
     then = (
         replay.as_ordered(orders, CUSTOMERS, ["customer_province"])
         .groupBy("customer_id", province.alias("province_then"))
-        .agg(F.sum(line_count()).alias("lines"), F.sum("item_total").alias("sales"))
+        .agg(F.sum("line_count").alias("lines"), F.sum("item_total").alias("sales"))
     )
     return (
         then.join(current_versions(replay.dimension(CUSTOMERS)), "customer_id", "left")

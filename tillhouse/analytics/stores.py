@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillhouse.analytics.lines import orders_with_item_totals
+from tillhouse.analytics.lines import with_item_totals
 from tillhouse.entities import ORDER_ITEMS, ORDERS, PRODUCTS, STORES
 from tillhouse.functions.money import as_total, total_or_zero
 from tillhouse.operators.changes import top_per_key
@@ -18,7 +18,7 @@ def store_sales_rollup(spark: SparkSession, source: str) -> DataFrame:
     feeds = Feeds(spark, source)
     # Orders and sales add up across levels, so only these pairs are copied to each level.
     per_buyer = (
-        orders_with_item_totals(feeds)
+        with_item_totals(feeds.current(ORDERS), feeds.current(ORDER_ITEMS))
         .groupBy("store_id", "customer_id")
         .agg(F.count("*").alias("orders"), F.sum("item_total").alias("sales"))
     )

@@ -190,3 +190,8 @@ FOREIGN_KEYS = (
     (ORDER_ITEMS, ORDERS),
     (ORDER_ITEMS, PRODUCTS),
 )
+
+
+def foreign_keys(entity: Entity) -> list[str]:
+    """The columns with which a table refers to its parents."""
+    return [parent.key for child, parent in FOREIGN_KEYS if child == entity]

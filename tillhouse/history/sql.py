@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from tillhouse.entities import CUSTOMERS, EMPLOYEES, ENTITIES, ORDERS, PRODUCTS, STORES
+from tillhouse.history.timelines import MILESTONES
 from tillhouse.sql import (
     OPEN_END,
     batches,
@@ -22,6 +23,14 @@ _CHANGED_PRODUCT_COLUMNS = ", ".join(
     f"if(o.{name} IS DISTINCT FROM n.{name}, '{name}', NULL)" for name in PRODUCTS.columns
 )
 
+
+def _first_reached(status: str) -> str:
+    return f"""(
+        SELECT min(updated_timestamp) FROM order_changes c
+        WHERE c.order_id = o.order_id AND op <> 'D' AND {folded("order_status")} = '{status}'
+        ) AS {status}_at"""
+
+
 TIME_TRAVEL = query(
     f"""SELECT {", ".join(ORDERS.columns)}, run AS loaded_batch,
             order_id IN (SELECT order_id FROM orders_taken WHERE run > 2) AS changed_since
@@ -62,6 +71,27 @@ PRODUCT_STATE_DIFF = query(
     {"followed": "SELECT run, lead(run) OVER (ORDER BY run) AS next_run FROM runs"},
 )
 
+SALES_RESTATEMENT = query(
+    """SELECT run AS batch_no, order_month,
+            order_count - lag(order_count, 1, 0) OVER by_run AS order_change,
+            order_total - lag(order_total, 1, 0) OVER by_run AS amount_change,
+            order_count, order_total
+        FROM months WINDOW by_run AS (PARTITION BY order_month ORDER BY run)
+        QUALIFY order_change <> 0 OR amount_change <> 0""",
+    batches([ORDERS]),
+    states(ORDERS),
+    {
+        "dated": """
+            SELECT run, strftime(order_timestamp, '%Y-%m') AS order_month, order_id, total_amount
+            FROM orders_states WHERE order_timestamp IS NOT NULL""",
+        "months": """
+            SELECT run, order_month, count(order_id) AS order_count,
+                coalesce(sum(total_amount), 0) AS order_total
+            FROM (FROM runs, (SELECT DISTINCT order_month FROM dated))
+            LEFT JOIN dated USING (run, order_month) GROUP BY run, order_month""",
+    },
+)
+
 LOAD_HISTORY = query(
     union(
         f"""SELECT '{e.silver_name}' AS table_name, run AS batch_no,
@@ -146,3 +176,10 @@ ORDER_STATUS_FLOW = query(
             FROM starts WINDOW in_log AS (PARTITION BY order_id ORDER BY change_seq)""",
     },
 )
+
+ORDER_MILESTONES = query(
+    f"""SELECT order_id, order_timestamp, {folded("order_status")} AS status,
+            {", ".join(map(_first_reached, MILESTONES))}
+        FROM current_orders o""",
+    current(ORDERS),
+)

@@ -17,6 +17,9 @@ from tillhouse.operators.scd2 import current_versions, is_open, versions_as_of,
 from tillhouse.plans.replay import Replay
 from tillhouse.sources.feeds import Feeds
 
+# The statuses that an order can move on to after it is placed.
+MILESTONES = ("shipped", "completed", "cancelled", "returned")
+
 
 def point_in_time_join(spark: SparkSession, source: str) -> DataFrame:
     """Each current order with the legacy address that was valid when it was placed.
@@ -97,11 +100,9 @@ def order_status_flow(spark: SparkSession, source: str) -> DataFrame:
     A move is timed only if both stays have a stamp and time doesn't run backwards.
     """
     feeds = Feeds(spark, source)
-    statuses = (
-        feeds.changes(ORDERS)
-        .where(~is_delete())
-        .select("order_id", "change_seq", folded("order_status").alias("status"), "updated_timestamp")
-        .dropna(subset="status")
+    written = feeds.changes(ORDERS).where(~is_delete()).withColumn("status", folded("order_status"))
+    statuses = written.select("order_id", "change_seq", "status", "updated_timestamp").dropna(
+        subset="status"
     )
     hot = feeds.hot_keys(ORDERS, "order_id")
     stays = collapse_runs(statuses, "order_id", "change_seq", "status", hot)
@@ -117,3 +118,21 @@ def order_status_flow(spark: SparkSession, source: str) -> DataFrame:
             F.max(seconds).alias("max_seconds"),
         )
     )
+
+
+def order_milestones(spark: SparkSession, source: str) -> DataFrame:
+    """One row per current order, with its status and when it first reached each milestone.
+
+    The order dimension sees only the status at each refresh; the log has those in between too.
+    """
+    status, exists = folded("order_status"), ~is_delete()
+    first_reached = [
+        F.min(F.when(exists & (status == name), F.col("updated_timestamp"))).alias(f"{name}_at")
+        for name in MILESTONES
+    ]
+    last = F.struct(exists.alias("exists"), "order_timestamp", status.alias("status"))
+    changes = Feeds(spark, source).changes(ORDERS)
+    orders = changes.groupBy("order_id").agg(F.max_by(last, "change_seq").alias("last"), *first_reached)
+    return orders.where("last.exists").select(
+        "order_id", "last.order_timestamp", "last.status", *[f"{name}_at" for name in MILESTONES]
+    )

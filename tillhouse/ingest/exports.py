@@ -93,8 +93,12 @@ def migration_audit(
     feeds = Feeds(spark, source)
     dump = feeds.table("csv_records").where(F.col("export_name") == export_name)
     moved = F.col("batch_no") <= moved_in_batch
+
+    def dumped(entity: Entity) -> DataFrame:
+        return sound_unique_rows(_parsed(dump, entity).select(*entity.columns, "reason"), entity.key)
+
     return reconcile_tables(
-        {entity: accepted_records(dump, entity) for entity in ENTITIES},
+        dict(zip(ENTITIES, for_each(spark, ENTITIES, dumped), strict=True)),
         {e: current_rows(feeds.changes(e).where(moved), e.key) for e in ENTITIES},
     )
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 from dataclasses import dataclass, field
+from functools import partial
 from typing import Literal
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,11 +13,10 @@ from pyspark.sql.types import DecimalType
 
 from tillhouse.entities import ENTITIES, TOTAL, Entity
 from tillhouse.frames import labelled, small_table, union_all
-from tillhouse.operators.constraints import is_sound, mark_duplicates
-from tillhouse.session import materialize
+from tillhouse.operators.constraints import count_faults
 from tillhouse.sources import files
 from tillhouse.sources.csv import parse_records, read_lines
-from tillhouse.sources.tables import Table
+from tillhouse.sources.tables import Faults, Table
 
 
 @dataclass(frozen=True)
@@ -26,7 +26,7 @@ class TableLoad:
     entity: Entity
     table: Table
     status: Literal["loaded", "failed", "missing", "skipped"]
-    faults: dict[str, int] = field(default_factory=dict)
+    faults: Faults = field(default_factory=dict)
 
 
 def load_export(spark: SparkSession, folder: str, target: str) -> list[TableLoad]:
@@ -67,14 +67,9 @@ def audit_load(spark: SparkSession, loads: list[TableLoad]) -> DataFrame:
 
 
 def _load_table(lines: DataFrame, entity: Entity, table: Table) -> TableLoad:
-    parsed = parse_records(lines, entity).select("line_no", *entity.columns, "reason")
-    records = materialize(parsed, f"{entity.name}-records")
-    bad = mark_duplicates(records, entity.key, spread_by="line_no").where(~is_sound())
-    faults = dict(bad.groupBy("reason").count().collect())
-    if faults:
-        return TableLoad(entity, table, "failed", faults)
-    table.replace(records.select(*entity.columns))
-    return TableLoad(entity, table, "loaded")
+    records = parse_records(lines, entity).select(*entity.columns, "reason")
+    faults = table.replace_if_sound(records, entity.columns, partial(count_faults, key=entity.key))
+    return TableLoad(entity, table, "failed" if faults else "loaded", faults)
 
 
 def _audited(load: TableLoad) -> DataFrame:

@@ -3,14 +3,13 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.entities import CUSTOMERS, FACT_DIMENSIONS, FACT_SOURCES, Entity
 from tillhouse.frames import join_null_safe, union_all
-from tillhouse.functions.keys import UNKNOWN
+from tillhouse.functions.keys import UNKNOWN, surrogate_key
 from tillhouse.operators.changes import latest_per_key
 from tillhouse.operators.incremental import upsert_evolving
 from tillhouse.operators.joins import lookup
@@ -18,8 +17,8 @@ from tillhouse.operators.ordered import collapse_runs
 from tillhouse.operators.scd2 import is_open, until, with_end_as_text
 from tillhouse.operators.skew import find_hot_keys
 from tillhouse.plans import models
+from tillhouse.plans.builds import silver_runs
 from tillhouse.plans.replay import Replay
-from tillhouse.plans.run import runs_from_scratch
 from tillhouse.plans.warehouse import Warehouse
 from tillhouse.session import materialize, scratch_folder
 from tillhouse.sources.feeds import Feeds
@@ -99,16 +98,43 @@ def late_dimension_repair(spark: SparkSession, source: str) -> DataFrame:
     return repairs.read()
 
 
+def inferred_members(spark: SparkSession, source: str) -> DataFrame:
+    """Stand-in dimension rows for the ids that sales refer to but no run ever loaded.
+
+    Each is valid from its first sale, so those sales can stay apart instead of all being unknown.
+    Its key is the one that the member would get without an update time.
+    """
+    replay = Replay.of(spark, source, FACT_SOURCES)
+    references = [F.col(entity.key).alias(entity.singular) for entity in FACT_DIMENSIONS]
+    member = ["dimension", "business_id"]
+    referred = (
+        replay.lines()
+        .unpivot(["order_timestamp", "line_amount"], references, *member)
+        .dropna(subset="business_id")
+        .groupBy(*member)
+        .agg(
+            F.min("order_timestamp").alias("valid_from"),
+            F.count("*").alias("fact_rows"),
+            F.sum("line_amount").alias("line_total"),
+        )
+    )
+    loaded = union_all(
+        replay.loads[entity].taken().select(F.lit(entity.singular), entity.key).toDF(*member)
+        for entity in FACT_DIMENSIONS
+    )
+    unknown = referred.join(loaded, member, "left_anti")
+    return unknown.withColumn("surrogate_key", surrogate_key("business_id"))
+
+
 def silver_rebuild(spark: SparkSession, source: str) -> DataFrame:
     """Make the last customer run a full rebuild and show which changes the dimension then misses.
 
     A rebuild dates every row back to its creation, which is never after its open version's start.
     """
-    *earlier, last = runs_from_scratch(spark, source, [CUSTOMERS])
-    for run in [*earlier, replace(last, rebuild=True)]:
-        run.advance(CUSTOMERS)
+    for run in silver_runs(Feeds(spark, source), CUSTOMERS, rebuild_last=True):
+        run.merge_dimension(CUSTOMERS)
     histories = (
-        last.warehouse.dimension(CUSTOMERS)
+        run.warehouse.dimension(CUSTOMERS)
         .read()
         .groupBy("customer_id")
         .agg(
@@ -117,7 +143,7 @@ def silver_rebuild(spark: SparkSession, source: str) -> DataFrame:
             F.max(F.when(is_open(), F.col("valid_from"))).alias("open_valid_from"),
         )
     )
-    rebuilt = last.silver(CUSTOMERS).select(
+    rebuilt = run.silver(CUSTOMERS).select(
         "customer_id", models.version_key(CUSTOMERS).alias("silver_sk")
     )
     status = (

@@ -52,6 +52,18 @@ LATE_DIMENSION_REPAIR = query(
     FACT,
 )
 
+INFERRED_MEMBERS = query(
+    union(
+        f"""SELECT '{e.singular}' AS dimension, {e.key} AS business_id,
+                min(order_timestamp) AS valid_from, count(*) AS fact_rows,
+                sum(line_amount) AS line_total, md5({e.key}::VARCHAR) AS surrogate_key
+            FROM wide ANTI JOIN {e.dimension_name} USING ({e.key})
+            WHERE {e.key} IS NOT NULL GROUP BY {e.key}"""
+        for e in FACT_DIMENSIONS
+    ),
+    FACT,
+)
+
 SILVER_REBUILD = query(
     """SELECT customer_id, count(*) AS version_count, last(v.sk ORDER BY v.run) AS open_sk,
             last(v.since ORDER BY v.run) AS open_valid_from, r.sk AS silver_sk,

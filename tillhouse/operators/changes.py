@@ -59,15 +59,17 @@ def apply_changes(state: DataFrame | None, changes: DataFrame, key: Names) -> Da
 
 
 def compare_states(
-    before: DataFrame, after: DataFrame, key: Names, columns: Sequence[str]
+    before: DataFrame, after: DataFrame, key: Names, columns: Sequence[str], null_keys: bool = False
 ) -> DataFrame:
     """One row per key of either state, with ``before``, ``after`` and their ``change_type``.
 
-    The two images are structs of ``columns``, null where the key is absent.
+    The two images are structs of ``columns``, null where the key is absent. With ``null_keys``,
+    null is a key value like any other, at the price of shuffling states partitioned by key again.
     """
     old = before.select(*names(key), F.struct(*columns).alias("before"))
     new = after.select(*names(key), F.struct(*columns).alias("after"))
-    return join_null_safe(old, new, key, "full").withColumn("change_type", change_type())
+    both = join_null_safe(old, new, key, "full") if null_keys else old.join(new, names(key), "full")
+    return both.withColumn("change_type", change_type())
 
 
 def change_type() -> Column:

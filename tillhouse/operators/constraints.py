@@ -21,10 +21,9 @@ def is_sound() -> Column:
 
 def broken_constraint(entity: Entity) -> Column:
     """``length`` if some text is over its limit, else ``null_key`` without a key, else null."""
-    too_long = any_of(
-        F.length(field.name) > field.max_length for field in entity.fields if field.max_length
-    )
-    return F.when(too_long, "length").when(F.col(entity.key).isNull(), "null_key")
+    limited = [field for field in entity.fields if field.max_length]
+    too_long = " OR ".join(f"length({field.name}) > {field.max_length}" for field in limited)
+    return F.when(F.expr(too_long or "false"), "length").when(F.isnull(entity.key), "null_key")
 
 
 def mark_duplicates(rows: DataFrame, key: Names, *, spread_by: Names) -> DataFrame:
@@ -38,10 +37,19 @@ def mark_duplicates(rows: DataFrame, key: Names, *, spread_by: Names) -> DataFra
 def sound_unique_rows(rows: DataFrame, key: Names) -> DataFrame:
     """The rows that :func:`mark_duplicates` would leave without a reason, in a single pass."""
     sound = rows.where(is_sound()).drop("reason")
+    others = [name for name in sound.columns if name not in names(key)]
     grouped = sound.groupBy(*names(key)).agg(
-        F.count("*").alias("_copies"), F.first(F.struct(*sound.columns)).alias("_row")
+        F.count("*").alias("_copies"), F.first(F.struct(*others)).alias("_row")
     )
-    return grouped.where(F.col("_copies") == 1).select("_row.*")
+    unique = grouped.where(F.col("_copies") == 1).select(*names(key), "_row.*")
+    return unique.select(*sound.columns)
+
+
+def count_faults(rows: DataFrame, key: str) -> dict[str, int]:
+    """How many rows :func:`mark_duplicates` would leave with each reason."""
+    groups = rows.groupBy("reason", F.when(is_sound(), F.col(key))).count()
+    reason = F.coalesce("reason", F.when(F.col("count") > 1, "duplicate_key")).alias("reason")
+    return dict(groups.groupBy(reason).agg(F.sum("count")).dropna().collect())
 
 
 def constraint_violations(rows: DataFrame, entity: Entity) -> DataFrame:

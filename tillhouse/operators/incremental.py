@@ -5,6 +5,8 @@ The merging operators take ``(stored, changes, key)``, with None for a table not
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -12,14 +14,14 @@ from tillhouse.frames import Names, join_null_safe, names
 from tillhouse.functions.times import LOWEST_MARK, time_literal
 
 
-def high_water_mark(rows: DataFrame, stamp: str) -> DataFrame:
-    """One row with the table's greatest stamp, or the lowest mark if it has none."""
-    return rows.select(F.coalesce(F.max(stamp), time_literal(LOWEST_MARK)).alias("high_water_mark"))
+def high_water_mark(rows: DataFrame, stamp: str) -> datetime:
+    """The table's greatest stamp, or the lowest mark if it has none."""
+    return rows.agg(F.max(stamp)).first()[0] or LOWEST_MARK
 
 
-def newer_than_target(source: DataFrame, target: DataFrame, stamp: str) -> DataFrame:
-    """The source rows stamped strictly after the target's high-water mark."""
-    return source.where(F.col(stamp) > high_water_mark(target, stamp).scalar())
+def newer_than(source: DataFrame, stamp: str, mark: datetime) -> DataFrame:
+    """The rows stamped strictly after a mark. Equal, earlier and null stamps are skipped."""
+    return source.where(F.col(stamp) > time_literal(mark))
 
 
 def upsert(stored: DataFrame | None, changes: DataFrame, key: Names) -> DataFrame:

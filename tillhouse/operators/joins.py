@@ -6,7 +6,7 @@ id), and finds the hot keys itself. Pass ``hot`` where they are cheaper to find
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 from typing import Literal
 
 from pyspark.sql import Column, DataFrame
@@ -73,13 +73,17 @@ def attach_children(
 
 
 def denormalize(
-    base: DataFrame, lookups: Iterable[tuple[DataFrame, str]], *, spread_by: Names
+    base: DataFrame,
+    lookups: Iterable[tuple[DataFrame, str]],
+    *,
+    spread_by: Names,
+    hot: Mapping[str, HotKeys] | None = None,
 ) -> DataFrame:
     """Left-join each ``(members, key)`` in turn. A key may come from an earlier lookup."""
     joined = base
     for members, key in lookups:
-        hot = find_hot_keys(base if key in base.columns else joined, key)
-        joined = lookup(joined, members, key, spread_by=spread_by, hot=hot)
+        of_key = hot[key] if hot else find_hot_keys(base if key in base.columns else joined, key)
+        joined = lookup(joined, members, key, spread_by=spread_by, hot=of_key)
     return joined
 
 

@@ -2,7 +2,9 @@
 
 A change can be loaded only by the run that delivers it: if it loses to a later change then, it
 loses for good, and if the mark passes it by, the mark never comes down again. The marks in turn
-depend only on each run's newest stamp. So any number of runs costs two passes over the log.
+depend only on each run's newest stamp. So any number of runs costs one shuffle of the log.
+
+``hot`` are the log's hot keys, where the caller knows them already.
 """
 
 from __future__ import annotations
@@ -16,20 +18,16 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.times import LOWEST_MARK, time_literal
 from tillhouse.operators.changes import is_delete, latest_per_key
-from tillhouse.operators.skew import find_hot_keys
+from tillhouse.operators.skew import HotKeys, find_hot_keys, fits_one_task
 
 
-def run_winners(changes: DataFrame, key: str, run: str) -> DataFrame:
+def run_winners(changes: DataFrame, key: str, run: str, hot: HotKeys | None = None) -> DataFrame:
     """The changes that are their key's last at the end of their own run, deletes included.
 
     The result has at most one row per key and run, and is partitioned by key.
     """
-    if find_hot_keys(changes, key):
-        changes = latest_per_key(changes, [key, run], "change_seq")
-    in_order = Window.partitionBy(key).orderBy(run, F.desc("change_seq"))
-    to_beat = F.max("change_seq").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-    wins = F.coalesce(F.col("change_seq") > to_beat, F.lit(True))
-    return changes.withColumn("_wins", wins).where("_wins").drop("_wins")
+    hot = find_hot_keys(changes, key) if hot is None else hot
+    return _with_wins(changes, key, run, hot).where("_wins").drop("_wins")
 
 
 @dataclass(frozen=True)
@@ -68,12 +66,17 @@ class Loads:
 
 
 def trace_loads(
-    changes: DataFrame, key: str, run: str, stamp: str, first_run: int | None = None
+    changes: DataFrame,
+    key: str,
+    run: str,
+    stamp: str,
+    *,
+    first_run: int | None = None,
+    hot: HotKeys | None = None,
 ) -> Loads:
     """Follow one load per distinct ``run``. Name ``first_run`` if it may have had no changes."""
-    winners = run_winners(changes, key, run)
-    per_run = winners.groupBy(run).agg(F.max(F.when(~is_delete(), F.col(stamp))))
-    newest = dict(per_run.collect())
+    hot = find_hot_keys(changes, key) if hot is None else hot
+    newest = _newest_winning_stamps(changes, key, run, stamp, hot)
     if first_run is not None:
         newest.setdefault(first_run, None)
     marks, mark = {}, None
@@ -83,4 +86,34 @@ def trace_loads(
             mark = newest[number] or LOWEST_MARK
         elif newest[number] is not None:
             mark = max(mark, newest[number])
-    return Loads(winners, marks, run, stamp)
+    return Loads(run_winners(changes, key, run, hot), marks, run, stamp)
+
+
+def _with_wins(changes: DataFrame, key: str, run: str, hot: HotKeys) -> DataFrame:
+    if hot:
+        changes = latest_per_key(changes, [key, run], "change_seq")
+    in_order = Window.partitionBy(key).orderBy(run, F.desc("change_seq"))
+    to_beat = F.max("change_seq").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    return changes.withColumn("_wins", F.coalesce(F.col("change_seq") > to_beat, F.lit(True)))
+
+
+def _newest_winning_stamps(
+    changes: DataFrame, key: str, run: str, stamp: str, hot: HotKeys
+) -> dict[int, datetime | None]:
+    """For every run, the greatest stamp among its winners.
+
+    A run's newest change nearly always wins, which the changes of that one key can confirm. Only
+    where it doesn't is the whole log shuffled to find out.
+    """
+    live_stamp = F.when(~is_delete(), F.col(stamp))
+
+    def among_winners(rows: DataFrame) -> dict[int, datetime | None]:
+        per_run = _with_wins(rows, key, run, hot).groupBy(run)
+        return dict(per_run.agg(F.max(F.when(F.col("_wins"), live_stamp))).collect())
+
+    if not fits_one_task(changes):
+        guesses = changes.groupBy(run).agg(F.max(live_stamp), F.max_by(key, live_stamp)).collect()
+        confirmed = among_winners(changes.where(F.col(key).isin([id_ for _, _, id_ in guesses])))
+        if all(confirmed.get(number) == newest for number, newest, _ in guesses):
+            return {number: newest for number, newest, _ in guesses}
+    return among_winners(changes)

@@ -17,14 +17,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.frames import Names, names
-from tillhouse.session import HOT_KEY_ROWS
-from tillhouse.sources.files import reads_at_most
+from tillhouse.session import HOT_KEY_ROWS, shuffle_partitions
+from tillhouse.sources.files import input_bytes, reads_at_most
 
-# A key at the threshold shows up this often in the estimate, which puts the error near 3%.
+# A key of a task's size shows up this often in the estimate, which puts the error near 3%.
 _SIGHTINGS_AT_THRESHOLD = 1000
 # Pieces are well below a task's fair share, so that a few meeting in one task do no harm.
 _PIECES_PER_SHARE = 8
-# The usual size of a stored row. Inputs too small to hold a hot key are not examined.
+# The usual size of a stored row.
 _STORED_BYTES_PER_ROW = 32
 
 
@@ -56,24 +56,42 @@ class HotKeys:
         return F.pmod(F.xxhash64(*names(spread_by)), self.piece_count(key)).cast("int")
 
 
+def fits_one_task(rows: DataFrame) -> bool:
+    """Whether the whole input is too small to hold a hot key, so that no care is needed."""
+    return reads_at_most(rows, HOT_KEY_ROWS.of(rows.sparkSession) * _STORED_BYTES_PER_ROW)
+
+
 def find_hot_keys(rows: DataFrame, key: Names) -> HotKeys:
-    """Estimate which values of ``key``, null included, exceed a shuffle partition's fair share.
+    """Estimate which values of ``key``, null included, exceed a shuffle partition's fair share."""
+    return find_hot_keys_of_each(rows, [key])[0]
+
+
+def find_hot_keys_of_each(rows: DataFrame, keys: Sequence[Names]) -> list[HotKeys]:
+    """Like :func:`find_hot_keys` for several keys, in one scan.
 
-    Fewer values than there are shuffle partitions can do so, which bounds the answer's size.
+    Fewer values than there are shuffle partitions can exceed a fair share, which bounds the answer.
     """
-    spark = rows.sparkSession
-    least_rows = HOT_KEY_ROWS.of(spark)
-    if rows.isStreaming or reads_at_most(rows, least_rows * _STORED_BYTES_PER_ROW):
-        return HotKeys()
-    rate = min(1.0, _SIGHTINGS_AT_THRESHOLD / least_rows)
-    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    seen = rows.select(*names(key)).sample(rate, seed=0)
-    counts = seen.groupBy(F.xxhash64(*names(key)).alias("fingerprint")).count()
-    share = counts.select(F.greatest(F.sum("count") / partitions, F.lit(least_rows * rate)))
-    sizes = counts.select("fingerprint", (F.col("count") / share.scalar()).alias("shares"))
-    return HotKeys(
-        {
-            row.fingerprint: _PIECES_PER_SHARE * 2 ** math.ceil(math.log2(row.shares))
-            for row in sizes.where(F.col("shares") > 1).collect()
-        }
-    )
+    if rows.isStreaming or fits_one_task(rows):
+        return [HotKeys() for _ in keys]
+    least_rows, partitions = HOT_KEY_ROWS.of(rows.sparkSession), shuffle_partitions(rows)
+    rows_per_task = (input_bytes(rows) or 0) / _STORED_BYTES_PER_ROW / partitions
+    rate = min(1.0, _SIGHTINGS_AT_THRESHOLD / max(least_rows, rows_per_task))
+
+    # A constant stands last, as one more key: its count is the size of the sample.
+    fingerprints = F.array(*[F.xxhash64(*names(key)) for key in keys], F.lit(0))
+    seen = rows.select(fingerprints.alias("all")).sample(rate, seed=0)
+    counts = seen.select(F.posexplode("all")).groupBy("pos", "col").count()
+    frequent = counts.where(F.col("count") > least_rows * rate).orderBy(F.desc("count"))
+    largest = frequent.limit(len(keys) * partitions + 1).collect()
+
+    share = max(least_rows * rate, *(count / partitions for _, _, count in largest), 1)
+    return [
+        HotKeys(
+            {
+                fingerprint: _PIECES_PER_SHARE * 2 ** math.ceil(math.log2(count / share))
+                for position, fingerprint, count in largest
+                if position == number and count > share
+            }
+        )
+        for number in range(len(keys))
+    ]

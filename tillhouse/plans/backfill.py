@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping, Sequence
+from dataclasses import dataclass, field
 from datetime import date, datetime, time
 from functools import partial
 
@@ -16,19 +17,61 @@ from tillhouse.operators.scd2 import history_of_snapshots, with_end_as_text
 from tillhouse.plans.replay import Replay
 from tillhouse.plans.run import Run
 from tillhouse.plans.warehouse import DIMENSIONS, Warehouse
-from tillhouse.session import concurrently, scratch_folder
+from tillhouse.session import concurrently, for_each, materialize, scratch_folder
 from tillhouse.sources.feeds import Feeds
 from tillhouse.sources.tables import Table
 
 DAILY_RUN_TIME = time(13, 0)
 
 
-def store_replay(replay: Replay, warehouse: Warehouse, dimensions: Iterable[Entity] = ()) -> Run:
-    """Store the replayed silver tables and these dimensions as the last delivery leaves them.
+@dataclass(frozen=True)
+class ReplayedRun(Run):
+    """A run that loads no silver tables but reads them, as of any run, from their stored logs."""
 
-    These are the tables that depend on earlier runs. The returned run builds all the others.
+    logs: Mapping[Entity, DataFrame] = field(default_factory=dict)
+
+    def silver(self, entity: Entity) -> DataFrame:
+        return self._silver_after(entity, self.batch_no)
+
+    def earlier_silver(self, entity: Entity) -> DataFrame:
+        return self._silver_after(entity, self.batch_no - 1)
+
+    def _silver_after(self, entity: Entity, batch_no: int) -> DataFrame:
+        replaced_in = F.col("replaced_in")
+        held = (F.col("loaded_batch") <= batch_no) & (replaced_in.isNull() | (replaced_in > batch_no))
+        return self.logs[entity].where(held).drop("replaced_in")
+
+
+def replayed_runs(replay: Replay, only: Mapping[Entity, Sequence[str]] | None = None) -> list[Run]:
+    """One run per delivery into a new warehouse in scratch space, for the steps that follow silver.
+
+    Each loaded row is written once, however many runs there are. ``only`` narrows some tables to
+    the columns that those steps need.
+    """
+    spark = replay.feeds.spark
+
+    def store_log(entity: Entity) -> DataFrame:
+        rows = replay.silver_log(entity)
+        if only and entity in only:
+            rows = rows.select(*only[entity], "loaded_batch", "replaced_in")
+        return materialize(rows, f"{entity.silver_name}-log", partition_by="loaded_batch")
+
+    logs = dict(zip(replay.loads, for_each(spark, replay.loads, store_log), strict=True))
+    warehouse = Warehouse.scratch(spark)
+    return [ReplayedRun(replay.feeds, warehouse, number, logs=logs) for number in replay.batches()]
+
+
+def store_replay(
+    replay: Replay,
+    warehouse: Warehouse,
+    silver: Iterable[Entity] = (),
+    dimensions: Iterable[Entity] = (),
+) -> Run:
+    """Store these silver tables and dimensions as the last delivery leaves them.
+
+    They are the tables that depend on earlier runs. The returned run builds all the others.
     """
-    batch_no = replay.last_batch()
+    batch_no = replay.batches()[-1]
 
     def store_silver(entity: Entity) -> None:
         warehouse.silver(entity).replace(replay.silver(entity), batch_no)
@@ -36,7 +79,7 @@ def store_replay(replay: Replay, warehouse: Warehouse, dimensions: Iterable[Enti
     def store_dimension(entity: Entity) -> None:
         warehouse.dimension(entity).replace(replay.dimension(entity), batch_no)
 
-    writes = [partial(store_silver, entity) for entity in replay.loads]
+    writes = [partial(store_silver, entity) for entity in silver]
     concurrently(warehouse.spark, writes + [partial(store_dimension, e) for e in dimensions])
     return Run(replay.feeds, warehouse, batch_no, processed_at=replay.processed_at)
 
@@ -46,7 +89,8 @@ def backfill(warehouse: Warehouse, source: str) -> Run:
 
     Refreshing the returned run completes it; later deliveries then follow run by run.
     """
-    return store_replay(Replay.of(warehouse.spark, source, ENTITIES), warehouse, DIMENSIONS)
+    replay = Replay.of(warehouse.spark, source, ENTITIES)
+    return store_replay(replay, warehouse, ENTITIES, DIMENSIONS)
 
 
 def catch_up_orders(
@@ -58,7 +102,8 @@ def catch_up_orders(
     """
     if last_day < first_day:
         raise ValueError(f"the last day {last_day} is before the first, {first_day}")
-    first_run, last_run = (time_literal(datetime.combine(d, run_time)) for d in (first_day, last_day))
+    first_run = time_literal(datetime.combine(first_day, run_time))
+    last_run = time_literal(datetime.combine(last_day, run_time))
     arrived_at = F.col("arrived_at")
     days = F.datediff(arrived_at.cast("date"), F.lit(first_day))
     missed_that_run = arrived_at > first_run + F.make_dt_interval(days)

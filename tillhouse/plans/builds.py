@@ -2,7 +2,12 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from dataclasses import replace
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillhouse.entities import (
     CUSTOMERS,
@@ -16,30 +21,53 @@ from tillhouse.entities import (
     STORES,
     Entity,
 )
+from tillhouse.operators.changes import is_delete
+from tillhouse.operators.loads import run_winners
 from tillhouse.operators.scd2 import with_end_as_text
 from tillhouse.plans import models
-from tillhouse.plans.backfill import store_replay
+from tillhouse.plans.backfill import replayed_runs, store_replay
 from tillhouse.plans.replay import Replay
-from tillhouse.plans.run import runs_from_scratch
+from tillhouse.plans.run import Run, runs_from_scratch
 from tillhouse.plans.warehouse import Warehouse
-from tillhouse.session import for_each
+from tillhouse.session import concurrently, materialize
+from tillhouse.sources.feeds import Feeds
 from tillhouse.sources.tables import Table
 
 
+def silver_runs(feeds: Feeds, entity: Entity, rebuild_last: bool = False) -> Iterator[Run]:
+    """Load a new silver table delivery by delivery, and yield each run once it is stored.
+
+    What each delivery changes at the source is found for all of them in one shuffle, so no bronze
+    table is rewritten on the way. With ``rebuild_last``, the last run loads silver from scratch.
+    """
+
+    def store_changed_rows() -> DataFrame:
+        hot = feeds.hot_keys(entity, entity.key)
+        winners = run_winners(feeds.changes(entity), entity.key, "batch_no", hot)
+        rows = winners.where(~is_delete()).select(*entity.columns, "batch_no")
+        return materialize(rows, f"{entity.name}-by-delivery", partition_by="batch_no")
+
+    jobs = [partial(runs_from_scratch, feeds, [entity]), store_changed_rows]
+    runs, changed = concurrently(feeds.spark, jobs)
+    for run in runs:
+        source = changed.where(F.col("batch_no") == run.batch_no)
+        if rebuild_last and run is runs[-1]:
+            run, source = replace(run, rebuild=True), feeds.current(entity)
+        run.load_silver(entity, source)
+        yield run
+
+
 def build_silver(spark: SparkSession, source: str, entity: Entity) -> Table:
     """Load a silver table run by run. It keeps one readable version per delivery."""
-    runs = runs_from_scratch(spark, source, [entity])
-    for run in runs:
-        run.ingest(entity)
-        run.load_silver(entity)
-    return runs[-1].warehouse.silver(entity)
+    *_, last = silver_runs(Feeds(spark, source), entity)
+    return last.warehouse.silver(entity)
 
 
 def build_dimension(spark: SparkSession, source: str, entity: Entity) -> Table:
-    """Merge a master dimension run by run, through bronze and silver."""
-    runs = runs_from_scratch(spark, source, [entity])
+    """Merge what each delivery loads into silver into a master dimension, run by run."""
+    runs = replayed_runs(Replay.of(spark, source, [entity]))
     for run in runs:
-        run.advance(entity)
+        run.merge_dimension(entity)
     return runs[-1].warehouse.dimension(entity)
 
 
@@ -95,25 +123,32 @@ def dim_stores(spark: SparkSession, source: str) -> DataFrame:
 
 def dim_orders(spark: SparkSession, source: str) -> DataFrame:
     """The type-2 history of orders, merged after each run from its item-level rows."""
-    runs = runs_from_scratch(spark, source, SALES)
+    runs = replayed_runs(Replay.of(spark, source, SALES), {ORDER_ITEMS: models.LINE_KEY})
     for run in runs:
-        for_each(spark, SALES, run.advance)
-        lines = models.wide_table({e: run.silver(e) for e in SALES}, run.processed_at)
-        run.merge_dimension(ORDERS, lines)
+        run.merge_dimension(ORDERS, run.wide_rows(SALES))
     return with_end_as_text(runs[-1].warehouse.dimension(ORDERS).read())
 
 
 def one_big_table(spark: SparkSession, source: str) -> DataFrame:
     """The wide table: every item with its order and the latest customer, product and store."""
-    run = store_replay(Replay.of(spark, source, FACT_SOURCES), Warehouse.scratch(spark))
+    replay = Replay.of(spark, source, FACT_SOURCES)
+    run = store_replay(replay, Warehouse.scratch(spark), silver=FACT_SOURCES)
     run.build_wide()
     return run.warehouse.wide.read()
 
 
 def fact_orders(spark: SparkSession, source: str) -> DataFrame:
-    """The fact: every item with the customer, product and store versions valid when ordered."""
-    replay = Replay.of(spark, source, FACT_SOURCES)
-    run = store_replay(replay, Warehouse.scratch(spark), FACT_DIMENSIONS)
-    run.build_wide()
+    """The fact: every item with the customer, product and store versions valid when ordered.
+
+    Of the wide table, only the columns that the fact reads are stored on the way.
+    """
+    replay, warehouse = Replay.of(spark, source, FACT_SOURCES), Warehouse.scratch(spark)
+    run, _ = concurrently(
+        spark,
+        [
+            lambda: store_replay(replay, warehouse, dimensions=FACT_DIMENSIONS),
+            lambda: warehouse.wide.replace(models.fact_inputs(replay.lines()), replay.batches()[-1]),
+        ],
+    )
     run.build_fact()
-    return run.warehouse.fact.read()
+    return warehouse.fact.read()

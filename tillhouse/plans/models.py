@@ -12,20 +12,20 @@ from tillhouse.entities import (
     AUDIT_FIELDS,
     CUSTOMERS,
     FACT_DIMENSIONS,
-    FOREIGN_KEYS,
     MASTER_DATA,
     ORDER_ITEMS,
     ORDERS,
     PRODUCTS,
     STORES,
     Entity,
+    foreign_keys,
 )
 from tillhouse.functions.keys import or_unknown, surrogate_key
 from tillhouse.functions.times import time_literal
 from tillhouse.operators.changes import latest_per_key
 from tillhouse.operators.intervals import point_in_time_join
 from tillhouse.operators.joins import attach_children, denormalize
-from tillhouse.operators.skew import find_hot_keys
+from tillhouse.operators.skew import HotKeys
 
 # What identifies a row of the wide table or the fact. An itemless order has a null item id.
 LINE_KEY = ("order_id", "order_item_id")
@@ -44,6 +44,12 @@ FACT_COLUMNS = (
     "line_amount",
 )
 
+# The silver columns that the fact is built from.
+SALES_INPUTS = {
+    ORDERS: ("order_id", "customer_id", "store_id", "order_timestamp"),
+    ORDER_ITEMS: (*LINE_KEY, "product_id", "quantity", "unit_price", "line_amount"),
+}
+
 _AUDIT = [field.name for field in AUDIT_FIELDS]
 # The order-level columns of the wide table, as the order dimension lists them.
 _ORDER_HEADER = (
@@ -89,24 +95,26 @@ def silver_rows(
     )
 
 
-def wide_table(silver: Mapping[Entity, DataFrame], processed_at: datetime) -> DataFrame:
+def wide_table(
+    silver: Mapping[Entity, DataFrame], processed_at: datetime, hot: Mapping[str, HotKeys]
+) -> DataFrame:
     """One row per order and item, with the latest customer, product and store that are given.
 
     Customers and stores are looked up once per order, and products before the items meet their
-    order, so the full-width rows are never shuffled.
+    order, so the full-width rows are never shuffled. ``hot`` has the hot keys by id column.
     """
     parts = {entity: _wide_part(rows, entity) for entity, rows in silver.items()}
 
     def with_parents(child: Entity, *parents: Entity) -> DataFrame:
         lookups = [(parts[parent], parent.key) for parent in parents if parent in parts]
-        return denormalize(parts[child], lookups, spread_by=child.key)
+        return denormalize(parts[child], lookups, spread_by=child.key, hot=hot)
 
     lines = attach_children(
         with_parents(ORDERS, CUSTOMERS, STORES),
         with_parents(ORDER_ITEMS, PRODUCTS),
         "order_id",
         spread_by="order_item_id",
-        hot=find_hot_keys(silver[ORDER_ITEMS], "order_id"),
+        hot=hot["order_id"],
     )
     others = [parts[e].columns for e in (CUSTOMERS, ORDER_ITEMS, PRODUCTS, STORES) if e in parts]
     in_order = [*parts[ORDERS].columns, "obt_b_processed_at", *(c for cs in others for c in cs)]
@@ -118,16 +126,17 @@ def snapshot(silver: DataFrame, entity: Entity, processed_at: datetime) -> DataF
     """Silver rows in the shape of their dimension, followed by ``loaded_batch``."""
     now = time_literal(processed_at)
     if entity == ORDERS:
-        as_wide = [_qualified(ORDERS, name) for name in silver.columns]
-        headers = silver.select(*as_wide, now.alias("obt_b_processed_at"))
+        as_wide = silver.toDF(*[_qualified(ORDERS, name) for name in silver.columns])
+        headers = as_wide.withColumn("obt_b_processed_at", now)
         return headers.select(*_ORDER_HEADER, now.alias("order_gold_processed_at"), "loaded_batch")
-    parents = [parent.key for child, parent in FOREIGN_KEYS if child == entity]
+    parents = foreign_keys(entity)
     attributes = [name for name in entity.columns[1:] if name not in (*parents, *_AUDIT)]
     audit = ["created_timestamp", "updated_timestamp", "snapshot_updated_at", "is_active"]
+    described = (*attributes, *parents, *audit, "processed_at")
     return silver.select(
         entity.key,
         version_key(entity).alias(entity.surrogate_key),
-        *[_qualified(entity, name) for name in (*attributes, *parents, *audit, "processed_at")],
+        *[F.col(name).alias(_qualified(entity, name)) for name in described],
         now.alias(f"{entity.singular}_gold_processed_at"),
         "loaded_batch",
     )
@@ -153,13 +162,10 @@ def effective_column(entity: Entity) -> str:
 def with_version_keys(
     lines: DataFrame,
     dimensions: Mapping[Entity, DataFrame],
+    hot: Mapping[str, HotKeys],
     most_versions: int | None = None,
-    skewed_like: DataFrame | None = None,
 ) -> DataFrame:
-    """Add each dimension's surrogate key as of ``order_timestamp``, null where none was valid.
-
-    ``skewed_like`` is a table with about the same hot ids that is cheaper to read than ``lines``.
-    """
+    """Add each dimension's surrogate key as of ``order_timestamp``, null where none was valid."""
     keyed = lines
     for entity, versions in dimensions.items():
         keyed = point_in_time_join(
@@ -169,15 +175,16 @@ def with_version_keys(
             "order_timestamp",
             [entity.surrogate_key],
             spread_by=[name for name in LINE_KEY if name in lines.columns],
-            hot=find_hot_keys(lines if skewed_like is None else skewed_like, entity.key),
+            hot=hot[entity.key],
             most_versions=most_versions,
         )
     return keyed
 
 
-def fact_inputs(lines: DataFrame) -> DataFrame:
+def fact_inputs(lines: DataFrame, *also: str) -> DataFrame:
     """The few columns of the sales lines that the fact is built from."""
-    return lines.select("order_timestamp", *[c for c in FACT_COLUMNS if not c.endswith("_sk")])
+    copied = [name for name in FACT_COLUMNS if not name.endswith("_sk")]
+    return lines.select("order_timestamp", *copied, *also)
 
 
 def fact_rows(keyed_lines: DataFrame, *also: str) -> DataFrame:
@@ -187,9 +194,9 @@ def fact_rows(keyed_lines: DataFrame, *also: str) -> DataFrame:
 
 
 def _wide_part(silver: DataFrame, entity: Entity) -> DataFrame:
-    return silver.select(*[_qualified(entity, name) for name in (*entity.columns, "processed_at")])
+    shown = silver.drop("snapshot_updated_at", "loaded_batch")
+    return shown.toDF(*[_qualified(entity, name) for name in shown.columns])
 
 
-def _qualified(entity: Entity, name: str) -> Column:
-    column = F.col(name)
-    return column.alias(f"{entity.singular}_{name}") if name in _GENERIC_NAMES else column
+def _qualified(entity: Entity, name: str) -> str:
+    return f"{entity.singular}_{name}" if name in _GENERIC_NAMES else name

@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 
 from tillhouse.entities import CUSTOMERS, ORDER_ITEMS, ORDERS, PRODUCTS, STORES, Entity
 from tillhouse.functions.times import utc_now
-from tillhouse.operators.changes import is_delete
 from tillhouse.operators.intervals import point_in_time_join
 from tillhouse.operators.joins import attach_children
 from tillhouse.operators.loads import Loads, trace_loads
@@ -40,26 +39,27 @@ class Replay:
         feeds = Feeds(spark, source)
 
         def trace(entity: Entity) -> Loads:
-            return trace_loads(feeds.changes(entity), entity.key, "batch_no", "updated_timestamp")
+            changes, hot = feeds.changes(entity), feeds.hot_keys(entity, entity.key)
+            return trace_loads(changes, entity.key, "batch_no", "updated_timestamp", hot=hot)
 
         return cls(feeds, dict(zip(entities, for_each(spark, entities, trace), strict=True)))
 
-    def last_batch(self) -> int:
-        """The number of the last delivery, 0 if there was none."""
-        return max((run for loads in self.loads.values() for run in loads.marks), default=0)
+    def batches(self) -> list[int]:
+        """The numbers of the deliveries, ascending; a single 0 if there was none."""
+        return sorted({run for loads in self.loads.values() for run in loads.marks}) or [0]
 
     def before(self, batch_no: int) -> Replay:
         """The same tables as they stood before this delivery."""
         return replace(self, loads={e: loads.before(batch_no) for e, loads in self.loads.items()})
 
-    def source(self, entity: Entity) -> DataFrame:
-        """The source table's rows, from the same shuffle as the tables derived from them."""
-        last = _last_per_key(self.loads[entity].winners, entity.key, "batch_no")
-        return last.where(~is_delete()).select(*entity.columns)
+    def silver_log(self, entity: Entity) -> DataFrame:
+        """Every row that some run writes to silver, with the run that it is ``replaced_in``."""
+        by_run = Window.partitionBy(entity.key).orderBy("loaded_batch")
+        return self._loaded(entity).withColumn("replaced_in", F.lead("loaded_batch").over(by_run))
 
     def silver(self, entity: Entity) -> DataFrame:
         """The silver table: each id's last loaded row."""
-        return _last_per_key(self._loaded(entity), entity.key, "loaded_batch")
+        return self.silver_log(entity).where("replaced_in IS NULL").drop("replaced_in")
 
     def dimension(self, entity: Entity) -> DataFrame:
         """The entity's type-2 history."""
@@ -70,12 +70,9 @@ class Replay:
 
     def lines(self, orders: DataFrame | None = None) -> DataFrame:
         """Silver orders, or the given ones, left-joined to the ids and measures of their items."""
-        items = self.silver(ORDER_ITEMS).select(
-            *models.LINE_KEY, "product_id", "quantity", "unit_price", "line_amount"
-        )
         return attach_children(
             self.silver(ORDERS) if orders is None else orders,
-            items,
+            self.silver(ORDER_ITEMS).select(*models.SALES_INPUTS[ORDER_ITEMS]),
             "order_id",
             spread_by="order_item_id",
             hot=self.feeds.hot_keys(ORDER_ITEMS, "order_id"),
@@ -104,14 +101,7 @@ class Replay:
         return self.as_ordered(self.lines(orders), PRODUCTS)
 
     def _loaded(self, entity: Entity) -> DataFrame:
-        """Every row that some run writes to silver."""
         loads = self.loads[entity]
         return models.silver_rows(
             loads.taken(), entity, loads.is_first(), F.col("batch_no"), self.processed_at
         )
-
-
-def _last_per_key(rows: DataFrame, key: str, run: str) -> DataFrame:
-    """Looking ahead reuses the order that the rows already have; ranking would sort them again."""
-    replaced_in = F.lead(run).over(Window.partitionBy(key).orderBy(run))
-    return rows.withColumn("_is_last", replaced_in.isNull()).where("_is_last").drop("_is_last")

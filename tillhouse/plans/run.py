@@ -7,7 +7,7 @@ version, the step does nothing, so a stopped run is resumed by simply starting i
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass, field
 from datetime import datetime
 from functools import partial
@@ -15,10 +15,10 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.entities import FACT_DIMENSIONS, FACT_SOURCES, MASTER_DATA, ORDERS, Entity
-from tillhouse.functions.times import utc_now
+from tillhouse.entities import FACT_DIMENSIONS, FACT_SOURCES, ORDERS, Entity
+from tillhouse.functions.times import LOWEST_MARK, utc_now
 from tillhouse.ingest.bronze import ingest_batch, live_rows
-from tillhouse.operators.incremental import newer_than_target, upsert
+from tillhouse.operators.incremental import high_water_mark, newer_than, upsert
 from tillhouse.operators.scd2 import apply_snapshot
 from tillhouse.plans import models
 from tillhouse.plans.warehouse import Warehouse
@@ -51,9 +51,9 @@ class Run:
         """A silver table as of this run."""
         return self.warehouse.silver(entity).read(self.batch_no)
 
-    def fact_dimensions(self) -> dict[Entity, DataFrame]:
-        """The three dimensions that the fact points at, as of this run."""
-        return {e: self.warehouse.dimension(e).read(self.batch_no) for e in FACT_DIMENSIONS}
+    def earlier_silver(self, entity: Entity) -> DataFrame | None:
+        """A silver table as this run found it; None if there was none."""
+        return self.warehouse.silver(entity).read_if_any(self.batch_no - 1)
 
     def ingest(self, entity: Entity) -> None:
         """Merge the delivery's changes into the bronze table."""
@@ -61,31 +61,37 @@ class Run:
         if self.is_due(bronze):
             ingest_batch(bronze, self.feeds, entity, self.batch_no)
 
-    def load_silver(self, entity: Entity) -> None:
-        """Upsert the bronze rows stamped after silver's high-water mark; at first, all of them."""
-        bronze, silver = self.warehouse.bronze(entity), self.warehouse.silver(entity)
+    def load_silver(self, entity: Entity, source: DataFrame | None = None) -> None:
+        """Upsert the source rows stamped after silver's high-water mark; at first, all of them.
+
+        The rows come from bronze, unless ``source`` has those that changed since the last load.
+        """
+        silver = self.warehouse.silver(entity)
         if not self.is_due(silver):
             return
-        loaded = silver.latest()
-        # Runs before the table's feed began have stored it empty, but have loaded nothing.
-        first_load = self.rebuild or loaded is None or bronze.read(loaded).isEmpty()
-        source = live_rows(bronze, self.batch_no)
-        if not first_load:
-            unseen = source.where(F.col("written_in") > loaded)
-            source = newer_than_target(unseen, silver.read(), "updated_timestamp")
+        mark = self._mark_to_pass(entity)
+        if source is None:
+            source = live_rows(self.warehouse.bronze(entity), self.batch_no)
+            if mark is not None:
+                source = source.where(F.col("written_in") > silver.latest())
+        taken = source if mark is None else newer_than(source, "updated_timestamp", mark)
         rows = models.silver_rows(
-            source, entity, F.lit(first_load), F.lit(self.batch_no), self.processed_at
+            taken, entity, F.lit(mark is None), F.lit(self.batch_no), self.processed_at
         )
-        if first_load:
+        if mark is None:
             silver.replace(rows, self.batch_no)
         else:
             silver.merge(rows, entity.key, self.batch_no, upsert)
 
+    def wide_rows(self, entities: Sequence[Entity] = FACT_SOURCES) -> DataFrame:
+        """The wide table joined from these silver tables, which include orders and items."""
+        silver = {entity: self.silver(entity) for entity in entities}
+        return models.wide_table(silver, self.processed_at, self.feeds.hot_sales_keys())
+
     def build_wide(self) -> None:
         """Replace the wide table from the five silver tables."""
         if self.is_due(self.warehouse.wide):
-            silver = {entity: self.silver(entity) for entity in FACT_SOURCES}
-            self.warehouse.wide.replace(models.wide_table(silver, self.processed_at), self.batch_no)
+            self.warehouse.wide.replace(self.wide_rows(), self.batch_no)
 
     def merge_dimension(self, entity: Entity, lines: DataFrame | None = None) -> None:
         """Close and open versions for the silver rows loaded since the dimension's last merge.
@@ -100,31 +106,33 @@ class Run:
             loaded = loaded.where(F.col("loaded_batch") > merged)
         if entity == ORDERS:
             lines = self.warehouse.wide.read(self.batch_no) if lines is None else lines
-            orders = models.order_snapshot(lines, self.processed_at)
-            snapshot = orders.join(loaded.select("order_id"), "order_id", "left_semi")
+            recent = lines if merged is None else _stamped_like(lines, loaded)
+            snapshot = models.order_snapshot(recent, self.processed_at)
         else:
-            snapshot = models.snapshot(loaded, entity, self.processed_at)
+            snapshot = models.snapshot(loaded, entity, self.processed_at).drop("loaded_batch")
         combine = partial(apply_snapshot, effective=models.effective_column(entity))
-        dimension.merge(snapshot.drop("loaded_batch"), entity.key, self.batch_no, combine)
+        dimension.merge(snapshot, entity.key, self.batch_no, combine)
+
+    def fact_dimensions(self) -> dict[Entity, DataFrame]:
+        """The three dimensions that the fact points at, as of this run."""
+        return {e: self.warehouse.dimension(e).read(self.batch_no) for e in FACT_DIMENSIONS}
+
+    def keyed(self, lines: DataFrame) -> DataFrame:
+        """What the fact needs of sales lines, with the keys that this run's dimensions give them."""
+        # Deliveries count from 1, and each opens at most one version per member.
+        return models.with_version_keys(
+            models.fact_inputs(lines),
+            self.fact_dimensions(),
+            self.feeds.hot_sales_keys(),
+            most_versions=self.batch_no,
+        )
 
     def build_fact(self) -> None:
         """Replace the fact from the wide table and its three dimensions."""
         if self.is_due(self.warehouse.fact):
-            lines = models.fact_inputs(self.warehouse.wide.read(self.batch_no))
-            keyed = models.with_version_keys(lines, self.fact_dimensions(), self.most_versions())
+            keyed = self.keyed(self.warehouse.wide.read(self.batch_no))
             self.warehouse.fact.replace(models.fact_rows(keyed), self.batch_no)
 
-    def advance(self, entity: Entity) -> None:
-        """Take every step that needs no other feed: bronze, silver and a master's dimension."""
-        self.ingest(entity)
-        self.load_silver(entity)
-        if entity in MASTER_DATA:
-            self.merge_dimension(entity)
-
-    def most_versions(self) -> int:
-        """How long a history can be by now: deliveries count from 1 and open one version each."""
-        return self.batch_no
-
     def is_due(self, table: Table) -> bool:
         """Whether this run still has to write the table. If so, the write is announced."""
         if table.has_reached(self.batch_no):
@@ -134,11 +142,33 @@ class Run:
             self.before_write(table.name)
         return True
 
-
-def runs_from_scratch(spark: SparkSession, source: str, entities: Iterable[Entity]) -> list[Run]:
+    def _mark_to_pass(self, entity: Entity) -> datetime | None:
+        """The silver table's high-water mark; None for a first load, which takes every row."""
+        stored = self.earlier_silver(entity)
+        if self.rebuild or stored is None:
+            return None
+        mark = high_water_mark(stored, "updated_timestamp")
+        if mark == LOWEST_MARK and stored.isEmpty():
+            # Runs before the table's feed began have stored it, but were no loads.
+            loaded = self.warehouse.silver(entity).latest()
+            if self.feeds.changes(entity).where(F.col("batch_no") <= loaded).isEmpty():
+                return None
+        return mark
+
+
+def runs_from_scratch(feeds: Feeds, entities: Iterable[Entity]) -> list[Run]:
     """One run per delivery of these feeds, all into one new warehouse in scratch space.
 
     Feeds without rows get a single run, numbered 0, which creates the tables empty.
     """
-    feeds, warehouse = Feeds(spark, source), Warehouse.scratch(spark)
+    warehouse = Warehouse.scratch(feeds.spark)
     return [Run(feeds, warehouse, batch_no) for batch_no in feeds.batches(entities) or [0]]
+
+
+def _stamped_like(lines: DataFrame, orders: DataFrame) -> DataFrame:
+    """The lines that can belong to these orders by their stamp, which the scan can filter on.
+
+    Any other order among them is one that its history has already, and changes nothing.
+    """
+    stamp = F.col("order_updated_timestamp")
+    return lines.where(stamp.isNull() | (stamp >= orders.agg(F.min("updated_timestamp")).scalar()))

@@ -23,13 +23,17 @@ from tillhouse.sql import (
     FACT,
     FACT_STATES,
     OPEN_END,
+    ORDERS_OPENED,
     batches,
     differs,
     dimension,
+    dimension_columns,
     query,
     silver,
+    silver_in_runs,
     states,
     union,
+    version_key,
 )
 
 
@@ -47,13 +51,13 @@ def _audit_columns(table: str, prefix: str) -> str:
     return ", ".join(f"{table}.{name} AS {prefix}_{name}" for name in audit)
 
 
-_ORDERS_OPENED = {
-    **silver(ORDERS),
-    "orders_opened": """
-        SELECT * FROM orders_taken t WHERE NOT EXISTS (
-            SELECT 1 FROM orders_taken e WHERE e.order_id = t.order_id AND e.run < t.run
-            AND coalesce(e.updated_timestamp >= t.updated_timestamp, true))""",
-}
+def _snapshot(entity: Entity) -> str:
+    keyed = f"SELECT *, {version_key(entity.key, 'updated_timestamp')} AS sk FROM {entity.silver_name}"
+    return query(f"SELECT {dimension_columns(entity)} FROM ({keyed})", silver(entity))
+
+
+_ORDER_HEADER = f"""order_id, customer_id, store_id, payment_method, order_status, order_timestamp,
+    total_amount, {_audit_columns("o", "order")}"""
 
 SILVER_CUSTOMERS = _silver_table(CUSTOMERS)
 SILVER_EMPLOYEES = _silver_table(EMPLOYEES)
@@ -68,14 +72,19 @@ DIM_PRODUCTS = _dimension_table(PRODUCTS)
 DIM_STORES = _dimension_table(STORES)
 
 DIM_ORDERS = query(
-    f"""SELECT order_id, customer_id, store_id, payment_method, order_status, order_timestamp,
-            total_amount, {_audit_columns("o", "order")}, updated_timestamp AS valid_from,
+    f"""SELECT {_ORDER_HEADER}, updated_timestamp AS valid_from,
             (lead(updated_timestamp, 1, {OPEN_END}) OVER (PARTITION BY order_id ORDER BY run))
                 ::VARCHAR AS valid_to
         FROM orders_opened o""",
-    _ORDERS_OPENED,
+    ORDERS_OPENED,
 )
 
+CUSTOMER_SNAPSHOT = _snapshot(CUSTOMERS)
+EMPLOYEE_SNAPSHOT = _snapshot(EMPLOYEES)
+PRODUCT_SNAPSHOT = _snapshot(PRODUCTS)
+STORE_SNAPSHOT = _snapshot(STORES)
+ORDER_SNAPSHOT = query(f"SELECT {_ORDER_HEADER} FROM silver_orders o", silver(ORDERS))
+
 ONE_BIG_TABLE = query(
     f"""SELECT o.order_id, o.customer_id, o.store_id, order_timestamp, payment_method,
             order_status, total_amount, {_audit_columns("o", "order")},
@@ -128,10 +137,12 @@ WAREHOUSE_REFRESH = query(
     union(
         [
             *(
-                f"""SELECT r.run AS batch_no, '{e.silver_name}' AS table_name,
-                        count(DISTINCT {e.key}) AS row_count, NULL::BIGINT AS open_versions,
-                        NULL::DECIMAL(22, 2) AS line_total, NULL::BIGINT AS unknown_rows
-                    FROM runs r LEFT JOIN {e.name}_taken t ON t.run <= r.run GROUP BY r.run"""
+                f"""SELECT run AS batch_no, '{e.silver_name}' AS table_name,
+                        count({e.key}) AS row_count, NULL::BIGINT AS open_versions,
+                        sum({"line_amount" if e == ORDER_ITEMS else "NULL::DECIMAL(12, 2)"})
+                            AS line_total,
+                        NULL::BIGINT AS unknown_rows
+                    FROM runs LEFT JOIN ({silver_in_runs(e)}) USING (run) GROUP BY run"""
                 for e in ENTITIES
             ),
             *(
@@ -150,7 +161,7 @@ WAREHOUSE_REFRESH = query(
     FACT_STATES,
     batches(ENTITIES),
     dimension(EMPLOYEES),
-    _ORDERS_OPENED,
+    ORDERS_OPENED,
 )
 
 DAILY_CATCH_UP = query(

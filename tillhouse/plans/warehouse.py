@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import SparkSession
 
@@ -20,6 +20,7 @@ class Warehouse:
 
     spark: SparkSession
     root: str
+    _tables: dict[str, Table] = field(default_factory=dict, init=False, repr=False, compare=False)
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> Warehouse:
@@ -28,7 +29,8 @@ class Warehouse:
 
     def table(self, layer: str, name: str) -> Table:
         """Any table, by its layer and name."""
-        return Table(self.spark, f"{self.root}/{layer}/{name}")
+        path = f"{self.root}/{layer}/{name}"
+        return self._tables.setdefault(path, Table(self.spark, path))
 
     def bronze(self, entity: Entity) -> Table:
         """The source table's current state."""

@@ -1,16 +1,20 @@
-"""Audits that explain what the loads did to the data: what they skipped, missed or left unknown."""
+"""Audits of what the loads did to the data: what they skipped, missed or left unknown."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillhouse.entities import ENTITIES, FACT_DIMENSIONS, FACT_SOURCES, TEXT, Entity
-from tillhouse.frames import labelled, small_table, union_all
+from tillhouse.entities import ENTITIES, FACT_DIMENSIONS, FACT_SOURCES, Entity
+from tillhouse.frames import labelled, union_all
 from tillhouse.functions.money import as_total
-from tillhouse.operators.changes import compare_states, is_delete
+from tillhouse.operators.changes import change_type, is_delete
+from tillhouse.operators.loads import Loads
+from tillhouse.operators.scd2 import is_open, until
 from tillhouse.plans.replay import Replay
-from tillhouse.sources.feeds import Feeds
+from tillhouse.plans.warehouse import DIMENSIONS
 
 
 def skipped_changes(spark: SparkSession, source: str) -> DataFrame:
@@ -40,24 +44,40 @@ def silver_drift(spark: SparkSession, source: str) -> DataFrame:
     """The rows in which silver disagrees with the source: missing, stale or deleted there."""
     replay = Replay.of(spark, source, ENTITIES)
     drift = (
-        F.when(F.col("change_type") == "insert", "missing")
-        .when(F.col("change_type") == "delete", "deleted_at_source")
+        F.when(change_type() == "insert", "missing")
+        .when(change_type() == "delete", "deleted_at_source")
         .otherwise("stale")
     )
     return union_all(
-        compare_states(replay.silver(entity), replay.source(entity), entity.key, entity.columns)
-        .where(F.col("change_type").isNotNull())
-        .select(
+        drifted_rows(entity, loads).select(
             F.lit(entity.silver_name).alias("table_name"),
             F.col(entity.key).alias("row_id"),
             drift.alias("drift"),
             F.col("after.updated_timestamp").alias("source_updated_at"),
             F.col("before.updated_timestamp").alias("silver_updated_at"),
         )
-        for entity in ENTITIES
+        for entity, loads in replay.loads.items()
     )
 
 
+def drifted_rows(entity: Entity, loads: Loads) -> DataFrame:
+    """The ids whose silver row (``before``) is not their source row (``after``).
+
+    Silver has an id's last loaded change and the source its last change, so both come from the
+    same ordered rows, without a join.
+    """
+    by_run = Window.partitionBy(entity.key).orderBy("batch_no")
+    row = F.struct(*entity.columns)
+    last_loaded = F.last(F.when(loads.is_taken(), row), ignorenulls=True)
+    images = loads.winners.select(
+        entity.key,
+        last_loaded.over(by_run.rowsBetween(Window.unboundedPreceding, 0)).alias("before"),
+        F.when(~is_delete(), row).alias("after"),
+        F.lead("batch_no").over(by_run).isNull().alias("is_last"),
+    )
+    return images.where(F.col("is_last") & change_type().isNotNull()).drop("is_last")
+
+
 def unknown_member_report(spark: SparkSession, source: str) -> DataFrame:
     """Why fact rows point at the unknown member, and how many rows and sales each cause affects."""
     replay = Replay.of(spark, source, FACT_SOURCES)
@@ -76,10 +96,8 @@ def unknown_member_report(spark: SparkSession, source: str) -> DataFrame:
         .groupBy("dimension", "id", F.col("order_timestamp").isNull().alias("untimed"))
         .agg(F.count("*").alias("rows"), F.sum("line_amount").alias("amount"))
     )
-    members = union_all(
-        labelled(replay.silver(e).select(F.col(e.key).alias("id")), dimension=e.singular, known=True)
-        for e in FACT_DIMENSIONS
-    )
+    ids = {e: replay.silver(e).selectExpr(f"{e.key} AS id") for e in FACT_DIMENSIONS}
+    members = union_all(labelled(rows, dimension=e.singular, known=True) for e, rows in ids.items())
     cause = (
         F.when(F.col("id").isNull(), "null_id")
         .when(F.col("known").isNull(), "no_member")
@@ -97,35 +115,73 @@ def unknown_member_report(spark: SparkSession, source: str) -> DataFrame:
     )
 
 
-def column_profile(spark: SparkSession, source: str) -> DataFrame:
-    """Nulls and exact distinct values of every source column, and blanks and length of text."""
-    feeds = Feeds(spark, source)
-    columns = [(e.name, f.name, f.type == TEXT) for e in ENTITIES for f in e.fields]
-    numbers = {column[:2]: number for number, column in enumerate(columns)}
-    listed = small_table(
-        spark,
-        [(number, *column) for number, column in enumerate(columns)],
-        "column_no int, table_name string, column_name string, is_text boolean",
-    )
+def lookback_recovery(
+    spark: SparkSession, source: str, lookback_hours: Sequence[int] = (0, 1, 24, 168, 720)
+) -> DataFrame:
+    """How many of the skipped changes each table would load if it looked back behind its mark.
 
-    def cells(entity: Entity) -> DataFrame:
-        as_text = F.array(*[F.col(name).cast("string") for name in entity.columns])
-        first = numbers[entity.name, entity.key]
-        found = feeds.current(entity).select(F.posexplode(as_text).alias("position", "value"))
-        return found.select((F.col("position") + first).alias("column_no"), "value")
-
-    value, rows = F.col("value"), F.col("count")
-    frequencies = union_all(map(cells, ENTITIES)).groupBy("column_no", "value").count()
-    profile = frequencies.groupBy("column_no").agg(
-        F.sum(rows).alias("row_count"),
-        F.sum(F.when(value.isNull(), rows)).alias("null_count"),
-        F.count(value).alias("distinct_count"),
-        F.sum(F.when(F.trim(value) == "", rows)).alias("blank_count"),
-        F.max(F.length(value)).alias("max_length"),
+    A look-back of 0 hours takes the changes stamped exactly at the mark. None reaches a change
+    without a stamp.
+    """
+    behind = F.col("high_water_mark") - F.col("updated_timestamp")
+    reached = F.count_if(behind <= F.make_dt_interval(hours=F.col("lookback_hours")))
+    return (
+        skipped_changes(spark, source)
+        .withColumn("lookback_hours", F.explode(F.lit(list(lookback_hours))))
+        .groupBy("table_name", "lookback_hours")
+        .agg(F.count("*").alias("skipped_changes"), reached.alias("recovered_changes"))
     )
+
+
+def layer_row_counts(spark: SparkSession, source: str) -> DataFrame:
+    """Per table: the rows delivered, the ids they name, and the rows at the source and in silver.
+
+    Silver has more rows than the source where it kept deleted ones, and fewer where it skipped new.
+    """
+    replay = Replay.of(spark, source, ENTITIES)
+
+    def counts(entity: Entity, loads: Loads) -> DataFrame:
+        ids = loads.winners.groupBy(entity.key).agg(
+            F.max_by(~is_delete(), "batch_no").alias("at_source"),
+            F.bool_or(loads.is_taken()).alias("in_silver"),
+        )
+        delivered = replay.feeds.changes(entity).agg(F.count("*")).scalar()
+        totals = ids.agg(
+            F.count("*").alias("delivered_ids"),
+            F.count_if("at_source").alias("source_rows"),
+            F.count_if("in_silver").alias("silver_rows"),
+        )
+        return labelled(totals.select(delivered.alias("delivered_rows"), "*"), table_name=entity.name)
+
+    return union_all(counts(entity, loads) for entity, loads in replay.loads.items())
+
+
+def dimension_health(spark: SparkSession, source: str) -> DataFrame:
+    """The size of each of the five dimensions, and the flaws in its members' histories.
+
+    The refresh's gate guards the customers only. ``broken_members`` have a gap, an overlap or not
+    exactly one open version, and no sale can ever point at an ``undated_members`` version.
+    """
+    replay = Replay.of(spark, source, DIMENSIONS)
+
+    def members(entity: Entity) -> DataFrame:
+        following = F.lead("valid_from").over(Window.partitionBy(entity.key).orderBy("valid_from"))
+        versions = replay.dimension(entity).withColumn("joins", F.col("valid_to") == until(following))
+        per_member = versions.groupBy(entity.key).agg(
+            F.count("*").alias("versions"),
+            (F.count("valid_from") == 0).alias("undated"),
+            (~F.bool_and("joins") | (F.count_if(is_open()) != 1)).alias("broken"),
+        )
+        return labelled(per_member.drop(entity.key), dimension=entity.dimension_name)
+
     return (
-        listed.join(profile, "column_no", "left")
-        .fillna(0, ["row_count", "null_count", "distinct_count", "blank_count"])
-        .withColumns({c: F.when(F.col("is_text"), F.col(c)) for c in ("blank_count", "max_length")})
-        .drop("column_no", "is_text")
+        union_all(map(members, DIMENSIONS))
+        .groupBy("dimension")
+        .agg(
+            F.count("*").alias("members"),
+            F.sum("versions").alias("versions"),
+            F.max("versions").alias("longest_history"),
+            F.count_if("undated").alias("undated_members"),
+            F.count_if("broken").alias("broken_members"),
+        )
     )

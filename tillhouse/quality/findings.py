@@ -30,9 +30,13 @@ from tillhouse.sources.feeds import Feeds
 
 
 def quality_report(spark: SparkSession, source: str) -> DataFrame:
-    """Build the warehouse and run all 34 checks on its stored tables."""
-    run = store_replay(Replay.of(spark, source, ENTITIES), Warehouse.scratch(spark), FACT_DIMENSIONS)
-    run.build_wide()
+    """Build the warehouse and run all 34 checks on its stored tables.
+
+    The wide table is joined in full, but stored without the columns that no check looks at.
+    """
+    replay, warehouse = Replay.of(spark, source, ENTITIES), Warehouse.scratch(spark)
+    run = store_replay(replay, warehouse, ENTITIES, FACT_DIMENSIONS)
+    warehouse.wide.replace(models.fact_inputs(run.wide_rows(), "total_amount"), run.batch_no)
     run.build_fact()
     return checks.report(suite.all_checks(run))
 
@@ -149,5 +153,5 @@ def check_fact_grain(spark: SparkSession, source: str) -> DataFrame:
 def check_fact_temporal(spark: SparkSession, source: str) -> DataFrame:
     """The keys of a fact that missed the last run and that a fresh lookup no longer confirms."""
     replay = Replay.of(spark, source, FACT_SOURCES)
-    stale_fact = models.fact_rows(replay.before(replay.last_batch()).keyed_lines())
+    stale_fact = models.fact_rows(replay.before(replay.batches()[-1]).keyed_lines())
     return suite.stale_keys(stale_fact, replay.keyed_lines())

@@ -7,6 +7,7 @@ from tillhouse.entities import (
     FACT_DIMENSIONS,
     FACT_SOURCES,
     FOREIGN_KEYS,
+    MASTER_DATA,
     ORDERS,
     TEXT,
     Entity,
@@ -18,9 +19,11 @@ from tillhouse.sql import (
     FACT_STATES,
     LINES,
     OPEN_END,
+    ORDERS_OPENED,
     WIDE,
     current,
     differs,
+    dimension,
     merged,
     query,
     silver,
@@ -195,6 +198,42 @@ SKIPPED_CHANGES = query(
     _SILVER,
 )
 
+LOOKBACK_RECOVERY = f"""
+    SELECT table_name, lookback_hours, count(*) AS skipped_changes,
+        count(*) FILTER (updated_timestamp >= high_water_mark - to_hours(lookback_hours))
+            AS recovered_changes
+    FROM ({SKIPPED_CHANGES}), unnest([0, 1, 24, 168, 720]) lookbacks(lookback_hours)
+    GROUP BY table_name, lookback_hours"""
+
+LAYER_ROW_COUNTS = query(
+    union(
+        f"""SELECT '{e.name}' AS table_name, count(*) AS delivered_rows,
+                count(DISTINCT {e.key}) AS delivered_ids,
+                (SELECT count(*) FROM current_{e.name}) AS source_rows,
+                (SELECT count(*) FROM {e.silver_name}) AS silver_rows
+            FROM {e.feed_name}"""
+        for e in ENTITIES
+    ),
+    _SILVER,
+    *map(current, ENTITIES),
+)
+
+DIMENSION_HEALTH = query(
+    union(
+        f"""SELECT '{e.dimension_name}' AS dimension, count(*) AS members,
+                sum(versions)::BIGINT AS versions, max(versions) AS longest_history,
+                count(*) FILTER (starts = 0) AS undated_members, 0::BIGINT AS broken_members
+            FROM (
+                SELECT count(*) AS versions,
+                    count({"updated_timestamp" if e == ORDERS else "snapshot_updated_at"}) AS starts
+                FROM {e.name}_opened GROUP BY {e.key})
+            HAVING count(*) > 0"""
+        for e in (*MASTER_DATA, ORDERS)
+    ),
+    ORDERS_OPENED,
+    *map(dimension, MASTER_DATA),
+)
+
 SILVER_DRIFT = query(
     union(
         f"""SELECT '{e.silver_name}' AS table_name, coalesce(c.{e.key}, s.{e.key}) AS row_id,

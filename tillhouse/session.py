@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from functools import partial
@@ -31,7 +31,7 @@ class Setting:
 
 
 # A key value with fewer rows than this is never split over several tasks.
-HOT_KEY_ROWS = Setting("spark.tillhouse.hotKeyRows", 200_000)
+HOT_KEY_ROWS = Setting("spark.tillhouse.hotKeyRows", 100_000)
 # A table up to this size is rewritten whole by a merge; a larger one only where it changes.
 FULL_REWRITE_BYTES = Setting("spark.tillhouse.fullRewriteBytes", 1024 * 1024 * 1024)
 # A request to broadcast a table is granted up to this size on disk.
@@ -54,6 +54,11 @@ def build_session(app_name: str, settings: Mapping[str, str] | None = None) -> S
     return builder.config(map={**defaults, **(settings or {})}).getOrCreate()
 
 
+def shuffle_partitions(rows: DataFrame) -> int:
+    """Into how many parts the session of these rows cuts a shuffle."""
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """Name a new folder under ``spark.checkpoint.dir``, which every executor can reach."""
     context = spark.sparkContext
@@ -66,19 +71,23 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared.rstrip('/')}/tillhouse/{purpose}-{uuid.uuid4().hex}"
 
 
-def materialize(rows: DataFrame, purpose: str) -> DataFrame:
+def materialize(rows: DataFrame, purpose: str, partition_by: str | None = None) -> DataFrame:
     """Write rows to shared scratch space and read them back.
 
     This cuts the lineage, survives the loss of any executor and tells the planner the true size.
     """
     spark = rows.sparkSession
     folder = scratch_folder(spark, purpose)
-    rows.write.parquet(folder)
-    return spark.read.schema(rows.schema).parquet(folder)
+    rows.write.parquet(folder, partitionBy=partition_by)
+    stored = spark.read.schema(rows.schema).parquet(folder)
+    return stored.select(*rows.columns) if partition_by else stored
 
 
 def concurrently(spark: SparkSession, jobs: Iterable[Callable[[], Result]]) -> list[Result]:
     """Submit independent Spark jobs side by side. All end before the first error is raised."""
+    jobs = list(jobs)
+    if len(jobs) == 1:
+        return [jobs[0]()]
     with ThreadPoolExecutor(MAX_CONCURRENT_JOBS) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(job)) for job in jobs]
     return [future.result() for future in futures]
@@ -89,3 +98,15 @@ def for_each(
 ) -> list[Result]:
     """Run ``job`` for all items side by side and return the results in their order."""
     return concurrently(spark, [partial(job, item) for item in items])
+
+
+def staggered(
+    spark: SparkSession, items: Sequence[Item], steps: Sequence[Callable[[Item], object]]
+) -> None:
+    """Take every item through the steps, each item one step behind the one before it.
+
+    A step sees the items in order and never two at once, as if they had been done one by one.
+    """
+    for turn in range(len(items) + len(steps) - 1):
+        due = [(step, turn - lag) for lag, step in enumerate(steps) if 0 <= turn - lag < len(items)]
+        concurrently(spark, [partial(step, items[position]) for step, position in due])

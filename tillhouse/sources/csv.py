@@ -14,21 +14,19 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType, IntegerType, LongType, TimestampNTZType
 
 from tillhouse.entities import TEXT, Entity, Field
-from tillhouse.frames import any_of
 from tillhouse.operators.constraints import broken_constraint
 from tillhouse.operators.joins import with_strategy
 from tillhouse.session import materialize
 
 # A field is wholly quoted, with inner quotes doubled, or holds no quote or comma.
-_FIELD = r'"(?:[^"]++|"")*+"|[^",]*+'
-_RECORD = rf"\A(?:{_FIELD})(?:,(?:{_FIELD}))*+\z"
+_ANY_FIELD = r'"(?:[^"]++|"")*+"|[^",]*+'
 
 # How values must be written. A cast alone would also take padding, exponents and partial dates.
 _NOTATIONS = {
-    LongType: r"\A-?[0-9]+\z",
-    IntegerType: r"\A-?[0-9]+\z",
-    DecimalType: r"\A-?[0-9]+(\.[0-9]+)?\z",
-    TimestampNTZType: r"\A(?!0000)\d{4}-\d\d-\d\d \d\d:\d\d:\d\d(\.\d{1,6})?\z",
+    LongType: r"-?\d++",
+    IntegerType: r"-?\d++",
+    DecimalType: r"-?\d++(?:\.\d++)?",
+    TimestampNTZType: r"(?!0000)\d{4}-\d\d-\d\d \d\d:\d\d:\d\d(?:\.\d{1,6})?",
 }
 
 
@@ -60,47 +58,50 @@ def parse_records(lines: DataFrame, entity: Entity) -> DataFrame:
     applies, and null for a sound record. An unquoted empty field is null and a quoted one the
     empty string. Decimals are rounded half away from zero. Nothing is trimmed.
     """
-    records = lines.where(F.col("line_no") != 1).withColumn("_fields", _fields(F.col("line_text")))
-    texts = [
-        _unquoted(F.get("_fields", position)).alias(_text_name(field))
+    line = F.col("line_text")
+    well_written = _consists_of(line, [_notation(field) for field in entity.fields])
+    well_laid_out = _consists_of(line, [_ANY_FIELD] * len(entity.fields))
+    # Filters stop at a generator, so a later one cannot copy the line's split into every field.
+    texts = F.explode(F.array(F.when(well_written, _field_texts(line))))
+    separated = lines.where(F.col("line_no") != 1).withColumn("_texts", texts)
+
+    casts = [
+        f"try_cast(_texts[{position}] AS {field.type.simpleString()}) AS {field.name}"
         for position, field in enumerate(entity.fields)
     ]
-    fits = F.size("_fields").eqNullSafe(len(entity.fields)).alias("_fits")
-    # Filters stop at a generator, so a later one cannot copy the line's split into every field.
-    separated = records.select(*lines.columns, F.inline(F.array(F.struct(fits, *texts))))
-    typed = separated.withColumns({field.name: _value(field) for field in entity.fields})
-    unreadable = any_of(
-        F.col(field.name).isNull() & F.col(_text_name(field)).isNotNull()
-        for field in entity.fields
+    out_of_range = " OR ".join(
+        f"({field.name} IS NULL AND _texts[{position}] IS NOT NULL)"
+        for position, field in enumerate(entity.fields)
         if field.type != TEXT
     )
-    reason = F.when(~F.col("_fits"), "layout").when(unreadable, "type")
-    return typed.select(
-        *lines.columns, *entity.columns, reason.otherwise(broken_constraint(entity)).alias("reason")
+    reason = (
+        F.when(F.col("_texts").isNull(), F.when(well_laid_out, "type").otherwise("layout"))
+        .when(F.expr(out_of_range), "type")
+        .otherwise(broken_constraint(entity))
     )
+    return separated.selectExpr("*", *casts).withColumn("reason", reason).drop("_texts")
 
 
-def _fields(line: Column) -> Column:
-    """The line's fields as written; null if its quoting or encoding is broken."""
-    quoted_fields = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({_FIELD}),"), 1)
-    return (
-        F.when(~F.is_valid_utf8(line), None)
-        .when(~line.contains('"'), F.split(line, ","))
-        .when(line.rlike(_RECORD), quoted_fields)
-    )
+def _notation(field: Field) -> str:
+    if field.type == TEXT:
+        return _ANY_FIELD
+    value = _NOTATIONS[type(field.type)]
+    return f'{value}|"{value}"|'
 
 
-def _unquoted(field: Column) -> Column:
-    inner = F.replace(F.substring(field, 2, F.length(field) - 2), F.lit('""'), F.lit('"'))
-    return F.when(field.startswith('"'), inner).when(field != "", field)
+def _consists_of(line: Column, fields: Sequence[str]) -> Column:
+    """Whether the line is valid UTF-8 and has exactly one field for each of these patterns."""
+    record = ",".join(f"(?:{field})" for field in fields)
+    return F.is_valid_utf8(line) & line.rlike(rf"\A{record}\z")
 
 
-def _text_name(field: Field) -> str:
-    return f"_text_{field.name}"
+def _field_texts(line: Column) -> Column:
+    """What a well laid-out line's fields say, without their quoting."""
+    with_quotes = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({_ANY_FIELD}),"), 1)
+    as_written = F.when(line.contains('"'), with_quotes).otherwise(F.split(line, ","))
+    return F.transform(as_written, _unquoted)
 
 
-def _value(field: Field) -> Column:
-    text = F.col(_text_name(field))
-    if field.type == TEXT:
-        return text
-    return F.when(text.rlike(_NOTATIONS[type(field.type)]), text.try_cast(field.type))
+def _unquoted(field: Column) -> Column:
+    inner = F.replace(F.substring(field, 2, F.length(field) - 2), F.lit('""'), F.lit('"'))
+    return F.when(field.startswith('"'), inner).when(field != "", field)

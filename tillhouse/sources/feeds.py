@@ -5,22 +5,29 @@ from __future__ import annotations
 from collections.abc import Iterable
 from datetime import datetime
 from itertools import accumulate
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.entities import Entity
+from tillhouse.entities import ENTITIES, SALES, Entity, foreign_keys
 from tillhouse.frames import union_all
 from tillhouse.operators.changes import current_rows
-from tillhouse.operators.skew import HotKeys, find_hot_keys
+from tillhouse.operators.skew import HotKeys, find_hot_keys_of_each
 
 
 class Feeds:
-    """A folder with one Parquet file or folder per input, such as ``order_changes.parquet``."""
+    """A folder with one Parquet file or folder per input, such as ``order_changes.parquet``.
+
+    A feed's files are listed once, so all steps of a job see the same deliveries.
+    """
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = folder.rstrip("/")
+        self._changes: dict[Entity, DataFrame] = {}
+        self._hot_keys: dict[Entity, dict[str, HotKeys]] = {}
+        self._locks = {entity: Lock() for entity in ENTITIES}
 
     def table(self, name: str) -> DataFrame:
         """A side table, with the schema that it was delivered in."""
@@ -28,8 +35,10 @@ class Feeds:
 
     def changes(self, entity: Entity) -> DataFrame:
         """Every delivered change of a source table, repeats included."""
-        reader = self.spark.read.schema(entity.feed_schema)
-        return reader.parquet(f"{self.folder}/{entity.feed_name}.parquet")
+        if entity not in self._changes:
+            reader = self.spark.read.schema(entity.feed_schema)
+            self._changes[entity] = reader.parquet(f"{self.folder}/{entity.feed_name}.parquet")
+        return self._changes[entity]
 
     def current(self, entity: Entity) -> DataFrame:
         """The source table as it stands after all changes."""
@@ -47,5 +56,17 @@ class Feeds:
         return dict(zip(last, accumulate(last.values(), max), strict=True))
 
     def hot_keys(self, entity: Entity, column: str) -> HotKeys:
-        """The values that dominate a feed's column, and so any table derived from it."""
-        return find_hot_keys(self.changes(entity), column)
+        """The values that dominate a feed's id or foreign key, and so any table derived from it.
+
+        One scan answers for all the feed's keys and all later steps.
+        """
+        with self._locks[entity]:
+            if entity not in self._hot_keys:
+                keys = [entity.key, *foreign_keys(entity)]
+                found = find_hot_keys_of_each(self.changes(entity), keys)
+                self._hot_keys[entity] = dict(zip(keys, found, strict=True))
+        return self._hot_keys[entity][column]
+
+    def hot_sales_keys(self) -> dict[str, HotKeys]:
+        """The customers, stores, orders and products that dominate the sales, by id column."""
+        return {key: self.hot_keys(e, key) for e in SALES for key in foreign_keys(e)}

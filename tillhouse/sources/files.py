@@ -3,9 +3,6 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Iterator
-from itertools import accumulate
-from urllib.parse import unquote
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
@@ -55,22 +52,21 @@ def write_note(spark: SparkSession, path: str, text: str) -> None:
         raise FileExistsError(path)
 
 
-def reads_at_most(rows: DataFrame, limit_bytes: int) -> bool:
-    """Whether the rows come from files that together are no larger than the limit.
-
-    Rows from anywhere else have no known size, so the answer for them is no.
-    """
-    paths = rows.inputFiles()
-    totals = accumulate(_sizes(rows.sparkSession, paths))
-    return bool(paths) and all(total <= limit_bytes for total in totals)
+def input_bytes(rows: DataFrame) -> int | None:
+    """The size of all that the rows are read from, without a job; None if Spark doesn't know it."""
+    sources = rows._jdf.queryExecution().analyzed().collectLeaves()
+    total = sum(sources.apply(n).computeStats().sizeInBytes() for n in range(sources.size()))
+    # Spark gives the largest 64-bit number for a source that it cannot measure.
+    return total if total < 2**63 - 1 else None
 
 
-def _sizes(spark: SparkSession, uris: list[str]) -> Iterator[int]:
-    for uri in uris:
-        file_system, target = _locate(spark, unquote(uri))
-        yield file_system.getFileStatus(target).getLen()
+def reads_at_most(rows: DataFrame, limit_bytes: int) -> bool:
+    """Whether the rows are known to come from inputs that together stay within the limit."""
+    size = input_bytes(rows)
+    return size is not None and size <= limit_bytes
 
 
 def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
-    target = spark._jvm.org.apache.hadoop.fs.Path(path)
+    # Asking for the class by its whole name takes one call to the JVM instead of five.
+    target = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return target.getFileSystem(spark._jsc.hadoopConfiguration()), target

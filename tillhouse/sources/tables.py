@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,6 +21,8 @@ from tillhouse.sources import files
 
 # (stored rows or None before the first write, changes, key) -> rows to store in their place
 Combine = Callable[[DataFrame | None, DataFrame, Names], DataFrame]
+# The number of bad rows by reason.
+Faults = Mapping[str, int]
 
 
 class Table:
@@ -33,6 +35,8 @@ class Table:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path.rstrip("/")
+        # A version never changes, so its files are listed only once.
+        self._scans: dict[int, DataFrame] = {}
 
     @property
     def name(self) -> str:
@@ -62,15 +66,30 @@ class Table:
     def read_if_any(self, as_of: int | None = None) -> DataFrame | None:
         """Like :meth:`read`, but None where nothing had been written yet."""
         version = self.latest(as_of)
-        return None if version is None else self._scan(*self._contents(version))
+        if version is None:
+            return None
+        if version not in self._scans:
+            self._scans[version] = self._scan(*self._contents(version))
+        return self._scans[version]
 
     def replace(self, rows: DataFrame, version: int | None = None) -> None:
         """Store ``rows`` as the whole table. Without a number, the next one is taken."""
         if version is None:
-            version = (self.latest() or 0) + 1
+            version = self._next_version()
         if not self.has_reached(version):
             self._write(rows, version)
 
+    def replace_if_sound(
+        self, rows: DataFrame, columns: Sequence[str], find_faults: Callable[[DataFrame], Faults]
+    ) -> Faults:
+        """Write rows, examine what was written, and publish ``columns`` only if it has no faults."""
+        version = self._next_version()
+        folder = self._store(rows, version)
+        faults = find_faults(self._scan(rows.schema, [folder]))
+        if not faults:
+            self._publish(version, rows.select(*columns).schema, [folder])
+        return faults
+
     def append(self, rows: DataFrame, version: int) -> None:
         """Add ``rows`` and leave the stored files as they are."""
         latest = self.latest()
@@ -99,11 +118,20 @@ class Table:
         ranged = rows.repartitionByRange(*names(key), F.xxhash64("*"))
         self._write(ranged.sortWithinPartitions(*names(key)), version, sorted(kept))
 
+    def _next_version(self) -> int:
+        return (self.latest() or 0) + 1
+
     def _write(self, rows: DataFrame, version: int, kept: Iterable[str] = ()) -> None:
+        self._publish(version, rows.schema, [*kept, self._store(rows, version)])
+
+    def _store(self, rows: DataFrame, version: int) -> str:
         folder = f"v{version}-{uuid.uuid4().hex[:12]}"
         rows.write.parquet(f"{self.path}/{folder}")
-        note = {"schema": rows.schema.jsonValue(), "data": [*kept, folder]}
-        files.write_note(self.spark, self._note_path(version), json.dumps(note))
+        return folder
+
+    def _publish(self, version: int, schema: StructType, data: list[str]) -> None:
+        note = json.dumps({"schema": schema.jsonValue(), "data": data})
+        files.write_note(self.spark, self._note_path(version), note)
 
     def _contents(self, version: int) -> tuple[StructType, list[str]]:
         note = json.loads(files.read_note(self.spark, self._note_path(version)))

@@ -122,9 +122,24 @@ def silver(entity: Entity) -> Views:
     }
 
 
+def silver_in_runs(entity: Entity) -> str:
+    """The silver table as it stood after each ``run`` of ``runs``."""
+    return f"""
+        SELECT r.run, t.* EXCLUDE (run) FROM runs r JOIN {entity.name}_taken t ON t.run <= r.run
+        QUALIFY t.run = max(t.run) OVER (PARTITION BY r.run, {entity.key})"""
+
+
+def dimension_columns(entity: Entity) -> str:
+    """A silver row and its surrogate key ``sk`` under the names that its dimension gives them."""
+    own = entity.singular
+    return f"""{entity.key}, sk AS {own}_sk, {_DIMENSION_ATTRIBUTES[entity]},
+        created_timestamp AS {own}_created_timestamp, updated_timestamp AS {own}_updated_timestamp,
+        snapshot_updated_at AS {own}_snapshot_updated_at, is_active AS {own}_is_active"""
+
+
 def dimension(entity: Entity) -> Views:
     """``dim_<table>`` of master data, and ``<table>_opened`` with the run that opened a version."""
-    name, key, own = entity.name, entity.key, entity.singular
+    name, key = entity.name, entity.key
     return {
         **silver(entity),
         f"{name}_opened": f"""
@@ -133,11 +148,7 @@ def dimension(entity: Entity) -> Views:
                 SELECT 1 FROM {name}_taken e WHERE e.{key} = t.{key} AND e.run < t.run
                 AND coalesce(e.snapshot_updated_at >= t.snapshot_updated_at, true))""",
         entity.dimension_name: f"""
-            SELECT {key}, sk AS {own}_sk, {_DIMENSION_ATTRIBUTES[entity]},
-                created_timestamp AS {own}_created_timestamp,
-                updated_timestamp AS {own}_updated_timestamp,
-                snapshot_updated_at AS {own}_snapshot_updated_at, is_active AS {own}_is_active,
-                snapshot_updated_at AS valid_from,
+            SELECT {dimension_columns(entity)}, snapshot_updated_at AS valid_from,
                 lead(snapshot_updated_at, 1, {OPEN_END}) OVER (PARTITION BY {key} ORDER BY run)
                     AS valid_to
             FROM {name}_opened""",
@@ -167,11 +178,14 @@ def _key_in_run(entity: Entity) -> str:
         ), 'UNKNOWN') AS {entity.surrogate_key}"""
 
 
-def _silver_in_runs(entity: Entity) -> str:
-    return f"""
-        SELECT r.run, t.* EXCLUDE (run) FROM runs r JOIN {entity.name}_taken t ON t.run <= r.run
-        QUALIFY t.run = max(t.run) OVER (PARTITION BY r.run, {entity.key})"""
-
+# ``orders_opened``: the loaded order rows that opened a version, with their ``run``.
+ORDERS_OPENED = {
+    **silver(ORDERS),
+    "orders_opened": """
+        SELECT * FROM orders_taken t WHERE NOT EXISTS (
+            SELECT 1 FROM orders_taken e WHERE e.order_id = t.order_id AND e.run < t.run
+            AND coalesce(e.updated_timestamp >= t.updated_timestamp, true))""",
+}
 
 # ``lines``: the current orders with their current items.
 LINES = {
@@ -201,7 +215,7 @@ FACT_STATES = {
     "wide_states": f"""
         SELECT run, order_id, customer_id, store_id, order_timestamp,
             order_item_id, product_id, quantity, unit_price, line_amount
-        FROM ({_silver_in_runs(ORDERS)})
-        LEFT JOIN ({_silver_in_runs(ORDER_ITEMS)}) USING (run, order_id)""",
+        FROM ({silver_in_runs(ORDERS)})
+        LEFT JOIN ({silver_in_runs(ORDER_ITEMS)}) USING (run, order_id)""",
     "fact_states": f"SELECT *, {', '.join(map(_key_in_run, FACT_DIMENSIONS))} FROM wide_states w",
 }

@@ -12,10 +12,11 @@ from pyspark.sql import functions as F
 from tillhouse.entities import CUSTOMERS, ORDERS, STORES, Entity
 from tillhouse.functions.keys import or_unknown
 from tillhouse.operators.changes import is_delete
+from tillhouse.operators.skew import find_hot_keys_of_each
 from tillhouse.plans import models
+from tillhouse.plans.backfill import store_replay
 from tillhouse.plans.replay import Replay
 from tillhouse.plans.warehouse import Warehouse
-from tillhouse.session import for_each
 from tillhouse.sources import files
 from tillhouse.streaming.triggered import StreamFolders, append_available, feed_stream, play_feeds
 
@@ -68,9 +69,11 @@ def key_order_changes(
     """One start of the job that gives order changes the dimension keys of their order time."""
     changes = feed_stream(spark, folders.landing, ORDERS).where(~is_delete())
     landed = spark.read.schema(ORDERS.feed_schema).parquet(f"{folders.landing}/{ORDERS.feed_name}")
+    ids = [entity.key for entity in dimensions]
+    hot = dict(zip(ids, find_hot_keys_of_each(landed, ids), strict=True))
 
     def with_keys(rows: DataFrame) -> DataFrame:
-        keyed = models.with_version_keys(rows, dimensions, skewed_like=landed)
+        keyed = models.with_version_keys(rows, dimensions, hot)
         keys = [or_unknown(e.surrogate_key).alias(e.surrogate_key) for e in dimensions]
         return keyed.select(*_KEYED_COLUMNS, *keys)
 
@@ -88,6 +91,6 @@ def stream_change_log(spark: SparkSession, source: str) -> DataFrame:
 def stream_fact_lookup(spark: SparkSession, source: str) -> DataFrame:
     """Store the customer and store dimensions, then key the streamed order changes against them."""
     replay, warehouse = Replay.of(spark, source, [CUSTOMERS, STORES]), Warehouse.scratch(spark)
-    for_each(spark, replay.loads, lambda e: warehouse.dimension(e).replace(replay.dimension(e)))
+    store_replay(replay, warehouse, dimensions=replay.loads)
     dimensions = {entity: warehouse.dimension(entity).read() for entity in replay.loads}
     return play_feeds(spark, source, [ORDERS], partial(key_order_changes, dimensions=dimensions))
