@@ -41,7 +41,7 @@ def read_lines(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
         F.col("_metadata.file_path").alias("file_name"),
         F.col("_metadata.file_block_start").alias("_split"),
         F.monotonically_increasing_id().alias("_position"),
-        F.regexp_replace("value", r"\r\z", "").alias("line_text"),
+        _without_carriage_return(F.col("value")).alias("line_text"),
     )
     sizes = lines.groupBy(*split).agg(F.count("*").alias("lines"), F.max("_position").alias("last"))
     lines_so_far = F.sum("lines").over(Window.partitionBy("file_name").orderBy("_split"))
@@ -82,6 +82,12 @@ def parse_records(lines: DataFrame, entity: Entity) -> DataFrame:
     return separated.selectExpr("*", *casts).withColumn("reason", reason).drop("_texts")
 
 
+def _without_carriage_return(line: Column) -> Column:
+    """Cutting bytes, not characters, leaves a broken encoding as it is, to be found later."""
+    cut = F.substring(line.cast("binary"), 1, F.octet_length(line) - 1).cast("string")
+    return F.when(line.endswith("\r"), cut).otherwise(line)
+
+
 def _notation(field: Field) -> str:
     if field.type == TEXT:
         return _ANY_FIELD

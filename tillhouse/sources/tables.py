@@ -115,7 +115,7 @@ class Table:
         kept = {_within_table(uri) for uri in stored.inputFiles()} - touched
         rows = combine(self._scan(stored.schema, sorted(touched)), changes, key)
         # The hash lets a key with very many rows span several ranges.
-        ranged = rows.repartitionByRange(*names(key), F.xxhash64("*"))
+        ranged = rows.repartitionByRange(*names(key), F.xxhash64(*rows.columns))
         self._write(ranged.sortWithinPartitions(*names(key)), version, sorted(kept))
 
     def _next_version(self) -> int:
