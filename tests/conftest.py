@@ -8,7 +8,12 @@ from pathlib import Path
 import pytest
 
 from tests import made_up
-from tillhouse.session import FULL_REWRITE_BYTES, HOT_KEY_ROWS, SHORT_HISTORY_VERSIONS, build_session
+from tillhouse.session import (
+    FULL_REWRITE_BYTES,
+    HOT_KEY_ROWS,
+    SHORT_HISTORY_VERSIONS,
+    build_session,
+)
 
 
 @pytest.fixture(scope="session")

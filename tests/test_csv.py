@@ -10,7 +10,7 @@ from tests.support import bag, frame
 from tillhouse.entities import BIGINT, ENTITIES, PRICE, TEXT, TIME, Entity, Field
 from tillhouse.ingest.exports import sort_records
 from tillhouse.ingest.initial_load import audit_load, load_export
-from tillhouse.sources.csv import parse_records, read_lines
+from tillhouse.sources.csv import parse_records, read_records
 from tillhouse.sources.feeds import Feeds
 from tillhouse.sources.tables import Table
 
@@ -41,8 +41,7 @@ FAULTY = {
 
 
 def parsed(spark, lines):
-    rows = list(enumerate(["the header is not looked at", *lines], start=1))
-    return parse_records(frame(spark, "line_no int, line_text string", rows), THINGS)
+    return parse_records(frame(spark, "line_text string", [(line,) for line in lines]), THINGS)
 
 
 def write_export(folder, **lines):
@@ -65,22 +64,26 @@ def test_faulty_records_get_their_first_reason(spark):
     assert bag(records, "line_text", "reason") == bag(expected)
 
 
-def test_lines_keep_their_numbers_when_a_file_is_split(spark, tmp_path):
+def test_only_first_lines_are_left_out_however_the_files_are_split(spark, tmp_path):
+    counts = {"a.csv": 400, "b.csv": 3, "c.csv": 1}
+    for name, count in counts.items():
+        numbers = [*range(1, count + 1), 1]
+        (tmp_path / name).write_bytes(b"".join(b"%d\r\n" % n for n in numbers))
+    expected = bag((str(n),) for count in counts.values() for n in [*range(2, count + 1), 1])
+
     session = spark.newSession()
-    session.conf.set("spark.sql.files.maxPartitionBytes", 500)
     session.conf.set("spark.sql.files.openCostInBytes", 1)
-    for name, count in {"a.csv": 400, "b.csv": 3}.items():
-        (tmp_path / name).write_bytes(b"".join(b"%d\r\n" % n for n in range(1, count + 1)))
-    lines = read_lines(session, [str(tmp_path)])
-    assert lines.rdd.getNumPartitions() > 2
-    expected = [(n, str(n)) for count in (400, 3) for n in range(1, count + 1)]
-    assert bag(lines, "line_no", "line_text") == bag(expected)
+    records = read_records(session, [str(tmp_path)])
+    for split_bytes in (500, 170):
+        session.conf.set("spark.sql.files.maxPartitionBytes", split_bytes)
+        assert session.read.text(str(tmp_path)).rdd.getNumPartitions() > len(counts)
+        assert bag(records, "line_text") == expected
 
 
 def test_bytes_that_are_not_utf8_are_a_fault(spark, tmp_path):
     (tmp_path / "things.csv").write_bytes(b"header\n1,caf\xe9,,\n2,caf\xc3\xa9,,\r\n")
-    records = parse_records(read_lines(spark, [str(tmp_path)]), THINGS)
-    assert bag(records, "line_no", "reason") == bag([(2, "layout"), (3, None)])
+    records = parse_records(read_records(spark, [str(tmp_path)]), THINGS)
+    assert bag(records, "name", "reason") == bag([(None, "layout"), ("café", None)])
 
 
 def test_a_load_stops_at_its_first_failed_table_and_keeps_earlier_ones(spark, tmp_path):

@@ -146,7 +146,7 @@ def test_a_backfill_and_a_stopped_run_end_like_undisturbed_runs(spark, hostile,
     refresh(backfill(warehouse, str(earlier)), gated=False)
 
     assert [run.batch_no for run in pending_runs(feeds, warehouse)] == [3, 5]
-    run = Run(feeds, warehouse, 5, before_write=stop_once_before("silver_orders", "fact_orders"))
+    run = Run(warehouse, 5, feeds, before_write=stop_once_before("silver_orders", "fact_orders"))
     with pytest.raises(RunStopped):
         with_retries(lambda: refresh(run, gated=False), retries=1, pause=timedelta(0))
     assert warehouse.fact.latest() == 3

@@ -13,9 +13,9 @@ from tillhouse.operators.components import cluster_by_shared_values
 from tillhouse.sources.feeds import Feeds
 
 
-def cohort_retention(spark: SparkSession, source: str) -> DataFrame:
-    """How many customers of each first-order month ordered again in each later month."""
-    orders = Feeds(spark, source).current(ORDERS).dropna(subset=["customer_id", "order_timestamp"])
+def retention_by_cohort(orders: DataFrame) -> DataFrame:
+    """Per month of first order and months since: the customers who ordered, and what they spent."""
+    orders = orders.dropna(subset=["customer_id", "order_timestamp"])
     # One row per customer and month keeps the window short, also for the walk-in customer.
     active = orders.groupBy("customer_id", month_start("order_timestamp").alias("month")).agg(
         F.sum("total_amount").alias("spent")
@@ -37,11 +37,21 @@ def cohort_retention(spark: SparkSession, source: str) -> DataFrame:
     )
 
 
+def linked_accounts(customers: DataFrame) -> DataFrame:
+    """Give each account the smallest id and the size of the cluster that its contacts put it in.
+
+    Emails are compared without padding and case, and phones by their digits alone. A placeholder
+    that many accounts share links them all, and shows up as one very large cluster.
+    """
+    contacts = customers.withColumns({"email": folded("email"), "phone": digits("phone")})
+    return cluster_by_shared_values(contacts, "customer_id", ["email", "phone"])
+
+
+def cohort_retention(spark: SparkSession, source: str) -> DataFrame:
+    """How many customers of each first-order month ordered again in each later month."""
+    return retention_by_cohort(Feeds(spark, source).current(ORDERS))
+
+
 def customer_identity_clusters(spark: SparkSession, source: str) -> DataFrame:
     """Group the accounts that are linked by any chain of shared email addresses or phones."""
-    contacts = (
-        Feeds(spark, source)
-        .current(CUSTOMERS)
-        .select("customer_id", folded("email").alias("email"), digits("phone").alias("phone"))
-    )
-    return cluster_by_shared_values(contacts, "customer_id", ["email", "phone"])
+    return linked_accounts(Feeds(spark, source).current(CUSTOMERS))

@@ -42,17 +42,11 @@ def heavy_hitters(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     )
 
 
-def approx_hot_keys(spark: SparkSession, source: str) -> DataFrame:
-    """The foreign-key values that dominate the order and item feeds and so skew their joins."""
-    feeds = Feeds(spark, source)
-    of_orders = heavy_hitters(feeds.changes(ORDERS), ["customer_id", "store_id"])
-    of_items = heavy_hitters(feeds.changes(ORDER_ITEMS), ["order_id", "product_id"])
-    return of_orders.unionByName(of_items)
+def estimate_buyers(orders: DataFrame) -> DataFrame:
+    """Exact orders and estimated buyers per store and month, and with either or both rolled up.
 
-
-def approx_distinct_buyers(spark: SparkSession, source: str) -> DataFrame:
-    """Buyers per store and month, within 5%. Store, month and chain totals merge these sketches."""
-    orders = Feeds(spark, source).current(ORDERS)
+    The totals merge the sketches of their cells, so a buyer counts once and orders are read once.
+    """
     cells = (
         orders.dropna(subset=["customer_id", "store_id", "order_timestamp"])
         .groupBy("store_id", month_text("order_timestamp").alias("order_month"))
@@ -64,11 +58,27 @@ def approx_distinct_buyers(spark: SparkSession, source: str) -> DataFrame:
     )
 
 
+def estimate_order_quantiles(orders: DataFrame) -> DataFrame:
+    """Per store, the number of priced orders and their quantiles, without sorting any store."""
+    found = F.percentile_approx("total_amount", list(_QUANTILES.values()), _QUANTILE_ACCURACY)
+    quantiles = [found[position].alias(name) for position, name in enumerate(_QUANTILES)]
+    priced = orders.dropna(subset="total_amount")
+    return priced.groupBy("store_id").agg(F.count("*").alias("order_count"), *quantiles)
+
+
+def approx_hot_keys(spark: SparkSession, source: str) -> DataFrame:
+    """The foreign-key values that dominate the order and item feeds and so skew their joins."""
+    feeds = Feeds(spark, source)
+    of_orders = heavy_hitters(feeds.changes(ORDERS), ["customer_id", "store_id"])
+    of_items = heavy_hitters(feeds.changes(ORDER_ITEMS), ["order_id", "product_id"])
+    return of_orders.unionByName(of_items)
+
+
+def approx_distinct_buyers(spark: SparkSession, source: str) -> DataFrame:
+    """Buyers per store and month, within 5%, with store, month and chain totals."""
+    return estimate_buyers(Feeds(spark, source).current(ORDERS))
+
+
 def approx_order_quantiles(spark: SparkSession, source: str) -> DataFrame:
     """The median, 90th and 99th percentile of each store's order values."""
-    orders = Feeds(spark, source).current(ORDERS).dropna(subset="total_amount")
-    found = F.percentile_approx("total_amount", list(_QUANTILES.values()), _QUANTILE_ACCURACY)
-    return orders.groupBy("store_id").agg(
-        F.count("*").alias("order_count"),
-        *[found[position].alias(name) for position, name in enumerate(_QUANTILES)],
-    )
+    return estimate_order_quantiles(Feeds(spark, source).current(ORDERS))

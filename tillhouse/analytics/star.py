@@ -13,20 +13,21 @@ from tillhouse.functions.times import month_start, month_text
 from tillhouse.operators.intervals import valid_at
 from tillhouse.operators.scd2 import current_versions
 from tillhouse.plans.replay import Replay
+from tillhouse.plans.state import WarehouseState
 
 
-def category_sales_monthly(spark: SparkSession, source: str) -> DataFrame:
-    """Monthly sales by the product category and store country of the time of sale.
+def sales_by_category(state: WarehouseState) -> DataFrame:
+    """Lines, orders, units and sales per month, product category and store country.
 
-    Sales without a valid version are kept under ``UNKNOWN``.
+    Both are those of the time of sale, so a recategorised product doesn't move its past sales.
+    Sales without a valid version are kept under ``UNKNOWN``, so the total is the fact's.
     """
-    replay = Replay.of(spark, source, [*SALES, PRODUCTS, STORES])
-    orders = replay.as_ordered(replay.silver(ORDERS), STORES, ["store_country"]).withColumn(
+    orders = state.as_ordered(state.silver(ORDERS), STORES, ["store_country"]).withColumn(
         "store_country", attribute_or_unknown("store_sk", "store_country")
     )
-    items = replay.lines(orders).where(F.col("order_item_id").isNotNull())
+    items = state.lines(orders).where(F.col("order_item_id").isNotNull())
     return (
-        replay.as_ordered(items, PRODUCTS, ["category"])
+        state.as_ordered(items, PRODUCTS, ["category"])
         .groupBy(
             month_text("order_timestamp").alias("order_month"),
             attribute_or_unknown("product_sk", "category").alias("category"),
@@ -41,18 +42,20 @@ def category_sales_monthly(spark: SparkSession, source: str) -> DataFrame:
     )
 
 
-def sales_then_and_now(spark: SparkSession, source: str) -> DataFrame:
-    """Sales by the province where the customer lived when ordering and where they live now."""
-    replay = Replay.of(spark, source, [*SALES, CUSTOMERS])
-    orders = with_item_totals(replay.silver(ORDERS), replay.silver(ORDER_ITEMS))
+def sales_by_province_move(state: WarehouseState) -> DataFrame:
+    """Lines, customers and sales per pair of the customer's province at order time and today.
+
+    Unequal pairs are what a report on the wide table and one on the fact disagree about.
+    """
+    orders = with_item_totals(state.silver(ORDERS), state.silver(ORDER_ITEMS))
     province = attribute_or_unknown("customer_sk", "customer_province")
     then = (
-        replay.as_ordered(orders, CUSTOMERS, ["customer_province"])
+        state.as_ordered(orders, CUSTOMERS, ["customer_province"])
         .groupBy("customer_id", province.alias("province_then"))
         .agg(F.sum("line_count").alias("lines"), F.sum("item_total").alias("sales"))
     )
     return (
-        then.join(current_versions(replay.dimension(CUSTOMERS)), "customer_id", "left")
+        then.join(current_versions(state.dimension(CUSTOMERS)), "customer_id", "left")
         .groupBy("province_then", province.alias("province_now"))
         .agg(
             F.sum("lines").alias("fact_rows"),
@@ -62,11 +65,13 @@ def sales_then_and_now(spark: SparkSession, source: str) -> DataFrame:
     )
 
 
-def price_variance(spark: SparkSession, source: str) -> DataFrame:
-    """For each product version, how the prices paid compare with its list price."""
-    replay = Replay.of(spark, source, [*SALES, PRODUCTS])
+def paid_against_list_price(state: WarehouseState) -> DataFrame:
+    """Per product version, the lines sold below and above its list price, and the discount given.
+
+    The discount is negative where buyers paid more than the list price.
+    """
     paid, listed = F.col("unit_price"), F.col("price")
-    priced = replay.as_ordered(replay.lines(), PRODUCTS, ["price"]).where(
+    priced = state.as_ordered(state.lines(), PRODUCTS, ["price"]).where(
         F.col("quantity").isNotNull() & paid.isNotNull() & listed.isNotNull()
     )
     return priced.groupBy("product_sk", "product_id", listed.alias("list_price")).agg(
@@ -78,12 +83,14 @@ def price_variance(spark: SparkSession, source: str) -> DataFrame:
     )
 
 
-def store_payroll_monthly(spark: SparkSession, source: str) -> DataFrame:
-    """Each store's headcount and payroll at the start of a month, beside that month's orders."""
-    replay = Replay.of(spark, source, [ORDERS, EMPLOYEES])
+def payroll_against_orders(state: WarehouseState) -> DataFrame:
+    """Per store and month with any orders: the staff on its first day, and the month's orders.
+
+    Staff come from the employee history, so a transfer counts only from the next month on.
+    """
     key = ["store_id", "month_start"]
     orders = (
-        replay.silver(ORDERS)
+        state.silver(ORDERS)
         .dropna(subset="order_timestamp")
         .groupBy("store_id", month_start("order_timestamp").alias("month_start"))
         .agg(F.count("*").alias("order_count"), F.sum("total_amount").alias("order_total"))
@@ -91,7 +98,7 @@ def store_payroll_monthly(spark: SparkSession, source: str) -> DataFrame:
     # The calendar bounds this list, whatever the number of orders.
     months = orders.select(F.collect_set("month_start")).scalar()
     staff = (
-        replay.dimension(EMPLOYEES)
+        state.dimension(EMPLOYEES)
         .withColumn("months", months)
         .withColumn("month_start", F.explode("months"))
         .where(valid_at(F.col("month_start").cast("timestamp_ntz")))
@@ -100,3 +107,23 @@ def store_payroll_monthly(spark: SparkSession, source: str) -> DataFrame:
     )
     both = staff.join(orders, key, "full").dropna(subset="store_id").fillna(0)
     return both.withColumn("yearly_payroll", as_total(F.col("yearly_payroll")))
+
+
+def category_sales_monthly(spark: SparkSession, source: str) -> DataFrame:
+    """Monthly sales by the product category and store country of the time of sale."""
+    return sales_by_category(Replay.of(spark, source, [*SALES, PRODUCTS, STORES]))
+
+
+def sales_then_and_now(spark: SparkSession, source: str) -> DataFrame:
+    """Sales by the province where the customer lived when ordering and where they live now."""
+    return sales_by_province_move(Replay.of(spark, source, [*SALES, CUSTOMERS]))
+
+
+def price_variance(spark: SparkSession, source: str) -> DataFrame:
+    """For each product version, how the prices paid compare with its list price."""
+    return paid_against_list_price(Replay.of(spark, source, [*SALES, PRODUCTS]))
+
+
+def store_payroll_monthly(spark: SparkSession, source: str) -> DataFrame:
+    """Each store's headcount and payroll at the start of a month, beside that month's orders."""
+    return payroll_against_orders(Replay.of(spark, source, [ORDERS, EMPLOYEES]))

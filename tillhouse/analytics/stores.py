@@ -1,4 +1,4 @@
-"""Store reports over the current orders."""
+"""Store reports over orders and items with one row per id, such as the current or silver ones."""
 
 from __future__ import annotations
 
@@ -10,25 +10,22 @@ from tillhouse.entities import ORDER_ITEMS, ORDERS, PRODUCTS, STORES
 from tillhouse.functions.money import as_total, total_or_zero
 from tillhouse.operators.changes import top_per_key
 from tillhouse.operators.joins import lookup
+from tillhouse.operators.skew import HotKeys
 from tillhouse.sources.feeds import Feeds
 
 
-def store_sales_rollup(spark: SparkSession, source: str) -> DataFrame:
-    """Orders, exact buyers and sales per store, with province, country and grand totals."""
-    feeds = Feeds(spark, source)
+def roll_up_stores(
+    orders: DataFrame, items: DataFrame, stores: DataFrame, hot_stores: HotKeys | None = None
+) -> DataFrame:
+    """Orders, exact buyers and sales at each ``rollup_level``, from store up to the whole chain."""
     # Orders and sales add up across levels, so only these pairs are copied to each level.
     per_buyer = (
-        with_item_totals(feeds.current(ORDERS), feeds.current(ORDER_ITEMS))
+        with_item_totals(orders, items)
         .groupBy("store_id", "customer_id")
         .agg(F.count("*").alias("orders"), F.sum("item_total").alias("sales"))
     )
-    placed = lookup(
-        per_buyer,
-        feeds.current(STORES).select("store_id", "country", "province"),
-        "store_id",
-        spread_by="customer_id",
-        hot=feeds.hot_keys(ORDERS, "store_id"),
-    )
+    places = stores.select("store_id", "country", "province")
+    placed = lookup(per_buyer, places, "store_id", spread_by="customer_id", hot=hot_stores)
     levels = F.lit(["store", "province", "country", "total"])
     totals = placed.rollup("country", "province", "store_id").agg(
         levels[F.bit_count(F.grouping_id())].alias("rollup_level"),
@@ -39,37 +36,53 @@ def store_sales_rollup(spark: SparkSession, source: str) -> DataFrame:
     return totals.select("rollup_level", *totals.drop("rollup_level").columns)
 
 
-def top_products(spark: SparkSession, source: str, per_store: int = 10) -> DataFrame:
-    """Each store's best-selling products by revenue; ties go to the lower product id."""
-    feeds = Feeds(spark, source)
+def best_sellers(
+    orders: DataFrame,
+    items: DataFrame,
+    products: DataFrame,
+    per_store: int = 10,
+    hot_orders: HotKeys | None = None,
+) -> DataFrame:
+    """Rank each store's products by revenue. One that left the catalogue ranks without a name."""
     sold = lookup(
-        feeds.current(ORDER_ITEMS).dropna(subset=["product_id", "line_amount"]),
-        feeds.current(ORDERS).select("order_id", "store_id").dropna(),
+        items.dropna(subset=["product_id", "line_amount"]),
+        orders.select("order_id", "store_id").dropna(),
         "order_id",
         how="inner",
         spread_by="order_item_id",
-        hot=feeds.hot_keys(ORDER_ITEMS, "order_id"),
+        hot=hot_orders,
     )
     revenue = sold.groupBy("store_id", "product_id").agg(
         F.sum("line_amount").alias("total_sales"), F.count("*").alias("line_count")
     )
     best_first = [F.desc("total_sales"), "product_id"]
     best = top_per_key(revenue, "store_id", best_first, per_store, "sales_rank")
-    return best.join(feeds.current(PRODUCTS), "product_id", "left").select(
+    return best.join(products, "product_id", "left").select(
         "store_id", "sales_rank", "product_id", "product_name", "total_sales", "line_count"
     )
 
 
-def store_sales_trend(spark: SparkSession, source: str) -> DataFrame:
-    """Each store's daily order value, with seven-day, running and week-ago totals."""
-    daily = daily_orders(Feeds(spark, source).current(ORDERS))
+def daily_orders(orders: DataFrame) -> DataFrame:
+    """``order_count`` and ``day_total`` for every store and ``order_date`` with orders."""
+    return (
+        orders.dropna(subset=["store_id", "order_timestamp"])
+        .groupBy("store_id", F.col("order_timestamp").cast("date").alias("order_date"))
+        .agg(F.count("*").alias("order_count"), total_or_zero("total_amount").alias("day_total"))
+    )
+
+
+def sales_trend(orders: DataFrame) -> DataFrame:
+    """The daily orders with totals over calendar days, in which days without orders count as 0.
+
+    The windows run over one row per day, so the busiest store costs no more than any other.
+    """
     by_day = Window.partitionBy("store_id").orderBy(F.unix_date("order_date"))
 
     def over_days(first: int, last: int) -> Column:
         summed = F.sum("day_total").over(by_day.rangeBetween(first, last))
         return as_total(F.coalesce(summed, F.lit(0)))
 
-    return daily.withColumns(
+    return daily_orders(orders).withColumns(
         {
             "week_total": over_days(-6, 0),
             "running_total": over_days(Window.unboundedPreceding, 0),
@@ -78,10 +91,20 @@ def store_sales_trend(spark: SparkSession, source: str) -> DataFrame:
     )
 
 
-def daily_orders(orders: DataFrame) -> DataFrame:
-    """``order_count`` and ``day_total`` for every store and ``order_date`` with orders."""
-    return (
-        orders.dropna(subset=["store_id", "order_timestamp"])
-        .groupBy("store_id", F.col("order_timestamp").cast("date").alias("order_date"))
-        .agg(F.count("*").alias("order_count"), total_or_zero("total_amount").alias("day_total"))
-    )
+def store_sales_rollup(spark: SparkSession, source: str) -> DataFrame:
+    """Orders, exact buyers and sales per store, with province, country and grand totals."""
+    feeds = Feeds(spark, source)
+    orders, items, stores = map(feeds.current, (ORDERS, ORDER_ITEMS, STORES))
+    return roll_up_stores(orders, items, stores, feeds.hot_keys(ORDERS, "store_id"))
+
+
+def top_products(spark: SparkSession, source: str, per_store: int = 10) -> DataFrame:
+    """Each store's best-selling products by revenue; ties go to the lower product id."""
+    feeds = Feeds(spark, source)
+    orders, items, products = map(feeds.current, (ORDERS, ORDER_ITEMS, PRODUCTS))
+    return best_sellers(orders, items, products, per_store, feeds.hot_keys(ORDER_ITEMS, "order_id"))
+
+
+def store_sales_trend(spark: SparkSession, source: str) -> DataFrame:
+    """Each store's daily order value, with seven-day, running and week-ago totals."""
+    return sales_trend(Feeds(spark, source).current(ORDERS))

@@ -54,7 +54,7 @@ def _load_csv(spark: SparkSession, args: argparse.Namespace) -> int:
 def _refresh(spark: SparkSession, args: argparse.Namespace) -> int:
     feeds, warehouse = Feeds(spark, args.source), Warehouse(spark, args.warehouse)
     if args.batch is not None:
-        runs = [Run(feeds, warehouse, args.batch, rebuild=args.rebuild)]
+        runs = [Run(warehouse, args.batch, feeds, rebuild=args.rebuild)]
     elif args.rebuild:
         raise SystemExit("--rebuild needs --batch")
     else:

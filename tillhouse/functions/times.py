@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import date, datetime, timezone
+from datetime import date, datetime, timedelta, timezone
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -53,5 +53,9 @@ def seconds_between(start: str, end: str) -> Column:
 
 def epoch_micros(time: str) -> Column:
     """Microseconds since 1970 on the wall clock."""
-    seconds = (F.col(time) - time_literal(_EPOCH)).cast("decimal(20,6)")
-    return (seconds * 1_000_000).cast("bigint")
+    return period_number(F.col(time), timedelta(microseconds=1))
+
+
+def period_number(time: Column, length: timedelta) -> Column:
+    """How many whole periods of this length lie between 1970 and the time, on the wall clock."""
+    return F.call_function("div", time - time_literal(_EPOCH), F.lit(length))

@@ -14,70 +14,43 @@ from tillhouse.operators import intervals
 from tillhouse.operators.changes import is_delete
 from tillhouse.operators.ordered import collapse_runs
 from tillhouse.operators.scd2 import current_versions, is_open, versions_as_of, with_end_as_text
+from tillhouse.operators.skew import find_hot_keys
 from tillhouse.plans.replay import Replay
+from tillhouse.plans.state import WarehouseState
 from tillhouse.sources.feeds import Feeds
 
 # The statuses that an order can move on to after it is placed.
 MILESTONES = ("shipped", "completed", "cancelled", "returned")
 
 
-def point_in_time_join(spark: SparkSession, source: str) -> DataFrame:
-    """Each current order with the legacy address that was valid when it was placed.
-
-    A gap in the history gives null address columns, and an overlap gives one row per version.
-    """
-    feeds = Feeds(spark, source)
-    address = ["city", "province", "valid_from"]
-    placed = intervals.point_in_time_join(
-        feeds.current(ORDERS).select("order_id", "customer_id", "order_timestamp"),
-        feeds.table("legacy_customer_versions"),
-        "customer_id",
-        "order_timestamp",
-        ["version_id", *address],
-        spread_by="order_id",
-        hot=feeds.hot_keys(ORDERS, "customer_id"),
-    )
-    return placed.select("order_id", "version_id", "customer_id", "order_timestamp", *address)
-
-
-def dimension_as_of(
-    spark: SparkSession, source: str, moment: datetime = datetime(2026, 6, 1)
-) -> DataFrame:
-    """The product catalogue as it was at an instant, beside each product's current price."""
-    products = Replay.of(spark, source, [PRODUCTS]).dimension(PRODUCTS)
+def catalogue_as_of(products: DataFrame, moment: datetime) -> DataFrame:
+    """The versions of the product dimension valid at an instant, with each product's price now."""
     shown = ["product_id", "product_sk", "product_name", "category", "brand", "price", "valid_from"]
     prices = current_versions(products).selectExpr("product_id", "price AS current_price")
     catalogue = versions_as_of(products, moment).join(prices, "product_id", "left")
     return catalogue.select(*shown, "current_price", is_open().alias("is_current"))
 
 
-def employee_store_timeline(spark: SparkSession, source: str) -> DataFrame:
-    """The periods in which both an employee's row and their store's row stayed unchanged."""
-    replay = Replay.of(spark, source, [EMPLOYEES, STORES])
+def staff_periods(state: WarehouseState) -> DataFrame:
+    """One row per employee version and version of their store, with the time that they share."""
     periods = intervals.overlap_join(
-        replay.dimension(EMPLOYEES),
-        replay.dimension(STORES),
+        state.dimension(EMPLOYEES),
+        state.dimension(STORES),
         "store_id",
         spread_by="employee_id",
-        hot=replay.feeds.hot_keys(EMPLOYEES, "store_id"),
+        hot=state.hot_keys(EMPLOYEES, "store_id"),
     )
     described = ["employee_sk", "store_sk", "employee_id", "store_id", "job_title", "store_name"]
     return with_end_as_text(periods.select(*described, "valid_from", "valid_to"))
 
 
-def price_history(spark: SparkSession, source: str) -> DataFrame:
-    """Every list-price spell in the product log, also those that fall between two refreshes."""
-    feeds = Feeds(spark, source)
-    changes = feeds.changes(PRODUCTS).select(
+def price_spells(changes: DataFrame) -> DataFrame:
+    """Cut a product log into runs of one price, each ``open``, ``repriced`` or ``deleted``."""
+    prices = changes.select(
         "product_id", "change_seq", is_delete().alias("deleted"), "price", "updated_timestamp"
     )
-    spells = collapse_runs(
-        changes.distinct(),
-        "product_id",
-        "change_seq",
-        ["deleted", "price"],
-        feeds.hot_keys(PRODUCTS, "product_id"),
-    )
+    hot = find_hot_keys(changes, "product_id")
+    spells = collapse_runs(prices.distinct(), "product_id", "change_seq", ["deleted", "price"], hot)
     end_reason = (
         F.when(F.col("next_run").isNull(), "open")
         .when(F.col("next_run.deleted"), "deleted")
@@ -94,17 +67,19 @@ def price_history(spark: SparkSession, source: str) -> DataFrame:
     )
 
 
-def order_status_flow(spark: SparkSession, source: str) -> DataFrame:
-    """How often orders move from one status to another, and how long they stayed before.
+def status_moves(changes: DataFrame) -> DataFrame:
+    """Count the moves between statuses in an order log, and time the stay before each.
 
     A move is timed only if both stays have a stamp and time doesn't run backwards.
     """
-    feeds = Feeds(spark, source)
-    written = feeds.changes(ORDERS).where(~is_delete()).withColumn("status", folded("order_status"))
-    statuses = written.select("order_id", "change_seq", "status", "updated_timestamp").dropna(
-        subset="status"
+    hot = find_hot_keys(changes, "order_id")
+    written = changes.where(~is_delete()).withColumn("status", folded("order_status"))
+    statuses = written.dropna(subset="status").select(
+        "order_id", "change_seq", "status", "updated_timestamp"
     )
-    hot = feeds.hot_keys(ORDERS, "order_id")
+    if hot:
+        # Copies change no stay, but all copies of a change would fall into one slice.
+        statuses = statuses.distinct()
     stays = collapse_runs(statuses, "order_id", "change_seq", "status", hot)
     start, end = "updated_timestamp", "next_run.updated_timestamp"
     seconds = F.when(F.col(end) >= F.col(start), seconds_between(start, end))
@@ -120,19 +95,67 @@ def order_status_flow(spark: SparkSession, source: str) -> DataFrame:
     )
 
 
-def order_milestones(spark: SparkSession, source: str) -> DataFrame:
-    """One row per current order, with its status and when it first reached each milestone.
+def first_milestones(changes: DataFrame) -> DataFrame:
+    """Reduce an order log to its existing orders and the first stamp of each milestone.
 
     The order dimension sees only the status at each refresh; the log has those in between too.
     """
-    status, exists = folded("order_status"), ~is_delete()
+    status, exists = F.col("status"), ~is_delete()
     first_reached = [
         F.min(F.when(exists & (status == name), F.col("updated_timestamp"))).alias(f"{name}_at")
         for name in MILESTONES
     ]
-    last = F.struct(exists.alias("exists"), "order_timestamp", status.alias("status"))
-    changes = Feeds(spark, source).changes(ORDERS)
-    orders = changes.groupBy("order_id").agg(F.max_by(last, "change_seq").alias("last"), *first_reached)
-    return orders.where("last.exists").select(
-        "order_id", "last.order_timestamp", "last.status", *[f"{name}_at" for name in MILESTONES]
+    last = F.max_by(F.struct(exists.alias("exists"), "order_timestamp", status), "change_seq")
+    return (
+        changes.withColumn("status", folded("order_status"))
+        .groupBy("order_id")
+        .agg(last.alias("last"), *first_reached)
+        .where("last.exists")
+        .select("order_id", "last.order_timestamp", "last.status", *[f"{m}_at" for m in MILESTONES])
     )
+
+
+def point_in_time_join(spark: SparkSession, source: str) -> DataFrame:
+    """Each current order with the legacy address that was valid when it was placed.
+
+    A gap in the history gives null address columns, and an overlap gives one row per version.
+    """
+    feeds = Feeds(spark, source)
+    address = ["city", "province", "valid_from"]
+    placed = intervals.point_in_time_join(
+        feeds.current(ORDERS).select("order_id", "customer_id", "order_timestamp"),
+        feeds.table("legacy_customer_versions"),
+        "customer_id",
+        "order_timestamp",
+        ["version_id", *address],
+        spread_by="order_id",
+        hot=feeds.hot_keys(ORDERS, "customer_id"),
+    )
+    return placed.select("order_id", "version_id", "customer_id", "order_timestamp", *address)
+
+
+def dimension_as_of(
+    spark: SparkSession, source: str, moment: datetime = datetime(2026, 6, 1)
+) -> DataFrame:
+    """The product catalogue as it was at an instant, beside each product's current price."""
+    return catalogue_as_of(Replay.of(spark, source, [PRODUCTS]).dimension(PRODUCTS), moment)
+
+
+def employee_store_timeline(spark: SparkSession, source: str) -> DataFrame:
+    """The periods in which both an employee's row and their store's row stayed unchanged."""
+    return staff_periods(Replay.of(spark, source, [EMPLOYEES, STORES]))
+
+
+def price_history(spark: SparkSession, source: str) -> DataFrame:
+    """Every list-price spell in the product log, also those that fall between two refreshes."""
+    return price_spells(Feeds(spark, source).changes(PRODUCTS))
+
+
+def order_status_flow(spark: SparkSession, source: str) -> DataFrame:
+    """How often orders move from one status to another, and how long they stayed before."""
+    return status_moves(Feeds(spark, source).changes(ORDERS))
+
+
+def order_milestones(spark: SparkSession, source: str) -> DataFrame:
+    """One row per current order, with its status and when it first reached each milestone."""
+    return first_milestones(Feeds(spark, source).changes(ORDERS))

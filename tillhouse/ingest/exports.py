@@ -104,4 +104,5 @@ def migration_audit(
 
 
 def _parsed(archive: DataFrame, entity: Entity) -> DataFrame:
-    return parse_records(archive.where(F.col("table_name") == entity.name), entity)
+    is_record = (F.col("table_name") == entity.name) & (F.col("line_no") != 1)
+    return parse_records(archive.where(is_record), entity)

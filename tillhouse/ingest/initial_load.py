@@ -15,7 +15,7 @@ from tillhouse.entities import ENTITIES, TOTAL, Entity
 from tillhouse.frames import labelled, small_table, union_all
 from tillhouse.operators.constraints import count_faults
 from tillhouse.sources import files
-from tillhouse.sources.csv import parse_records, read_lines
+from tillhouse.sources.csv import parse_records, read_records
 from tillhouse.sources.tables import Faults, Table
 
 
@@ -47,7 +47,7 @@ def load_export(spark: SparkSession, folder: str, target: str) -> list[TableLoad
         elif not paths:
             loads.append(TableLoad(entity, table, "missing"))
         else:
-            loads.append(_load_table(read_lines(spark, paths), entity, table))
+            loads.append(_load_table(read_records(spark, paths), entity, table))
     return loads
 
 

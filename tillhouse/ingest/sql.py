@@ -2,7 +2,17 @@
 
 from __future__ import annotations
 
-from tillhouse.entities import BIGINT, EMPLOYEES, ENTITIES, INT, ORDERS, PRODUCTS, TEXT, TIME, Entity
+from tillhouse.entities import (
+    BIGINT,
+    EMPLOYEES,
+    ENTITIES,
+    INT,
+    ORDERS,
+    PRODUCTS,
+    TEXT,
+    TIME,
+    Entity,
+)
 from tillhouse.sql import Views, batches, current, differs, query, seconds, states, union
 
 _FIELD = '"(?:[^"]|"")*"|[^",]*'

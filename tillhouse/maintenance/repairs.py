@@ -19,6 +19,7 @@ from tillhouse.operators.skew import find_hot_keys
 from tillhouse.plans import models
 from tillhouse.plans.builds import silver_runs
 from tillhouse.plans.replay import Replay
+from tillhouse.plans.state import WarehouseState
 from tillhouse.plans.warehouse import Warehouse
 from tillhouse.session import materialize, scratch_folder
 from tillhouse.sources.feeds import Feeds
@@ -36,7 +37,8 @@ def repair_history(
     start = [key, "valid_from"]
     dated = history.select(version_id, key, *attributes, "valid_from").dropna(subset=start)
     distinct_starts = latest_per_key(dated, start, version_id)
-    merged = collapse_runs(distinct_starts, key, "valid_from", attributes, find_hot_keys(dated, key))
+    hot = find_hot_keys(dated, key)
+    merged = collapse_runs(distinct_starts, key, "valid_from", attributes, hot)
     return merged.select(
         *dated.columns,
         until("next_run.valid_from").alias("valid_to"),
@@ -51,12 +53,12 @@ def find_early_sales(timed_fact: DataFrame, dimensions: Mapping[Entity, DataFram
     """
 
     def early_for(entity: Entity, history: DataFrame) -> DataFrame:
-        first_versions = history.groupBy(entity.key).agg(
+        firsts = history.groupBy(entity.key).agg(
             F.min("valid_from").alias("first_valid_from"),
             F.min_by(entity.surrogate_key, "valid_from").alias("repaired_sk"),
         )
         unknown = timed_fact.where(F.col(entity.surrogate_key) == UNKNOWN)
-        matched = lookup(unknown, first_versions, entity.key, how="inner", spread_by=models.LINE_KEY)
+        matched = lookup(unknown, firsts, entity.key, how="inner", spread_by=models.LINE_KEY)
         return matched.where(F.col("order_timestamp") < F.col("first_valid_from")).select(
             *models.LINE_KEY,
             F.lit(entity.singular).alias("dimension"),
@@ -72,7 +74,8 @@ def find_early_sales(timed_fact: DataFrame, dimensions: Mapping[Entity, DataFram
 def rekey_fact(fact: DataFrame, repairs: DataFrame) -> DataFrame:
     """The fact with the repaired keys in place. All else stays as it is."""
     dimensions = [entity.singular for entity in FACT_DIMENSIONS]
-    new_keys = repairs.groupBy(*models.LINE_KEY).pivot("dimension", dimensions).agg(F.max("repaired_sk"))
+    per_line = repairs.groupBy(*models.LINE_KEY)
+    new_keys = per_line.pivot("dimension", dimensions).agg(F.max("repaired_sk"))
     keys = {e.surrogate_key: F.coalesce(e.singular, e.surrogate_key) for e in FACT_DIMENSIONS}
     rekeyed = join_null_safe(fact, new_keys, models.LINE_KEY, "left").withColumns(keys)
     return rekeyed.select(*models.FACT_COLUMNS)
@@ -93,22 +96,26 @@ def late_dimension_repair(spark: SparkSession, source: str) -> DataFrame:
     fact = materialize(models.fact_rows(replay.keyed_lines(), "order_timestamp"), "timed-fact")
     warehouse = Warehouse.scratch(spark)
     repairs = warehouse.audit("key_repairs")
-    repairs.replace(find_early_sales(fact, {e: replay.dimension(e) for e in FACT_DIMENSIONS}))
+    repairs.replace(find_early_sales(fact, replay.fact_dimensions()))
     warehouse.fact.replace(rekey_fact(fact, repairs.read()))
     return repairs.read()
 
 
 def inferred_members(spark: SparkSession, source: str) -> DataFrame:
-    """Stand-in dimension rows for the ids that sales refer to but no run ever loaded.
+    """Stand-in dimension rows for the ids that sales refer to but no run ever loaded."""
+    return stand_in_members(Replay.of(spark, source, FACT_SOURCES))
+
+
+def stand_in_members(state: WarehouseState) -> DataFrame:
+    """One row per customer, product or store id that is sold under but missing from silver.
 
     Each is valid from its first sale, so those sales can stay apart instead of all being unknown.
     Its key is the one that the member would get without an update time.
     """
-    replay = Replay.of(spark, source, FACT_SOURCES)
     references = [F.col(entity.key).alias(entity.singular) for entity in FACT_DIMENSIONS]
     member = ["dimension", "business_id"]
     referred = (
-        replay.lines()
+        state.lines()
         .unpivot(["order_timestamp", "line_amount"], references, *member)
         .dropna(subset="business_id")
         .groupBy(*member)
@@ -119,7 +126,7 @@ def inferred_members(spark: SparkSession, source: str) -> DataFrame:
         )
     )
     loaded = union_all(
-        replay.loads[entity].taken().select(F.lit(entity.singular), entity.key).toDF(*member)
+        state.silver(entity).select(F.lit(entity.singular), entity.key).toDF(*member)
         for entity in FACT_DIMENSIONS
     )
     unknown = referred.join(loaded, member, "left_anti")

@@ -6,16 +6,7 @@ Counts and sizes of files depend on the writer and are left out.
 from __future__ import annotations
 
 from tillhouse.entities import CUSTOMERS, FACT_DIMENSIONS
-from tillhouse.sql import (
-    FACT,
-    LINES,
-    OPEN_END,
-    current,
-    dimension,
-    query,
-    union,
-    version_key,
-)
+from tillhouse.sql import FACT, LINES, OPEN_END, current, dimension, query, union, version_key
 
 HISTORY_REPAIR = query(
     f"""SELECT * EXCLUDE (merged_versions),

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.operators.joins import lookup
@@ -30,7 +30,7 @@ def cluster_by_shared_values(rows: DataFrame, key: str, columns: Sequence[str])
     held = rows.unpivot(key, list(columns), *value).dropna(subset="value")
     holders = held.groupBy(*value).agg(F.min(key).alias("a"), F.max(key).alias("last"))
     shared = holders.where(F.col("a") < F.col("last"))
-    links = lookup(held, shared, value, how="inner", spread_by=key).select("a", F.col(key).alias("b"))
+    links = lookup(held, shared, value, how="inner", spread_by=key).withColumnRenamed(key, "b")
 
     linked = connected_components(links)
     clusters = linked.groupBy("component").agg(
@@ -49,7 +49,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     edges = _distinct_edges(links)
     merges: list[DataFrame] = []
     while not merges or not edges.isEmpty():
-        merges.append(_merge_targets(edges, seed=len(merges)))
+        merges.append(_merge_targets(edges, pass_no=len(merges)))
         edges = _distinct_edges(_contract(edges, merges[-1]))
     labels = merges.pop()
     while merges:
@@ -62,13 +62,18 @@ def _distinct_edges(links: DataFrame) -> DataFrame:
     return materialize(ordered.where(F.col("a") != F.col("b")).distinct(), "edges")
 
 
-def _merge_targets(edges: DataFrame, seed: int) -> DataFrame:
-    """For each node, the first by hash among itself and its neighbours."""
-    first = F.when(F.xxhash64("a", F.lit(seed)) <= F.xxhash64("b", F.lit(seed)), F.col("a"))
-    offers = edges.select(
-        F.explode(F.array("a", "b")).alias("node"), first.otherwise(F.col("b")).alias("offer")
-    )
-    best = F.min_by("offer", F.xxhash64("offer", F.lit(seed)))
+def _merge_targets(edges: DataFrame, pass_no: int) -> DataFrame:
+    """For each node, the first in this pass's ranking among itself and its neighbours.
+
+    The first pass ranks by id, which closes every star around a smallest id in one go.
+    """
+
+    def rank(node: str) -> Column:
+        return F.xxhash64(node, F.lit(pass_no)) if pass_no else F.col(node)
+
+    first = F.when(rank("a") <= rank("b"), F.col("a")).otherwise(F.col("b"))
+    offers = edges.select(F.explode(F.array("a", "b")).alias("node"), first.alias("offer"))
+    best = F.min_by("offer", rank("offer"))
     return materialize(offers.groupBy("node").agg(best.alias("component")), "merges")
 
 

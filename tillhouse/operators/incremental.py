@@ -25,14 +25,23 @@ def newer_than(source: DataFrame, stamp: str, mark: datetime) -> DataFrame:
 
 
 def upsert(stored: DataFrame | None, changes: DataFrame, key: Names) -> DataFrame:
-    """Replace the stored rows that have a changed key, add the new ones and keep the rest."""
-    return replace_keys(stored, changes, key, changes)
+    """Replace the stored rows that have a changed key, add the new ones and keep the rest.
+
+    As in a SQL merge, a null key matches nothing.
+    """
+    if stored is None:
+        return changes
+    untouched = stored.join(changes.select(*names(key)), names(key), "left_anti")
+    return untouched.select(*stored.columns).unionByName(changes)
 
 
 def replace_keys(
     stored: DataFrame | None, changed: DataFrame, key: Names, new_rows: DataFrame
 ) -> DataFrame:
-    """Put ``new_rows`` in place of the ``changed`` keys; a key without a new row is deleted."""
+    """Put ``new_rows`` in place of the ``changed`` keys; a key without a new row is deleted.
+
+    Null is a key value like any other.
+    """
     if stored is None:
         return new_rows
     untouched = join_null_safe(stored, changed.select(*names(key)), key, "left_anti")

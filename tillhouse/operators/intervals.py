@@ -44,7 +44,7 @@ def point_in_time_join(
     """
     bounds = [name for name in _BOUNDS if name not in columns]
     versions = versions.select(key, *columns, *bounds).where(_can_match(key))
-    long_keys = None if rows.isStreaming else _long_histories(versions, key, most_versions)
+    long_keys = _long_histories(versions, key, most_versions)
     if long_keys is None:
         joined = lookup(
             rows, versions, key, where=valid_at(F.col(at)), spread_by=spread_by, hot=hot
@@ -74,12 +74,17 @@ def count_valid_versions(
         F.struct(F.col("valid_from").alias(at), F.lit(1).alias("step")),
         F.struct(F.col("valid_to").alias(at), F.lit(-1).alias("step")),
     )
-    steps = versions.where(_can_match(key)).select(
-        key, F.inline(borders), F.lit(False).alias("_is_row")
+    steps = (
+        versions.where(_can_match(key))
+        .select(key, F.inline(borders))
+        .groupBy(key, at)
+        .agg(F.sum("step").alias("step"), F.lit(False).alias("_is_row"))
     )
     asked = rows.withColumns({"step": F.lit(0), "_is_row": F.lit(True)})
     time_line = asked.unionByName(steps, allowMissingColumns=True)
-    counted = with_running_total(time_line, key, [at, "_is_row"], "step", hot)
+    # The rows' other columns break ties, so that a crowd at one instant can still be split.
+    order = [at, "_is_row", *[name for name in rows.columns if name not in (key, at)]]
+    counted = with_running_total(time_line, key, order, "step", hot)
     return counted.where("_is_row").select(
         *rows.columns, F.col("running_step").alias("valid_versions")
     )

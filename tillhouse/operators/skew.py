@@ -66,12 +66,17 @@ def find_hot_keys(rows: DataFrame, key: Names) -> HotKeys:
     return find_hot_keys_of_each(rows, [key])[0]
 
 
+def hot_keys_by_column(rows: DataFrame, columns: Sequence[str]) -> dict[str, HotKeys]:
+    """The hot values of each of these columns, from one scan."""
+    return dict(zip(columns, find_hot_keys_of_each(rows, columns), strict=True))
+
+
 def find_hot_keys_of_each(rows: DataFrame, keys: Sequence[Names]) -> list[HotKeys]:
     """Like :func:`find_hot_keys` for several keys, in one scan.
 
     Fewer values than there are shuffle partitions can exceed a fair share, which bounds the answer.
     """
-    if rows.isStreaming or fits_one_task(rows):
+    if fits_one_task(rows):
         return [HotKeys() for _ in keys]
     least_rows, partitions = HOT_KEY_ROWS.of(rows.sparkSession), shuffle_partitions(rows)
     rows_per_task = (input_bytes(rows) or 0) / _STORED_BYTES_PER_ROW / partitions

@@ -38,8 +38,8 @@ class ReplayedRun(Run):
 
     def _silver_after(self, entity: Entity, batch_no: int) -> DataFrame:
         replaced_in = F.col("replaced_in")
-        held = (F.col("loaded_batch") <= batch_no) & (replaced_in.isNull() | (replaced_in > batch_no))
-        return self.logs[entity].where(held).drop("replaced_in")
+        loaded = self.logs[entity].where(F.col("loaded_batch") <= batch_no)
+        return loaded.where(replaced_in.isNull() | (replaced_in > batch_no)).drop("replaced_in")
 
 
 def replayed_runs(replay: Replay, only: Mapping[Entity, Sequence[str]] | None = None) -> list[Run]:
@@ -58,7 +58,7 @@ def replayed_runs(replay: Replay, only: Mapping[Entity, Sequence[str]] | None =
 
     logs = dict(zip(replay.loads, for_each(spark, replay.loads, store_log), strict=True))
     warehouse = Warehouse.scratch(spark)
-    return [ReplayedRun(replay.feeds, warehouse, number, logs=logs) for number in replay.batches()]
+    return [ReplayedRun(warehouse, number, replay.feeds, logs=logs) for number in replay.batches()]
 
 
 def store_replay(
@@ -81,7 +81,7 @@ def store_replay(
 
     writes = [partial(store_silver, entity) for entity in silver]
     concurrently(warehouse.spark, writes + [partial(store_dimension, e) for e in dimensions])
-    return Run(replay.feeds, warehouse, batch_no, processed_at=replay.processed_at)
+    return Run(warehouse, batch_no, replay.feeds, processed_at=replay.processed_at)
 
 
 def backfill(warehouse: Warehouse, source: str) -> Run:

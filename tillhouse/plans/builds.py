@@ -134,7 +134,7 @@ def one_big_table(spark: SparkSession, source: str) -> DataFrame:
     replay = Replay.of(spark, source, FACT_SOURCES)
     run = store_replay(replay, Warehouse.scratch(spark), silver=FACT_SOURCES)
     run.build_wide()
-    return run.warehouse.wide.read()
+    return run.wide()
 
 
 def fact_orders(spark: SparkSession, source: str) -> DataFrame:
@@ -143,12 +143,9 @@ def fact_orders(spark: SparkSession, source: str) -> DataFrame:
     Of the wide table, only the columns that the fact reads are stored on the way.
     """
     replay, warehouse = Replay.of(spark, source, FACT_SOURCES), Warehouse.scratch(spark)
-    run, _ = concurrently(
-        spark,
-        [
-            lambda: store_replay(replay, warehouse, dimensions=FACT_DIMENSIONS),
-            lambda: warehouse.wide.replace(models.fact_inputs(replay.lines()), replay.batches()[-1]),
-        ],
-    )
+    lines = models.fact_inputs(replay.lines())
+    store_dimensions = partial(store_replay, replay, warehouse, dimensions=FACT_DIMENSIONS)
+    store_lines = partial(warehouse.wide.replace, lines, replay.batches()[-1])
+    run, _ = concurrently(spark, [store_dimensions, store_lines])
     run.build_fact()
-    return warehouse.fact.read()
+    return run.fact()

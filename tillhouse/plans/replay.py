@@ -7,26 +7,26 @@ however many deliveries there were. Reports and backfills are built on it.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field, replace
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillhouse.entities import CUSTOMERS, ORDER_ITEMS, ORDERS, PRODUCTS, STORES, Entity
+from tillhouse.entities import Entity
 from tillhouse.functions.times import utc_now
-from tillhouse.operators.intervals import point_in_time_join
-from tillhouse.operators.joins import attach_children
 from tillhouse.operators.loads import Loads, trace_loads
 from tillhouse.operators.scd2 import history_of_snapshots
+from tillhouse.operators.skew import HotKeys
 from tillhouse.plans import models
+from tillhouse.plans.state import WarehouseState
 from tillhouse.session import for_each
 from tillhouse.sources.feeds import Feeds
 
 
 @dataclass(frozen=True)
-class Replay:
+class Replay(WarehouseState):
     """Lazy silver, dimension and fact tables after the last delivery."""
 
     feeds: Feeds
@@ -58,47 +58,19 @@ class Replay:
         return self._loaded(entity).withColumn("replaced_in", F.lead("loaded_batch").over(by_run))
 
     def silver(self, entity: Entity) -> DataFrame:
-        """The silver table: each id's last loaded row."""
         return self.silver_log(entity).where("replaced_in IS NULL").drop("replaced_in")
 
     def dimension(self, entity: Entity) -> DataFrame:
-        """The entity's type-2 history."""
         snapshots = models.snapshot(self._loaded(entity), entity, self.processed_at)
         effective = models.effective_column(entity)
         history = history_of_snapshots(snapshots, entity.key, "loaded_batch", effective)
         return history.drop("loaded_batch")
 
-    def lines(self, orders: DataFrame | None = None) -> DataFrame:
-        """Silver orders, or the given ones, left-joined to the ids and measures of their items."""
-        return attach_children(
-            self.silver(ORDERS) if orders is None else orders,
-            self.silver(ORDER_ITEMS).select(*models.SALES_INPUTS[ORDER_ITEMS]),
-            "order_id",
-            spread_by="order_item_id",
-            hot=self.feeds.hot_keys(ORDER_ITEMS, "order_id"),
-        )
-
-    def as_ordered(self, rows: DataFrame, entity: Entity, also: Iterable[str] = ()) -> DataFrame:
-        """Add the key, and ``also`` other columns, of the version valid at ``order_timestamp``.
-
-        Products are looked up for lines, customers and stores for orders.
-        """
-        referrer = ORDER_ITEMS if entity == PRODUCTS else ORDERS
-        return point_in_time_join(
-            rows,
-            self.dimension(entity),
-            entity.key,
-            "order_timestamp",
-            [entity.surrogate_key, *also],
-            spread_by=models.LINE_KEY if entity == PRODUCTS else "order_id",
-            hot=self.feeds.hot_keys(referrer, entity.key),
-            most_versions=len(self.loads[entity].marks),
-        )
+    def hot_keys(self, entity: Entity, column: str) -> HotKeys:
+        return self.feeds.hot_keys(entity, column)
 
-    def keyed_lines(self) -> DataFrame:
-        """The lines with their three surrogate keys, null where no version was valid."""
-        orders = self.as_ordered(self.as_ordered(self.silver(ORDERS), STORES), CUSTOMERS)
-        return self.as_ordered(self.lines(orders), PRODUCTS)
+    def most_versions(self) -> int:
+        return len(self.batches())
 
     def _loaded(self, entity: Entity) -> DataFrame:
         loads = self.loads[entity]

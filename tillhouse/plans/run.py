@@ -15,12 +15,14 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.entities import FACT_DIMENSIONS, FACT_SOURCES, ORDERS, Entity
+from tillhouse.entities import FACT_SOURCES, ORDERS, Entity
 from tillhouse.functions.times import LOWEST_MARK, utc_now
 from tillhouse.ingest.bronze import ingest_batch, live_rows
 from tillhouse.operators.incremental import high_water_mark, newer_than, upsert
 from tillhouse.operators.scd2 import apply_snapshot
+from tillhouse.operators.skew import HotKeys
 from tillhouse.plans import models
+from tillhouse.plans.state import StoredState
 from tillhouse.plans.warehouse import Warehouse
 from tillhouse.sources.feeds import Feeds
 from tillhouse.sources.tables import Table
@@ -29,16 +31,14 @@ log = logging.getLogger(__name__)
 
 
 @dataclass(frozen=True)
-class Run:
-    """The refresh of a warehouse up to delivery ``batch_no``.
+class Run(StoredState):
+    """The refresh of a warehouse up to delivery ``batch_no`` of the ``feeds``.
 
     With ``rebuild``, silver is loaded from scratch while the dimensions are kept. ``before_write``
     is called with each table's name before it is written, and can stop the run by raising.
     """
 
     feeds: Feeds
-    warehouse: Warehouse
-    batch_no: int
     rebuild: bool = False
     processed_at: datetime = field(default_factory=utc_now)
     before_write: Callable[[str], None] | None = None
@@ -47,9 +47,8 @@ class Run:
     def spark(self) -> SparkSession:
         return self.warehouse.spark
 
-    def silver(self, entity: Entity) -> DataFrame:
-        """A silver table as of this run."""
-        return self.warehouse.silver(entity).read(self.batch_no)
+    def hot_keys(self, entity: Entity, column: str) -> HotKeys:
+        return self.feeds.hot_keys(entity, column)
 
     def earlier_silver(self, entity: Entity) -> DataFrame | None:
         """A silver table as this run found it; None if there was none."""
@@ -86,7 +85,7 @@ class Run:
     def wide_rows(self, entities: Sequence[Entity] = FACT_SOURCES) -> DataFrame:
         """The wide table joined from these silver tables, which include orders and items."""
         silver = {entity: self.silver(entity) for entity in entities}
-        return models.wide_table(silver, self.processed_at, self.feeds.hot_sales_keys())
+        return models.wide_table(silver, self.processed_at, self.hot_sales_keys())
 
     def build_wide(self) -> None:
         """Replace the wide table from the five silver tables."""
@@ -105,7 +104,7 @@ class Run:
         if merged is not None:
             loaded = loaded.where(F.col("loaded_batch") > merged)
         if entity == ORDERS:
-            lines = self.warehouse.wide.read(self.batch_no) if lines is None else lines
+            lines = self.wide() if lines is None else lines
             recent = lines if merged is None else _stamped_like(lines, loaded)
             snapshot = models.order_snapshot(recent, self.processed_at)
         else:
@@ -113,25 +112,10 @@ class Run:
         combine = partial(apply_snapshot, effective=models.effective_column(entity))
         dimension.merge(snapshot, entity.key, self.batch_no, combine)
 
-    def fact_dimensions(self) -> dict[Entity, DataFrame]:
-        """The three dimensions that the fact points at, as of this run."""
-        return {e: self.warehouse.dimension(e).read(self.batch_no) for e in FACT_DIMENSIONS}
-
-    def keyed(self, lines: DataFrame) -> DataFrame:
-        """What the fact needs of sales lines, with the keys that this run's dimensions give them."""
-        # Deliveries count from 1, and each opens at most one version per member.
-        return models.with_version_keys(
-            models.fact_inputs(lines),
-            self.fact_dimensions(),
-            self.feeds.hot_sales_keys(),
-            most_versions=self.batch_no,
-        )
-
     def build_fact(self) -> None:
         """Replace the fact from the wide table and its three dimensions."""
         if self.is_due(self.warehouse.fact):
-            keyed = self.keyed(self.warehouse.wide.read(self.batch_no))
-            self.warehouse.fact.replace(models.fact_rows(keyed), self.batch_no)
+            self.warehouse.fact.replace(models.fact_rows(self.keyed(self.wide())), self.batch_no)
 
     def is_due(self, table: Table) -> bool:
         """Whether this run still has to write the table. If so, the write is announced."""
@@ -162,7 +146,7 @@ def runs_from_scratch(feeds: Feeds, entities: Iterable[Entity]) -> list[Run]:
     Feeds without rows get a single run, numbered 0, which creates the tables empty.
     """
     warehouse = Warehouse.scratch(feeds.spark)
-    return [Run(feeds, warehouse, batch_no) for batch_no in feeds.batches(entities) or [0]]
+    return [Run(warehouse, batch_no, feeds) for batch_no in feeds.batches(entities) or [0]]
 
 
 def _stamped_like(lines: DataFrame, orders: DataFrame) -> DataFrame:

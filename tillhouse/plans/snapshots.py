@@ -39,5 +39,5 @@ def order_snapshot(spark: SparkSession, source: str) -> DataFrame:
     """The wide table reduced to one row per order, in the shape of the order dimension."""
     replay = Replay.of(spark, source, SALES)
     silver = {entity: replay.silver(entity) for entity in SALES}
-    wide = models.wide_table(silver, replay.processed_at, replay.feeds.hot_sales_keys())
+    wide = models.wide_table(silver, replay.processed_at, replay.hot_sales_keys())
     return models.order_snapshot(wide, replay.processed_at)

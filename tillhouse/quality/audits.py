@@ -14,6 +14,7 @@ from tillhouse.operators.changes import change_type, is_delete
 from tillhouse.operators.loads import Loads
 from tillhouse.operators.scd2 import is_open, until
 from tillhouse.plans.replay import Replay
+from tillhouse.plans.state import WarehouseState
 from tillhouse.plans.warehouse import DIMENSIONS
 
 
@@ -80,7 +81,15 @@ def drifted_rows(entity: Entity, loads: Loads) -> DataFrame:
 
 def unknown_member_report(spark: SparkSession, source: str) -> DataFrame:
     """Why fact rows point at the unknown member, and how many rows and sales each cause affects."""
-    replay = Replay.of(spark, source, FACT_SOURCES)
+    return explain_unknown_keys(Replay.of(spark, source, FACT_SOURCES))
+
+
+def explain_unknown_keys(state: WarehouseState) -> DataFrame:
+    """The unknown keys of each dimension by their first cause, which says who has to act.
+
+    ``null_id`` and ``null_order_time`` are gaps in the sale itself, ``no_member`` is an id that was
+    never loaded, and ``not_valid_then`` a member whose history doesn't reach back to the sale.
+    """
     references = [
         F.struct(
             F.lit(entity.singular).alias("dimension"),
@@ -90,13 +99,13 @@ def unknown_member_report(spark: SparkSession, source: str) -> DataFrame:
         for entity in FACT_DIMENSIONS
     ]
     per_id = (
-        replay.keyed_lines()
+        state.keyed_lines()
         .select("order_timestamp", "line_amount", F.inline(F.array(*references)))
         .where("is_unknown")
         .groupBy("dimension", "id", F.col("order_timestamp").isNull().alias("untimed"))
         .agg(F.count("*").alias("rows"), F.sum("line_amount").alias("amount"))
     )
-    ids = {e: replay.silver(e).selectExpr(f"{e.key} AS id") for e in FACT_DIMENSIONS}
+    ids = {e: state.silver(e).selectExpr(f"{e.key} AS id") for e in FACT_DIMENSIONS}
     members = union_all(labelled(rows, dimension=e.singular, known=True) for e, rows in ids.items())
     cause = (
         F.when(F.col("id").isNull(), "null_id")
@@ -151,22 +160,28 @@ def layer_row_counts(spark: SparkSession, source: str) -> DataFrame:
             F.count_if("at_source").alias("source_rows"),
             F.count_if("in_silver").alias("silver_rows"),
         )
-        return labelled(totals.select(delivered.alias("delivered_rows"), "*"), table_name=entity.name)
+        name = F.lit(entity.name).alias("table_name")
+        return totals.select(name, delivered.alias("delivered_rows"), "*")
 
     return union_all(counts(entity, loads) for entity, loads in replay.loads.items())
 
 
 def dimension_health(spark: SparkSession, source: str) -> DataFrame:
-    """The size of each of the five dimensions, and the flaws in its members' histories.
+    """The size of each of the five dimensions, and the flaws in its members' histories."""
+    return examine_histories(Replay.of(spark, source, DIMENSIONS))
+
+
+def examine_histories(state: WarehouseState) -> DataFrame:
+    """Count the members, versions and flaws of every dimension; the gate guards customers only.
 
-    The refresh's gate guards the customers only. ``broken_members`` have a gap, an overlap or not
-    exactly one open version, and no sale can ever point at an ``undated_members`` version.
+    ``broken_members`` have a gap, an overlap or not exactly one open version, and no sale can ever
+    point at an ``undated_members`` version.
     """
-    replay = Replay.of(spark, source, DIMENSIONS)
 
     def members(entity: Entity) -> DataFrame:
         following = F.lead("valid_from").over(Window.partitionBy(entity.key).orderBy("valid_from"))
-        versions = replay.dimension(entity).withColumn("joins", F.col("valid_to") == until(following))
+        joins_next = F.col("valid_to") == until(following)
+        versions = state.dimension(entity).withColumn("joins", joins_next)
         per_member = versions.groupBy(entity.key).agg(
             F.count("*").alias("versions"),
             (F.count("valid_from") == 0).alias("undated"),

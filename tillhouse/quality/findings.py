@@ -1,7 +1,9 @@
-"""What the checks find in the delivered data: the offending rows, and the report that counts them."""
+"""What the checks find in the delivered data: the offending rows, and their counts."""
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,10 +26,35 @@ from tillhouse.operators.skew import find_hot_keys
 from tillhouse.plans import models
 from tillhouse.plans.backfill import store_replay
 from tillhouse.plans.replay import Replay
+from tillhouse.plans.state import WarehouseState
 from tillhouse.plans.warehouse import Warehouse
 from tillhouse.quality import suite
+from tillhouse.session import materialize
 from tillhouse.sources.feeds import Feeds
 
+log = logging.getLogger(__name__)
+
+
+def missing_values(state: WarehouseState) -> DataFrame:
+    """Each silver row once for every required column that is null in it."""
+    return union_all(
+        checks.null_cells(state.silver(entity), suite.required_columns(entity)).select(
+            F.lit(entity.silver_name).alias("table_name"),
+            "column_name",
+            F.col(entity.key).alias("row_id"),
+            "loaded_batch",
+        )
+        for entity in ENTITIES
+    )
+
+
+def broken_references(state: WarehouseState) -> DataFrame:
+    """Each silver row once for every filled foreign key that no silver parent has."""
+    return union_all(
+        labelled(suite.dangling_rows(state, child, parent), table_name=child.silver_name)
+        for child, parent in FOREIGN_KEYS
+    )
+
 
 def quality_report(spark: SparkSession, source: str) -> DataFrame:
     """Build the warehouse and run all 34 checks on its stored tables.
@@ -38,21 +65,12 @@ def quality_report(spark: SparkSession, source: str) -> DataFrame:
     run = store_replay(replay, warehouse, ENTITIES, FACT_DIMENSIONS)
     warehouse.wide.replace(models.fact_inputs(run.wide_rows(), "total_amount"), run.batch_no)
     run.build_fact()
-    return checks.report(suite.all_checks(run))
+    return suite.check_warehouse(run)
 
 
 def check_not_null(spark: SparkSession, source: str) -> DataFrame:
     """The silver rows that lack a primary key, a foreign key or an effective time."""
-    replay = Replay.of(spark, source, ENTITIES)
-    return union_all(
-        checks.null_cells(replay.silver(entity), suite.required_columns(entity)).select(
-            F.lit(entity.silver_name).alias("table_name"),
-            "column_name",
-            F.col(entity.key).alias("row_id"),
-            "loaded_batch",
-        )
-        for entity in ENTITIES
-    )
+    return missing_values(Replay.of(spark, source, ENTITIES))
 
 
 def check_unique(spark: SparkSession, source: str) -> DataFrame:
@@ -62,9 +80,9 @@ def check_unique(spark: SparkSession, source: str) -> DataFrame:
     """
     feeds = Feeds(spark, source)
     appended = union_all(
-        feeds.changes(entity)
+        labelled(feeds.changes(entity), table_name=entity.name)
         .where(~is_delete())
-        .select(F.lit(entity.name).alias("table_name"), F.col(entity.key).alias("row_id"), "change_seq")
+        .select("table_name", F.col(entity.key).alias("row_id"), "change_seq")
         for entity in ENTITIES
     )
     counted = appended.groupBy("table_name", "row_id").agg(
@@ -75,20 +93,19 @@ def check_unique(spark: SparkSession, source: str) -> DataFrame:
 
 def check_relationships(spark: SparkSession, source: str) -> DataFrame:
     """The silver rows whose foreign key has no parent row in silver."""
-    replay = Replay.of(spark, source, ENTITIES)
-    silver = {entity: replay.silver(entity) for entity in ENTITIES}
-    return union_all(
-        labelled(
-            suite.dangling_rows(silver, child, parent, replay.feeds.hot_keys(child, parent.key)),
-            table_name=child.silver_name,
-        )
-        for child, parent in FOREIGN_KEYS
-    )
+    return broken_references(Replay.of(spark, source, ENTITIES))
 
 
 def check_wide_keys(spark: SparkSession, source: str) -> DataFrame:
-    """The wide rows that lack any of their five ids. In a refresh these only warn."""
-    return suite.incomplete_lines(Replay.of(spark, source, SALES).lines())
+    """The wide rows that lack any of their five ids.
+
+    They are logged as a warning and fail nothing, since an order may simply await its items.
+    """
+    lines = Replay.of(spark, source, SALES).lines()
+    incomplete = materialize(suite.incomplete_lines(lines), "incomplete-lines")
+    if count := incomplete.count():
+        log.warning("%s rows of the wide table lack an id", count)
+    return incomplete
 
 
 def check_wide_grain(spark: SparkSession, source: str) -> DataFrame:
@@ -114,7 +131,8 @@ def check_one_current(spark: SparkSession, source: str) -> DataFrame:
     """The customers of the legacy history that have no open version, or several."""
     history = Feeds(spark, source).table("legacy_customer_versions")
     problem = F.when(F.col("current_versions") == 0, "none_open").otherwise("several_open")
-    return checks.not_one_current(history, "customer_id", strict=True).withColumn("problem", problem)
+    faulty = checks.not_one_current(history, "customer_id", strict=True)
+    return faulty.withColumn("problem", problem)
 
 
 def check_no_overlap(spark: SparkSession, source: str) -> DataFrame:

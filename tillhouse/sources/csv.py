@@ -15,8 +15,6 @@ from pyspark.sql.types import DecimalType, IntegerType, LongType, TimestampNTZTy
 
 from tillhouse.entities import TEXT, Entity, Field
 from tillhouse.operators.constraints import broken_constraint
-from tillhouse.operators.joins import with_strategy
-from tillhouse.session import materialize
 
 # A field is wholly quoted, with inner quotes doubled, or holds no quote or comma.
 _ANY_FIELD = r'"(?:[^"]++|"")*+"|[^",]*+'
@@ -30,29 +28,25 @@ _NOTATIONS = {
 }
 
 
-def read_lines(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
-    """The ``file_name``, ``line_no`` and ``line_text`` of UTF-8 files with LF or CRLF line ends.
+def read_records(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
+    """The ``line_text`` of every line but the first of UTF-8 files with LF or CRLF line ends.
 
-    Lines are numbered within each split of a file and shifted by the line counts of the splits
-    before it, so a huge file is still read by many tasks.
+    Lines are numbered within each split of a file, so a huge file is still read by many tasks.
+    There is only one scan, as Spark splits files differently once executors come or go.
     """
-    split = ["file_name", "_split"]
     lines = spark.read.text(list(paths), lineSep="\n", recursiveFileLookup=True).select(
-        F.col("_metadata.file_path").alias("file_name"),
-        F.col("_metadata.file_block_start").alias("_split"),
-        F.monotonically_increasing_id().alias("_position"),
+        F.col("_metadata.file_path").alias("file"),
+        F.col("_metadata.file_block_start").alias("split_start"),
+        F.monotonically_increasing_id().alias("position"),
         _without_carriage_return(F.col("value")).alias("line_text"),
     )
-    sizes = lines.groupBy(*split).agg(F.count("*").alias("lines"), F.max("_position").alias("last"))
-    lines_so_far = F.sum("lines").over(Window.partitionBy("file_name").orderBy("_split"))
-    shifts = sizes.select(*split, (lines_so_far - F.col("last")).alias("_shift"))
-    numbered = lines.join(with_strategy(materialize(shifts, "csv-splits"), "broadcast"), split)
-    line_no = F.col("_position") + F.col("_shift")
-    return numbered.select("file_name", line_no.alias("line_no"), "line_text")
+    in_split = Window.partitionBy("file", "split_start").orderBy("position")
+    is_header = (F.col("split_start") == 0) & (F.row_number().over(in_split) == 1)
+    return lines.withColumn("is_header", is_header).where("NOT is_header").select("line_text")
 
 
-def parse_records(lines: DataFrame, entity: Entity) -> DataFrame:
-    """Add the entity's typed columns, bound by position, to every line but the headers.
+def parse_records(records: DataFrame, entity: Entity) -> DataFrame:
+    """Add the entity's typed columns, bound by position, to every ``line_text``.
 
     ``reason`` is the first fault of ``layout``, ``type``, ``length`` and ``null_key`` that
     applies, and null for a sound record. An unquoted empty field is null and a quoted one the
@@ -62,24 +56,22 @@ def parse_records(lines: DataFrame, entity: Entity) -> DataFrame:
     well_written = _consists_of(line, [_notation(field) for field in entity.fields])
     well_laid_out = _consists_of(line, [_ANY_FIELD] * len(entity.fields))
     # Filters stop at a generator, so a later one cannot copy the line's split into every field.
-    texts = F.explode(F.array(F.when(well_written, _field_texts(line))))
-    separated = lines.where(F.col("line_no") != 1).withColumn("_texts", texts)
+    fields = F.explode(F.array(F.when(well_written, _split_fields(line))))
 
-    casts = [
-        f"try_cast(_texts[{position}] AS {field.type.simpleString()}) AS {field.name}"
-        for position, field in enumerate(entity.fields)
-    ]
+    written = {field: f"_fields[{position}]" for position, field in enumerate(entity.fields)}
+    typed = [f"{_value(text, field)} AS {field.name}" for field, text in written.items()]
     out_of_range = " OR ".join(
-        f"({field.name} IS NULL AND _texts[{position}] IS NOT NULL)"
-        for position, field in enumerate(entity.fields)
+        f"({field.name} IS NULL AND {text} != '')"
+        for field, text in written.items()
         if field.type != TEXT
     )
     reason = (
-        F.when(F.col("_texts").isNull(), F.when(well_laid_out, "type").otherwise("layout"))
+        F.when(F.col("_fields").isNull(), F.when(well_laid_out, "type").otherwise("layout"))
         .when(F.expr(out_of_range), "type")
         .otherwise(broken_constraint(entity))
     )
-    return separated.selectExpr("*", *casts).withColumn("reason", reason).drop("_texts")
+    parsed = records.withColumn("_fields", fields).selectExpr("*", *typed)
+    return parsed.withColumn("reason", reason).drop("_fields")
 
 
 def _without_carriage_return(line: Column) -> Column:
@@ -101,13 +93,16 @@ def _consists_of(line: Column, fields: Sequence[str]) -> Column:
     return F.is_valid_utf8(line) & line.rlike(rf"\A{record}\z")
 
 
-def _field_texts(line: Column) -> Column:
-    """What a well laid-out line's fields say, without their quoting."""
+def _split_fields(line: Column) -> Column:
+    """The fields of a well laid-out line as they are written, quotes included."""
     with_quotes = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({_ANY_FIELD}),"), 1)
-    as_written = F.when(line.contains('"'), with_quotes).otherwise(F.split(line, ","))
-    return F.transform(as_written, _unquoted)
+    return F.when(line.contains('"'), with_quotes).otherwise(F.split(line, ","))
 
 
-def _unquoted(field: Column) -> Column:
-    inner = F.replace(F.substring(field, 2, F.length(field) - 2), F.lit('""'), F.lit('"'))
-    return F.when(field.startswith('"'), inner).when(field != "", field)
+def _value(text: str, field: Field) -> str:
+    """SQL for what a written field says, in its column's type; null if that cannot hold it."""
+    unquoted = f"""CASE
+        WHEN startswith({text}, '"') THEN replace(substr({text}, 2, length({text}) - 2), '""', '"')
+        WHEN {text} != '' THEN {text}
+    END"""
+    return f"try_cast({unquoted} AS {field.type.simpleString()})"

@@ -10,10 +10,10 @@ from threading import Lock
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.entities import ENTITIES, SALES, Entity, foreign_keys
+from tillhouse.entities import ENTITIES, Entity, foreign_keys
 from tillhouse.frames import union_all
 from tillhouse.operators.changes import current_rows
-from tillhouse.operators.skew import HotKeys, find_hot_keys_of_each
+from tillhouse.operators.skew import HotKeys, hot_keys_by_column
 
 
 class Feeds:
@@ -63,10 +63,5 @@ class Feeds:
         with self._locks[entity]:
             if entity not in self._hot_keys:
                 keys = [entity.key, *foreign_keys(entity)]
-                found = find_hot_keys_of_each(self.changes(entity), keys)
-                self._hot_keys[entity] = dict(zip(keys, found, strict=True))
+                self._hot_keys[entity] = hot_keys_by_column(self.changes(entity), keys)
         return self._hot_keys[entity][column]
-
-    def hot_sales_keys(self) -> dict[str, HotKeys]:
-        """The customers, stores, orders and products that dominate the sales, by id column."""
-        return {key: self.hot_keys(e, key) for e in SALES for key in foreign_keys(e)}

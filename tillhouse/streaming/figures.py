@@ -16,7 +16,7 @@ from tillhouse.ingest.bronze import merge_changes, signed_changes
 from tillhouse.operators.changes import is_delete, is_insert
 from tillhouse.operators.incremental import add_totals
 from tillhouse.sources.tables import Table
-from tillhouse.streaming.journal import Journal
+from tillhouse.streaming.journal import Journal, new_changes, once_per_change
 from tillhouse.streaming.triggered import StreamFolders, feed_stream, play_feeds
 
 # A row that arrives more than this long after its own time is counted as late.
@@ -60,7 +60,7 @@ def keep_hourly_orders(spark: SparkSession, folders: StreamFolders) -> DataFrame
     journal.catch_up()
     is_late = F.col("arrived_at") > F.col("order_timestamp") + F.lit(LATE_AFTER)
     for start in journal.pending(hours):
-        new = journal.around(start)["orders"].where("is_new")
+        new = new_changes(journal.around(start)["orders"])
         added = new.groupBy("store_id", hour_start("order_timestamp").alias("window_start")).agg(
             F.count("*").alias("order_count"),
             total_or_zero("total_amount").alias("order_total"),
@@ -85,7 +85,7 @@ def monitor_feeds(spark: SparkSession, folders: StreamFolders) -> DataFrame:
     delay = F.when(is_new_row, seconds_between("updated_timestamp", "arrived_at"))
     day = F.col("arrived_at").cast("date").alias("arrival_date")
     for start in journal.pending(days):
-        delivered = journal.around(start)["changes"].where(F.col("new_copies") > 0)
+        delivered = once_per_change(journal.around(start)["changes"]).where("new_copies > 0")
         added = delivered.groupBy("table_name", day).agg(
             F.sum("new_copies").alias("delivered_rows"),
             (F.sum("new_copies") - F.count_if(is_new)).alias("repeated_rows"),

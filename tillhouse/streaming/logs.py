@@ -2,24 +2,24 @@
 
 from __future__ import annotations
 
-import time
-from collections.abc import Callable, Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from tillhouse.entities import CUSTOMERS, ORDERS, STORES, Entity
+from tillhouse.entities import CUSTOMERS, ORDERS, STORES
 from tillhouse.functions.keys import or_unknown
 from tillhouse.operators.changes import is_delete
-from tillhouse.operators.skew import find_hot_keys_of_each
+from tillhouse.operators.skew import hot_keys_by_column
 from tillhouse.plans import models
 from tillhouse.plans.backfill import store_replay
 from tillhouse.plans.replay import Replay
+from tillhouse.plans.state import WarehouseState
 from tillhouse.plans.warehouse import Warehouse
-from tillhouse.sources import files
-from tillhouse.streaming.triggered import StreamFolders, append_available, feed_stream, play_feeds
+from tillhouse.sources.tables import Table
+from tillhouse.streaming.journal import Journal, new_changes
+from tillhouse.streaming.triggered import StreamFolders, feed_stream, play_feeds
 
+_LOOKED_UP = (CUSTOMERS, STORES)
 _KEYED_COLUMNS = (
     "change_seq",
     "order_id",
@@ -30,57 +30,35 @@ _KEYED_COLUMNS = (
 )
 
 
-def append_each_change_once(
-    changes: DataFrame,
-    folder: str,
-    checkpoint: str,
-    enrich: Callable[[DataFrame], DataFrame] = lambda rows: rows,
-) -> DataFrame:
-    """Append the changes of a stream that ``folder`` lacks, and return all that it then holds.
-
-    Copies of stored changes are removed against the folder itself, so state is needed only for
-    copies within one start. The watermark follows the time of the start and not that of the data:
-    it clears the state of earlier starts, but no change can ever be late for it.
-    """
-    spark = changes.sparkSession
-    files.make_folder(spark, folder)
-    stored = spark.read.schema("change_seq bigint").parquet(folder)
-    new = (
-        changes.join(stored, "change_seq", "left_anti")
-        .withColumn("_started_at", F.timestamp_seconds(F.lit(int(time.time()))))
-        .withWatermark("_started_at", "1 hour")
-        .dropDuplicatesWithinWatermark(["change_seq"])
-        .drop("_started_at")
-    )
-    rows = enrich(new)
-    append_available(rows, folder, checkpoint)
-    return spark.read.schema(rows.schema).parquet(folder)
-
-
 def log_order_changes(spark: SparkSession, folders: StreamFolders) -> DataFrame:
-    """One start of the durable log that holds every order change exactly once."""
-    changes = feed_stream(spark, folders.landing, ORDERS)
-    return append_each_change_once(changes, f"{folders.target}/order_log", folders.checkpoint)
+    """One start of the durable log that holds every order change exactly once, however late."""
+    log = Table(spark, f"{folders.target}/order_log")
+    journal = Journal(folders.checkpoint, {"orders": feed_stream(spark, folders.landing, ORDERS)})
+    journal.catch_up()
+    for start in journal.pending(log):
+        log.append(new_changes(journal.around(start)["orders"]), start)
+    return log.read()
 
 
 def key_order_changes(
-    spark: SparkSession, folders: StreamFolders, dimensions: Mapping[Entity, DataFrame]
+    spark: SparkSession, folders: StreamFolders, state: WarehouseState
 ) -> DataFrame:
-    """One start of the job that gives order changes the dimension keys of their order time."""
-    changes = feed_stream(spark, folders.landing, ORDERS).where(~is_delete())
-    landed = spark.read.schema(ORDERS.feed_schema).parquet(f"{folders.landing}/{ORDERS.feed_name}")
-    ids = [entity.key for entity in dimensions]
-    hot = dict(zip(ids, find_hot_keys_of_each(landed, ids), strict=True))
-
-    def with_keys(rows: DataFrame) -> DataFrame:
-        keyed = models.with_version_keys(rows, dimensions, hot)
-        keys = [or_unknown(e.surrogate_key).alias(e.surrogate_key) for e in dimensions]
-        return keyed.select(*_KEYED_COLUMNS, *keys)
+    """One start of the job that gives order changes the customer and store keys of order time.
 
-    target = f"{folders.target}/keyed_order_changes"
-    return append_each_change_once(
-        changes.select(*_KEYED_COLUMNS), target, folders.checkpoint, with_keys
-    )
+    The keys come from the dimensions of ``state``. Later changes take back no stored row.
+    """
+    keyed_changes = Table(spark, f"{folders.target}/keyed_order_changes")
+    dimensions = {entity: state.dimension(entity) for entity in _LOOKED_UP}
+    keys = [or_unknown(entity.surrogate_key).alias(entity.surrogate_key) for entity in _LOOKED_UP]
+    changes = feed_stream(spark, folders.landing, ORDERS).where(~is_delete())
+    journal = Journal(folders.checkpoint, {"orders": changes.select(*_KEYED_COLUMNS, "arrived_at")})
+    journal.catch_up()
+    for start in journal.pending(keyed_changes):
+        rows = journal.around(start)["orders"]
+        hot = hot_keys_by_column(rows, [entity.key for entity in _LOOKED_UP])
+        keyed = models.with_version_keys(new_changes(rows), dimensions, hot, state.most_versions())
+        keyed_changes.append(keyed.select(*_KEYED_COLUMNS, *keys), start)
+    return keyed_changes.read()
 
 
 def stream_change_log(spark: SparkSession, source: str) -> DataFrame:
@@ -90,7 +68,6 @@ def stream_change_log(spark: SparkSession, source: str) -> DataFrame:
 
 def stream_fact_lookup(spark: SparkSession, source: str) -> DataFrame:
     """Store the customer and store dimensions, then key the streamed order changes against them."""
-    replay, warehouse = Replay.of(spark, source, [CUSTOMERS, STORES]), Warehouse.scratch(spark)
-    store_replay(replay, warehouse, dimensions=replay.loads)
-    dimensions = {entity: warehouse.dimension(entity).read() for entity in replay.loads}
-    return play_feeds(spark, source, [ORDERS], partial(key_order_changes, dimensions=dimensions))
+    replay = Replay.of(spark, source, _LOOKED_UP)
+    stored = store_replay(replay, Warehouse.scratch(spark), dimensions=_LOOKED_UP)
+    return play_feeds(spark, source, [ORDERS], partial(key_order_changes, state=stored))

@@ -4,18 +4,19 @@ from __future__ import annotations
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.entities import ORDER_ITEMS, ORDERS, SALES
 from tillhouse.frames import Names
-from tillhouse.functions.times import epoch_micros
+from tillhouse.functions.times import period_number
 from tillhouse.operators.changes import is_insert
-from tillhouse.operators.incremental import replace_keys, upsert
+from tillhouse.operators.incremental import replace_keys
 from tillhouse.operators.joins import lookup
+from tillhouse.operators.skew import find_hot_keys
 from tillhouse.plans.totals import LEDGER_ITEM_COLUMNS, LEDGER_ORDER_COLUMNS, OrderLedger
 from tillhouse.sources.tables import Table
-from tillhouse.streaming.journal import Journal
+from tillhouse.streaming.journal import Journal, once_per_change
 from tillhouse.streaming.triggered import StreamFolders, feed_stream, play_feeds
 
 # How long before or after an item its order may arrive.
@@ -28,8 +29,9 @@ _ORDER_COLUMNS = ("customer_id", "store_id", "order_timestamp")
 def join_order_lines(spark: SparkSession, folders: StreamFolders) -> DataFrame:
     """One start of the join of new items to the new orders that arrived within an hour of them.
 
-    An item without such an order is stored at once with ``matched`` false, so none waits for the
-    stream to move on. That row gives way if a later start brings the order; all other rows stay.
+    An item without such an order is appended at once with ``matched`` false, so none waits for the
+    stream to move on. If a later start brings the order after all, that match is appended with
+    ``is_correction`` set, and the returned lines leave out the row that it corrects.
     """
     lines = Table(spark, f"{folders.target}/order_lines")
     items, orders = (feed_stream(spark, folders.landing, e) for e in (ORDER_ITEMS, ORDERS))
@@ -44,8 +46,15 @@ def join_order_lines(spark: SparkSession, folders: StreamFolders) -> DataFrame:
     journal.catch_up()
     for start in journal.pending(lines):
         nearby = journal.around(start, MATCH_WITHIN)
-        lines.merge(_new_lines(nearby["items"], nearby["orders"]), "item_seq", start, _add_lines)
-    return lines.read()
+        lines.append(_new_lines(nearby["items"], nearby["orders"]), start)
+    return standing_lines(lines.read())
+
+
+def standing_lines(appended: DataFrame) -> DataFrame:
+    """The stored order lines without the unmatched ones that a later start has corrected."""
+    corrected = appended.where("is_correction").select("item_seq")
+    still_alone = appended.where("NOT matched").join(corrected, "item_seq", "left_anti")
+    return appended.where("matched").unionByName(still_alone).drop("is_correction")
 
 
 def reconcile_orders(spark: SparkSession, folders: StreamFolders) -> DataFrame:
@@ -58,7 +67,10 @@ def reconcile_orders(spark: SparkSession, folders: StreamFolders) -> DataFrame:
     items, orders = (feed_stream(spark, folders.landing, e) for e in (ORDER_ITEMS, ORDERS))
     journal = Journal(
         folders.checkpoint,
-        {"items": items.select(*LEDGER_ITEM_COLUMNS), "orders": orders.select(*LEDGER_ORDER_COLUMNS)},
+        {
+            "items": items.select(*LEDGER_ITEM_COLUMNS),
+            "orders": orders.select(*LEDGER_ORDER_COLUMNS),
+        },
     )
     journal.catch_up()
     for start in journal.pending(problems):
@@ -81,25 +93,30 @@ def stream_order_reconciliation(spark: SparkSession, source: str) -> DataFrame:
 def _new_lines(items: DataFrame, orders: DataFrame) -> DataFrame:
     """The matches with a new side, and the new items without a match.
 
-    The hour of arrival is part of the join key, so an id that keeps coming back meets only its
-    neighbours in time.
+    The period of arrival is part of the join key, so an id that keeps coming back meets only its
+    neighbours in time. An order is offered in the two periods that its reach touches.
     """
-    hour = F.floor(epoch_micros("arrived_at") / (MATCH_WITHIN // timedelta(microseconds=1)))
-    offered = orders.select(
+
+    def period(shift: timedelta) -> Column:
+        return period_number(F.col("arrived_at") + F.lit(shift), 2 * MATCH_WITHIN)
+
+    key = ["order_id", "period"]
+    items = items.withColumn("period", period(timedelta(0)))
+    offered = once_per_change(orders).select(
         "order_id",
-        F.explode(F.sequence(hour - 1, hour + 1)).alias("hour"),
+        F.explode(F.sequence(period(-MATCH_WITHIN), period(MATCH_WITHIN))).alias("period"),
         F.col("change_seq").alias("order_seq"),
         F.col("arrived_at").alias("order_arrived_at"),
         F.col("is_new").alias("order_is_new"),
         *_ORDER_COLUMNS,
     )
-    in_time = F.abs(F.col("arrived_at") - F.col("order_arrived_at")) <= F.lit(MATCH_WITHIN)
     joined = lookup(
-        items.withColumn("hour", hour),
+        once_per_change(items),
         offered,
-        ["order_id", "hour"],
-        where=in_time,
+        key,
+        where=F.abs(F.col("arrived_at") - F.col("order_arrived_at")) <= F.lit(MATCH_WITHIN),
         spread_by="change_seq",
+        hot=find_hot_keys(items, key),
     )
     return joined.where(F.col("is_new") | F.col("order_is_new")).select(
         F.col("change_seq").alias("item_seq"),
@@ -107,15 +124,10 @@ def _new_lines(items: DataFrame, orders: DataFrame) -> DataFrame:
         *_ITEM_COLUMNS,
         *_ORDER_COLUMNS,
         F.col("order_seq").isNotNull().alias("matched"),
+        (~F.col("is_new")).alias("is_correction"),
     )
 
 
-def _add_lines(stored: DataFrame | None, new: DataFrame, key: Names) -> DataFrame:
-    if stored is None:
-        return new
-    return stored.where("matched").unionByName(upsert(stored.where("NOT matched"), new, key))
-
-
 def _judged(ledger_rows: DataFrame) -> DataFrame:
     """Each order id with its ``problem``, which is null where there is none."""
     has_order, has_items = F.coalesce("has_order", F.lit(False)), F.col("item_count") > 0
