@@ -1,35 +1,47 @@
-"""The command line. A command that finds a fault in the data ends with exit code 1."""
+"""Load, refresh and query a retail warehouse. A fault in the data gives exit code 1."""
 
 from __future__ import annotations
 
 import argparse
+import inspect
+import json
 import logging
-import pkgutil
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import date, timedelta
+from pathlib import Path
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
+from tillhouse.catalog import REPORTS, STREAM_JOBS, find_queries
+from tillhouse.entities import ENTITIES
+from tillhouse.ingest.database import extract_table, load_tables
 from tillhouse.ingest.initial_load import audit_load, load_export
+from tillhouse.operators.layout import compact, describe_layout
 from tillhouse.plans.backfill import backfill, catch_up_orders
 from tillhouse.plans.refresh import Outcome, pending_runs, refresh, refresh_in_turn, with_retries
 from tillhouse.plans.run import Run
+from tillhouse.plans.state import StoredState, last_complete_state
 from tillhouse.plans.warehouse import Warehouse
 from tillhouse.session import build_session
 from tillhouse.sources.feeds import Feeds
+from tillhouse.sources.jdbc import Database
 from tillhouse.sources.tables import Table
-from tillhouse.streaming import figures, logs, matching, states
+from tillhouse.streaming.logs import key_order_changes
 from tillhouse.streaming.triggered import StreamFolders
 
-STREAM_JOBS = {
-    "bronze": states.ingest_landed_changes,
-    "customer-history": states.keep_customer_history,
-    "order-log": logs.log_order_changes,
-    "order-lines": matching.join_order_lines,
-    "reconciliation": matching.reconcile_orders,
-    "store-totals": figures.keep_store_totals,
-    "hourly-orders": figures.keep_hourly_orders,
-    "feed-monitor": figures.monitor_feeds,
+# A command returns whether it found a fault, if it looks for any.
+Command = Callable[[argparse.Namespace], bool | None]
+
+_FOLDERS = {
+    "export": "folder of CSV files",
+    "raw": "folder of the six typed tables",
+    "bronze": "folder for the extracted tables",
+    "source": "folder of change feeds",
+    "warehouse": "root folder of the warehouse",
+    "table": "folder of a table",
+    "target": "folder for the job's tables",
+    "landing": "folder with one subfolder of Parquet files per feed",
+    "checkpoint": "folder for the job's progress",
 }
 
 
@@ -38,106 +50,167 @@ def main(argv: Sequence[str] | None = None) -> int:
     args = _parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("tillhouse").setLevel(logging.INFO)
-    spark = SparkSession.getActiveSession() or build_session(f"tillhouse {args.command}")
-    return args.run(spark, args)
+    return 1 if args.run(args) else 0
 
 
-def _load_csv(spark: SparkSession, args: argparse.Namespace) -> int:
-    loads = load_export(spark, args.export, args.target)
-    audit_load(spark, loads).show(truncate=False)
+def _load_csv(args: argparse.Namespace) -> bool:
+    """Load a CSV export into typed raw tables."""
+    loads = load_export(_spark(), args.export, args.raw)
+    audit_load(_spark(), loads).show(truncate=False)
     for load in loads:
         for reason, records in load.faults.items():
             print(f"{load.entity.name}: {records} bad records ({reason})")
-    return int(any(load.status != "loaded" for load in loads))
+    return any(load.status != "loaded" for load in loads)
 
 
-def _refresh(spark: SparkSession, args: argparse.Namespace) -> int:
-    feeds, warehouse = Feeds(spark, args.source), Warehouse(spark, args.warehouse)
-    if args.batch is not None:
-        runs = [Run(warehouse, args.batch, feeds, rebuild=args.rebuild)]
-    elif args.rebuild:
+def _load_database(args: argparse.Namespace) -> None:
+    """Fill a relational database with the raw tables."""
+    load_tables(args.raw, _database(args))
+
+
+def _extract(args: argparse.Namespace) -> None:
+    """Copy the six tables out of a relational database."""
+    for entity in ENTITIES:
+        extract_table(_database(args), entity, args.bronze)
+
+
+def _refresh(args: argparse.Namespace) -> bool:
+    """Bring a warehouse up to date with the feeds, one run per delivery."""
+    if args.rebuild and args.batch is None:
         raise SystemExit("--rebuild needs --batch")
-    else:
+    feeds, warehouse = Feeds(_spark(), args.source), Warehouse(_spark(), args.warehouse)
+    if args.batch is None:
         runs = pending_runs(feeds, warehouse)
+    else:
+        runs = [Run(warehouse, args.batch, feeds, rebuild=args.rebuild)]
     pause = timedelta(seconds=args.retry_pause)
-    return _report(with_retries(lambda: refresh_in_turn(runs, args.gates), args.retries, pause))
+    return _tell(with_retries(lambda: refresh_in_turn(runs, args.gates), args.retries, pause))
 
 
-def _backfill(spark: SparkSession, args: argparse.Namespace) -> int:
-    return _report([refresh(backfill(Warehouse(spark, args.warehouse), args.source), args.gates)])
+def _backfill(args: argparse.Namespace) -> bool:
+    """Give a new warehouse the history of all deliveries in one pass."""
+    return _tell([refresh(backfill(Warehouse(_spark(), args.warehouse), args.source), args.gates)])
 
 
-def _catch_up(spark: SparkSession, args: argparse.Namespace) -> int:
-    feeds, target = Feeds(spark, args.source), Table(spark, args.target)
+def _catch_up(args: argparse.Namespace) -> None:
+    """Store the order history that a run on each of these days would have left."""
+    feeds, target = Feeds(_spark(), args.source), Table(_spark(), args.table)
     catch_up_orders(feeds, target, args.first_day, args.last_day)
-    return 0
 
 
-def _stream(spark: SparkSession, args: argparse.Namespace) -> int:
-    STREAM_JOBS[args.job](spark, StreamFolders(args.landing, args.target, args.checkpoint))
-    return 0
+def _stream(args: argparse.Namespace) -> None:
+    """Take the change files that have landed, and stop."""
+    STREAM_JOBS[args.job](_spark(), StreamFolders(args.landing, args.target, args.checkpoint))
+
+
+def _stream_keys(args: argparse.Namespace) -> None:
+    """Give the order changes that have landed their keys from a warehouse, and stop."""
+    folders = StreamFolders(args.landing, args.target, args.checkpoint)
+    key_order_changes(_spark(), folders, last_complete_state(Warehouse(_spark(), args.warehouse)))
+
+
+def _report(args: argparse.Namespace) -> None:
+    """Run a report on a stored warehouse."""
+    warehouse = Warehouse(_spark(), args.warehouse)
+    if args.batch is None:
+        state = last_complete_state(warehouse)
+    else:
+        state = StoredState(warehouse, args.batch)
+    _deliver(REPORTS[args.name](state), args)
+
+
+def _read(args: argparse.Namespace) -> None:
+    """Read a stored table as it is now or as an earlier run left it."""
+    _deliver(Table(_spark(), args.table).read(args.batch), args)
+
+
+def _compact(args: argparse.Namespace) -> None:
+    """Copy a Parquet folder into few large files, partitioned and sorted."""
+    stored = _spark().read.parquet(args.table)
+    compacted = compact(stored, args.target, args.partition, args.sort_by)
+    describe_layout(compacted, args.partition).show(truncate=False)
+
+
+def _query(args: argparse.Namespace) -> None:
+    """Run a query over the feeds."""
+    _deliver(find_queries()[args.name](_spark(), args.source), args)
+
 
+def _list(args: argparse.Namespace) -> None:
+    """Name every query and say what it returns."""
+    for name, query in find_queries().items():
+        print(f"{name}: {inspect.getdoc(query).splitlines()[0]}")
 
-def _query(spark: SparkSession, args: argparse.Namespace) -> int:
-    rows = pkgutil.resolve_name(f"tillhouse.{args.name}")(spark, args.source)
+
+def _spark() -> SparkSession:
+    return SparkSession.getActiveSession() or build_session("tillhouse")
+
+
+def _database(args: argparse.Namespace) -> Database:
+    properties = json.loads(args.properties.read_text()) if args.properties else {}
+    return Database(_spark(), args.url, properties, args.connections)
+
+
+def _deliver(rows: DataFrame, args: argparse.Namespace) -> None:
     if args.output:
         rows.write.parquet(args.output)
     else:
         rows.show(truncate=False)
-    return 0
 
 
-def _report(outcomes: Sequence[Outcome]) -> int:
+def _tell(outcomes: Sequence[Outcome]) -> bool:
     for outcome in outcomes:
         failed = outcome.failed_stage
         print(f"batch {outcome.batch_no}: {f'checks failed in {failed}' if failed else 'success'}")
-    return int(any(outcome.failed_stage for outcome in outcomes))
+    return any(outcome.failed_stage for outcome in outcomes)
 
 
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tillhouse", description=__doc__)
     commands = parser.add_subparsers(dest="command", required=True)
-    source = {"help": "folder of change feeds"}
-    no_gates = {"dest": "gates", "action": "store_false", "help": "log failed checks and go on"}
-
-    command = commands.add_parser("load-csv", help="load a CSV export into typed raw tables")
-    command.add_argument("export", help="folder of CSV files")
-    command.add_argument("target", help="folder for the six tables")
-    command.set_defaults(run=_load_csv)
-
-    command = commands.add_parser("refresh", help="bring a warehouse up to date with the feeds")
-    command.add_argument("source", **source)
-    command.add_argument("warehouse")
-    command.add_argument("--batch", type=int, help="run for this delivery only")
-    command.add_argument("--rebuild", action="store_true", help="reload silver, keep dimensions")
-    command.add_argument("--no-gates", **no_gates)
-    command.add_argument("--retries", type=int, default=2, help="restarts after an error")
-    command.add_argument("--retry-pause", type=float, default=300, help="in seconds")
-    command.set_defaults(run=_refresh)
-
-    command = commands.add_parser("backfill", help="give a new warehouse all history in one pass")
-    command.add_argument("source", **source)
-    command.add_argument("warehouse")
-    command.add_argument("--no-gates", **no_gates)
-    command.set_defaults(run=_backfill)
-
-    command = commands.add_parser("catch-up", help="store the order history of daily runs")
-    command.add_argument("source", **source)
-    command.add_argument("target", help="folder for the order dimension")
-    command.add_argument("first_day", type=date.fromisoformat)
-    command.add_argument("last_day", type=date.fromisoformat)
-    command.set_defaults(run=_catch_up)
-
-    command = commands.add_parser("stream", help="take the change files that have landed and stop")
-    command.add_argument("job", choices=STREAM_JOBS)
-    command.add_argument("landing", help="folder with one subfolder of Parquet files per feed")
-    command.add_argument("target", help="folder for the job's tables")
-    command.add_argument("checkpoint", help="folder for the job's progress")
-    command.set_defaults(run=_stream)
-
-    command = commands.add_parser("query", help="show or store the result of a query")
-    command.add_argument("name", help="such as analytics.lines.customer_sales")
-    command.add_argument("source", **source)
-    command.add_argument("--output", help="new folder for the result, as Parquet")
-    command.set_defaults(run=_query)
+
+    def add(name: str, run: Command, *folders: str, **choices) -> argparse.ArgumentParser:
+        command = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
+        command.set_defaults(run=run)
+        if choices:
+            command.add_argument(**choices)
+        for folder in folders:
+            command.add_argument(folder, help=_FOLDERS[folder])
+        return command
+
+    add("load-csv", _load_csv, "export", "raw")
+    loading = add("load-database", _load_database, "raw")
+    for command in (loading, add("extract", _extract, "bronze")):
+        command.add_argument("url", help="JDBC address of the database")
+        command.add_argument("--properties", type=Path, help="JSON file with user and password")
+        command.add_argument("--connections", type=int, default=8, help="sessions open at once")
+
+    refreshing = add("refresh", _refresh, "source", "warehouse")
+    refreshing.add_argument("--batch", type=int, help="run for this delivery only")
+    refreshing.add_argument("--rebuild", action="store_true", help="reload silver, keep dimensions")
+    refreshing.add_argument("--retries", type=int, default=2, help="restarts after an error")
+    refreshing.add_argument("--retry-pause", type=float, default=300, help="in seconds")
+    for command in (refreshing, add("backfill", _backfill, "source", "warehouse")):
+        explanation = "log failed checks and go on"
+        command.add_argument("--no-gates", dest="gates", action="store_false", help=explanation)
+
+    catching_up = add("catch-up", _catch_up, "source", "table")
+    catching_up.add_argument("first_day", type=date.fromisoformat)
+    catching_up.add_argument("last_day", type=date.fromisoformat)
+
+    add("stream", _stream, "landing", "target", "checkpoint", dest="job", choices=STREAM_JOBS)
+    add("stream-keys", _stream_keys, "warehouse", "landing", "target", "checkpoint")
+
+    reporting = add("report", _report, "warehouse", dest="name", choices=REPORTS)
+    reading = add("read", _read, "table")
+    querying = add("query", _query, "source", dest="name", choices=find_queries(), metavar="name")
+    for command in (reporting, reading):
+        command.add_argument("--batch", type=int, help="as of the run for this delivery")
+    for command in (reporting, reading, querying):
+        command.add_argument("--output", help="new folder for all rows as Parquet; else shows 20")
+    add("list", _list)
+
+    compacting = add("compact", _compact, "table", "target")
+    compacting.add_argument("partition", help="column with one subfolder per value")
+    compacting.add_argument("sort_by", help="column that orders each file")
     return parser

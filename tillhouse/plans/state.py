@@ -127,12 +127,12 @@ class StoredState(WarehouseState):
         )
 
 
-def last_complete_state(warehouse: Warehouse, as_of: int | None = None) -> StoredState:
-    """The tables of the last run, up to delivery ``as_of``, that got as far as the fact.
+def last_complete_state(warehouse: Warehouse) -> StoredState:
+    """The tables of the last run that got as far as the fact.
 
     After a failed gate, silver is ahead of gold. This is the state in which they still agree.
     """
-    batch_no = warehouse.fact.latest(as_of)
+    batch_no = warehouse.fact.latest()
     if batch_no is None:
         raise FileNotFoundError(f"no run has completed the warehouse in {warehouse.root}")
     return StoredState(warehouse, batch_no)
