@@ -67,7 +67,9 @@ class Shop:
     def __init__(self):
         self.tables: dict[str, list[dict]] = {entity.feed_name: [] for entity in ENTITIES}
 
-    def change(self, entity: Entity, batch_no: int, row_id: int, stamp: str | None, **values) -> dict:
+    def change(
+        self, entity: Entity, batch_no: int, row_id: int, stamp: str | None, **values
+    ) -> dict:
         """Add the feed's next change. A row is created on 1 January unless ``values`` differ."""
         feed = self.tables[entity.feed_name]
         feed.append(
@@ -142,10 +144,12 @@ def _feed(dice: random.Random, entity: Entity) -> list[dict]:
     batches, count, ids = _SIZES[entity]
     rows = []
     for number in range(count):
-        batch_no = batches[number * len(batches) // count] if dice.random() < 0.8 else dice.choice(batches)
+        in_turn = batches[number * len(batches) // count]
+        batch_no = in_turn if dice.random() < 0.8 else dice.choice(batches)
         op = dice.choice("IIIIUUUD")
-        arrived_at = at("10-01 12:00") + timedelta(batch_no * dice.choice([0, 1, 7]), dice.randrange(8) * 1800)
-        change = {"change_seq": number + 1, "op": op, "batch_no": batch_no, "arrived_at": arrived_at}
+        days, half_hours = batch_no * dice.choice([0, 1, 7]), dice.randrange(8)
+        arrival = at("10-01 12:00") + timedelta(days, minutes=30 * half_hours)
+        change = {"change_seq": number + 1, "op": op, "batch_no": batch_no, "arrived_at": arrival}
         values = {} if op == "D" else _source_row(dice, entity, batch_no)
         rows += [{**values, **change, entity.key: _id(dice, ids)}] * dice.choice([1] * 8 + [2, 3])
     dice.shuffle(rows)
@@ -159,7 +163,8 @@ def _id(dice: random.Random, ids: int) -> int:
 
 def _time(dice: random.Random, until_day: int) -> datetime:
     if dice.random() < 0.1:
-        return dice.choice([time for time in _AWKWARD_TIMES if time.month * 30 <= until_day] or [at("01-01")])
+        early_enough = [time for time in _AWKWARD_TIMES if time.month * 30 <= until_day]
+        return dice.choice(early_enough or [at("01-01")])
     fraction = dice.choice([0, 0, 0, 120_000, 1])
     return at("01-01") + timedelta(dice.randrange(0, until_day, 10), microseconds=fraction)
 
@@ -180,8 +185,9 @@ def _source_row(dice: random.Random, entity: Entity, batch_no: int) -> dict:
 
 def _legacy_version(dice: random.Random, version_id: int) -> dict:
     start = _time(dice, 340)
-    end = dice.choice([start, start - timedelta(3), start + timedelta(10), _time(dice, 340), OPEN_END])
-    row = {"customer_id": _id(dice, 30), "city": dice.choice(_WORDS[:2]), "valid_from": start, "valid_to": end}
+    ends = [start, start - timedelta(3), start + timedelta(10), _time(dice, 340), OPEN_END]
+    bounds = {"valid_from": start, "valid_to": dice.choice(ends)}
+    row = {"customer_id": _id(dice, 30), "city": dice.choice(_WORDS[:2]), **bounds}
     return {"version_id": version_id} | {k: v for k, v in row.items() if dice.random() > 0.08}
 
 

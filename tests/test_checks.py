@@ -30,7 +30,8 @@ def test_a_null_reference_is_no_orphan(either):
 
 def test_one_cent_unbalances_an_order_and_a_null_total_does_not(spark):
     headers = {1: Decimal("10.00"), 2: Decimal("10.01"), 3: None}
-    lines = [(n, total, amount) for n, total in headers.items() for amount in (Decimal(4), Decimal(6), None)]
+    amounts = (Decimal(4), Decimal(6), None)
+    lines = [(n, total, amount) for n, total in headers.items() for amount in amounts]
     rows = frame(spark, "id bigint, total decimal(12,2), amount decimal(12,2)", lines)
     found = checks.unbalanced_totals(rows, "id", "total", "amount")
     assert bag(found) == bag([(2, Decimal("10.01"), Decimal(10))])
@@ -71,7 +72,8 @@ def test_a_table_refuses_rows_for_the_first_broken_constraint(either):
     table = Entity("t", "t", (Field("id", BIGINT), Field("code", TEXT, 2), Field("price", PRICE)))
     rows = [(1, "🙂🙂", 1.0), (2, "abc", 1e8), (3, "abc", 1.0), (3, "", 1.0), (None, "", None)]
     rows += [(4, "a", 1.0), (4, "b", 1.0)]
-    found = constraint_violations(frame(either, "id bigint, code string, price double", rows), table)
+    offered = frame(either, "id bigint, code string, price double", rows)
+    found = constraint_violations(offered, table)
     assert bag(found, "id", "reason") == bag(
         [(2, "type"), (3, "length"), (None, "null_key"), (4, "duplicate_key"), (4, "duplicate_key")]
     )

@@ -6,7 +6,7 @@ from datetime import datetime
 from decimal import Decimal
 
 from tests.made_up import csv_line
-from tests.support import bag, frame
+from tests.support import at, bag, frame
 from tillhouse.entities import BIGINT, ENTITIES, PRICE, TEXT, TIME, Entity, Field
 from tillhouse.ingest.exports import sort_records
 from tillhouse.ingest.initial_load import audit_load, load_export
@@ -21,7 +21,7 @@ SOUND = {
     '1,"a,""b""",1.5,': (1, 'a,"b"', Decimal("1.50"), None),
     '"2","",-0.005,': (2, "", Decimal("-0.01"), None),
     "-3,,99999999.994,": (-3, None, Decimal("99999999.99"), None),
-    "04, é🙂\t ,,2026-03-08 02:30:00.12": (4, " é🙂\t ", None, datetime(2026, 3, 8, 2, 30, 0, 120000)),
+    "04, é🙂\t ,,2026-03-08 02:30:00.12": (4, " é🙂\t ", None, at("03-08 02:30:00.120")),
     '5,"\n",,"2024-02-29 23:59:59"': (5, "\n", None, datetime(2024, 2, 29, 23, 59, 59)),
 }
 FAULTY = {
@@ -29,7 +29,7 @@ FAULTY = {
     "type": [
         *[f"{id_},a,1," for id_ in (" 1", "+1", "1.0", "1e3", "٣", '""', "9223372036854775808")],
         *[f"1,a,{price}," for price in (".5", "5.", "99999999.995", "NaN", "1" * 50)],
-        *[f"1,a,1,{day} 00:00:00" for day in ("2026-02-29", "2026-13-01", "0000-01-01", "2026-1-1")],
+        *[f"1,a,1,{d} 00:00:00" for d in ("2026-02-29", "2026-13-01", "0000-01-01", "2026-1-1")],
         *[f"1,a,1,2026-01-01{time}" for time in ("", "T00:00:00", " 24:00:00", " 23:59:60")],
         "1,a,1,2026-01-01 00:00:00.1234567",
         "1,a,1,2026-01-01 00:00:00\n",

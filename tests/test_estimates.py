@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import math
-from datetime import date, datetime
+from datetime import date, datetime, time
 from itertools import combinations
 
 import numpy as np
@@ -48,7 +48,7 @@ def area_under_roc(labels, scores):
 def with_other_future(folder, target, cutoff, **values):
     """A copy of the sales feeds in which all orders from ``cutoff`` on have these values."""
     orders = pq.read_table(f"{folder}/{ORDERS.feed_name}.parquet")
-    earlier = orders.filter(pc.field("order_timestamp") < datetime.combine(cutoff, datetime.min.time()))
+    earlier = orders.filter(pc.field("order_timestamp") < datetime.combine(cutoff, time.min))
     past = set(earlier["order_id"].to_pylist())
     rows = [row if row["order_id"] in past else {**row, **values} for row in orders.to_pylist()]
     items = pq.read_table(f"{folder}/{ORDER_ITEMS.feed_name}.parquet").to_pylist()
@@ -64,7 +64,8 @@ def test_every_heavy_key_is_found_and_no_light_one(spark, source):
     found = {row[:2]: row[2:] for row in sketches.approx_hot_keys(spark, source).collect()}
     columns = {ORDERS: ("customer_id", "store_id"), ORDER_ITEMS: ("order_id", "product_id")}
     for feed, name in [(entity.feed_name, name) for entity in columns for name in columns[entity]]:
-        counts = duck_rows(source, f"SELECT {name}, count(*) FROM {feed} WHERE {name} NOTNULL GROUP BY 1")
+        select = f"SELECT {name}, count(*) FROM {feed} WHERE {name} NOTNULL GROUP BY 1"
+        counts = duck_rows(source, select)
         total = sum(count for _, count in counts)
         for value, count in counts:
             estimate = found.pop((name, value), None)
@@ -104,8 +105,8 @@ def test_quantiles_stand_near_their_position(spark, source):
 def test_large_alike_baskets_give_only_sets_up_to_the_size_limit(either):
     rows = [(order, product) for order in range(5) for product in range(12)] + [(9, 50), (None, 1)]
     items = frame(either, "order_id bigint, product_id bigint", rows * 2)
-    expected = [s for size in (1, 2, 3, 4) for s in combinations(map(str, range(12)), size)]
-    assert bag(baskets.frequent_sets(items)) == bag((",".join(s), len(s), 5, 5 / 6) for s in expected)
+    sets = [s for size in (1, 2, 3, 4) for s in combinations(map(str, range(12)), size)]
+    assert bag(baskets.frequent_sets(items)) == bag((",".join(s), len(s), 5, 5 / 6) for s in sets)
 
 
 def test_segments_are_tighter_than_groups_cut_by_spend(spark, larger_sample, tmp_path):
@@ -113,9 +114,11 @@ def test_segments_are_tighter_than_groups_cut_by_spend(spark, larger_sample, tmp
     assert bag(result, "customer_id", *segments.HABITS) == bag(
         of_orders(
             larger_sample,
-            """SELECT customer_id, max(max(order_timestamp::DATE)) OVER () - max(order_timestamp::DATE),
+            """SELECT customer_id,
+                    max(max(order_timestamp::DATE)) OVER () - max(order_timestamp::DATE),
                     count(*), coalesce(sum(total_amount), 0)
-                FROM current_orders WHERE customer_id NOTNULL AND order_timestamp NOTNULL GROUP BY 1""",
+                FROM current_orders
+                WHERE customer_id NOTNULL AND order_timestamp NOTNULL GROUP BY 1""",
         )
     )
     customers = result.orderBy("spend", "customer_id").toPandas()
@@ -137,7 +140,8 @@ def test_segments_are_tighter_than_groups_cut_by_spend(spark, larger_sample, tmp
 def test_recommendations_are_new_to_the_customer_and_beat_popularity(spark, source):
     purchases = """SELECT customer_id, product_id, min(order_timestamp) < '2026-09-01' FROM lines
         WHERE customer_id + product_id NOTNULL AND order_timestamp NOTNULL GROUP BY ALL"""
-    bought = pd.DataFrame(duck_rows(source, query(purchases, LINES)), columns=["by", "what", "past"])
+    rows = duck_rows(source, query(purchases, LINES))
+    bought = pd.DataFrame(rows, columns=["by", "what", "past"])
     owned = bought[bought.past].groupby("by").what.agg(set).to_dict()
     later = set(bought[~bought.past][["by", "what"]].itertuples(index=False, name=None))
     buyers = bought[bought.past].what.value_counts()
@@ -171,7 +175,8 @@ def test_the_forecast_beats_last_week_without_seeing_the_future(spark, source, t
         )
     )
     days = result.toPandas()
-    errors = (days[["forecast_orders", "baseline_orders"]].sub(days.actual_orders, axis=0) ** 2).sum()
+    misses = days[["forecast_orders", "baseline_orders"]].sub(days.actual_orders, axis=0)
+    errors = (misses**2).sum()
     assert (days.forecast_orders >= 0).all() and np.isfinite(days.forecast_orders).all()
     assert errors.forecast_orders <= 0.85 * errors.baseline_orders or days.actual_orders.sum() < 500
 
@@ -180,13 +185,16 @@ def test_the_forecast_beats_last_week_without_seeing_the_future(spark, source, t
     assert bag(forecast.demand_forecast(spark, altered), *shown) == bag(result, *shown)
 
 
-def test_risk_beats_the_payment_method_rate_without_seeing_new_labels(spark, larger_sample, tmp_path):
+def test_risk_beats_the_payment_method_rate_without_seeing_new_labels(
+    spark, larger_sample, tmp_path
+):
     select = """SELECT order_id, coalesce(lower(trim(c.order_status)) = 'cancelled', false),
             f.payment_method, f.order_timestamp >= '2026-08-01'
         FROM current_orders c JOIN (FROM order_changes WHERE op <> 'D') f USING (order_id)
         QUALIFY row_number() OVER (PARTITION BY order_id ORDER BY f.change_seq) = 1
             AND f.order_timestamp NOTNULL"""
-    orders = pd.DataFrame(of_orders(larger_sample, select), columns=["order_id", "label", "method", "new"])
+    rows = of_orders(larger_sample, select)
+    orders = pd.DataFrame(rows, columns=["order_id", "label", "method", "new"])
     past, new = orders[~orders.new], orders[orders.new]
     rates = new.method.map(past.groupby("method").label.mean()).fillna(past.label.mean())
 
@@ -200,7 +208,8 @@ def test_risk_beats_the_payment_method_rate_without_seeing_new_labels(spark, lar
     assert (reported.model, reported.baseline) == pytest.approx((learned, baseline))
     assert PipelineModel.load(f"{tmp_path}/out/model").stages
 
-    altered = with_other_future(larger_sample, tmp_path / "in", date(2026, 8, 1), order_status="Cancelled")
+    cutoff = date(2026, 8, 1)
+    altered = with_other_future(larger_sample, tmp_path / "in", cutoff, order_status="Cancelled")
     again = cancellations.cancellation_risk(spark, altered)
     assert bag(again, "order_id", "risk") == bag(result, "order_id", "risk")
 

@@ -87,7 +87,8 @@ def test_change_feed_has_both_images_of_an_update(spark):
 def test_only_a_later_stamp_opens_a_version(spark):
     day, later = at("02-01"), at("03-01")
     first = frame(spark, STAMPED, [*[(n, "a", day) for n in range(1, 6)], (6, "a", None)])
-    second = [(1, "a", later), (2, "b", day), (3, "b", at("01-01")), (4, "b", None), (6, "b", later)]
+    stamps = {2: day, 3: at("01-01"), 4: None, 6: later}
+    second = [(1, "a", later), *[(n, "b", stamp) for n, stamp in stamps.items()]]
     history = apply_snapshot(None, first, "id", "stamp")
     history = apply_snapshot(history, frame(spark, STAMPED, second), "id", "stamp")
     assert bag(history, "id", "city", "valid_from", "valid_to") == bag(

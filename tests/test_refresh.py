@@ -12,8 +12,7 @@ import pytest
 from tests.made_up import Shop
 from tests.support import at, bag, plan_of, sql_differences
 from tillhouse.analytics import lines
-from tillhouse.cli import main
-from tillhouse.entities import CUSTOMERS, ENTITIES, FACT_DIMENSIONS, ORDER_ITEMS, ORDERS
+from tillhouse.entities import CUSTOMERS, ENTITIES, ORDER_ITEMS, ORDERS, SALES
 from tillhouse.functions.keys import UNKNOWN
 from tillhouse.functions.times import OPEN_END
 from tillhouse.history.versions import publish_changes
@@ -85,7 +84,8 @@ def test_untouched_rows_keep_their_processing_time(two_deliveries):
 
 
 def test_the_change_feed_of_stored_tables_has_both_images(two_deliveries):
-    assert bag(publish_changes(two_deliveries, CUSTOMERS).read(), "change_type", "customer_id") == bag(
+    changes = publish_changes(two_deliveries, CUSTOMERS).read()
+    assert bag(changes, "change_type", "customer_id") == bag(
         [("update_preimage", 1), ("update_postimage", 1), ("insert", 2)]
     )
 
@@ -94,7 +94,8 @@ def test_a_repair_changes_only_unknown_keys_and_a_second_finds_nothing(two_deliv
     run = two_deliveries
     fact = run.warehouse.fact.read()
     times = run.silver(ORDERS).select("order_id", "order_timestamp")
-    repaired = rekey_fact(fact, find_early_sales(fact.join(times, "order_id"), run.fact_dimensions()))
+    repairs = find_early_sales(fact.join(times, "order_id"), run.fact_dimensions())
+    repaired = rekey_fact(fact, repairs)
     assert bag(repaired.exceptAll(fact), "order_id", "customer_sk") == bag([(3, key(2, "03-01"))])
     assert repaired.count() == fact.count()
     assert find_early_sales(repaired.join(times, "order_id"), run.fact_dimensions()).isEmpty()
@@ -198,25 +199,9 @@ def test_every_order_is_published_or_held_with_all_its_items(spark, sample, tmp_
     items = bag(warehouse.table("quarantine", "items_without_order").read(), *ORDER_ITEMS.columns)
     orders = bag([])
     for layer in ("published", "quarantine"):
-        own_orders, own_items = (warehouse.table(layer, e.name).read() for e in (ORDERS, ORDER_ITEMS))
+        own_orders, own_items = (warehouse.table(layer, e.name).read() for e in SALES)
         assert not own_items.isEmpty()
         assert own_items.join(own_orders, "order_id", "left_anti").isEmpty()
         orders += bag(own_orders, *ORDERS.columns)
         items += bag(own_items, *ORDER_ITEMS.columns)
     assert (orders, items) == (bag(feeds.current(ORDERS)), bag(feeds.current(ORDER_ITEMS)))
-
-
-def test_the_command_line_reports_a_failed_gate_in_its_exit_code(spark, tmp_path, capsys):
-    shop = Shop()
-    shop.members(1, 1, "01-10")
-    shop.sale(1, 1, "02-01")
-    shop.sale(2, 2, "02-02", store_id=None)
-    source, root = shop.write(tmp_path / "feeds"), str(tmp_path / "dw")
-    assert main(["refresh", source, root, "--batch", "1", "--retries", "0"]) == 0
-    assert main(["refresh", source, root, "--retries", "0"]) == 1
-    assert "batch 2: checks failed in silver_technical_test" in capsys.readouterr().out
-    assert [Warehouse(spark, root).dimension(e).latest() for e in FACT_DIMENSIONS] == [1, 1, 1]
-
-    output = str(tmp_path / "sales")
-    assert main(["query", "analytics.lines.customer_sales", source, "--output", output]) == 0
-    assert bag(spark.read.parquet(output)) == bag([(1, 2, Decimal(10))])

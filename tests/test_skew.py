@@ -21,7 +21,10 @@ from tillhouse.session import BROADCAST_BYTES
 
 DICE = random.Random(3)
 # (id, key, value). Key 1 and the null key are hot.
-ROWS = [(n, DICE.choice([1, 1, None, *DICE.sample(range(2, 60), 3)]), DICE.randrange(2)) for n in range(900)]
+ROWS = [
+    (n, DICE.choice([1, 1, None, *DICE.sample(range(2, 60), 3)]), DICE.randrange(2))
+    for n in range(900)
+]
 SCHEMA = "id bigint, key bigint, value bigint"
 MEMBERS = [(key, f"m{key}") for key in [1, 1, None, *range(10, 80)]]
 
@@ -32,9 +35,9 @@ def day(number):
 
 # (version, key, valid_from, valid_to), with overlaps, empty spans and open ends.
 VERSIONS = [
-    (n, key, day(start), DICE.choice([day(start + DICE.randrange(-1, 9)), day(start + 2), OPEN_END]))
+    (n, key, day(start), DICE.choice([day(start + length), day(start + 2), OPEN_END]))
     for n, key, _ in ROWS[:200]
-    for start in [DICE.randrange(100)]
+    for start, length in [(DICE.randrange(100), DICE.randrange(-1, 9))]
 ] + [(200, 1, None, OPEN_END), (201, 1, day(0), None)]
 VERSION_SCHEMA = "version bigint, key bigint, valid_from timestamp_ntz, valid_to timestamp_ntz"
 TIMED = [(n, key, day(n % 110 or None)) for n, key, _ in ROWS[:300]]
@@ -64,7 +67,8 @@ def test_hot_keys_are_found_per_column_and_only_in_large_inputs(spark, large):
 @pytest.mark.parametrize("how", ["left", "inner", "left_semi", "left_anti"])
 def test_salted_lookup_equals_a_plain_join(large, how):
     rows, members = frame(large, SCHEMA, ROWS), frame(large, "key int, name string", MEMBERS)
-    assert bag(lookup(rows, members, "key", how=how, spread_by="id")) == bag(rows.join(members, "key", how))
+    salted = lookup(rows, members, "key", how=how, spread_by="id")
+    assert bag(salted) == bag(rows.join(members, "key", how))
 
 
 def test_salting_spreads_a_hot_key_over_the_tasks(large):
@@ -73,7 +77,8 @@ def test_salting_spreads_a_hot_key_over_the_tasks(large):
         if session.conf.isModifiable(name) or name.startswith("spark.tillhouse"):
             session.conf.set(name, value)
     rows = frame(session, SCHEMA, [(n, 1 if n % 3 == 0 else n, 0) for n in range(9000)])
-    joined = lookup(rows, frame(session, "key bigint, name string", MEMBERS[1:]), "key", spread_by="id")
+    members = frame(session, "key bigint, name string", MEMBERS[1:])
+    joined = lookup(rows, members, "key", spread_by="id")
     sizes = [row["count"] for row in joined.groupBy(F.spark_partition_id()).count().collect()]
     assert max(sizes) < 9000 / 5
 
@@ -161,7 +166,11 @@ def test_a_long_chain_is_one_component(spark):
 
 
 def test_clusters_equal_a_search_from_every_row(either):
-    rows = [(n, "shared" if n % 3 == 0 else DICE.choice([None, str(n // 4)]), str(DICE.randrange(400))) for n in range(150)]
+    def account(n):
+        email = "shared" if n % 3 == 0 else DICE.choice([None, str(n // 4)])
+        return n, email, str(DICE.randrange(400))
+
+    rows = [account(n) for n in range(150)]
     expected = []
     for start in rows:
         reached = [start]

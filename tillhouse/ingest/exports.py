@@ -95,7 +95,8 @@ def migration_audit(
     moved = F.col("batch_no") <= moved_in_batch
 
     def dumped(entity: Entity) -> DataFrame:
-        return sound_unique_rows(_parsed(dump, entity).select(*entity.columns, "reason"), entity.key)
+        records = _parsed(dump, entity).select(*entity.columns, "reason")
+        return sound_unique_rows(records, entity.key)
 
     return reconcile_tables(
         dict(zip(ENTITIES, for_each(spark, ENTITIES, dumped), strict=True)),

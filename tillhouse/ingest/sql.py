@@ -22,7 +22,7 @@ _TIMESTAMP = r"\d{4}-\d\d-\d\d ([01]\d|2[0-3]):[0-5]\d:[0-5]\d(\.\d{1,6})?"
 
 
 def judged_records(entity: Entity) -> Views:
-    """``<table>_records``: a table's archived CSV records, typed, with the ``reason`` of bad ones."""
+    """``<table>_records``: its archived CSV records, typed, with the ``reason`` of bad ones."""
     values, unreadable, too_long = [], [], []
     for number, field in enumerate(entity.fields, start=1):
         text = f"texts[{number}]"

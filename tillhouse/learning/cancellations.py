@@ -50,11 +50,12 @@ def first_looks(changes: DataFrame) -> DataFrame:
 
 def fit_risk_model(training: DataFrame) -> PipelineModel:
     """Learn a logistic model of ``cancelled`` from payment, store, customer and amount."""
+    inputs = ["has_trait", "log_amount", "no_amount"]
     return Pipeline(
         stages=[
             SQLTransformer(statement=_PREPARE),
             CountVectorizer(inputCol="traits", outputCol="has_trait", minDF=_LEAST_TRAIT_SHARE),
-            VectorAssembler(inputCols=["has_trait", "log_amount", "no_amount"], outputCol="features"),
+            VectorAssembler(inputCols=inputs, outputCol="features"),
             LogisticRegression(
                 family="binomial",
                 regParam=_PRIOR_PRECISION / training.count(),

@@ -40,11 +40,12 @@ def forecast_orders(orders: DataFrame, first_day: date, days: int) -> DataFrame:
         F.sum(weight * count).over(store), F.sum(weight * F.col("expected")).over(store)
     )
     in_last_week = F.when(day.between(-7, -1), count).otherwise(0)
+    baseline = F.sum(in_last_week).over(Window.partitionBy("store_id", "weekday"))
     forecast = calendar.join(chain, "day").select(
         "store_id",
         "order_date",
         count.alias("actual_orders"),
-        F.sum(in_last_week).over(Window.partitionBy("store_id", "weekday")).alias("baseline_orders"),
+        baseline.alias("baseline_orders"),
         F.coalesce(share * F.col("expected"), F.lit(0.0)).alias("forecast_orders"),
     )
     return forecast.where(F.col("order_date") >= first_day)

@@ -10,6 +10,7 @@ the purchases: no pairs of products, and no table of all customers by all produc
 from __future__ import annotations
 
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,7 +21,7 @@ from tillhouse.learning.evaluation import report_evaluation
 from tillhouse.operators.changes import top_per_key
 from tillhouse.operators.joins import denormalize, lookup
 from tillhouse.operators.ordered import with_position
-from tillhouse.operators.skew import HotKeys, find_hot_keys
+from tillhouse.operators.skew import HotKeys, find_hot_keys, hot_keys_by_column
 from tillhouse.session import concurrently, for_each, materialize, scratch_folder
 from tillhouse.sources.feeds import Feeds
 
@@ -35,8 +36,8 @@ _PRIOR_CUSTOMERS = 20
 def taste_groups(bought: DataFrame) -> DataFrame:
     """Give every ``customer_id`` of the stored, distinct purchases a ``group``."""
     degrees = [(bought.groupBy(n).agg(F.count("*").alias(f"{n}_degree")), n) for n in PURCHASE]
-    edges = materialize(denormalize(bought, degrees, spread_by=PURCHASE), "purchase-graph")
-    hot = {node: find_hot_keys(edges, node) for node in PURCHASE}
+    hot = hot_keys_by_column(bought, PURCHASE)
+    edges = materialize(denormalize(bought, degrees, spread_by=PURCHASE, hot=hot), "purchase-graph")
     total = max(edges.count(), 1)
 
     # At first every product is a group of its own.
@@ -47,11 +48,12 @@ def taste_groups(bought: DataFrame) -> DataFrame:
     return labels.select("customer_id", "group")
 
 
-def popular_offers(bought: DataFrame, depths: DataFrame) -> DataFrame:
-    """For each customer, enough of the most bought products, each with its number of ``buyers``."""
+def most_popular(bought: DataFrame, depths: DataFrame, count: int) -> DataFrame:
+    """Each customer's ``count`` new products with the most ``buyers``."""
     buyers = bought.groupBy("product_id").agg(F.count("*").alias("buyers"))
     ranking = _ranked(buyers.withColumn("group", F.lit(0)), "buyers").drop("group")
-    return lookup(depths, ranking, "position", how="inner", spread_by="customer_id")
+    offers = lookup(depths, ranking, "position", how="inner", spread_by="customer_id")
+    return materialize(_best_new(offers, bought, "buyers", count), "popular")
 
 
 def recommend(bought: DataFrame, count: int = 10) -> tuple[DataFrame, DataFrame]:
@@ -60,30 +62,21 @@ def recommend(bought: DataFrame, count: int = 10) -> tuple[DataFrame, DataFrame]
     A customer who owns n products finds the best new ones among the first ``count`` + n of their
     group's ranking and of the overall one, so reading that far gives the exact top of the scores.
     """
-    spark = bought.sparkSession
     depths = materialize(_reading_depths(bought, count), "reading-depths")
-    groups, popular = concurrently(
-        spark,
-        [
-            lambda: taste_groups(bought),
-            lambda: materialize(_best_new(popular_offers(bought, depths), bought, "buyers", count), "popular"),
-        ],
-    )
-    prior = F.lit(_PRIOR_CUSTOMERS / max(groups.count(), 1))
-    overall = bought.groupBy("product_id").agg((F.count("*") * prior).alias("prior"))
-    in_groups = lookup(bought, groups, "customer_id", spread_by="product_id")
-    in_groups = in_groups.groupBy("group", "product_id").count()
-    weights = lookup(in_groups, overall, "product_id", spread_by="group").select(
-        "group", "product_id", (F.col("count") + F.col("prior")).alias("weight")
-    )
-    sizes = groups.groupBy("group").agg((F.count("*") + _PRIOR_CUSTOMERS).alias("size"))
-    members = lookup(groups, sizes, "group", spread_by="customer_id")
-    readers = lookup(depths, groups, "customer_id", spread_by="position")
-    ranking = _ranked(weights, "weight")
+    jobs = [partial(taste_groups, bought), partial(most_popular, bought, depths, count)]
+    groups, popular = concurrently(bought.sparkSession, jobs)
+    prior = _PRIOR_CUSTOMERS / max(groups.count(), 1)
+
+    ranking = _ranked(_group_weights(bought, groups, prior), "weight")
+    readers = materialize(lookup(depths, groups, "customer_id", spread_by="position"), "readers")
     by_taste = lookup(readers, ranking, ["group", "position"], how="inner", spread_by="customer_id")
     by_popularity = popular.select(*PURCHASE, (F.col("buyers") * prior).alias("weight"))
     offers = by_taste.select(*PURCHASE, "weight").unionByName(by_popularity)
-    best = _best_new(offers, bought, "weight", count).join(members, "customer_id")
+    distinct = offers.groupBy(*PURCHASE).agg(F.max("weight").alias("weight"))
+
+    sizes = groups.groupBy("group").agg((F.count("*") + _PRIOR_CUSTOMERS).alias("size"))
+    members = lookup(groups, sizes, "group", spread_by="customer_id")
+    best = _best_new(distinct, bought, "weight", count).join(members, "customer_id")
     score = (F.col("weight") / F.col("size")).alias("score")
     return best.select("customer_id", "rec_rank", "product_id", score), popular
 
@@ -102,7 +95,7 @@ def product_recommendations(
     recommended = materialize(recommended, "recommendations")
 
     later = first_purchases.where("NOT past")
-    hits = for_each(spark, [recommended, popular], lambda offers: offers.join(later, PURCHASE).count())
+    hits = for_each(spark, [recommended, popular], lambda rows: rows.join(later, PURCHASE).count())
     report_evaluation(spark, output or scratch_folder(spark, "recommendations"), "hits", *hits)
     return recommended
 
@@ -123,6 +116,17 @@ def _best_groups(offers: DataFrame, node: str, total: int) -> DataFrame:
     return materialize(best.select(node, degree, "group"), "taste-groups")
 
 
+def _group_weights(bought: DataFrame, groups: DataFrame, prior: float) -> DataFrame:
+    """A product's ``weight`` in a group: its buyers there, plus ``prior`` times all its buyers."""
+    overall = bought.groupBy("product_id").agg((F.count("*") * prior).alias("prior"))
+    grouped = lookup(bought, groups, "customer_id", spread_by="product_id")
+    buyers = grouped.groupBy("group", "product_id").count()
+    hot = find_hot_keys(bought, "product_id")
+    weight = (F.col("count") + F.col("prior")).alias("weight")
+    both = lookup(buyers, overall, "product_id", spread_by="group", hot=hot)
+    return both.select("group", "product_id", weight)
+
+
 def _reading_depths(bought: DataFrame, count: int) -> DataFrame:
     """Per customer, every ``position`` from 1 to ``count`` plus their number of products."""
     owned = with_position(bought, "customer_id", "product_id")
@@ -133,12 +137,12 @@ def _reading_depths(bought: DataFrame, count: int) -> DataFrame:
 
 def _ranked(products: DataFrame, measure: str) -> DataFrame:
     """Number each group's products from the greatest measure down; ties go to the lower id."""
-    descending = products.withColumn("_deficit", -F.col(measure))
-    return with_position(descending, "group", ["_deficit", "product_id"]).drop("_deficit")
+    descending = materialize(products.withColumn("_deficit", -F.col(measure)), "measures")
+    numbered = with_position(descending, "group", ["_deficit", "product_id"])
+    return materialize(numbered.drop("_deficit"), "ranking")
 
 
 def _best_new(offers: DataFrame, bought: DataFrame, measure: str, count: int) -> DataFrame:
     """Each customer's best offers among the products they don't own, numbered in ``rec_rank``."""
-    distinct = offers.groupBy(*PURCHASE).agg(F.max(measure).alias(measure))
-    new = distinct.join(bought, PURCHASE, "left_anti")
+    new = offers.join(bought, PURCHASE, "left_anti")
     return top_per_key(new, "customer_id", [F.desc(measure), "product_id"], count, "rec_rank")

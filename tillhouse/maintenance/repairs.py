@@ -91,7 +91,7 @@ def history_repair(spark: SparkSession, source: str) -> DataFrame:
 
 
 def late_dimension_repair(spark: SparkSession, source: str) -> DataFrame:
-    """Point sales that predate their member at its first version, store the fact, list the repairs."""
+    """Store a fact whose early sales point at their member's first version; list the repairs."""
     replay = Replay.of(spark, source, FACT_SOURCES)
     fact = materialize(models.fact_rows(replay.keyed_lines(), "order_timestamp"), "timed-fact")
     warehouse = Warehouse.scratch(spark)

@@ -84,8 +84,8 @@ def find_hot_keys_of_each(rows: DataFrame, keys: Sequence[Names]) -> list[HotKey
 
     # A constant stands last, as one more key: its count is the size of the sample.
     fingerprints = F.array(*[F.xxhash64(*names(key)) for key in keys], F.lit(0))
-    seen = rows.select(fingerprints.alias("all")).sample(rate, seed=0)
-    counts = seen.select(F.posexplode("all")).groupBy("pos", "col").count()
+    seen = rows.select(*sorted({name for key in keys for name in names(key)})).sample(rate, seed=0)
+    counts = seen.select(F.posexplode(fingerprints)).groupBy("pos", "col").count()
     frequent = counts.where(F.col("count") > least_rows * rate).orderBy(F.desc("count"))
     largest = frequent.limit(len(keys) * partitions + 1).collect()
 

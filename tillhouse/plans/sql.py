@@ -52,7 +52,8 @@ def _audit_columns(table: str, prefix: str) -> str:
 
 
 def _snapshot(entity: Entity) -> str:
-    keyed = f"SELECT *, {version_key(entity.key, 'updated_timestamp')} AS sk FROM {entity.silver_name}"
+    key = version_key(entity.key, "updated_timestamp")
+    keyed = f"SELECT *, {key} AS sk FROM {entity.silver_name}"
     return query(f"SELECT {dimension_columns(entity)} FROM ({keyed})", silver(entity))
 
 

@@ -48,7 +48,8 @@ class OrderLedger:
         )
         headers = order_changes.select(*LEDGER_ORDER_COLUMNS, (~is_delete()).alias("has_order"))
         entries = headers.drop("op").unionByName(from_items, allowMissingColumns=True)
-        self.orders.merge(entries.withColumn("written_in", F.lit(version)), "order_id", version, _post)
+        stamped = entries.withColumn("written_in", F.lit(version))
+        self.orders.merge(stamped, "order_id", version, _post)
 
     def movements(self, version: int) -> DataFrame:
         """The ledger rows that a version wrote (``sign`` 1) and replaced (``sign`` -1)."""
@@ -106,7 +107,8 @@ def _post(ledger: DataFrame | None, entries: DataFrame, key: Names) -> DataFrame
 def _add_differences(totals: DataFrame | None, differences: DataFrame, key: Names) -> DataFrame:
     if totals is None:
         return differences
-    merged = totals.unionByName(differences).groupBy(*names(key)).agg(
+    both = totals.unionByName(differences)
+    merged = both.groupBy(*names(key)).agg(
         F.max("batch_no").alias("batch_no"),
         F.sum("order_item_count").alias("order_item_count"),
         total_or_zero("total_sales").alias("total_sales"),

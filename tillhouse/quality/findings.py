@@ -109,7 +109,7 @@ def check_wide_keys(spark: SparkSession, source: str) -> DataFrame:
 
 
 def check_wide_grain(spark: SparkSession, source: str) -> DataFrame:
-    """The order items that a wide table would repeat if item deliveries were appended, not merged."""
+    """The items that a wide table would repeat if their deliveries were appended, not merged."""
     feeds = Feeds(spark, source)
     appended = feeds.changes(ORDER_ITEMS).where(~is_delete())
     return lookup(

@@ -21,7 +21,12 @@ _SLOTS = {
     TimestampNTZType: "time",
     StringType: "text",
 }
-_SLOT_TYPES = {"number": "bigint", "amount": "decimal(18,2)", "time": "timestamp_ntz", "text": "string"}
+_SLOT_TYPES = {
+    "number": "bigint",
+    "amount": "decimal(18,2)",
+    "time": "timestamp_ntz",
+    "text": "string",
+}
 
 
 def profile_columns(tables: Mapping[Entity, DataFrame]) -> DataFrame:

@@ -71,7 +71,8 @@ def _wrong_keys(entity: Entity) -> str:
     return f"""
         SELECT 1 FROM fact f ASOF LEFT JOIN {entity.dimension_name} d
             ON d.{entity.key} = f.{entity.key} AND valid_from <= order_timestamp
-        WHERE nullif(f.{entity.surrogate_key}, 'UNKNOWN') IS DISTINCT FROM d.{entity.surrogate_key}"""
+        WHERE nullif(f.{entity.surrogate_key}, 'UNKNOWN')
+            IS DISTINCT FROM d.{entity.surrogate_key}"""
 
 
 def _profile(entity: Entity, field: Field) -> str:

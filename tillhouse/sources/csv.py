@@ -55,8 +55,7 @@ def parse_records(records: DataFrame, entity: Entity) -> DataFrame:
     line = F.col("line_text")
     well_written = _consists_of(line, [_notation(field) for field in entity.fields])
     well_laid_out = _consists_of(line, [_ANY_FIELD] * len(entity.fields))
-    # Filters stop at a generator, so a later one cannot copy the line's split into every field.
-    fields = F.explode(F.array(F.when(well_written, _split_fields(line))))
+    fields = F.when(well_written, _split_fields(line))
 
     written = {field: f"_fields[{position}]" for position, field in enumerate(entity.fields)}
     typed = [f"{_value(text, field)} AS {field.name}" for field, text in written.items()]
@@ -69,9 +68,11 @@ def parse_records(records: DataFrame, entity: Entity) -> DataFrame:
         F.when(F.col("_fields").isNull(), F.when(well_laid_out, "type").otherwise("layout"))
         .when(F.expr(out_of_range), "type")
         .otherwise(broken_constraint(entity))
+        .alias("reason")
     )
     parsed = records.withColumn("_fields", fields).selectExpr("*", *typed)
-    return parsed.withColumn("reason", reason).drop("_fields")
+    # Filters stop at a generator. One on the reason would otherwise parse every field again.
+    return parsed.select(*records.columns, F.inline(F.array(F.struct(*entity.columns, reason))))
 
 
 def _without_carriage_return(line: Column) -> Column:

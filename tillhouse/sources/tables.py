@@ -82,7 +82,7 @@ class Table:
     def replace_if_sound(
         self, rows: DataFrame, columns: Sequence[str], find_faults: Callable[[DataFrame], Faults]
     ) -> Faults:
-        """Write rows, examine what was written, and publish ``columns`` only if it has no faults."""
+        """Write rows, examine what was written, and publish ``columns`` if it has no faults."""
         version = self._next_version()
         folder = self._store(rows, version)
         faults = find_faults(self._scan(rows.schema, [folder]))

@@ -1,4 +1,4 @@
-"""What each stream must have stored once it has seen the whole feed, in DuckDB SQL for the tests."""
+"""What each stream has stored once it has seen the whole feed, in DuckDB SQL for the tests."""
 
 from __future__ import annotations
 
