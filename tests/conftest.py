@@ -9,6 +9,7 @@ import pytest
 
 from tests import made_up
 from tillhouse.session import (
+    BROADCAST_BYTES,
     FULL_REWRITE_BYTES,
     HOT_KEY_ROWS,
     SHORT_HISTORY_VERSIONS,
@@ -41,6 +42,7 @@ def large(spark):
     session = spark.newSession()
     session.conf.set(HOT_KEY_ROWS.name, 2)
     session.conf.set(FULL_REWRITE_BYTES.name, 0)
+    session.conf.set(BROADCAST_BYTES.name, 0)
     session.conf.set(SHORT_HISTORY_VERSIONS.name, 12)
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
     return session

@@ -95,6 +95,15 @@ def test_a_rebuild_needs_its_delivery_named(source, tmp_path):
         run("refresh", source, tmp_path, "--rebuild")
 
 
+def test_a_job_that_cannot_finish_has_its_own_exit_code(spark, source, tmp_path, caplog):
+    assert run("refresh", source, tmp_path, "--batch", 3) == 3
+    assert "has no delivery 3" in caplog.text
+    assert run("report", "checks", tmp_path) == 3
+    assert run("query", "sales_lines", tmp_path) == 3
+    assert run("catch-up", source, tmp_path, "2026-06-05", "2026-06-02") == 3
+    assert not list(tmp_path.iterdir())
+
+
 def test_a_catch_up_dates_each_version_by_its_run(spark, source, tmp_path):
     assert run("catch-up", source, tmp_path, "2026-06-02", "2026-06-05") == 0
     assert bag(Table(spark, str(tmp_path)).read(), "run_date", "valid_from") == bag(
@@ -135,3 +144,58 @@ def test_compaction_leaves_one_file_per_small_partition(spark, tmp_path):
     spark.range(0, 40, 1, 4).selectExpr("id", "id % 2 AS part").write.parquet(f"{tmp_path}/old")
     assert run("compact", tmp_path / "old", tmp_path / "new", "part", "id") == 0
     assert len(list(tmp_path.glob("new/*/part-*"))) == 2
+
+
+def test_a_query_takes_its_parameters_as_options(source, output_of):
+    days = ["--start", "2026-02-02", "--end", "2026-02-03"]
+    assert bag(output_of("query", "sales_between", source, *days), "order_id") == bag([(2,)])
+    tracked = ["--tracked", "city", "phone"]
+    history = output_of("query", "customer_history_by_content", source, *tracked)
+    assert history.columns[:3] == ["customer_id", "city", "phone"]
+
+
+def test_a_job_keeps_its_tables_in_the_target_and_can_be_repeated(spark, source, tmp_path):
+    for _ in range(2):
+        assert run("query", "customer_sales_incremental", source, "--target", tmp_path) == 0
+    totals = Table(spark, f"{tmp_path}/customer_sales")
+    assert totals.versions() == [1, 2]
+    assert bag(totals.read(), "customer_id", "total_sales") == bag([(1, Decimal(10))])
+
+
+def test_a_refresh_can_merge_the_fact_and_publish_a_change_feed(spark, source, tmp_path):
+    options = ["--no-gates", "--merge-fact", "--change-feed", "orders", "--retries", 0]
+    assert run("refresh", source, tmp_path, *options) == 1
+    warehouse = Warehouse(spark, str(tmp_path))
+    inserted = bag([(1, "insert", 1), (2, "insert", 2)])
+    assert bag(warehouse.audit("fact_changes").read(), "batch_no", "action", "order_id") == inserted
+    published = warehouse.audit("silver_orders_changes").read()
+    assert bag(published, "batch_no", "change_type", "order_id") == inserted
+    assert set(bag(warehouse.audit("gold_fact_test").read(), "status")) == {("pass",)}
+
+
+def test_a_fact_without_early_sales_is_copied_unchanged(warehouse, output_of):
+    assert output_of("repair-keys", warehouse.root).isEmpty()
+    assert bag(warehouse.table("gold", "fact_orders_repaired").read()) == bag(warehouse.fact.read())
+
+
+def test_expired_files_are_named_but_stay(warehouse, capsys):
+    orders = warehouse.silver(ORDERS)
+    assert run("expired", orders.path, 2) == 0
+    assert f"{orders.path}/v1-" in capsys.readouterr().out
+    assert orders.read(1).count() == 1
+
+
+@pytest.mark.parametrize(
+    ("query", "scorer", "columns"),
+    [
+        ("customer_segments", "segments", ["customer_id", "segment"]),
+        ("cancellation_risk", "cancellations", ["order_id", "risk"]),
+    ],
+)
+def test_a_saved_model_scores_as_it_did_when_fitted(
+    sample, output_of, tmp_path, query, scorer, columns
+):
+    fitted = output_of("query", query, sample, "--target", tmp_path)
+    scored = output_of("score", scorer, sample, tmp_path / "model")
+    assert not fitted.isEmpty()
+    assert bag(fitted, *columns) <= bag(scored, *columns)

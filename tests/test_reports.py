@@ -21,8 +21,10 @@ STATEMENTS = {
     "checks": quality_sql.QUALITY_REPORT,
     "missing-values": quality_sql.CHECK_NOT_NULL,
     "broken-references": quality_sql.CHECK_RELATIONSHIPS,
+    "broken-rules": quality_sql.CHECK_VALUE_RULES,
     "incomplete-lines": quality_sql.CHECK_WIDE_KEYS,
     "unbalanced-orders": quality_sql.CHECK_ORDER_TOTALS,
+    "line-adjustments": maintenance_sql.ORDER_TOTAL_ADJUSTMENTS,
     "unknown-keys": quality_sql.UNKNOWN_MEMBER_REPORT,
     "stand-in-members": maintenance_sql.INFERRED_MEMBERS,
     "histories": quality_sql.DIMENSION_HEALTH,
@@ -32,6 +34,7 @@ STATEMENTS = {
     "province-moves": analytics_sql.SALES_THEN_AND_NOW,
     "price-variance": analytics_sql.PRICE_VARIANCE,
     "payroll": analytics_sql.STORE_PAYROLL_MONTHLY,
+    "backlog": analytics_sql.ORDER_BACKLOG,
     "staff-periods": history_sql.EMPLOYEE_STORE_TIMELINE,
 }
 # These queries read the source's current rows, and their reports the silver ones.

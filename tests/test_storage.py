@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import shutil
 from datetime import datetime
 from decimal import Decimal
 from pathlib import Path
@@ -55,6 +56,29 @@ def test_a_large_table_keeps_the_files_that_a_merge_does_not_touch(large, tmp_pa
     assert bag(table.read()) == bag(expected)
 
 
+def test_a_copy_without_the_expired_files_has_exactly_the_kept_versions(large, tmp_path):
+    table = Table(large, str(tmp_path / "whole"))
+    table.replace(large.range(7).withColumn("city", F.lit("dropped")), 1)
+    table.replace(large.range(0, 400, 1, 4).withColumn("city", F.lit("a")), 2)
+    table.merge(frame(large, PAIRS, [(5, "b")]), "id", 3, upsert)
+    table.append(frame(large, PAIRS, [(999, "c")]), 5)
+    failed, running = (tmp_path / "whole" / f"v{version}-{'0' * 12}" for version in (5, 6))
+    for folder in (failed, running):
+        folder.mkdir()
+    expired = table.expired(keep_from=4)
+    assert str(failed) in expired and str(running) not in expired
+    with pytest.raises(FileNotFoundError, match="no stored version up to 0"):
+        table.expired(keep_from=0)
+
+    def left_out(folder, names):
+        return [name for name in names if f"{folder}/{name}" in expired]
+
+    kept = Table(large, shutil.copytree(table.path, str(tmp_path / "kept"), ignore=left_out))
+    assert kept.versions() == [3, 5]
+    assert [bag(kept.read(n)) for n in (4, 5)] == [bag(table.read(n)) for n in (4, 5)]
+    assert len(list(tmp_path.glob("kept/*/part-*"))) == len(kept.read().inputFiles())
+
+
 def test_layout_describes_the_real_files(spark, tmp_path):
     rows = spark.range(0, 90, 1, 3).withColumn("part", F.when(F.col("id") < 80, "a").otherwise("b"))
     stored = write_partitioned(rows, str(tmp_path / "t"), "part")

@@ -3,7 +3,17 @@
 from __future__ import annotations
 
 from tillhouse.entities import CUSTOMERS, EMPLOYEES, ORDERS, PRODUCTS, STORES
-from tillhouse.sql import FACT, LINES, OPEN_END, current, dimension, folded, query, silver
+from tillhouse.sql import (
+    FACT,
+    LINES,
+    OPEN_END,
+    ORDERS_OPENED,
+    current,
+    dimension,
+    folded,
+    query,
+    silver,
+)
 
 _SOLD = "order_id, customer_id, product_id, store_id, quantity, line_amount"
 
@@ -170,3 +180,26 @@ STORE_PAYROLL_MONTHLY = query(
                 ON valid_from <= month_start AND month_start < valid_to""",
     },
 )
+
+ORDER_BACKLOG = query(
+    f"""SELECT d.store_id, backlog_date, count(order_id) AS open_orders,
+            coalesce(sum(total_amount), 0) AS open_value
+        FROM days d LEFT JOIN versions v ON v.store_id IS NOT DISTINCT FROM d.store_id
+            AND first_day <= backlog_date AND coalesce(backlog_date < end_day, true)
+            AND {folded("order_status")} IN ('pending', 'shipped')
+        GROUP BY d.store_id, backlog_date
+        WINDOW by_day AS (PARTITION BY d.store_id ORDER BY backlog_date)
+        QUALIFY open_orders <> lag(open_orders, 1, 0) OVER by_day
+            OR open_value <> lag(open_value, 1, 0) OVER by_day""",
+    ORDERS_OPENED,
+    {
+        "versions": """
+            SELECT *, updated_timestamp::DATE AS first_day,
+                lead(first_day) OVER (PARTITION BY order_id ORDER BY run) AS end_day
+            FROM orders_opened""",
+        "days": """
+            FROM (SELECT DISTINCT store_id, unnest([first_day, end_day]) AS backlog_date
+                  FROM versions)
+            WHERE backlog_date IS NOT NULL""",
+    },
+)

@@ -2,19 +2,23 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillhouse.analytics.lines import with_item_totals
 from tillhouse.entities import CUSTOMERS, EMPLOYEES, ORDER_ITEMS, ORDERS, PRODUCTS, SALES, STORES
 from tillhouse.functions.keys import attribute_or_unknown
-from tillhouse.functions.money import as_total
+from tillhouse.functions.money import as_total, total_or_zero
+from tillhouse.functions.text import folded
 from tillhouse.functions.times import month_start, month_text
 from tillhouse.operators.intervals import valid_at
-from tillhouse.operators.scd2 import current_versions
+from tillhouse.operators.scd2 import current_versions, is_open
 from tillhouse.plans.replay import Replay
 from tillhouse.plans.state import WarehouseState
 
+# The statuses of an order that still needs work.
+UNFINISHED = ("pending", "shipped")
+
 
 def sales_by_category(state: WarehouseState) -> DataFrame:
     """Lines, orders, units and sales per month, product category and store country.
@@ -109,6 +113,36 @@ def payroll_against_orders(state: WarehouseState) -> DataFrame:
     return both.withColumn("yearly_payroll", as_total(F.col("yearly_payroll")))
 
 
+def backlog_by_day(state: WarehouseState) -> DataFrame:
+    """Each store's unfinished orders and their value at the end of every day that changed them.
+
+    An order version adds to the backlog when it starts and takes that back when it ends, so an
+    order that stays pending for years costs two rows, not one per day.
+    """
+    borders = F.array(
+        F.struct(F.col("valid_from").alias("at"), F.lit(1).alias("sign")),
+        F.struct(F.when(~is_open(), F.col("valid_to")).alias("at"), F.lit(-1).alias("sign")),
+    )
+    steps = (
+        state.dimension(ORDERS)
+        .where(folded("order_status").isin(*UNFINISHED))
+        .select("store_id", "total_amount", F.inline(borders))
+        .dropna(subset="at")
+        .groupBy("store_id", F.col("at").cast("date").alias("backlog_date"))
+        .agg(
+            F.sum("sign").alias("orders"),
+            total_or_zero(F.col("sign") * F.col("total_amount")).alias("value"),
+        )
+    )
+    so_far = Window.partitionBy("store_id").orderBy("backlog_date")
+    return steps.where("orders != 0 OR value != 0").select(
+        "store_id",
+        "backlog_date",
+        F.sum("orders").over(so_far).alias("open_orders"),
+        as_total(F.sum("value").over(so_far)).alias("open_value"),
+    )
+
+
 def category_sales_monthly(spark: SparkSession, source: str) -> DataFrame:
     """Monthly sales by the product category and store country of the time of sale."""
     return sales_by_category(Replay.of(spark, source, [*SALES, PRODUCTS, STORES]))
@@ -127,3 +161,8 @@ def price_variance(spark: SparkSession, source: str) -> DataFrame:
 def store_payroll_monthly(spark: SparkSession, source: str) -> DataFrame:
     """Each store's headcount and payroll at the start of a month, beside that month's orders."""
     return payroll_against_orders(Replay.of(spark, source, [ORDERS, EMPLOYEES]))
+
+
+def order_backlog(spark: SparkSession, source: str) -> DataFrame:
+    """How many orders each store had pending or on their way, day by day, from order history."""
+    return backlog_by_day(Replay.of(spark, source, [ORDERS]))

@@ -1,4 +1,4 @@
-"""Everything that can be run by name: queries over feeds, reports on a warehouse, and streams."""
+"""All that can be run by name: queries over feeds, reports on a warehouse, streams and scorers."""
 
 from __future__ import annotations
 
@@ -7,16 +7,19 @@ import inspect
 import pkgutil
 from collections.abc import Callable
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 
 import tillhouse
 from tillhouse.analytics import customers, lines, sketches, star, stores
 from tillhouse.entities import CUSTOMERS, ORDERS, PRODUCTS, SALES, STORES
 from tillhouse.history import timelines
-from tillhouse.maintenance import repairs
+from tillhouse.learning import cancellations, segments
+from tillhouse.maintenance import adjustments, repairs
 from tillhouse.plans import operations
 from tillhouse.plans.state import StoredState
-from tillhouse.quality import audits, findings, suite
+from tillhouse.quality import audits, findings, rules, suite
+from tillhouse.sources.feeds import Feeds
 from tillhouse.streaming import figures, logs, matching, states
 from tillhouse.streaming.triggered import Job
 
@@ -29,8 +32,10 @@ REPORTS: dict[str, Callable[[StoredState], DataFrame]] = {
     "checks": suite.check_warehouse,
     "missing-values": findings.missing_values,
     "broken-references": findings.broken_references,
+    "broken-rules": rules.broken_rules,
     "incomplete-lines": lambda state: suite.incomplete_lines(state.wide()),
     "unbalanced-orders": lambda state: suite.unbalanced_orders(state.wide()),
+    "line-adjustments": adjustments.adjust_lines,
     "unknown-keys": audits.explain_unknown_keys,
     "stand-in-members": repairs.stand_in_members,
     "histories": audits.examine_histories,
@@ -41,6 +46,7 @@ REPORTS: dict[str, Callable[[StoredState], DataFrame]] = {
     "province-moves": star.sales_by_province_move,
     "price-variance": star.paid_against_list_price,
     "payroll": star.payroll_against_orders,
+    "backlog": star.backlog_by_day,
     "staff-periods": timelines.staff_periods,
     "store-rollup": lambda state: stores.roll_up_stores(*map(state.silver, (*SALES, STORES))),
     "best-sellers": lambda state: stores.best_sellers(*map(state.silver, (*SALES, PRODUCTS))),
@@ -62,6 +68,12 @@ STREAM_JOBS: dict[str, Job] = {
     "feed-monitor": figures.monitor_feeds,
 }
 
+# A scorer applies a saved model to the feeds as they are now.
+SCORERS: dict[str, Callable[[Feeds, PipelineModel], DataFrame]] = {
+    "segments": segments.assign_segments,
+    "cancellations": cancellations.score_orders,
+}
+
 
 def find_queries() -> dict[str, Query]:
     """Every public function of the library that needs just ``(spark, source)``, by name."""

@@ -1,4 +1,7 @@
-"""Load, refresh and query a retail warehouse. A fault in the data gives exit code 1."""
+"""Load, refresh and query a retail warehouse.
+
+The exit code is 1 for a fault in the data, 2 for wrong usage and 3 if the job could not finish.
+"""
 
 from __future__ import annotations
 
@@ -6,20 +9,30 @@ import argparse
 import inspect
 import json
 import logging
-from collections.abc import Callable, Sequence
-from datetime import date, timedelta
+from collections.abc import Callable, Iterable, Sequence
+from dataclasses import replace
+from datetime import date, datetime, timedelta
 from pathlib import Path
 
+from pyspark.errors import AnalysisException
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse.catalog import REPORTS, STREAM_JOBS, find_queries
+from tillhouse.catalog import REPORTS, SCORERS, STREAM_JOBS, Query, find_queries
 from tillhouse.entities import ENTITIES
 from tillhouse.ingest.database import extract_table, load_tables
 from tillhouse.ingest.initial_load import audit_load, load_export
+from tillhouse.maintenance.repairs import repair_fact
 from tillhouse.operators.layout import compact, describe_layout
 from tillhouse.plans.backfill import backfill, catch_up_orders
-from tillhouse.plans.refresh import Outcome, pending_runs, refresh, refresh_in_turn, with_retries
-from tillhouse.plans.run import Run
+from tillhouse.plans.refresh import (
+    Outcome,
+    pending_runs,
+    refresh,
+    refresh_in_turn,
+    run_for,
+    with_retries,
+)
 from tillhouse.plans.state import StoredState, last_complete_state
 from tillhouse.plans.warehouse import Warehouse
 from tillhouse.session import build_session
@@ -29,8 +42,11 @@ from tillhouse.sources.tables import Table
 from tillhouse.streaming.logs import key_order_changes
 from tillhouse.streaming.triggered import StreamFolders
 
+log = logging.getLogger(__name__)
+
 # A command returns whether it found a fault, if it looks for any.
 Command = Callable[[argparse.Namespace], bool | None]
+AddCommand = Callable[..., argparse.ArgumentParser]
 
 _FOLDERS = {
     "export": "folder of CSV files",
@@ -42,7 +58,10 @@ _FOLDERS = {
     "target": "folder for the job's tables",
     "landing": "folder with one subfolder of Parquet files per feed",
     "checkpoint": "folder for the job's progress",
+    "model": "folder of a saved model",
 }
+# How a query's option is read, by the type of its default. Any other is text.
+_OPTION_TYPES = {int: int, date: date.fromisoformat, datetime: datetime.fromisoformat}
 
 
 def main(argv: Sequence[str] | None = None) -> int:
@@ -50,7 +69,13 @@ def main(argv: Sequence[str] | None = None) -> int:
     args = _parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("tillhouse").setLevel(logging.INFO)
-    return 1 if args.run(args) else 0
+    try:
+        return 1 if args.run(args) else 0
+    except (FileNotFoundError, AnalysisException) as error:
+        log.error("%s", error)
+    except Exception:
+        log.exception("the job could not finish")
+    return 3
 
 
 def _load_csv(args: argparse.Namespace) -> bool:
@@ -80,9 +105,11 @@ def _refresh(args: argparse.Namespace) -> bool:
         raise SystemExit("--rebuild needs --batch")
     feeds, warehouse = Feeds(_spark(), args.source), Warehouse(_spark(), args.warehouse)
     if args.batch is None:
-        runs = pending_runs(feeds, warehouse)
+        due = pending_runs(feeds, warehouse)
     else:
-        runs = [Run(warehouse, args.batch, feeds, rebuild=args.rebuild)]
+        due = [replace(run_for(feeds, warehouse, args.batch), rebuild=args.rebuild)]
+    published = [entity for entity in ENTITIES if entity.name in args.change_feed]
+    runs = [replace(run, merge_fact=args.merge_fact, change_feeds=published) for run in due]
     pause = timedelta(seconds=args.retry_pause)
     return _tell(with_retries(lambda: refresh_in_turn(runs, args.gates), args.retries, pause))
 
@@ -100,7 +127,7 @@ def _catch_up(args: argparse.Namespace) -> None:
 
 def _stream(args: argparse.Namespace) -> None:
     """Take the change files that have landed, and stop."""
-    STREAM_JOBS[args.job](_spark(), StreamFolders(args.landing, args.target, args.checkpoint))
+    STREAM_JOBS[args.name](_spark(), StreamFolders(args.landing, args.target, args.checkpoint))
 
 
 def _stream_keys(args: argparse.Namespace) -> None:
@@ -119,6 +146,24 @@ def _report(args: argparse.Namespace) -> None:
     _deliver(REPORTS[args.name](state), args)
 
 
+def _repair_keys(args: argparse.Namespace) -> None:
+    """Store a copy of the fact in which early sales point at their member's first version."""
+    warehouse = Warehouse(_spark(), args.warehouse)
+    _deliver(repair_fact(last_complete_state(warehouse), warehouse), args)
+
+
+def _score(args: argparse.Namespace) -> None:
+    """Apply a saved model to the feeds."""
+    feeds = Feeds(_spark(), args.source)
+    _deliver(SCORERS[args.name](feeds, PipelineModel.load(args.model)), args)
+
+
+def _expired(args: argparse.Namespace) -> None:
+    """Name the files of a table that only earlier versions need. Nothing is removed."""
+    for path in Table(_spark(), args.table).expired(args.keep_from):
+        print(path)
+
+
 def _read(args: argparse.Namespace) -> None:
     """Read a stored table as it is now or as an earlier run left it."""
     _deliver(Table(_spark(), args.table).read(args.batch), args)
@@ -133,7 +178,9 @@ def _compact(args: argparse.Namespace) -> None:
 
 def _query(args: argparse.Namespace) -> None:
     """Run a query over the feeds."""
-    _deliver(find_queries()[args.name](_spark(), args.source), args)
+    query = find_queries()[args.name]
+    options = {name: getattr(args, name) for name in _defaults(query)}
+    _deliver(query(_spark(), args.source, **options), args)
 
 
 def _list(args: argparse.Namespace) -> None:
@@ -165,29 +212,55 @@ def _tell(outcomes: Sequence[Outcome]) -> bool:
     return any(outcome.failed_stage for outcome in outcomes)
 
 
+def _defaults(query: Query) -> dict[str, object]:
+    """A query's optional parameters, which become its options."""
+    parameters = inspect.signature(query).parameters.values()
+    return {p.name: p.default for p in parameters if p.default is not p.empty}
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tillhouse", description=__doc__)
     commands = parser.add_subparsers(dest="command", required=True)
 
-    def add(name: str, run: Command, *folders: str, **choices) -> argparse.ArgumentParser:
+    def add(
+        name: str, run: Command, *folders: str, one_of: Iterable[str] = ()
+    ) -> argparse.ArgumentParser:
         command = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
         command.set_defaults(run=run)
-        if choices:
-            command.add_argument(**choices)
+        if one_of:
+            command.add_argument("name", choices=one_of)
         for folder in folders:
             command.add_argument(folder, help=_FOLDERS[folder])
         return command
 
+    for add_commands in (_add_loads, _add_refreshes, _add_readers, _add_queries, _add_upkeep):
+        add_commands(add)
+    return parser
+
+
+def _add_loads(add: AddCommand) -> None:
     add("load-csv", _load_csv, "export", "raw")
     loading = add("load-database", _load_database, "raw")
     for command in (loading, add("extract", _extract, "bronze")):
         command.add_argument("url", help="JDBC address of the database")
         command.add_argument("--properties", type=Path, help="JSON file with user and password")
         command.add_argument("--connections", type=int, default=8, help="sessions open at once")
+    add("stream", _stream, "landing", "target", "checkpoint", one_of=STREAM_JOBS)
+    add("stream-keys", _stream_keys, "warehouse", "landing", "target", "checkpoint")
 
+
+def _add_refreshes(add: AddCommand) -> None:
     refreshing = add("refresh", _refresh, "source", "warehouse")
     refreshing.add_argument("--batch", type=int, help="run for this delivery only")
     refreshing.add_argument("--rebuild", action="store_true", help="reload silver, keep dimensions")
+    refreshing.add_argument("--merge-fact", action="store_true", help="merge changed fact rows")
+    refreshing.add_argument(
+        "--change-feed",
+        action="append",
+        default=[],
+        choices=[entity.name for entity in ENTITIES],
+        help="publish this silver table's row-level changes; can be repeated",
+    )
     refreshing.add_argument("--retries", type=int, default=2, help="restarts after an error")
     refreshing.add_argument("--retry-pause", type=float, default=300, help="in seconds")
     for command in (refreshing, add("backfill", _backfill, "source", "warehouse")):
@@ -198,19 +271,41 @@ def _parser() -> argparse.ArgumentParser:
     catching_up.add_argument("first_day", type=date.fromisoformat)
     catching_up.add_argument("last_day", type=date.fromisoformat)
 
-    add("stream", _stream, "landing", "target", "checkpoint", dest="job", choices=STREAM_JOBS)
-    add("stream-keys", _stream_keys, "warehouse", "landing", "target", "checkpoint")
 
-    reporting = add("report", _report, "warehouse", dest="name", choices=REPORTS)
-    reading = add("read", _read, "table")
-    querying = add("query", _query, "source", dest="name", choices=find_queries(), metavar="name")
-    for command in (reporting, reading):
+def _add_readers(add: AddCommand) -> None:
+    reporting = add("report", _report, "warehouse", one_of=REPORTS)
+    for command in (reporting, add("read", _read, "table")):
         command.add_argument("--batch", type=int, help="as of the run for this delivery")
-    for command in (reporting, reading, querying):
-        command.add_argument("--output", help="new folder for all rows as Parquet; else shows 20")
-    add("list", _list)
+        _add_output(command)
+    _add_output(add("score", _score, "source", "model", one_of=SCORERS))
 
+
+def _add_queries(add: AddCommand) -> None:
+    add("list", _list)
+    queries = add("query", _query).add_subparsers(dest="name", metavar="name", required=True)
+    for name, query in find_queries().items():
+        command = queries.add_parser(name, description=inspect.getdoc(query))
+        command.add_argument("source", help=_FOLDERS["source"])
+        for option, default in _defaults(query).items():
+            several = isinstance(default, tuple)
+            command.add_argument(
+                f"--{option.replace('_', '-')}",
+                type=_OPTION_TYPES.get(type(default[0] if several else default), str),
+                nargs="+" if several else None,
+                default=default,
+                help=_FOLDERS.get(option, "default: %(default)s"),
+            )
+        _add_output(command)
+
+
+def _add_upkeep(add: AddCommand) -> None:
+    _add_output(add("repair-keys", _repair_keys, "warehouse"))
     compacting = add("compact", _compact, "table", "target")
     compacting.add_argument("partition", help="column with one subfolder per value")
     compacting.add_argument("sort_by", help="column that orders each file")
-    return parser
+    expiring = add("expired", _expired, "table")
+    expiring.add_argument("keep_from", type=int, help="the oldest delivery to keep readable")
+
+
+def _add_output(command: argparse.ArgumentParser) -> None:
+    command.add_argument("--output", help="new folder for all rows as Parquet; else shows 20")

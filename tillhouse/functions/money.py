@@ -14,3 +14,8 @@ def as_total(amount: Column) -> Column:
 def total_or_zero(amount: Column | str) -> Column:
     """The sum of a group's amounts, with nulls counting as 0."""
     return as_total(F.coalesce(F.sum(amount), F.lit(0)))
+
+
+def in_cents(amount: str) -> Column:
+    """An amount as a whole number, for arithmetic that must not round."""
+    return (F.col(amount) * 100).cast("bigint")

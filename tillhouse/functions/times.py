@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from datetime import date, datetime, timedelta, timezone
 
 from pyspark.sql import Column
@@ -25,6 +26,14 @@ def time_literal(moment: date | str | None) -> Column:
     return F.lit(None if moment is None else str(moment)).cast("timestamp_ntz")
 
 
+def time_by_number(times: Mapping[int, datetime | None], number: str) -> Column:
+    """Look a column up in a few numbered times, such as one per delivery."""
+    if not times:
+        return time_literal(None)
+    values = F.array(*[time_literal(time) for time in times.values()])
+    return F.map_from_arrays(F.lit(list(times)), values)[F.col(number)]
+
+
 def time_text(time: str) -> Column:
     """``yyyy-MM-dd HH:mm:ss`` plus any fraction without trailing zeros."""
     return F.col(time).cast("string")

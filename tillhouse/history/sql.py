@@ -183,3 +183,30 @@ ORDER_MILESTONES = query(
         FROM current_orders o""",
     current(ORDERS),
 )
+
+_CONTACT = "email, phone, city, province, country, is_active"
+
+CUSTOMER_HISTORY_BY_CONTENT = query(
+    f"""SELECT customer_id, {_CONTACT}, from_batch, valid_from,
+            coalesce(closed_at, {OPEN_END})::VARCHAR AS valid_to,
+            CASE WHEN run IS NULL THEN 'open' WHEN EXISTS (
+                FROM customers_states c WHERE c.customer_id = s.customer_id AND c.run = d.run
+            ) THEN 'changed' ELSE 'deleted' END AS end_reason
+        FROM stretches s LEFT JOIN deliveries d ON turn = last_turn + 1""",
+    batches([CUSTOMERS]),
+    states(CUSTOMERS),
+    {
+        "deliveries": """
+            SELECT run, row_number() OVER (ORDER BY run) AS turn,
+                (SELECT max(arrived_at) FROM customer_changes WHERE batch_no <= run) AS closed_at
+            FROM runs""",
+        "stretches": f"""
+            SELECT customer_id, {_CONTACT}, min(run) AS from_batch, min(closed_at) AS valid_from,
+                max(turn) AS last_turn
+            FROM (
+                SELECT *, turn - row_number() OVER (
+                    PARTITION BY customer_id, {_CONTACT} ORDER BY run) AS island
+                FROM customers_states JOIN deliveries USING (run))
+            GROUP BY customer_id, {_CONTACT}, island""",
+    },
+)

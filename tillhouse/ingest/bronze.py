@@ -50,10 +50,10 @@ def signed_changes(table: Table, key: str, version: int) -> DataFrame:
     return added.unionByName(replaced.withColumn("sign", F.lit(-1)))
 
 
-def bronze_orders(spark: SparkSession, source: str) -> DataFrame:
+def bronze_orders(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Apply the order feed delivery by delivery to a stored table and return its orders."""
     feeds = Feeds(spark, source)
-    table = Table(spark, scratch_folder(spark, "bronze-orders"))
+    table = Table(spark, target or scratch_folder(spark, "bronze-orders"))
     for batch_no in feeds.batches([ORDERS]) or [0]:
         ingest_batch(table, feeds, ORDERS, batch_no)
     return live_rows(table).select(*ORDERS.columns, "change_seq")

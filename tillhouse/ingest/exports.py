@@ -75,10 +75,10 @@ def reconcile_tables(
     return tables.join(counts, "table_name", "left").fillna(0).withColumns(verdicts)
 
 
-def csv_quarantine(spark: SparkSession, source: str) -> DataFrame:
+def csv_quarantine(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Check every archived CSV record, store the sound ones and return the quarantined rest."""
     archive = Feeds(spark, source).table("csv_records")
-    return sort_records(archive, scratch_folder(spark, "csv-records")).read()
+    return sort_records(archive, target or scratch_folder(spark, "csv-records")).read()
 
 
 def csv_typed_employees(spark: SparkSession, source: str) -> DataFrame:

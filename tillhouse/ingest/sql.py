@@ -124,3 +124,28 @@ SOURCE_FRESHNESS = query(
         ),
     },
 )
+
+CHANGE_LOG_ANOMALIES = query(
+    union(
+        f"SELECT table_name, row_id, change_seq, batch_no, '{name}' AS anomaly FROM pairs WHERE {c}"
+        for name, c in {
+            "no_insert": "old_op IS NULL AND op <> 'I'",
+            "revived": "old_op = 'D' AND op <> 'D'",
+            "overtook": "arrived_at < old_arrival",
+            "stamp_unchanged": "'D' NOT IN (op, old_op) AND stamp = old_stamp",
+            "stamp_backdated": "'D' NOT IN (op, old_op) AND stamp < old_stamp",
+        }.items()
+    ),
+    {
+        "logs": union(
+            f"""SELECT DISTINCT '{entity.name}' AS table_name, {entity.key} AS row_id, change_seq,
+                    batch_no, op, arrived_at, updated_timestamp AS stamp
+                FROM {entity.feed_name}"""
+            for entity in ENTITIES
+        ),
+        "pairs": """
+            SELECT n.*, o.op AS old_op, o.arrived_at AS old_arrival, o.stamp AS old_stamp
+            FROM logs n ASOF LEFT JOIN logs o ON n.table_name = o.table_name
+                AND n.row_id = o.row_id AND n.change_seq > o.change_seq""",
+    },
+)

@@ -73,12 +73,17 @@ def with_risk(orders: DataFrame, model: PipelineModel) -> DataFrame:
     return model.transform(orders).select(*orders.columns, risk.alias("risk"))
 
 
+def score_orders(feeds: Feeds, model: PipelineModel) -> DataFrame:
+    """The risk of every existing order under an earlier fit."""
+    return with_risk(first_looks(feeds.changes(ORDERS)), model).select("order_id", "risk")
+
+
 def cancellation_risk(
-    spark: SparkSession, source: str, cutoff: date = date(2026, 8, 1), output: str | None = None
+    spark: SparkSession, source: str, cutoff: date = date(2026, 8, 1), target: str | None = None
 ) -> DataFrame:
     """Learn from the orders placed before ``cutoff`` and score all later ones.
 
-    ``output`` gets the ``model`` and an ``evaluation`` with its held-out area under the ROC curve,
+    ``target`` gets the ``model`` and an ``evaluation`` with its held-out area under the ROC curve,
     beside that of scoring each order by its payment method's past cancellation rate. Without
     earlier orders nothing can be learned, and every risk is one half.
     """
@@ -88,18 +93,18 @@ def cancellation_risk(
     if training.isEmpty():
         return held_out.select("order_id", "cancelled", F.lit(0.5).alias("risk"))
 
-    output = output or scratch_folder(spark, "cancellations")
+    target = target or scratch_folder(spark, "cancellations")
     model = fit_risk_model(training)
     scored = with_risk(held_out, model)
     _, learned, baseline = concurrently(
         spark,
         [
-            lambda: model.save(f"{output}/model"),
+            lambda: model.save(f"{target}/model"),
             lambda: _area_under_roc(scored),
             lambda: _area_under_roc(_with_payment_method_rate(held_out, training)),
         ],
     )
-    report_evaluation(spark, output, "area_under_roc", learned, baseline)
+    report_evaluation(spark, target, "area_under_roc", learned, baseline)
     return scored.select("order_id", "cancelled", "risk")
 
 

@@ -13,11 +13,11 @@ log = logging.getLogger(__name__)
 
 
 def report_evaluation(
-    spark: SparkSession, output: str, metric: str, model: float, baseline: float
+    spark: SparkSession, target: str, metric: str, model: float, baseline: float
 ) -> None:
-    """Log both scores and store them as the table ``output/evaluation``."""
+    """Log both scores and store them as the table ``target/evaluation``."""
     log.info("held-out %s: %s for the model, %s for the baseline", metric, model, baseline)
     scores = [(metric, float(model), float(baseline))]
-    Table(spark, f"{output}/evaluation").replace(
+    Table(spark, f"{target}/evaluation").replace(
         small_table(spark, scores, "metric string, model double, baseline double")
     )

@@ -82,11 +82,11 @@ def recommend(bought: DataFrame, count: int = 10) -> tuple[DataFrame, DataFrame]
 
 
 def product_recommendations(
-    spark: SparkSession, source: str, cutoff: date = date(2026, 9, 1), output: str | None = None
+    spark: SparkSession, source: str, cutoff: date = date(2026, 9, 1), target: str | None = None
 ) -> DataFrame:
     """Ten new products per customer, learned from the purchases before ``cutoff``.
 
-    ``output/evaluation`` gets how many were bought later, beside the count for popular products.
+    ``target/evaluation`` gets how many were bought later, beside the count for popular products.
     """
     lines = current_lines(Feeds(spark, source)).dropna(subset=[*PURCHASE, "order_timestamp"])
     is_past = F.min("order_timestamp") < time_literal(cutoff)
@@ -96,7 +96,7 @@ def product_recommendations(
 
     later = first_purchases.where("NOT past")
     hits = for_each(spark, [recommended, popular], lambda rows: rows.join(later, PURCHASE).count())
-    report_evaluation(spark, output or scratch_folder(spark, "recommendations"), "hits", *hits)
+    report_evaluation(spark, target or scratch_folder(spark, "recommendations"), "hits", *hits)
     return recommended
 
 

@@ -46,11 +46,21 @@ def fit_segments(habits: DataFrame, segments: int = 5) -> PipelineModel:
     ).fit(habits)
 
 
-def customer_segments(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
-    """Put every buying customer in one of five segments, and save the model as ``output/model``."""
+def with_segment(habits: DataFrame, model: PipelineModel) -> DataFrame:
+    """Add the ``segment`` whose centre is nearest to a customer's habits."""
+    return model.transform(habits).select(*habits.columns, "segment")
+
+
+def assign_segments(feeds: Feeds, model: PipelineModel) -> DataFrame:
+    """Place all buying customers, new ones included, in the segments of an earlier fit."""
+    return with_segment(buying_habits(feeds.current(ORDERS)), model)
+
+
+def customer_segments(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+    """Put every buying customer in one of five segments, and save the model as ``target/model``."""
     habits = buying_habits(Feeds(spark, source).current(ORDERS))
     if habits.isEmpty():
         return habits.withColumn("segment", F.lit(0))
     model = fit_segments(habits)
-    model.save(f"{output or scratch_folder(spark, 'segments')}/model")
-    return model.transform(habits).select(*habits.columns, "segment")
+    model.save(f"{target or scratch_folder(spark, 'segments')}/model")
+    return with_segment(habits, model)

@@ -72,33 +72,41 @@ def find_early_sales(timed_fact: DataFrame, dimensions: Mapping[Entity, DataFram
 
 
 def rekey_fact(fact: DataFrame, repairs: DataFrame) -> DataFrame:
-    """The fact with the repaired keys in place. All else stays as it is."""
+    """The fact with the repaired keys in place. Rows without an unknown key are only copied."""
     dimensions = [entity.singular for entity in FACT_DIMENSIONS]
     per_line = repairs.groupBy(*models.LINE_KEY)
     new_keys = per_line.pivot("dimension", dimensions).agg(F.max("repaired_sk"))
     keys = {e.surrogate_key: F.coalesce(e.singular, e.surrogate_key) for e in FACT_DIMENSIONS}
-    rekeyed = join_null_safe(fact, new_keys, models.LINE_KEY, "left").withColumns(keys)
-    return rekeyed.select(*models.FACT_COLUMNS)
+    fact, is_unknown = fact.select(*models.FACT_COLUMNS), models.has_unknown_key()
+    rekeyed = join_null_safe(fact.where(is_unknown), new_keys, models.LINE_KEY, "left")
+    return fact.where(~is_unknown).unionByName(rekeyed.withColumns(keys).drop(*dimensions))
 
 
-def history_repair(spark: SparkSession, source: str) -> DataFrame:
+def repair_fact(state: WarehouseState, warehouse: Warehouse) -> DataFrame:
+    """Store a fact whose early sales point at their member's first version; list the repairs.
+
+    It lies beside the refreshed fact as ``gold/fact_orders_repaired``, because the checks of a
+    refresh would take its keys for stale ones.
+    """
+    fact = materialize(models.fact_rows(state.keyed_lines(), "order_timestamp"), "timed-fact")
+    repairs = warehouse.audit("key_repairs")
+    repairs.replace(find_early_sales(fact, state.fact_dimensions()))
+    warehouse.table("gold", "fact_orders_repaired").replace(rekey_fact(fact, repairs.read()))
+    return repairs.read()
+
+
+def history_repair(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Store and return the legacy customer history with exactly one version valid at any time."""
     legacy = Feeds(spark, source).table("legacy_customer_versions")
     attributes = ["city", "province", "country", "is_active"]
-    repaired = Table(spark, scratch_folder(spark, "repaired-history"))
+    repaired = Table(spark, target or scratch_folder(spark, "repaired-history"))
     repaired.replace(repair_history(legacy, "customer_id", "version_id", attributes))
     return with_end_as_text(repaired.read())
 
 
 def late_dimension_repair(spark: SparkSession, source: str) -> DataFrame:
-    """Store a fact whose early sales point at their member's first version; list the repairs."""
-    replay = Replay.of(spark, source, FACT_SOURCES)
-    fact = materialize(models.fact_rows(replay.keyed_lines(), "order_timestamp"), "timed-fact")
-    warehouse = Warehouse.scratch(spark)
-    repairs = warehouse.audit("key_repairs")
-    repairs.replace(find_early_sales(fact, replay.fact_dimensions()))
-    warehouse.fact.replace(rekey_fact(fact, repairs.read()))
-    return repairs.read()
+    """Re-key the sales made before their customer, product or store entered its dimension."""
+    return repair_fact(Replay.of(spark, source, FACT_SOURCES), Warehouse.scratch(spark))
 
 
 def inferred_members(spark: SparkSession, source: str) -> DataFrame:
@@ -161,10 +169,12 @@ def silver_rebuild(spark: SparkSession, source: str) -> DataFrame:
     return histories.join(rebuilt, "customer_id", "left").withColumn("status", status)
 
 
-def schema_evolving_upsert(spark: SparkSession, source: str) -> DataFrame:
+def schema_evolving_upsert(
+    spark: SparkSession, source: str, target: str | None = None
+) -> DataFrame:
     """Store the current customers, then merge a delivery that adds two columns and lacks one."""
     feeds = Feeds(spark, source)
-    customers = Table(spark, scratch_folder(spark, "customers"))
+    customers = Table(spark, target or scratch_folder(spark, "customers"))
     customers.replace(feeds.current(CUSTOMERS), version=1)
     customers.merge(feeds.table("customer_extract"), "customer_id", 2, upsert_evolving)
     return customers.read()

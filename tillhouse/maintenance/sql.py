@@ -6,7 +6,7 @@ Counts and sizes of files depend on the writer and are left out.
 from __future__ import annotations
 
 from tillhouse.entities import CUSTOMERS, FACT_DIMENSIONS
-from tillhouse.sql import FACT, LINES, OPEN_END, current, dimension, query, union, version_key
+from tillhouse.sql import FACT, LINES, OPEN_END, WIDE, current, dimension, query, union, version_key
 
 HISTORY_REPAIR = query(
     f"""SELECT * EXCLUDE (merged_versions),
@@ -98,3 +98,23 @@ LINES_PER_ORDER_MONTH = query(
         FROM lines GROUP BY ALL""",
     LINES,
 )
+
+ORDER_TOTAL_ADJUSTMENTS = query(
+    """SELECT order_id, order_item_id, line_amount,
+            (given - lag(given, 1, 0) OVER (PARTITION BY order_id ORDER BY order_item_id))
+                ::DECIMAL(20, 0) * 0.01 AS adjustment,
+            line_amount + adjustment AS adjusted_amount
+        FROM shared""",
+    WIDE,
+    {
+        "weighted": """
+            SELECT *, greatest(abs(line_amount * 100), 1)::HUGEINT AS weight,
+                ((total_amount - sum(line_amount) OVER (PARTITION BY order_id)) * 100)::HUGEINT
+                    AS gap
+            FROM wide WHERE line_amount IS NOT NULL QUALIFY gap <> 0""",
+        "shared": """
+            SELECT *, gap * sum(weight) OVER (PARTITION BY order_id ORDER BY order_item_id)
+                // sum(weight) OVER (PARTITION BY order_id) AS given
+            FROM weighted""",
+    },
+)

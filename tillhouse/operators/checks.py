@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from typing import Literal
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.frames import Names, any_of, names, small_table, union_all
@@ -31,6 +31,12 @@ class Check:
     severity: Literal["error", "warn"] = "error"
 
 
+def flag_each(rows: DataFrame, faults: Mapping[str, Column], label: str) -> DataFrame:
+    """Each row once for every fault that is true of it, with the fault's name in ``label``."""
+    found = F.array(*[F.when(applies, name) for name, applies in faults.items()])
+    return rows.where(any_of(faults.values())).withColumn(label, F.explode(F.array_compact(found)))
+
+
 def null_rows(rows: DataFrame, columns: Names) -> DataFrame:
     """The rows in which any of the columns is null."""
     return rows.where(any_of(F.col(name).isNull() for name in names(columns)))
@@ -38,8 +44,7 @@ def null_rows(rows: DataFrame, columns: Names) -> DataFrame:
 
 def null_cells(rows: DataFrame, columns: Names) -> DataFrame:
     """Each row once for every one of the columns that is null in it, named in ``column_name``."""
-    empty = F.array(*[F.when(F.col(name).isNull(), name) for name in names(columns)])
-    return null_rows(rows, columns).withColumn("column_name", F.explode(F.array_compact(empty)))
+    return flag_each(rows, {name: F.col(name).isNull() for name in names(columns)}, "column_name")
 
 
 def repeated_keys(rows: DataFrame, key: Names) -> DataFrame:

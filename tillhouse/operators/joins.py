@@ -87,6 +87,11 @@ def denormalize(
     return joined
 
 
+def fits_broadcast(members: DataFrame) -> bool:
+    """Whether a stored table, or rows picked from one, can be sent to every executor."""
+    return reads_at_most(members, BROADCAST_BYTES.of(members.sparkSession))
+
+
 def with_strategy(members: DataFrame, strategy: Strategy) -> DataFrame:
     """Ask for a join strategy for a stored table, or for rows picked from one.
 
@@ -96,8 +101,7 @@ def with_strategy(members: DataFrame, strategy: Strategy) -> DataFrame:
     if strategy == "merge":
         return members.hint("merge")
     if strategy == "broadcast":
-        fits = reads_at_most(members, BROADCAST_BYTES.of(members.sparkSession))
-        return F.broadcast(members) if fits else members
+        return F.broadcast(members) if fits_broadcast(members) else members
     if strategy == "auto":
         return members
     raise ValueError(f"unknown join strategy {strategy!r}")

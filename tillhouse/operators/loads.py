@@ -16,7 +16,7 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillhouse.functions.times import LOWEST_MARK, time_literal
+from tillhouse.functions.times import LOWEST_MARK, time_by_number
 from tillhouse.operators.changes import is_delete, latest_per_key
 from tillhouse.operators.skew import HotKeys, find_hot_keys, fits_one_task
 
@@ -41,10 +41,7 @@ class Loads:
 
     def mark(self) -> Column:
         """The high-water mark of a row's run."""
-        if not self.marks:
-            return time_literal(None)
-        stamps = F.array(*[time_literal(mark) for mark in self.marks.values()])
-        return F.map_from_arrays(F.lit(list(self.marks)), stamps)[F.col(self.run)]
+        return time_by_number(self.marks, self.run)
 
     def is_first(self) -> Column:
         """Whether a row belongs to the first run, which takes rows whatever their stamp."""

@@ -9,6 +9,7 @@ value like any other.
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -26,11 +27,15 @@ def with_next(
     rows: DataFrame, key: str, order_by: Names, column: str, hot: HotKeys | None = None
 ) -> DataFrame:
     """Add ``next_<column>``: its value in the key's following row, null in the last."""
+    work = partial(_from_neighbour, column, f"next_{column}", 1)
+    return _in_order(rows, key, names(order_by), hot, work)
 
-    def work(part: DataFrame, order: _WholeKeys) -> DataFrame:
-        ahead = order.neighbour(part, "_next", F.struct(column), 1)
-        return ahead.withColumn(f"next_{column}", F.col("_next")[column]).drop("_next")
 
+def with_previous(
+    rows: DataFrame, key: str, order_by: Names, column: str, hot: HotKeys | None = None
+) -> DataFrame:
+    """Add ``previous_<column>``: its value in the key's preceding row, null in the first."""
+    work = partial(_from_neighbour, column, f"previous_{column}", -1)
     return _in_order(rows, key, names(order_by), hot, work)
 
 
@@ -135,6 +140,14 @@ class _SlicedKeys(_WholeKeys):
         return join_null_safe(rows, carried, self.slice_key, "left")
 
 
+def _from_neighbour(
+    column: str, name: str, offset: int, rows: DataFrame, order: _WholeKeys
+) -> DataFrame:
+    # The struct tells a neighbour's null value from a missing neighbour.
+    wrapped = order.neighbour(rows, name, F.struct(column), offset)
+    return wrapped.withColumn(name, F.col(name)[column])
+
+
 def _in_order(
     rows: DataFrame,
     key: str,

@@ -26,6 +26,8 @@ _SIGHTINGS_AT_THRESHOLD = 1000
 _PIECES_PER_SHARE = 8
 # The usual size of a stored row.
 _STORED_BYTES_PER_ROW = 32
+# The ``xxhash64`` of null is the function's seed.
+_NULL_FINGERPRINT = 42
 
 
 @dataclass(frozen=True)
@@ -61,6 +63,13 @@ def fits_one_task(rows: DataFrame) -> bool:
     return reads_at_most(rows, HOT_KEY_ROWS.of(rows.sparkSession) * _STORED_BYTES_PER_ROW)
 
 
+def with_hot_null(hot: HotKeys, rows: DataFrame) -> HotKeys:
+    """Spread null too, for a key that an outer join may have left empty in any number of rows."""
+    if fits_one_task(rows):
+        return hot
+    return HotKeys({**hot.pieces, _NULL_FINGERPRINT: _PIECES_PER_SHARE * shuffle_partitions(rows)})
+
+
 def find_hot_keys(rows: DataFrame, key: Names) -> HotKeys:
     """Estimate which values of ``key``, null included, exceed a shuffle partition's fair share."""
     return find_hot_keys_of_each(rows, [key])[0]

@@ -20,11 +20,12 @@ from tillhouse.entities import (
     Entity,
     foreign_keys,
 )
-from tillhouse.functions.keys import or_unknown, surrogate_key
+from tillhouse.frames import any_of
+from tillhouse.functions.keys import UNKNOWN, or_unknown, surrogate_key
 from tillhouse.functions.times import time_literal
 from tillhouse.operators.changes import latest_per_key
 from tillhouse.operators.intervals import point_in_time_join
-from tillhouse.operators.joins import attach_children, denormalize
+from tillhouse.operators.joins import attach_children, denormalize, fits_broadcast
 from tillhouse.operators.skew import HotKeys
 
 # What identifies a row of the wide table or the fact. An itemless order has a null item id.
@@ -100,22 +101,28 @@ def wide_table(
 ) -> DataFrame:
     """One row per order and item, with the latest customer, product and store that are given.
 
-    Customers and stores are looked up once per order, and products before the items meet their
-    order, so the full-width rows are never shuffled. ``hot`` has the hot keys by id column.
+    The full-width rows are never shuffled: a large master table is joined to the orders or items
+    before these meet, and a small one is broadcast to the finished lines. ``hot`` has the hot keys
+    by id column.
     """
     parts = {entity: _wide_part(rows, entity) for entity, rows in silver.items()}
+    masters = [entity for entity in FACT_DIMENSIONS if entity in parts]
+    small = [entity for entity in masters if fits_broadcast(parts[entity])]
 
-    def with_parents(child: Entity, *parents: Entity) -> DataFrame:
-        lookups = [(parts[parent], parent.key) for parent in parents if parent in parts]
-        return denormalize(parts[child], lookups, spread_by=child.key, hot=hot)
+    def with_large_masters(sales: Entity) -> DataFrame:
+        large = [e for e in masters if e not in small and e.key in foreign_keys(sales)]
+        lookups = [(parts[entity], entity.key) for entity in large]
+        return denormalize(parts[sales], lookups, spread_by=sales.key, hot=hot)
 
     lines = attach_children(
-        with_parents(ORDERS, CUSTOMERS, STORES),
-        with_parents(ORDER_ITEMS, PRODUCTS),
+        with_large_masters(ORDERS),
+        with_large_masters(ORDER_ITEMS),
         "order_id",
         spread_by="order_item_id",
         hot=hot["order_id"],
     )
+    for entity in small:
+        lines = lines.join(F.broadcast(parts[entity]), entity.key, "left")
     others = [parts[e].columns for e in (CUSTOMERS, ORDER_ITEMS, PRODUCTS, STORES) if e in parts]
     in_order = [*parts[ORDERS].columns, "obt_b_processed_at", *(c for cs in others for c in cs)]
     stamped = lines.withColumn("obt_b_processed_at", time_literal(processed_at))
@@ -193,6 +200,11 @@ def fact_rows(keyed_lines: DataFrame, *also: str) -> DataFrame:
     return keyed_lines.withColumns(keys).select(*FACT_COLUMNS, *also)
 
 
+def has_unknown_key() -> Column:
+    """Whether a fact row points at the unknown member of any dimension."""
+    return any_of(F.col(entity.surrogate_key) == UNKNOWN for entity in FACT_DIMENSIONS)
+
+
 def _wide_part(silver: DataFrame, entity: Entity) -> DataFrame:
     shown = silver.drop("snapshot_updated_at", "loaded_batch")
     return shown.toDF(*[_qualified(entity, name) for name in shown.columns])

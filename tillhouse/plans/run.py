@@ -24,6 +24,7 @@ from tillhouse.operators.skew import HotKeys
 from tillhouse.plans import models
 from tillhouse.plans.state import StoredState
 from tillhouse.plans.warehouse import Warehouse
+from tillhouse.session import for_each
 from tillhouse.sources.feeds import Feeds
 from tillhouse.sources.tables import Table
 
@@ -34,12 +35,16 @@ log = logging.getLogger(__name__)
 class Run(StoredState):
     """The refresh of a warehouse up to delivery ``batch_no`` of the ``feeds``.
 
-    With ``rebuild``, silver is loaded from scratch while the dimensions are kept. ``before_write``
-    is called with each table's name before it is written, and can stop the run by raising.
+    With ``rebuild``, silver is loaded from scratch while the dimensions are kept. With
+    ``merge_fact``, only the changed fact rows are written. The silver tables in ``change_feeds``
+    publish their row-level changes. ``before_write`` is called with each table's name before it
+    is written, and can stop the run by raising.
     """
 
     feeds: Feeds
     rebuild: bool = False
+    merge_fact: bool = False
+    change_feeds: Sequence[Entity] = ()
     processed_at: datetime = field(default_factory=utc_now)
     before_write: Callable[[str], None] | None = None
 
@@ -115,7 +120,7 @@ class Run(StoredState):
     def build_fact(self) -> None:
         """Replace the fact from the wide table and its three dimensions."""
         if self.is_due(self.warehouse.fact):
-            self.warehouse.fact.replace(models.fact_rows(self.keyed(self.wide())), self.batch_no)
+            self.warehouse.fact.replace(models.fact_rows(self.keyed_wide()), self.batch_no)
 
     def is_due(self, table: Table) -> bool:
         """Whether this run still has to write the table. If so, the write is announced."""
@@ -140,6 +145,13 @@ class Run(StoredState):
         return mark
 
 
+def each(
+    step: Callable[[Run, Entity], object], entities: Sequence[Entity]
+) -> Callable[[Run], object]:
+    """A step that takes these tables side by side."""
+    return lambda run: for_each(run.spark, entities, partial(step, run))
+
+
 def runs_from_scratch(feeds: Feeds, entities: Iterable[Entity]) -> list[Run]:
     """One run per delivery of these feeds, all into one new warehouse in scratch space.
 

@@ -25,8 +25,8 @@ from tillhouse.entities import (
 )
 from tillhouse.operators.intervals import point_in_time_join
 from tillhouse.operators.joins import attach_children
-from tillhouse.operators.skew import HotKeys, find_hot_keys
-from tillhouse.plans import models
+from tillhouse.operators.skew import HotKeys, find_hot_keys, hot_keys_by_column, with_hot_null
+from tillhouse.plans.models import LINE_KEY, SALES_INPUTS, fact_inputs, with_version_keys
 from tillhouse.plans.warehouse import Warehouse
 
 
@@ -57,11 +57,12 @@ class WarehouseState(ABC):
         """The three dimensions that the fact points at."""
         return {entity: self.dimension(entity) for entity in FACT_DIMENSIONS}
 
-    def lines(self, orders: DataFrame | None = None) -> DataFrame:
-        """Silver orders, or the given ones, left-joined to the ids and measures of their items."""
+    def lines(self, orders: DataFrame | None = None, items: DataFrame | None = None) -> DataFrame:
+        """Orders left-joined to the ids and measures of their items; by default, all of silver."""
+        items = self.silver(ORDER_ITEMS) if items is None else items
         return attach_children(
             self.silver(ORDERS) if orders is None else orders,
-            self.silver(ORDER_ITEMS).select(*models.SALES_INPUTS[ORDER_ITEMS]),
+            items.select(*SALES_INPUTS[ORDER_ITEMS]),
             "order_id",
             spread_by="order_item_id",
             hot=self.hot_keys(ORDER_ITEMS, "order_id"),
@@ -72,21 +73,29 @@ class WarehouseState(ABC):
 
         Products are looked up for lines, customers and stores for orders.
         """
+        if entity == PRODUCTS:
+            # Every order without items gives a line without a product.
+            row_id, hot = LINE_KEY, with_hot_null(self.hot_keys(ORDER_ITEMS, entity.key), rows)
+        else:
+            row_id, hot = ORDERS.key, self.hot_keys(ORDERS, entity.key)
         return point_in_time_join(
             rows,
             self.dimension(entity),
             entity.key,
             "order_timestamp",
             [entity.surrogate_key, *also],
-            spread_by=models.LINE_KEY if entity == PRODUCTS else "order_id",
-            hot=self.hot_keys(ORDER_ITEMS if entity == PRODUCTS else ORDERS, entity.key),
+            spread_by=row_id,
+            hot=hot,
             most_versions=self.most_versions(),
         )
 
-    def keyed_lines(self) -> DataFrame:
-        """The lines with their three surrogate keys, null where no version was valid."""
-        orders = self.as_ordered(self.as_ordered(self.silver(ORDERS), STORES), CUSTOMERS)
-        return self.as_ordered(self.lines(orders), PRODUCTS)
+    def keyed_lines(
+        self, orders: DataFrame | None = None, items: DataFrame | None = None
+    ) -> DataFrame:
+        """The :meth:`lines` with their three surrogate keys, null where no version was valid."""
+        orders = self.silver(ORDERS) if orders is None else orders
+        keyed_orders = self.as_ordered(self.as_ordered(orders, STORES), CUSTOMERS)
+        return self.as_ordered(self.lines(keyed_orders, items), PRODUCTS)
 
 
 @dataclass(frozen=True)
@@ -117,14 +126,12 @@ class StoredState(WarehouseState):
         # Deliveries count from 1, and each opens at most one version per member.
         return self.batch_no
 
-    def keyed(self, lines: DataFrame) -> DataFrame:
-        """What the fact needs of any sales lines, with the keys that the dimensions give them."""
-        return models.with_version_keys(
-            models.fact_inputs(lines),
-            self.fact_dimensions(),
-            self.hot_sales_keys(),
-            self.most_versions(),
-        )
+    def keyed_wide(self) -> DataFrame:
+        """What the fact needs of the wide table, with the keys that the dimensions give it."""
+        lines = fact_inputs(self.wide())
+        # A customer with few but huge orders is hot among the lines only.
+        hot = hot_keys_by_column(lines, [entity.key for entity in FACT_DIMENSIONS])
+        return with_version_keys(lines, self.fact_dimensions(), hot, self.most_versions())
 
 
 def last_complete_state(warehouse: Warehouse) -> StoredState:

@@ -79,9 +79,14 @@ def update_customer_sales(totals: Table, ledger: OrderLedger, version: int) -> N
     totals.merge(differences, "customer_id", version, _add_differences)
 
 
-def customer_sales_incremental(spark: SparkSession, source: str) -> DataFrame:
-    """Keep sales totals per customer delivery by delivery, and return each change to them."""
-    feeds, folder = Feeds(spark, source), scratch_folder(spark, "customer-sales")
+def customer_sales_incremental(
+    spark: SparkSession, source: str, target: str | None = None
+) -> DataFrame:
+    """Keep sales totals per customer delivery by delivery, and return each change to them.
+
+    Run again on the same ``target``, it merges only the deliveries that have come since.
+    """
+    feeds, folder = Feeds(spark, source), target or scratch_folder(spark, "customer-sales")
     ledger, totals = OrderLedger(spark, folder), Table(spark, f"{folder}/customer_sales")
     batches = feeds.batches(SALES) or [0]
     for batch_no in batches:

@@ -11,7 +11,7 @@ from tillhouse.entities import CUSTOMERS, ORDER_ITEMS, ORDERS, PRODUCTS, STORES,
 from tillhouse.frames import any_of
 from tillhouse.operators.joins import lookup
 from tillhouse.plans.warehouse import Warehouse
-from tillhouse.session import concurrently, materialize
+from tillhouse.session import concurrently, materialize, scratch_folder
 from tillhouse.sources.feeds import Feeds
 
 FLAGS = ("bad_customer", "bad_store", "no_items", "bad_product", "total_mismatch")
@@ -28,6 +28,7 @@ def sort_orders(feeds: Feeds, warehouse: Warehouse) -> None:
     items = materialize(items, "flagged-items")
     orders = materialize(_flag_orders(feeds, items), "flagged-orders")
     routed = lookup(items, orders.select("order_id", "held"), "order_id", spread_by="order_item_id")
+    routed = materialize(routed, "routed-items", partition_by="held")
     held = F.col("held")
     outputs = {
         ("published", "orders"): orders.where(~held).select(*ORDERS.columns),
@@ -40,9 +41,9 @@ def sort_orders(feeds: Feeds, warehouse: Warehouse) -> None:
     concurrently(feeds.spark, writes)
 
 
-def order_quarantine(spark: SparkSession, source: str) -> DataFrame:
+def order_quarantine(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Publish the sound orders and return the held ones with the rules that they break."""
-    warehouse = Warehouse.scratch(spark)
+    warehouse = Warehouse(spark, target or scratch_folder(spark, "sorted-orders"))
     sort_orders(Feeds(spark, source), warehouse)
     held = warehouse.table("quarantine", "orders").read()
     return held.select("order_id", *FLAGS, "item_count", "total_amount")

@@ -285,3 +285,27 @@ ORDER_QUARANTINE = query(
     *map(current, FACT_SOURCES),
     LINES,
 )
+
+_BAD_EMAIL = "NOT regexp_full_match(email, '[^@ ]+@[^@ ]+')"
+_STATUSES = "'Pending', 'Shipped', 'Completed', 'Cancelled', 'Returned'"
+_BAD_VALUES = [
+    *[(e.name, "active_flag", "is_active <> 'Y' AND is_active <> 'N'") for e in ENTITIES],
+    *[(e.name, "updated_after_created", "updated_timestamp < created_timestamp") for e in ENTITIES],
+    ("customers", "email_form", _BAD_EMAIL),
+    ("employees", "email_form", _BAD_EMAIL),
+    ("employees", "positive_salary", "salary <= 0"),
+    ("products", "positive_price", "price <= 0"),
+    ("orders", "known_status", f"order_status NOT IN ({_STATUSES})"),
+    ("orders", "total_not_negative", "total_amount < 0"),
+    ("order_items", "positive_quantity", "quantity <= 0"),
+    ("order_items", "line_adds_up", "line_amount <> quantity * unit_price::DECIMAL(28, 2)"),
+]
+
+CHECK_VALUE_RULES = query(
+    union(
+        f"""SELECT 'silver_{table}' AS table_name, '{rule}' AS rule, #1 AS row_id, loaded_batch
+            FROM silver_{table} WHERE {is_bad}"""
+        for table, rule, is_bad in _BAD_VALUES
+    ),
+    _SILVER,
+)

@@ -2,12 +2,14 @@
 
 Spark cannot overwrite a Parquet folder that it is reading, and a failed overwrite would leave
 half a table. So each write goes to a new folder, and a small note published afterwards names
-the data of that version. Nothing is ever deleted, which keeps earlier versions readable.
+the data of that version. Nothing is ever deleted, which keeps earlier versions readable;
+:meth:`Table.expired` tells the owner what can go.
 """
 
 from __future__ import annotations
 
 import json
+import re
 import uuid
 from collections.abc import Callable, Iterable, Mapping, Sequence
 
@@ -24,6 +26,8 @@ Combine = Callable[[DataFrame | None, DataFrame, Names], DataFrame]
 # The number of bad rows by reason.
 Faults = Mapping[str, int]
 
+_DATA_FOLDER = re.compile(r"v(?P<version>-?\d+)-[0-9a-f]{12}")
+
 
 class Table:
     """A stored table with one writer at a time.
@@ -44,7 +48,7 @@ class Table:
 
     def versions(self) -> list[int]:
         """The numbers of all complete versions, ascending."""
-        notes = files.list_names(self.spark, f"{self.path}/_versions")
+        notes = files.list_names(self.spark, self._at("_versions"))
         return sorted(int(note.removesuffix(".json")) for note in notes if note.endswith(".json"))
 
     def latest(self, as_of: int | None = None) -> int | None:
@@ -57,20 +61,12 @@ class Table:
 
     def read(self, as_of: int | None = None) -> DataFrame:
         """The table as it is now, or as it was at version ``as_of``."""
-        rows = self.read_if_any(as_of)
-        if rows is None:
-            wanted = "" if as_of is None else f" up to {as_of}"
-            raise FileNotFoundError(f"{self.path} has no stored version{wanted}")
-        return rows
+        return self._rows(self._stored_version(as_of))
 
     def read_if_any(self, as_of: int | None = None) -> DataFrame | None:
         """Like :meth:`read`, but None where nothing had been written yet."""
         version = self.latest(as_of)
-        if version is None:
-            return None
-        if version not in self._scans:
-            self._scans[version] = self._scan(*self._contents(version))
-        return self._scans[version]
+        return None if version is None else self._rows(version)
 
     def replace(self, rows: DataFrame, version: int | None = None) -> None:
         """Store ``rows`` as the whole table. Without a number, the next one is taken."""
@@ -118,6 +114,39 @@ class Table:
         ranged = rows.repartitionByRange(*names(key), F.xxhash64(*rows.columns))
         self._write(ranged.sortWithinPartitions(*names(key)), version, sorted(kept))
 
+    def expired(self, keep_from: int) -> list[str]:
+        """The files and folders that no read as of ``keep_from`` or later needs.
+
+        They include what failed writes left behind, but never a write that may still be going on.
+        """
+        oldest, versions = self._stored_version(keep_from), self.versions()
+        needed = {part for v in versions if v >= oldest for part in self._contents(v)[1]}
+        partly_needed = {part.split("/")[0] for part in needed}
+        paths = [self._note_path(version) for version in versions if version < oldest]
+        for folder in sorted(set(files.list_names(self.spark, self.path)) - needed):
+            written = _DATA_FOLDER.fullmatch(folder)
+            if folder in partly_needed:
+                parts = {f"{folder}/{n}" for n in files.list_names(self.spark, self._at(folder))}
+                paths += map(self._at, sorted(parts - needed))
+            elif written and int(written["version"]) <= versions[-1]:
+                paths.append(self._at(folder))
+        return paths
+
+    def _at(self, part: str) -> str:
+        return f"{self.path}/{part}"
+
+    def _stored_version(self, as_of: int | None) -> int:
+        version = self.latest(as_of)
+        if version is None:
+            wanted = "" if as_of is None else f" up to {as_of}"
+            raise FileNotFoundError(f"{self.path} has no stored version{wanted}")
+        return version
+
+    def _rows(self, version: int) -> DataFrame:
+        if version not in self._scans:
+            self._scans[version] = self._scan(*self._contents(version))
+        return self._scans[version]
+
     def _next_version(self) -> int:
         return (self.latest() or 0) + 1
 
@@ -126,7 +155,7 @@ class Table:
 
     def _store(self, rows: DataFrame, version: int) -> str:
         folder = f"v{version}-{uuid.uuid4().hex[:12]}"
-        rows.write.parquet(f"{self.path}/{folder}")
+        rows.write.parquet(self._at(folder))
         return folder
 
     def _publish(self, version: int, schema: StructType, data: list[str]) -> None:
@@ -140,10 +169,10 @@ class Table:
     def _scan(self, schema: StructType, data: list[str]) -> DataFrame:
         if not data:
             return small_table(self.spark, [], schema)
-        return self.spark.read.schema(schema).parquet(*[f"{self.path}/{part}" for part in data])
+        return self.spark.read.schema(schema).parquet(*map(self._at, data))
 
     def _note_path(self, version: int) -> str:
-        return f"{self.path}/_versions/{version}.json"
+        return self._at(f"_versions/{version}.json")
 
 
 def _files_holding(stored: DataFrame, changes: DataFrame, key: list[str]) -> set[str]:
