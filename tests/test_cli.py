@@ -178,6 +178,11 @@ def test_a_fact_without_early_sales_is_copied_unchanged(warehouse, output_of):
     assert bag(warehouse.table("gold", "fact_orders_repaired").read()) == bag(warehouse.fact.read())
 
 
+def test_sales_are_copied_by_month(warehouse, tmp_path):
+    assert run("partition-sales", warehouse.root, tmp_path / "months") == 0
+    assert [month.name for month in tmp_path.glob("months/order_*")] == ["order_month=2026-02"]
+
+
 def test_expired_files_are_named_but_stay(warehouse, capsys):
     orders = warehouse.silver(ORDERS)
     assert run("expired", orders.path, 2) == 0

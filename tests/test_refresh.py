@@ -16,6 +16,7 @@ from tillhouse.entities import CUSTOMERS, ENTITIES, ORDER_ITEMS, ORDERS, SALES
 from tillhouse.functions.keys import UNKNOWN
 from tillhouse.functions.times import OPEN_END
 from tillhouse.history.versions import publish_changes
+from tillhouse.maintenance.files import store_by_month
 from tillhouse.maintenance.repairs import find_early_sales, rekey_fact
 from tillhouse.operators.scd2 import with_end_as_text
 from tillhouse.plans import models
@@ -35,6 +36,10 @@ def key(member_id, stamp):
     return md5(f"{member_id}||{at(stamp)}".encode()).hexdigest()
 
 
+def scan_of(rows):
+    return rows._jdf.queryExecution().sparkPlan().collectLeaves().head().metadata()
+
+
 @pytest.fixture(scope="module")
 def two_deliveries(spark, tmp_path_factory):
     """The second run of a small shop, after which customer 1 has moved and customer 2 has come."""
@@ -105,7 +110,7 @@ def test_queries_on_the_wide_table_prune_columns_and_push_their_filter(two_deliv
     wide = two_deliveries.warehouse.wide.read()
     february = lines.ordered_within(wide, date(2026, 2, 1), date(2026, 2, 15))
     extract = february.select(*lines.SALES_COLUMNS)
-    scan = extract._jdf.queryExecution().sparkPlan().collectLeaves().head().metadata()
+    scan = scan_of(extract)
     assert scan.apply("ReadSchema").count(":") == len(lines.SALES_COLUMNS) + 1
     assert "LessThan(order_timestamp" in scan.apply("PushedFilters")
     assert bag(extract, "order_id") == bag([(2,)])
@@ -113,6 +118,17 @@ def test_queries_on_the_wide_table_prune_columns_and_push_their_filter(two_deliv
     assert bag(lines.sales_per_customer(wide)) == bag([(1, 3, Decimal(10)), (2, 1, Decimal(5))])
 
 
+def test_a_time_range_reads_only_its_months_of_a_partitioned_copy(two_deliveries, tmp_path):
+    wide = two_deliveries.wide()
+    by_month = store_by_month(wide, str(tmp_path / "months"))
+    assert bag(by_month, *wide.columns) == bag(wide)
+    for span in [(date(2026, 1, 5), date(2026, 2, 2)), (date(2026, 2, 1), None)]:
+        found = lines.ordered_within(by_month, *span)
+        assert bag(found, "order_id") == bag(lines.ordered_within(wide, *span), "order_id")
+    january = lines.ordered_within(by_month, date(2026, 1, 1), date(2026, 2, 1))
+    assert scan_of(january).apply("PartitionFilters").count("= 2026-01)") == 2
+
+
 def test_a_failed_gate_keeps_the_last_good_gold_tables(spark, tmp_path):
     shop = Shop()
     shop.members(1, 1, "01-10")

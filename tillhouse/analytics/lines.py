@@ -8,7 +8,7 @@ without its order gives none. Every order status counts.
 
 from __future__ import annotations
 
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,9 +16,11 @@ from pyspark.sql import functions as F
 from tillhouse.entities import CUSTOMERS, ORDER_ITEMS, ORDERS
 from tillhouse.frames import Names, names
 from tillhouse.functions.times import time_literal
+from tillhouse.operators.changes import current_rows
 from tillhouse.operators.joins import Strategy, attach_children, lookup, with_strategy
 from tillhouse.operators.skew import HotKeys
 from tillhouse.plans.models import LINE_KEY, SALES_INPUTS
+from tillhouse.session import materialize
 from tillhouse.sources.feeds import Feeds
 
 SALES_COLUMNS = (
@@ -33,7 +35,13 @@ SALES_COLUMNS = (
 
 
 def ordered_within(lines: DataFrame, start: date, end: date | None = None) -> DataFrame:
-    """The lines ordered from ``start`` on, up to but excluding ``end`` if there is one."""
+    """The lines ordered from day ``start`` on, up to but excluding ``end`` if there is one.
+
+    Of lines that are stored by ``order_month``, only the months in question are read.
+    """
+    if "order_month" in lines.columns:
+        last_day = date.max if end is None else end - timedelta(days=1)
+        lines = lines.where(F.col("order_month").between(f"{start:%Y-%m}", f"{last_day:%Y-%m}"))
     ordered_at = F.col("order_timestamp")
     since = lines.where(ordered_at >= time_literal(start))
     return since if end is None else since.where(ordered_at < time_literal(end))
@@ -69,17 +77,37 @@ def sales_per_customer(lines: DataFrame) -> DataFrame:
     )
 
 
-def current_lines(feeds: Feeds, orders: DataFrame | None = None) -> DataFrame:
-    """The lines of all current orders, or of the given ones."""
+def current_lines(
+    feeds: Feeds, orders: DataFrame | None = None, items: DataFrame | None = None
+) -> DataFrame:
+    """Orders left-joined to their items; by default, all the current ones."""
+    items = feeds.current(ORDER_ITEMS) if items is None else items
     return attach_children(
         feeds.current(ORDERS) if orders is None else orders,
-        feeds.current(ORDER_ITEMS).select(*SALES_INPUTS[ORDER_ITEMS]),
+        items.select(*SALES_INPUTS[ORDER_ITEMS]),
         "order_id",
         spread_by="order_item_id",
         hot=feeds.hot_keys(ORDER_ITEMS, "order_id"),
     )
 
 
+def lines_of_few(feeds: Feeds, orders: DataFrame) -> DataFrame:
+    """The current lines of a few orders, for which the item feed is scanned but not shuffled.
+
+    An item can move to another order, so all changes of any item that was ever theirs are read.
+    """
+
+    def changes_of(wanted: DataFrame, key: str) -> DataFrame:
+        changes, ids = feeds.changes(ORDER_ITEMS), with_strategy(wanted.select(key), "broadcast")
+        hot = feeds.hot_keys(ORDER_ITEMS, key)
+        return lookup(changes, ids, key, how="left_semi", spread_by="change_seq", hot=hot)
+
+    orders = materialize(orders, "few-orders")
+    item_ids = materialize(changes_of(orders, "order_id").select("order_item_id").distinct(), "ids")
+    items = current_rows(changes_of(item_ids, "order_item_id"), "order_item_id")
+    return current_lines(feeds, orders, items)
+
+
 def with_item_totals(orders: DataFrame, items: DataFrame) -> DataFrame:
     """Add each order's ``line_count``, which is 1 without items, and its ``item_total``.
 
@@ -113,7 +141,7 @@ def sales_preview(spark: SparkSession, source: str, rows: int = 1000) -> DataFra
     """The newest lines, as a repeatable preview."""
     feeds = Feeds(spark, source)
     # Every order has at least one line, so the newest lines belong to as many newest orders.
-    lines = current_lines(feeds, newest(feeds.current(ORDERS), rows, "order_id"))
+    lines = lines_of_few(feeds, newest(feeds.current(ORDERS), rows, "order_id"))
     return newest(lines, rows).select(*SALES_COLUMNS, "order_timestamp")
 
 

@@ -22,6 +22,7 @@ from tillhouse.catalog import REPORTS, SCORERS, STREAM_JOBS, Query, find_queries
 from tillhouse.entities import ENTITIES
 from tillhouse.ingest.database import extract_table, load_tables
 from tillhouse.ingest.initial_load import audit_load, load_export
+from tillhouse.maintenance.files import store_by_month
 from tillhouse.maintenance.repairs import repair_fact
 from tillhouse.operators.layout import compact, describe_layout
 from tillhouse.plans.backfill import backfill, catch_up_orders
@@ -176,6 +177,12 @@ def _compact(args: argparse.Namespace) -> None:
     describe_layout(compacted, args.partition).show(truncate=False)
 
 
+def _partition_sales(args: argparse.Namespace) -> None:
+    """Copy the wide table into one folder per order month, for queries on a time range."""
+    wide = last_complete_state(Warehouse(_spark(), args.warehouse)).wide()
+    describe_layout(store_by_month(wide, args.target), "order_month").show(truncate=False)
+
+
 def _query(args: argparse.Namespace) -> None:
     """Run a query over the feeds."""
     query = find_queries()[args.name]
@@ -300,6 +307,7 @@ def _add_queries(add: AddCommand) -> None:
 
 def _add_upkeep(add: AddCommand) -> None:
     _add_output(add("repair-keys", _repair_keys, "warehouse"))
+    add("partition-sales", _partition_sales, "warehouse", "target")
     compacting = add("compact", _compact, "table", "target")
     compacting.add_argument("partition", help="column with one subfolder per value")
     compacting.add_argument("sort_by", help="column that orders each file")

@@ -31,6 +31,8 @@ PURCHASE = ["customer_id", "product_id"]
 _SWEEPS = 3
 # A group's shares are blended with the overall ones as if this many average customers joined it.
 _PRIOR_CUSTOMERS = 20
+# Taken off each product's buyers in a group, so that one stray purchase beats no best seller.
+_DISCOUNT = 0.5
 
 
 def taste_groups(bought: DataFrame) -> DataFrame:
@@ -117,12 +119,12 @@ def _best_groups(offers: DataFrame, node: str, total: int) -> DataFrame:
 
 
 def _group_weights(bought: DataFrame, groups: DataFrame, prior: float) -> DataFrame:
-    """A product's ``weight`` in a group: its buyers there, plus ``prior`` times all its buyers."""
+    """A product's ``weight`` in a group: its discounted buyers there, plus ``prior`` times all."""
     overall = bought.groupBy("product_id").agg((F.count("*") * prior).alias("prior"))
     grouped = lookup(bought, groups, "customer_id", spread_by="product_id")
     buyers = grouped.groupBy("group", "product_id").count()
     hot = find_hot_keys(bought, "product_id")
-    weight = (F.col("count") + F.col("prior")).alias("weight")
+    weight = (F.col("count") - _DISCOUNT + F.col("prior")).alias("weight")
     both = lookup(buyers, overall, "product_id", spread_by="group", hot=hot)
     return both.select("group", "product_id", weight)
 

@@ -10,10 +10,21 @@ from tillhouse.entities import ORDER_ITEMS
 from tillhouse.functions.money import as_total
 from tillhouse.functions.times import month_text
 from tillhouse.operators.layout import compact, describe_files, describe_layout, write_partitioned
-from tillhouse.session import materialize, scratch_folder
+from tillhouse.session import materialize, scratch_folder, shuffle_partitions
 from tillhouse.sources.feeds import Feeds
 
 
+def with_order_month(lines: DataFrame) -> DataFrame:
+    """Add ``order_month``, the ``yyyy-MM`` of the order time or ``unknown`` without one."""
+    month = F.coalesce(month_text("order_timestamp"), F.lit("unknown"))
+    return lines.withColumn("order_month", month)
+
+
+def store_by_month(lines: DataFrame, folder: str) -> DataFrame:
+    """Copy stored lines, such as the wide table, into large files by month, in time order."""
+    return compact(with_order_month(lines), folder, "order_month", "order_timestamp")
+
+
 def layout_report(spark: SparkSession, source: str) -> DataFrame:
     """Store the item feed by month of arrival and measure the data files of each month."""
     changes = Feeds(spark, source).changes(ORDER_ITEMS)
@@ -24,14 +35,13 @@ def layout_report(spark: SparkSession, source: str) -> DataFrame:
 
 def compact_sales_lines(spark: SparkSession, source: str, fragments_per_task: int = 4) -> DataFrame:
     """Store the sales lines in many small files, compact them by month, and compare the layouts."""
-    month = F.coalesce(month_text("order_timestamp"), F.lit("unknown")).alias("order_month")
-    lines = current_lines(Feeds(spark, source)).select(*SALES_COLUMNS, "order_timestamp", month)
-    fragments = fragments_per_task * int(spark.conf.get("spark.sql.shuffle.partitions"))
+    lines = current_lines(Feeds(spark, source)).select(*SALES_COLUMNS, "order_timestamp")
+    fragments = fragments_per_task * shuffle_partitions(lines)
     fragmented = materialize(lines.repartition(fragments, "order_id", "order_item_id"), "fragments")
-    folder = scratch_folder(spark, "sales-lines")
-    compacted = compact(fragmented, folder, "order_month", "order_timestamp")
+    compacted = store_by_month(fragmented, scratch_folder(spark, "sales-lines"))
 
-    before = describe_files(fragmented, "order_month").groupBy("order_month").count()
+    old_files = describe_files(with_order_month(fragmented), "order_month")
+    before = old_files.groupBy("order_month").count()
     files = describe_files(
         compacted,
         "order_month",

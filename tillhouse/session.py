@@ -60,7 +60,10 @@ def shuffle_partitions(rows: DataFrame) -> int:
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
-    """Name a new folder under ``spark.checkpoint.dir``, which every executor can reach."""
+    """Name a new folder under ``spark.checkpoint.dir``, which every executor can reach.
+
+    An application's folders lie together, so that they can be cleared once it has ended.
+    """
     context = spark.sparkContext
     shared = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not shared:
@@ -68,7 +71,7 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
         context.setCheckpointDir(tempfile.mkdtemp(prefix="tillhouse-"))
         shared = context.getCheckpointDir()
-    return f"{shared.rstrip('/')}/tillhouse/{purpose}-{uuid.uuid4().hex}"
+    return f"{shared.rstrip('/')}/tillhouse/{context.applicationId}/{purpose}-{uuid.uuid4().hex}"
 
 
 def materialize(rows: DataFrame, purpose: str, partition_by: str | None = None) -> DataFrame:
