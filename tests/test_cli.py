@@ -11,9 +11,10 @@ import pytest
 from tests.made_up import Shop, csv_line
 from tests.support import at, bag
 from tillhouse.cli import main
-from tillhouse.entities import ENTITIES, FACT_DIMENSIONS, ORDERS
+from tillhouse.entities import CUSTOMERS, ENTITIES, FACT_DIMENSIONS, ORDERS
 from tillhouse.functions.keys import UNKNOWN
 from tillhouse.plans.warehouse import Warehouse
+from tillhouse.sources.feeds import Feeds
 from tillhouse.sources.jdbc import embedded_database
 from tillhouse.sources.tables import Table
 
@@ -79,6 +80,13 @@ def test_a_table_is_read_as_of_any_run(warehouse, output_of):
     assert output_of("read", orders, "--batch", 1).count() == 1
 
 
+def test_sql_reads_every_layer_as_of_any_run(warehouse, output_of):
+    views = ["bronze_orders", "silver_orders", "fact_orders", "audit_source_freshness"]
+    counts = "SELECT " + ", ".join(f"(SELECT count(*) FROM {view}) AS {view}" for view in views)
+    assert bag(output_of("sql", warehouse.root, counts)) == bag([(2, 2, 1, 12)])
+    assert bag(output_of("sql", warehouse.root, counts, "--batch", 1)) == bag([(1, 1, 1, 6)])
+
+
 def test_queries_are_listed_and_run_by_name(source, output_of, capsys):
     assert run("list") == 0
     assert "customer_sales: The number of lines" in capsys.readouterr().out
@@ -135,11 +143,41 @@ def test_an_export_gets_through_the_database_into_bronze(spark, tmp_path):
         assert run("load-database", tmp_path / "raw", database.url) == 0
         assert run("extract", tmp_path / "bronze", database.url) == 0
     for entity in ENTITIES:
-        extract = Table(spark, f"{tmp_path}/bronze/{entity.name}_extract").read()
+        extract = Table(spark, f"{tmp_path}/bronze/extracts/{entity.name}").read()
         assert extract.count() == 2
         assert bag(extract) == bag(Table(spark, f"{tmp_path}/raw/{entity.name}").read())
 
 
+def test_successive_exports_reach_gold_without_a_change_log(spark, tmp_path):
+    shop, feeds = Shop(), tmp_path / "feeds"
+    shop.members(1, 1, "01-10")
+    shop.change(CUSTOMERS, 1, 2, "01-10")
+    shop.sale(1, 1, "01-20")
+
+    def export_and_capture():
+        for entity in ENTITIES:
+            lines = ["header", *[csv_line(row, entity) for row in shop.tables[entity.feed_name]]]
+            (tmp_path / f"{entity.name}.csv").write_text("\n".join(lines))
+        assert run("load-csv", tmp_path, tmp_path / "raw") == 0
+        assert run("capture", tmp_path / "raw", feeds) == 0
+
+    export_and_capture()
+    shop.tables[CUSTOMERS.feed_name].clear()
+    shop.change(CUSTOMERS, 2, 1, "02-01", city="Newtown")
+    shop.sale(2, 2, "02-02")
+    export_and_capture()
+    assert run("capture", tmp_path / "raw", feeds) == 0
+    assert bag(Feeds(spark, str(feeds)).changes(CUSTOMERS), "batch_no", "op", "customer_id") == bag(
+        [(1, "I", 1), (1, "I", 2), (2, "U", 1), (2, "D", 2)]
+    )
+
+    assert run("refresh", feeds, tmp_path / "dw", "--retries", 0) == 0
+    gold = Warehouse(spark, f"{tmp_path}/dw")
+    placed = gold.fact.read().join(gold.dimension(CUSTOMERS).read(), "customer_sk")
+    assert gold.fact.versions() == [1, 2]
+    assert bag(placed, "order_id", "customer_city") == bag([(1, None), (2, "Newtown")])
+
+
 def test_compaction_leaves_one_file_per_small_partition(spark, tmp_path):
     spark.range(0, 40, 1, 4).selectExpr("id", "id % 2 AS part").write.parquet(f"{tmp_path}/old")
     assert run("compact", tmp_path / "old", tmp_path / "new", "part", "id") == 0

@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.catalog import REPORTS, SCORERS, STREAM_JOBS, Query, find_queries
 from tillhouse.entities import ENTITIES
+from tillhouse.ingest.capture import capture_delivery, stored_copies
 from tillhouse.ingest.database import extract_table, load_tables
 from tillhouse.ingest.initial_load import audit_load, load_export
 from tillhouse.maintenance.files import store_by_month
@@ -100,6 +101,12 @@ def _extract(args: argparse.Namespace) -> None:
         extract_table(_database(args), entity, args.bronze)
 
 
+def _capture(args: argparse.Namespace) -> None:
+    """Deliver how a full copy of the six tables differs from the feeds."""
+    batch_no = capture_delivery(_spark(), stored_copies(_spark(), args.raw), args.source)
+    print(f"any differences are in batch {batch_no}")
+
+
 def _refresh(args: argparse.Namespace) -> bool:
     """Bring a warehouse up to date with the feeds, one run per delivery."""
     if args.rebuild and args.batch is None:
@@ -147,6 +154,12 @@ def _report(args: argparse.Namespace) -> None:
     _deliver(REPORTS[args.name](state), args)
 
 
+def _sql(args: argparse.Namespace) -> None:
+    """Run a Spark SQL query on the tables of a warehouse."""
+    Warehouse(_spark(), args.warehouse).register_views(args.batch)
+    _deliver(_spark().sql(args.statement), args)
+
+
 def _repair_keys(args: argparse.Namespace) -> None:
     """Store a copy of the fact in which early sales point at their member's first version."""
     warehouse = Warehouse(_spark(), args.warehouse)
@@ -252,6 +265,7 @@ def _add_loads(add: AddCommand) -> None:
         command.add_argument("url", help="JDBC address of the database")
         command.add_argument("--properties", type=Path, help="JSON file with user and password")
         command.add_argument("--connections", type=int, default=8, help="sessions open at once")
+    add("capture", _capture, "raw", "source")
     add("stream", _stream, "landing", "target", "checkpoint", one_of=STREAM_JOBS)
     add("stream-keys", _stream_keys, "warehouse", "landing", "target", "checkpoint")
 
@@ -281,7 +295,9 @@ def _add_refreshes(add: AddCommand) -> None:
 
 def _add_readers(add: AddCommand) -> None:
     reporting = add("report", _report, "warehouse", one_of=REPORTS)
-    for command in (reporting, add("read", _read, "table")):
+    selecting = add("sql", _sql, "warehouse")
+    selecting.add_argument("statement", help="such as: SELECT count(*) FROM fact_orders")
+    for command in (reporting, selecting, add("read", _read, "table")):
         command.add_argument("--batch", type=int, help="as of the run for this delivery")
         _add_output(command)
     _add_output(add("score", _score, "source", "model", one_of=SCORERS))

@@ -106,3 +106,12 @@ def change_feed(
     images = F.array(image("before", "update_preimage"), image("after", "update_postimage"))
     present = changed.select(F.inline(images)).where(F.col("row").isNotNull())
     return present.select("change_type", "row.*")
+
+
+def as_change_log(before: DataFrame, after: DataFrame, key: Names, last_seq: int) -> DataFrame:
+    """The changes that turn one state into the other, numbered above ``last_seq``, with gaps."""
+    values = [name for name in after.columns if name not in names(key)]
+    changed = compare_states(before, after, key, values).dropna(subset="change_type")
+    op = F.when(F.col("before").isNull(), "I").when(F.col("after").isNull(), "D").otherwise("U")
+    change_seq = F.monotonically_increasing_id() + last_seq + 1
+    return changed.select(change_seq.alias("change_seq"), op.alias("op"), *names(key), "after.*")

@@ -82,7 +82,7 @@ class Run(StoredState):
         rows = models.silver_rows(
             taken, entity, F.lit(mark is None), F.lit(self.batch_no), self.processed_at
         )
-        if mark is None:
+        if self.rebuild:
             silver.replace(rows, self.batch_no)
         else:
             silver.merge(rows, entity.key, self.batch_no, upsert)

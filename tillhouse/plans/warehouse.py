@@ -6,8 +6,10 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import SparkSession
 
-from tillhouse.entities import MASTER_DATA, ORDERS, Entity
+from tillhouse.entities import ENTITIES, MASTER_DATA, ORDERS, Entity
+from tillhouse.ingest.bronze import live_rows
 from tillhouse.session import scratch_folder
+from tillhouse.sources import files
 from tillhouse.sources.tables import Table
 
 # The entities that have a history dimension.
@@ -57,3 +59,27 @@ class Warehouse:
     def audit(self, name: str) -> Table:
         """A log to which each run appends, such as one layer's check results."""
         return self.table("audit", name)
+
+    def layers(self) -> dict[str, list[Table]]:
+        """The 13 silver and gold tables, by the stage that writes them."""
+        return {
+            "silver_technical": [self.silver(entity) for entity in ENTITIES],
+            "silver_business": [self.wide],
+            "gold_dimensional": [self.dimension(entity) for entity in DIMENSIONS],
+            "gold_fact": [self.fact],
+        }
+
+    def register_views(self, as_of: int | None = None) -> None:
+        """Let ``spark.sql`` read every stored table, as it is now or as an earlier run left it.
+
+        Silver and gold tables go by their own names, the others as ``bronze_*`` and ``audit_*``.
+        """
+        logs = files.list_names(self.spark, f"{self.root}/audit")
+        views = {table.name: table for tables in self.layers().values() for table in tables}
+        for name, table in (views | {f"audit_{log}": self.audit(log) for log in logs}).items():
+            if table.latest(as_of) is not None:
+                table.read(as_of).createOrReplaceTempView(name)
+        for entity in ENTITIES:
+            if self.bronze(entity).latest(as_of) is not None:
+                rows = live_rows(self.bronze(entity), as_of).select(*entity.columns)
+                rows.createOrReplaceTempView(f"bronze_{entity.name}")

@@ -29,15 +29,19 @@ class Feeds:
         self._hot_keys: dict[Entity, dict[str, HotKeys]] = {}
         self._locks = {entity: Lock() for entity in ENTITIES}
 
+    def path(self, name: str) -> str:
+        """Where the input of this name lies."""
+        return f"{self.folder}/{name}.parquet"
+
     def table(self, name: str) -> DataFrame:
         """A side table, with the schema that it was delivered in."""
-        return self.spark.read.parquet(f"{self.folder}/{name}.parquet")
+        return self.spark.read.parquet(self.path(name))
 
     def changes(self, entity: Entity) -> DataFrame:
         """Every delivered change of a source table, repeats included."""
         if entity not in self._changes:
             reader = self.spark.read.schema(entity.feed_schema)
-            self._changes[entity] = reader.parquet(f"{self.folder}/{entity.feed_name}.parquet")
+            self._changes[entity] = reader.parquet(self.path(entity.feed_name))
         return self._changes[entity]
 
     def current(self, entity: Entity) -> DataFrame:

@@ -41,6 +41,7 @@ class Table:
         self.path = path.rstrip("/")
         # A version never changes, so its files are listed only once.
         self._scans: dict[int, DataFrame] = {}
+        self._listed: list[int] = []
 
     @property
     def name(self) -> str:
@@ -49,10 +50,14 @@ class Table:
     def versions(self) -> list[int]:
         """The numbers of all complete versions, ascending."""
         notes = files.list_names(self.spark, self._at("_versions"))
-        return sorted(int(note.removesuffix(".json")) for note in notes if note.endswith(".json"))
+        versions = sorted(int(n.removesuffix(".json")) for n in notes if n.endswith(".json"))
+        self._listed = versions
+        return versions
 
     def latest(self, as_of: int | None = None) -> int | None:
         """The newest version up to ``as_of``; None if there is none."""
+        if as_of in self._listed:
+            return as_of
         return max((v for v in self.versions() if as_of is None or v <= as_of), default=None)
 
     def has_reached(self, version: int) -> bool:
@@ -97,22 +102,24 @@ class Table:
     def merge(self, changes: DataFrame, key: Names, version: int, combine: Combine) -> None:
         """Store ``combine(stored, changes, key)``, which must leave all other keys as they are.
 
-        Of a large table, only the files that hold a changed key are read in full and rewritten.
-        They are written in key ranges, so that changes to recent ids keep hitting few files.
+        A large table is written in key ranges, so that changes to recent ids hit few of its files.
+        Only the files that hold a changed key are read in full and rewritten.
         """
-        if self.has_reached(version):
+        latest = self.latest()
+        if latest is not None and latest >= version:
             return
-        stored = self.read_if_any()
-        if stored is None or files.reads_at_most(stored, FULL_REWRITE_BYTES.of(self.spark)):
+        stored = None if latest is None else self._rows(latest)
+        limit = FULL_REWRITE_BYTES.of(self.spark)
+        if files.reads_at_most(changes if stored is None else stored, limit):
             self._write(combine(stored, changes, key), version)
-            return
-        changes = materialize(changes, f"{self.name}-changes")
-        touched = _files_holding(stored, changes, names(key))
-        kept = {_within_table(uri) for uri in stored.inputFiles()} - touched
-        rows = combine(self._scan(stored.schema, sorted(touched)), changes, key)
-        # The hash lets a key with very many rows span several ranges.
-        ranged = rows.repartitionByRange(*names(key), F.xxhash64(*rows.columns))
-        self._write(ranged.sortWithinPartitions(*names(key)), version, sorted(kept))
+        elif stored is None:
+            self._write(_in_key_ranges(combine(None, changes, key), names(key)), version)
+        else:
+            changes = materialize(changes, f"{self.name}-changes")
+            touched = _files_holding(stored, changes, names(key))
+            kept = {_within_table(uri) for uri in stored.inputFiles()} - touched
+            rows = combine(self._scan(stored.schema, sorted(touched)), changes, key)
+            self._write(_in_key_ranges(rows, names(key)), version, sorted(kept))
 
     def expired(self, keep_from: int) -> list[str]:
         """The files and folders that no read as of ``keep_from`` or later needs.
@@ -175,6 +182,11 @@ class Table:
         return self._at(f"_versions/{version}.json")
 
 
+def _in_key_ranges(rows: DataFrame, key: list[str]) -> DataFrame:
+    # The hash lets a key with very many rows span several ranges.
+    return rows.repartitionByRange(*key, F.xxhash64(*rows.columns)).sortWithinPartitions(*key)
+
+
 def _files_holding(stored: DataFrame, changes: DataFrame, key: list[str]) -> set[str]:
     """The stored files with a changed key, found from the key columns alone."""
     located = stored.select(*key, F.col("_metadata.file_path").alias("_file"))
