@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
+import re
 from collections import Counter
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 from datetime import datetime
 from pathlib import Path
 
@@ -13,6 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from tillhouse.frames import small_table
 from tillhouse.session import materialize
 
+QUERY_GUIDE = Path(__file__).parents[1] / "docs" / "queries.md"
+
 
 def at(text: str) -> datetime:
     """A time in 2026 from its month on, such as ``01-31`` or ``01-31 12:30``."""
@@ -56,3 +59,10 @@ def sql_differences(rows: DataFrame, folder: str, statement: str) -> dict[str, C
 def plan_of(rows: DataFrame) -> str:
     """The physical plan as text."""
     return rows._jdf.queryExecution().executedPlan().toString()
+
+
+def documented_columns(query: Callable) -> list[tuple[str, str]]:
+    """The column names and types that the query guide promises for a query."""
+    section = rf"### \[{query.__name__}\].*?```text(.*?)```"
+    listed = re.search(section, QUERY_GUIDE.read_text(), re.DOTALL)[1]
+    return [tuple(column.split()) for column in re.split(r",\s", listed)]

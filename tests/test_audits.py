@@ -1,4 +1,4 @@
-"""Log anomalies, value rules, content histories, backlog and adjustments on hand-made shops."""
+"""Log anomalies, value rules, content histories, the backlog and the jobs that reconcile money."""
 
 from __future__ import annotations
 
@@ -12,6 +12,7 @@ from tillhouse.entities import CUSTOMERS, ORDER_ITEMS, ORDERS
 from tillhouse.history.content import customer_history_by_content
 from tillhouse.ingest.anomalies import change_log_anomalies
 from tillhouse.maintenance.adjustments import order_total_adjustments
+from tillhouse.quality.audits import revenue_bridge
 from tillhouse.quality.rules import check_value_rules
 
 
@@ -90,3 +91,9 @@ def test_adjusted_lines_give_the_header_total_to_the_cent(either, tmp_path):
     assert bag(adjusted, "order_item_id", "adjusted_amount") == bag(
         (item_id, Decimal(amount)) for item_id, amount in expected.items()
     )
+
+
+def test_the_steps_of_the_bridge_lead_to_the_facts_total(spark, hostile):
+    *steps, fact = revenue_bridge(spark, hostile).orderBy("step_no").collect()
+    assert all(step["items"] for step in steps)
+    assert sum(step.amount for step in steps) == fact.amount

@@ -14,7 +14,7 @@ import pytest
 from pyspark.ml import PipelineModel
 
 from tests.made_up import write_inputs
-from tests.support import bag, duck_rows, frame
+from tests.support import bag, documented_columns, duck_rows, frame
 from tillhouse.analytics import sketches
 from tillhouse.entities import ORDER_ITEMS, ORDERS
 from tillhouse.learning import baskets, cancellations, forecast, recommendations, segments
@@ -57,7 +57,9 @@ def with_other_future(folder, target, cutoff, **values):
 
 @pytest.mark.parametrize("job", OPEN_ENDED, ids=lambda job: job.__name__)
 def test_no_input_gives_no_rows(spark, empty, job):
-    assert job(spark, empty).isEmpty()
+    rows = job(spark, empty)
+    assert rows.isEmpty()
+    assert rows.dtypes == documented_columns(job)
 
 
 def test_every_heavy_key_is_found_and_no_light_one(spark, source):
@@ -198,7 +200,7 @@ def test_risk_beats_the_payment_method_rate_without_seeing_new_labels(
     past, new = orders[~orders.new], orders[orders.new]
     rates = new.method.map(past.groupby("method").label.mean()).fillna(past.label.mean())
 
-    result = cancellations.cancellation_risk(spark, larger_sample, output=str(tmp_path / "out"))
+    result = cancellations.cancellation_risk(spark, larger_sample, target=str(tmp_path / "out"))
     scored = new.merge(result.toPandas(), "outer", on="order_id")
     assert (scored.cancelled == scored.label).all() and scored.risk.between(0, 1).all()
     learned = area_under_roc(scored.label.to_numpy(), scored.risk)

@@ -89,7 +89,10 @@ def csv_typed_employees(spark: SparkSession, source: str) -> DataFrame:
 def migration_audit(
     spark: SparkSession, source: str, export_name: str = "origin", moved_in_batch: int = 1
 ) -> DataFrame:
-    """Compare the dump of the old database with what the new one held after the move."""
+    """Compare the dump of the old database with what the new one held after the move.
+
+    Equal row counts can hide a lost and a gained row, so ids and contents are compared as well.
+    """
     feeds = Feeds(spark, source)
     dump = feeds.table("csv_records").where(F.col("export_name") == export_name)
     moved = F.col("batch_no") <= moved_in_batch

@@ -54,7 +54,10 @@ def forecast_orders(orders: DataFrame, first_day: date, days: int) -> DataFrame:
 def demand_forecast(
     spark: SparkSession, source: str, first_day: date = date(2026, 10, 3), days: int = 28
 ) -> DataFrame:
-    """Forecast every store's daily orders four weeks ahead and compare with what happened."""
+    """Forecast every store's daily orders four weeks ahead and compare with what happened.
+
+    Only orders before ``first_day`` are learned from. The baseline repeats the last known week.
+    """
     return forecast_orders(Feeds(spark, source).current(ORDERS), first_day, days)
 
 

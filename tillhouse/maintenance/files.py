@@ -26,7 +26,10 @@ def store_by_month(lines: DataFrame, folder: str) -> DataFrame:
 
 
 def layout_report(spark: SparkSession, source: str) -> DataFrame:
-    """Store the item feed by month of arrival and measure the data files of each month."""
+    """Store the item feed by month of arrival and measure the data files of each month.
+
+    Every small file costs each reader a request, so two or more call for a compaction.
+    """
     changes = Feeds(spark, source).changes(ORDER_ITEMS)
     by_month = changes.withColumn("arrival_month", month_text("arrived_at"))
     stored = write_partitioned(by_month, scratch_folder(spark, "item-changes"), "arrival_month")

@@ -122,7 +122,10 @@ def daily_catch_up(
     first_day: date = date(2026, 10, 1),
     last_day: date = date(2026, 10, 31),
 ) -> DataFrame:
-    """Catch up a span of daily refreshes and return each order version with the day it opened."""
+    """Catch up a span of daily refreshes and return each order version with the day it opened.
+
+    A single run after an outage would see only each order's last state and lose those between.
+    """
     dimension = Table(spark, scratch_folder(spark, "daily-orders"))
     catch_up_orders(Feeds(spark, source), dimension, first_day, last_day)
     return with_end_as_text(dimension.read()).select(

@@ -7,12 +7,22 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillhouse.entities import ENTITIES, FACT_DIMENSIONS, FACT_SOURCES, Entity
+from tillhouse.entities import (
+    ENTITIES,
+    FACT_DIMENSIONS,
+    FACT_SOURCES,
+    ORDER_ITEMS,
+    ORDERS,
+    SALES,
+    Entity,
+)
 from tillhouse.frames import labelled, union_all
-from tillhouse.functions.money import as_total
+from tillhouse.functions.money import as_total, total_or_zero
 from tillhouse.operators.changes import change_type, is_delete
+from tillhouse.operators.joins import lookup
 from tillhouse.operators.loads import Loads
 from tillhouse.operators.scd2 import is_open, until
+from tillhouse.operators.skew import with_hot_null
 from tillhouse.plans.replay import Replay
 from tillhouse.plans.state import WarehouseState
 from tillhouse.plans.warehouse import DIMENSIONS
@@ -50,7 +60,9 @@ def silver_drift(spark: SparkSession, source: str) -> DataFrame:
         .otherwise("stale")
     )
     return union_all(
-        drifted_rows(entity, loads).select(
+        silver_and_source(entity, loads, entity.columns)
+        .where(change_type().isNotNull())
+        .select(
             F.lit(entity.silver_name).alias("table_name"),
             F.col(entity.key).alias("row_id"),
             drift.alias("drift"),
@@ -61,14 +73,14 @@ def silver_drift(spark: SparkSession, source: str) -> DataFrame:
     )
 
 
-def drifted_rows(entity: Entity, loads: Loads) -> DataFrame:
-    """The ids whose silver row (``before``) is not their source row (``after``).
+def silver_and_source(entity: Entity, loads: Loads, columns: Sequence[str]) -> DataFrame:
+    """Each id with its silver row (``before``) and its source row (``after``), null if absent.
 
     Silver has an id's last loaded change and the source its last change, so both come from the
     same ordered rows, without a join.
     """
     by_run = Window.partitionBy(entity.key).orderBy("batch_no")
-    row = F.struct(*entity.columns)
+    row = F.struct(*columns)
     last_loaded = F.last(F.when(loads.is_taken(), row), ignorenulls=True)
     images = loads.winners.select(
         entity.key,
@@ -76,7 +88,43 @@ def drifted_rows(entity: Entity, loads: Loads) -> DataFrame:
         F.when(~is_delete(), row).alias("after"),
         F.lead("batch_no").over(by_run).isNull().alias("is_last"),
     )
-    return images.where(F.col("is_last") & change_type().isNotNull()).drop("is_last")
+    return images.where("is_last").drop("is_last")
+
+
+def revenue_bridge(spark: SparkSession, source: str) -> DataFrame:
+    """Account for every cent between the source's sales and the fact's, cause by cause.
+
+    The amounts of all steps before ``in_fact`` add up to its own. Null amounts count as 0.
+    """
+    replay = Replay.of(spark, source, SALES)
+    images = silver_and_source(ORDER_ITEMS, replay.loads[ORDER_ITEMS], ["order_id", "line_amount"])
+    items = lookup(
+        images.withColumn("order_id", F.col("before.order_id")),
+        replay.silver(ORDERS).select("order_id", F.lit(True).alias("has_order")),
+        "order_id",
+        spread_by="order_item_id",
+        hot=with_hot_null(replay.hot_keys(ORDER_ITEMS, "order_id"), images),
+    )
+    in_silver, at_source, in_fact = (F.isnotnull(name) for name in ("before", "after", "has_order"))
+    loaded, actual = (F.zeroifnull(f"{image}.line_amount") for image in ("before", "after"))
+    steps = {
+        "at_source": (at_source, actual),
+        "never_loaded": (at_source & ~in_silver, -actual),
+        "stale_amount": (at_source & in_silver & (loaded != actual), loaded - actual),
+        "deleted_at_source": (in_silver & ~at_source, loaded),
+        "without_order": (in_silver & ~in_fact, -loaded),
+        "in_fact": (in_fact, loaded),
+    }
+    totals = [
+        F.struct(
+            F.lit(number).alias("step_no"),
+            F.lit(name).alias("step"),
+            F.count_if(applies).alias("items"),
+            total_or_zero(F.when(applies, amount)).alias("amount"),
+        )
+        for number, (name, (applies, amount)) in enumerate(steps.items(), start=1)
+    ]
+    return items.select(F.inline(F.array(*totals)))
 
 
 def unknown_member_report(spark: SparkSession, source: str) -> DataFrame:

@@ -92,7 +92,10 @@ def check_unique(spark: SparkSession, source: str) -> DataFrame:
 
 
 def check_relationships(spark: SparkSession, source: str) -> DataFrame:
-    """The silver rows whose foreign key has no parent row in silver."""
+    """The silver rows whose foreign key has no parent row in silver.
+
+    A parent counts once it was loaded, even if the source has deleted it since. Null keys pass.
+    """
     return broken_references(Replay.of(spark, source, ENTITIES))
 
 
@@ -123,7 +126,10 @@ def check_wide_grain(spark: SparkSession, source: str) -> DataFrame:
 
 
 def check_order_totals(spark: SparkSession, source: str) -> DataFrame:
-    """The orders whose header total differs from the sum of their lines by a cent or more."""
+    """The orders whose header total differs from the sum of their lines by a cent or more.
+
+    An order without a total, or without any line amount, has nothing to compare and passes.
+    """
     return suite.unbalanced_orders(Replay.of(spark, source, SALES).lines())
 
 
@@ -136,7 +142,10 @@ def check_one_current(spark: SparkSession, source: str) -> DataFrame:
 
 
 def check_no_overlap(spark: SparkSession, source: str) -> DataFrame:
-    """The versions of the legacy history that end after the customer's next version starts."""
+    """The versions of the legacy history that end after the customer's next version starts.
+
+    A sale made during such an overlap would match both versions and be counted twice.
+    """
     history = Feeds(spark, source).table("legacy_customer_versions")
     bounds = history.select("version_id", "customer_id", "valid_from", "valid_to")
     return with_end_as_text(checks.overlapping_versions(bounds, "customer_id", "version_id"))

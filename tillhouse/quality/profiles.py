@@ -69,7 +69,10 @@ def profile_columns(tables: Mapping[Entity, DataFrame]) -> DataFrame:
 
 
 def column_profile(spark: SparkSession, source: str) -> DataFrame:
-    """Profile every source column of the six tables as they stand after all changes."""
+    """Profile every source column of the six tables as they stand after all changes.
+
+    It shows which columns can be relied on before a check or a report is built on them.
+    """
     feeds = Feeds(spark, source)
     return profile_columns({entity: feeds.current(entity) for entity in ENTITIES})
 

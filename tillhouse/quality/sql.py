@@ -8,6 +8,7 @@ from tillhouse.entities import (
     FACT_SOURCES,
     FOREIGN_KEYS,
     MASTER_DATA,
+    ORDER_ITEMS,
     ORDERS,
     TEXT,
     Entity,
@@ -309,3 +310,27 @@ CHECK_VALUE_RULES = query(
     ),
     _SILVER,
 )
+
+_BRIDGE_AMOUNTS = {
+    "at_source": "line_amount FROM current_order_items",
+    "never_loaded": """-line_amount
+        FROM current_order_items ANTI JOIN silver_order_items USING (order_item_id)""",
+    "stale_amount": """coalesce(s.line_amount, 0) - coalesce(c.line_amount, 0) AS gap
+        FROM current_order_items c JOIN silver_order_items s USING (order_item_id)
+        WHERE gap <> 0""",
+    "deleted_at_source": """line_amount
+        FROM silver_order_items ANTI JOIN current_order_items USING (order_item_id)""",
+    "without_order": "-line_amount FROM silver_order_items ANTI JOIN wide USING (order_item_id)",
+    "in_fact": "line_amount FROM wide WHERE order_item_id IS NOT NULL",
+}
+
+REVENUE_BRIDGE = query(
+    union(
+        f"""SELECT {number} AS step_no, '{step}' AS step, count(*) AS items,
+                coalesce(sum(amount), 0) AS amount
+            FROM (SELECT {amounts}) amounts(amount)"""
+        for number, (step, amounts) in enumerate(_BRIDGE_AMOUNTS.items(), start=1)
+    ),
+    current(ORDER_ITEMS),
+    WIDE,
+)
