@@ -17,7 +17,7 @@ from tillhouse.operators.intervals import count_valid_versions, overlap_join, po
 from tillhouse.operators.joins import attach_children, denormalize, lookup, with_strategy
 from tillhouse.operators.ordered import collapse_runs, with_next, with_running_total
 from tillhouse.operators.skew import find_hot_keys, find_hot_keys_of_each
-from tillhouse.session import BROADCAST_BYTES
+from tillhouse.session import BROADCAST_BYTES, HOT_KEY_ROWS
 
 DICE = random.Random(3)
 # (id, key, value). Key 1 and the null key are hot.
@@ -114,6 +114,18 @@ def test_a_broadcast_is_granted_only_within_its_size_limit(spark):
         plan("nested")
 
 
+def test_small_members_are_broadcast_unsalted_unless_a_merge_is_asked_for(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    session.conf.set(HOT_KEY_ROWS.name, 2)
+    rows, members = frame(session, SCHEMA, ROWS), frame(session, "key bigint, name string", MEMBERS)
+    sent = lookup(rows, members, "key", spread_by="id")
+    merged = lookup(rows, members, "key", spread_by="id", strategy="merge")
+    assert "BroadcastHashJoin" in plan_of(sent) and "explode" not in plan_of(sent)
+    assert "SortMergeJoin" in plan_of(merged) and "explode" in plan_of(merged)
+    assert bag(sent) == bag(merged)
+
+
 def test_next_value_and_running_total_cross_slice_borders(either):
     rows = frame(either, SCHEMA, ROWS)
     following, totals = [], []

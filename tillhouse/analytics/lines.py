@@ -17,7 +17,7 @@ from tillhouse.entities import CUSTOMERS, ORDER_ITEMS, ORDERS
 from tillhouse.frames import Names, names
 from tillhouse.functions.times import time_literal
 from tillhouse.operators.changes import current_rows
-from tillhouse.operators.joins import Strategy, attach_children, lookup, with_strategy
+from tillhouse.operators.joins import Strategy, attach_children, lookup
 from tillhouse.operators.skew import HotKeys
 from tillhouse.plans.models import LINE_KEY, SALES_INPUTS
 from tillhouse.session import materialize
@@ -56,8 +56,8 @@ def with_email(
     rows: DataFrame, customers: DataFrame, strategy: Strategy = "auto", hot: HotKeys | None = None
 ) -> DataFrame:
     """The orders or lines of known customers, with their email. ``strategy`` picks the join."""
-    emails = with_strategy(customers.select("customer_id", "email"), strategy)
-    return lookup(rows, emails, "customer_id", how="inner", spread_by="order_id", hot=hot)
+    key, emails = "customer_id", customers.select("customer_id", "email")
+    return lookup(rows, emails, key, how="inner", spread_by="order_id", hot=hot, strategy=strategy)
 
 
 def count_grain(lines: DataFrame) -> DataFrame:
@@ -98,9 +98,8 @@ def lines_of_few(feeds: Feeds, orders: DataFrame) -> DataFrame:
     """
 
     def changes_of(wanted: DataFrame, key: str) -> DataFrame:
-        changes, ids = feeds.changes(ORDER_ITEMS), with_strategy(wanted.select(key), "broadcast")
-        hot = feeds.hot_keys(ORDER_ITEMS, key)
-        return lookup(changes, ids, key, how="left_semi", spread_by="change_seq", hot=hot)
+        changes, hot = feeds.changes(ORDER_ITEMS), feeds.hot_keys(ORDER_ITEMS, key)
+        return lookup(changes, wanted, key, how="left_semi", spread_by="change_seq", hot=hot)
 
     orders = materialize(orders, "few-orders")
     item_ids = materialize(changes_of(orders, "order_id").select("order_item_id").distinct(), "ids")

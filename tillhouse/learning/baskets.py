@@ -28,8 +28,6 @@ def frequent_sets(
 
     Baskets are gathered only after the rare products are gone. At most the mean basket size over
     ``min_support`` products remain, which bounds even an order that holds the whole catalogue.
-    Each basket is mined as a sequence of one step, because PrefixSpan can stop at a set size and
-    FP-growth cannot: a few large, alike orders would make it list all their subsets.
     """
     contents = materialize(items.select("order_id", "product_id").dropna().distinct(), "baskets")
     basket_total = contents.select("order_id").distinct().count()
@@ -47,16 +45,8 @@ def frequent_sets(
     )
     remaining = baskets.count()
     if remaining >= needed:
-        miner = PrefixSpan(
-            # The miner rounds up, so half a basket less gives exactly the needed count.
-            minSupport=(needed - 0.5) / remaining,
-            maxPatternLength=max_size,
-            maxLocalProjDBSize=_MOST_PRODUCTS_PER_TASK,
-        )
-        mined = miner.findFrequentSequentialPatterns(baskets).select(
-            F.sort_array(F.flatten("sequence")).alias("products"), F.col("freq").alias("count")
-        )
-        sets = sets.unionByName(mined.where(F.size("products") > 1))
+        # The miner rounds up, so half a basket less gives exactly the needed count.
+        sets = sets.unionByName(_larger_sets(baskets, (needed - 0.5) / remaining, max_size))
     return sets.select(
         F.array_join(F.col("products").cast("array<string>"), ",").alias("product_ids"),
         F.size("products").alias("set_size"),
@@ -68,3 +58,20 @@ def frequent_sets(
 def frequent_product_sets(spark: SparkSession, source: str) -> DataFrame:
     """The sets of up to four products found in at least five orders and 0.1% of all."""
     return frequent_sets(Feeds(spark, source).current(ORDER_ITEMS))
+
+
+def _larger_sets(baskets: DataFrame, min_support: float, max_size: int) -> DataFrame:
+    """The frequent sets of two or more ``products``, with their ``count``.
+
+    Each basket is mined as a sequence of one step, because PrefixSpan can stop at a set size and
+    FP-growth cannot: a few large, alike orders would make it list all their subsets.
+    """
+    miner = PrefixSpan(
+        minSupport=min_support,
+        maxPatternLength=max_size,
+        maxLocalProjDBSize=_MOST_PRODUCTS_PER_TASK,
+    )
+    mined = miner.findFrequentSequentialPatterns(baskets).select(
+        F.sort_array(F.flatten("sequence")).alias("products"), F.col("freq").alias("count")
+    )
+    return mined.where(F.size("products") > 1)

@@ -58,8 +58,9 @@ def point_in_time_join(
     compared = lookup(
         marked.where(is_short), short, key, where=valid_at(F.col(at)), spread_by=spread_by, hot=hot
     )
-    found = _search_grid(marked.where(~is_short), long, key, at)
-    searched = lookup(marked.where(~is_short), found, [key, at], spread_by=spread_by)
+    rest = marked.where(~is_short)
+    found = _search_grid(rest, long, key, at)
+    searched = lookup(rest, found, [key, at], spread_by=spread_by, strategy="auto")
     return compared.unionByName(searched).drop("_levels", *bounds)
 
 

@@ -31,13 +31,18 @@ def lookup(
     how: Literal["left", "inner", "left_semi", "left_anti"] = "left",
     where: Column | None = None,
     hot: HotKeys | None = None,
+    strategy: Strategy = "broadcast",
 ) -> DataFrame:
     """Join many rows to the one or few members with their key; null keys match nothing.
 
-    ``where`` narrows the match. The rows of a hot key are salted into pieces, and only that key's
-    members are copied to each piece.
+    ``where`` narrows the match. Members read from small files are broadcast; pass the ``strategy``
+    ``auto`` if they can far outnumber the rows of those files. Otherwise the rows of a hot key are
+    salted into pieces, and only that key's members are copied to each piece.
     """
     key = names(key)
+    if strategy == "broadcast" and fits_broadcast(members):
+        return _join(rows, F.broadcast(members), key, how, where)
+    members = with_strategy(members, strategy)
     hot = find_hot_keys(rows, key) if hot is None else hot
     if not hot:
         return _join(rows, members, key, how, where)

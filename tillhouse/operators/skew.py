@@ -85,7 +85,7 @@ def find_hot_keys_of_each(rows: DataFrame, keys: Sequence[Names]) -> list[HotKey
 
     Fewer values than there are shuffle partitions can exceed a fair share, which bounds the answer.
     """
-    if fits_one_task(rows):
+    if not keys or fits_one_task(rows):
         return [HotKeys() for _ in keys]
     least_rows, partitions = HOT_KEY_ROWS.of(rows.sparkSession), shuffle_partitions(rows)
     rows_per_task = (input_bytes(rows) or 0) / _STORED_BYTES_PER_ROW / partitions

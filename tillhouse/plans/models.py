@@ -26,7 +26,7 @@ from tillhouse.functions.times import time_literal
 from tillhouse.operators.changes import latest_per_key
 from tillhouse.operators.intervals import point_in_time_join
 from tillhouse.operators.joins import attach_children, denormalize, fits_broadcast
-from tillhouse.operators.skew import HotKeys
+from tillhouse.operators.skew import HotKeys, hot_keys_by_column
 
 # What identifies a row of the wide table or the fact. An itemless order has a null item id.
 LINE_KEY = ("order_id", "order_item_id")
@@ -169,11 +169,16 @@ def effective_column(entity: Entity) -> str:
 def with_version_keys(
     lines: DataFrame,
     dimensions: Mapping[Entity, DataFrame],
-    hot: Mapping[str, HotKeys],
-    most_versions: int | None = None,
+    most_versions: int,
+    stored: DataFrame,
 ) -> DataFrame:
-    """Add each dimension's surrogate key as of ``order_timestamp``, null where none was valid."""
-    keyed = lines
+    """Add each dimension's surrogate key as of ``order_timestamp``, null where none was valid.
+
+    Hot members of large dimensions are looked for in the ``stored`` rows that the lines come from.
+    The orders alone would not do, as a customer with few but huge orders is hot among lines only.
+    """
+    large = [entity.key for entity, versions in dimensions.items() if not fits_broadcast(versions)]
+    keyed, hot = lines, hot_keys_by_column(stored, large)
     for entity, versions in dimensions.items():
         keyed = point_in_time_join(
             keyed,
@@ -182,7 +187,7 @@ def with_version_keys(
             "order_timestamp",
             [entity.surrogate_key],
             spread_by=[name for name in LINE_KEY if name in lines.columns],
-            hot=hot[entity.key],
+            hot=hot.get(entity.key, HotKeys()),
             most_versions=most_versions,
         )
     return keyed

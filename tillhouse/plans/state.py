@@ -25,7 +25,7 @@ from tillhouse.entities import (
 )
 from tillhouse.operators.intervals import point_in_time_join
 from tillhouse.operators.joins import attach_children
-from tillhouse.operators.skew import HotKeys, find_hot_keys, hot_keys_by_column, with_hot_null
+from tillhouse.operators.skew import HotKeys, find_hot_keys, with_hot_null
 from tillhouse.plans.models import LINE_KEY, SALES_INPUTS, fact_inputs, with_version_keys
 from tillhouse.plans.warehouse import Warehouse
 
@@ -128,10 +128,8 @@ class StoredState(WarehouseState):
 
     def keyed_wide(self) -> DataFrame:
         """What the fact needs of the wide table, with the keys that the dimensions give it."""
-        lines = fact_inputs(self.wide())
-        # A customer with few but huge orders is hot among the lines only.
-        hot = hot_keys_by_column(lines, [entity.key for entity in FACT_DIMENSIONS])
-        return with_version_keys(lines, self.fact_dimensions(), hot, self.most_versions())
+        wide, dimensions = self.wide(), self.fact_dimensions()
+        return with_version_keys(fact_inputs(wide), dimensions, self.most_versions(), wide)
 
 
 def last_complete_state(warehouse: Warehouse) -> StoredState:

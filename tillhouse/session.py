@@ -35,7 +35,7 @@ HOT_KEY_ROWS = Setting("spark.tillhouse.hotKeyRows", 100_000)
 # A table up to this size is rewritten whole by a merge; a larger one only where it changes.
 FULL_REWRITE_BYTES = Setting("spark.tillhouse.fullRewriteBytes", 1024 * 1024 * 1024)
 # The library asks for a table to be broadcast only up to this size on disk.
-BROADCAST_BYTES = Setting("spark.tillhouse.broadcastBytes", 16 * 1024 * 1024)
+BROADCAST_BYTES = Setting("spark.tillhouse.broadcastBytes", 10 * 1024 * 1024)
 # A key with more versions than this is looked up through a time grid instead of one by one.
 SHORT_HISTORY_VERSIONS = Setting("spark.tillhouse.shortHistoryVersions", 256)
 

@@ -9,7 +9,6 @@ from pyspark.sql import DataFrame, SparkSession
 from tillhouse.entities import CUSTOMERS, ORDERS, STORES
 from tillhouse.functions.keys import or_unknown
 from tillhouse.operators.changes import is_delete
-from tillhouse.operators.skew import hot_keys_by_column
 from tillhouse.plans import models
 from tillhouse.plans.backfill import store_replay
 from tillhouse.plans.replay import Replay
@@ -55,8 +54,7 @@ def key_order_changes(
     journal.catch_up()
     for start in journal.pending(keyed_changes):
         rows = journal.around(start)["orders"]
-        hot = hot_keys_by_column(rows, [entity.key for entity in _LOOKED_UP])
-        keyed = models.with_version_keys(new_changes(rows), dimensions, hot, state.most_versions())
+        keyed = models.with_version_keys(new_changes(rows), dimensions, state.most_versions(), rows)
         keyed_changes.append(keyed.select(*_KEYED_COLUMNS, *keys), start)
     return keyed_changes.read()
 
