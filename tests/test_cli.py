@@ -98,9 +98,11 @@ def test_a_backfill_without_gates_reaches_the_fact_but_still_reports(spark, sour
     assert Warehouse(spark, str(tmp_path)).fact.read().count() == 2
 
 
-def test_a_rebuild_needs_its_delivery_named(source, tmp_path):
-    with pytest.raises(SystemExit, match="--batch"):
+def test_a_rebuild_needs_its_delivery_named(source, tmp_path, capsys):
+    with pytest.raises(SystemExit) as stopped:
         run("refresh", source, tmp_path, "--rebuild")
+    assert stopped.value.code == 2
+    assert "--rebuild needs --batch" in capsys.readouterr().err
 
 
 def test_a_job_that_cannot_finish_has_its_own_exit_code(spark, source, tmp_path, caplog):

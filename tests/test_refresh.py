@@ -12,7 +12,15 @@ import pytest
 from tests.made_up import Shop
 from tests.support import at, bag, plan_of, sql_differences
 from tillhouse.analytics import lines
-from tillhouse.entities import CUSTOMERS, ENTITIES, ORDER_ITEMS, ORDERS, SALES
+from tillhouse.entities import (
+    CUSTOMERS,
+    ENTITIES,
+    FACT_DIMENSIONS,
+    FACT_SOURCES,
+    ORDER_ITEMS,
+    ORDERS,
+    SALES,
+)
 from tillhouse.functions.keys import UNKNOWN
 from tillhouse.functions.times import OPEN_END
 from tillhouse.history.versions import publish_changes
@@ -26,7 +34,7 @@ from tillhouse.plans.builds import silver_runs
 from tillhouse.plans.fact_updates import update_fact
 from tillhouse.plans.operations import RunStopped, gated_refresh, refresh_fact, stop_once_before
 from tillhouse.plans.refresh import STAGES, pending_runs, refresh, with_retries
-from tillhouse.plans.run import Run
+from tillhouse.plans.run import Run, each
 from tillhouse.plans.warehouse import DIMENSIONS, Warehouse
 from tillhouse.quality.quarantine import sort_orders
 from tillhouse.sources.feeds import Feeds
@@ -199,6 +207,24 @@ def test_a_merged_fact_equals_a_rebuilt_one_after_missed_runs(spark, hostile, tm
     assert bag(merging.fact.read(), *models.FACT_COLUMNS) == bag(runs[-1].warehouse.fact.read())
 
 
+def test_a_merged_fact_drops_what_an_unfinished_rebuild_removed(spark, tmp_path):
+    shop = Shop()
+    shop.members(1, 1, "01-10")
+    for order_id, batch_no in {1: 1, 2: 1, 3: 3}.items():
+        shop.sale(batch_no, order_id, f"02-0{order_id}")
+    for entity in SALES:
+        shop.change(entity, 2, 2, None, op="D")
+    feeds = Feeds(spark, shop.write(tmp_path / "feeds"))
+    first, second, third = pending_runs(feeds, Warehouse(spark, f"{tmp_path}/dw"))
+    for run in (first, replace(second, rebuild=True), third):
+        for step in (Run.ingest, Run.load_silver):
+            each(step, FACT_SOURCES)(run)
+        if not run.rebuild:
+            each(Run.merge_dimension, FACT_DIMENSIONS)(run)
+            update_fact(run)
+    assert bag(third.fact(), "order_id") == bag([(1,), (3,)])
+
+
 def test_a_rebuild_hides_a_change_from_the_dimension(spark, tmp_path):
     shop = Shop()
     shop.change(CUSTOMERS, 1, 1, "01-10", city="Oldtown")

@@ -110,7 +110,7 @@ def _capture(args: argparse.Namespace) -> None:
 def _refresh(args: argparse.Namespace) -> bool:
     """Bring a warehouse up to date with the feeds, one run per delivery."""
     if args.rebuild and args.batch is None:
-        raise SystemExit("--rebuild needs --batch")
+        args.usage_error("--rebuild needs --batch")
     feeds, warehouse = Feeds(_spark(), args.source), Warehouse(_spark(), args.warehouse)
     if args.batch is None:
         due = pending_runs(feeds, warehouse)
@@ -246,7 +246,7 @@ def _parser() -> argparse.ArgumentParser:
         name: str, run: Command, *folders: str, one_of: Iterable[str] = ()
     ) -> argparse.ArgumentParser:
         command = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
-        command.set_defaults(run=run)
+        command.set_defaults(run=run, usage_error=command.error)
         if one_of:
             command.add_argument("name", choices=one_of)
         for folder in folders:
