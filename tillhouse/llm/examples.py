@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from random import Random
 from typing import NamedTuple
 
 import numpy as np
@@ -27,23 +28,30 @@ class Example(NamedTuple):
 class SampleLimit:
     """The most that a classifier is fitted on, whatever the size of the corpus."""
 
-    texts: int = 8_000
+    texts: int = 6_000
     total_bytes: int = 32 << 20
 
 
-def draw_examples(labelled: DataFrame, limit: SampleLimit) -> list[Example]:
-    """Draw distinct examples from the non-null string columns ``text`` and ``label``.
+def draw_examples(
+    texts: DataFrame, limit: SampleLimit, labels: DataFrame | None = None
+) -> list[Example]:
+    """Draw distinct examples, in random order, from the rows with a ``text`` and a ``label``.
 
-    Labels get equal shares of the sample as far as their texts last, and copies of a text count
-    once. A hash of the example decides, so the order and partitioning of the rows do not matter.
+    Both are strings. The label may come from a table of ``labels`` instead, joined on ``id`` without
+    moving any text. Labels get equal shares of the sample as far as their texts last. A hash of the
+    text decides, so copies, order and partitioning of the rows make no difference.
     """
-    tagged = labelled.select("text", "label", F.xxhash64("text", "label").alias("tag"))
-    narrow = tagged.select("label", "tag", F.octet_length("text").alias("bytes"))
-    tags = _choose_tags(materialize(narrow.distinct(), "examples"), limit)
-    chosen = small_table(labelled.sparkSession, [(tag,) for tag in tags], "tag long")
-    drawn = tagged.join(F.broadcast(chosen), "tag", "left_semi").dropDuplicates(["tag"])
-    rows = drawn.select("tag", F.make_valid_utf8("text"), "label").collect()
-    return [Example(text, label) for _, text, label in sorted(rows)]
+    tagged = texts.where(F.col("text").isNotNull()).withColumn("tag", F.xxhash64("text"))
+    narrow = tagged.withColumn("bytes", F.octet_length("text")).drop("text")
+    labelled = narrow if labels is None else narrow.join(labels.distinct(), "id")
+    candidates = labelled.select("tag", "label", "bytes").dropna().distinct()
+    chosen = _choose(materialize(candidates, "examples"), limit)
+
+    tags = small_table(texts.sparkSession, [(tag,) for tag, _ in chosen], "tag long")
+    drawn = tagged.join(F.broadcast(tags), "tag", "left_semi").dropDuplicates(["tag"])
+    text_of = dict(drawn.select("tag", F.make_valid_utf8("text")).collect())
+    Random(0).shuffle(chosen)
+    return [Example(text_of[tag], label) for tag, label in chosen]
 
 
 def softmax(logits: np.ndarray) -> np.ndarray:
@@ -52,15 +60,15 @@ def softmax(logits: np.ndarray) -> np.ndarray:
     return odds / odds.sum(axis=-1, keepdims=True)
 
 
-def _choose_tags(candidates: DataFrame, limit: SampleLimit) -> list[int]:
+def _choose(candidates: DataFrame, limit: SampleLimit) -> list[tuple[int, str]]:
     sizes = dict(candidates.groupBy("label").count().limit(MAX_LABELS + 1).collect())
     if len(sizes) > MAX_LABELS:
         raise ValueError(f"a classifier takes at most {MAX_LABELS} different labels")
     # About the rank that an example has within its label, in the order of their hashes.
     turn = (F.col("tag") / 2.0**64 + 0.5) * constant(sizes, "map<string,long>")[F.col("label")]
-    tags, room = [], limit.total_bytes
-    for row in candidates.orderBy(turn, "tag").limit(limit.texts).collect():
-        if row["bytes"] <= room:
-            tags.append(row["tag"])
-            room -= row["bytes"]
-    return tags
+    chosen, room = [], limit.total_bytes
+    for tag, label, size in candidates.orderBy(turn, "tag", "label").limit(limit.texts).collect():
+        if size <= room:
+            chosen.append((tag, label))
+            room -= size
+    return chosen

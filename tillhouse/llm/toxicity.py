@@ -3,8 +3,8 @@
 A text is the bag of its words' character n-grams, so a misspelt insult shares most of its vectors
 with the word it stands for (Bojanowski et al., TACL 2017; Joulin et al., EACL 2017). Embeddings and
 output layer are trained together on a bounded sample. Abuse is a few words in a long text, and
-would drown in the noise of all the others. So only subwords whose use differs between the classes
-get a vector of their own; the rest count as zero in the average.
+would drown in the noise of all the others. So only subwords that toxic texts clearly favour get a
+vector of their own; the rest count as zero in the average.
 """
 
 from __future__ import annotations
@@ -19,7 +19,7 @@ from tillhouse.llm.batches import map_texts
 from tillhouse.llm.examples import SampleLimit, draw_examples, softmax
 from tillhouse.llm.ngrams import Ngrams
 
-SUBWORDS = Ngrams(shortest=3, longest=6, bits=21, within_words=True)
+SUBWORDS = Ngrams(shortest=3, longest=5, bits=20, within_words=True)
 THRESHOLD = 0.5
 
 # A text's rows in the embedding table, and the share of its subwords that each has.
@@ -32,12 +32,14 @@ class Training:
 
     dimensions: int = 8
     max_subwords: int = 20_000
-    # The G statistic that earns a subword a vector. Chance reaches 10.8 once in a thousand times.
+    # To earn a vector, a subword must be so many times likelier in a toxic text than in another,
+    # with such a G statistic. Chance reaches 10.8 once in a thousand times.
+    min_lift: float = 3.0
     min_evidence: float = 10.8
     steps: int = 600
     batch_size: int = 64
     learning_rate: float = 0.1
-    weight_decay: float = 1e-6
+    weight_decay: float = 1e-7
     seed: int = 0
 
 
@@ -63,19 +65,22 @@ class ToxicityModel:
 
 def fit_toxicity_model(
     docs: DataFrame,
+    labels: DataFrame,
+    doc_id: str = "doc_id",
     text: str = "text",
     toxic: str = "toxic",
     *,
     limit: SampleLimit = SampleLimit(),
     training: Training = Training(),
 ) -> ToxicityModel:
-    """Learn from the rows with a text and a label, which is 0 or false for a harmless text.
+    """Learn from the texts whose id has a label, which is 0 or false for a harmless text.
 
+    Null ids, texts and labels take no part, and a repeated example counts once.
     A model that has seen no toxic text, or no text at all, scores everything below one half.
     """
-    label = F.col(toxic).cast("boolean").cast("string")
-    labelled = docs.select(F.col(text).cast("string").alias("text"), label.alias("label")).dropna()
-    examples = draw_examples(labelled, limit)
+    texts = docs.select(doc_id, F.col(text).cast("string")).toDF("id", "text")
+    marks = labels.select(doc_id, F.col(toxic).cast("boolean").cast("string")).toDF("id", "label")
+    examples = draw_examples(texts, limit, marks)
     classes = np.array([example.label == "true" for example in examples], int)
     return train([example.text for example in examples], classes, training)
 
@@ -95,7 +100,7 @@ def train(texts: list[str], classes: np.ndarray, training: Training) -> Toxicity
     prior = np.bincount(classes, minlength=2) + [2, 1]
     model = ToxicityModel(
         row_of,
-        embeddings=np.zeros((row_of.max() + 1, training.dimensions)),
+        embeddings=np.zeros((int(row_of.max()) + 1, training.dimensions)),
         output=random.normal(size=(training.dimensions, 2)),
         bias=np.log(prior / prior.sum()),
     )
@@ -122,7 +127,7 @@ def _bag(text: str, row_of: np.ndarray) -> Bag:
 def _number_telling_subwords(
     texts: list[str], classes: np.ndarray, training: Training
 ) -> np.ndarray:
-    """Number from 1 the buckets that occur in a clearly different share of each class's texts."""
+    """Number from 1 the buckets that a clearly larger share of the toxic texts holds."""
     holders = np.zeros((2, SUBWORDS.buckets), np.int32)
     for text, label in zip(texts, classes, strict=True):
         holders[label][SUBWORDS.count(text)[0]] += 1
@@ -133,9 +138,10 @@ def _number_telling_subwords(
         expected = observed.sum(axis=0) * sizes / max(len(texts), 1)
         surprise = np.divide(observed, expected, out=np.ones_like(expected), where=observed > 0)
         evidence += 2 * (observed * np.log(surprise)).sum(axis=0)
+    evidence[holders[1, seen] * sizes[0] < training.min_lift * holders[0, seen] * sizes[1]] = 0
     best = np.argsort(-evidence, kind="stable")[: training.max_subwords]
     telling = seen[best[evidence[best] >= training.min_evidence]]
-    row_of = np.zeros(SUBWORDS.buckets, np.int32)
+    row_of = np.zeros(SUBWORDS.buckets, np.min_scalar_type(len(telling)))
     row_of[telling] = np.arange(1, len(telling) + 1)
     return row_of
 
