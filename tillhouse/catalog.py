@@ -5,12 +5,12 @@ from __future__ import annotations
 import importlib
 import inspect
 import pkgutil
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from types import ModuleType
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 
-import tillhouse
 from tillhouse.analytics import customers, lines, sketches, star, stores
 from tillhouse.entities import CUSTOMERS, ORDERS, PRODUCTS, SALES, STORES
 from tillhouse.history import timelines
@@ -26,6 +26,9 @@ from tillhouse.streaming.triggered import Job
 # A query takes the session and a folder of feeds.
 Query = Callable[[SparkSession, str], DataFrame]
 
+# The packages that hold queries.
+_AREAS = "analytics history ingest learning maintenance plans quality streaming".split()
+
 # Reports read a stored warehouse, so they show what it has loaded and never touch the feeds.
 REPORTS: dict[str, Callable[[StoredState], DataFrame]] = {
     "census": lambda state: operations.census(state.warehouse, [state.batch_no]),
@@ -76,15 +79,22 @@ SCORERS: dict[str, Callable[[Feeds, PipelineModel], DataFrame]] = {
 
 
 def find_queries() -> dict[str, Query]:
-    """Every public function of the library that needs just ``(spark, source)``, by name."""
+    """Every public warehouse function that needs just ``(spark, source)``, by name."""
     found = {}
-    for entry in pkgutil.walk_packages(tillhouse.__path__, "tillhouse."):
-        for name, member in vars(importlib.import_module(entry.name)).items():
-            if inspect.isfunction(member) and member.__module__ == entry.name and _is_query(member):
+    for module in _warehouse_modules():
+        for name, member in inspect.getmembers(module, inspect.isfunction):
+            if member.__module__ == module.__name__ and _is_query(member):
                 found[name] = member
     return found
 
 
+def _warehouse_modules() -> Iterator[ModuleType]:
+    for area in _AREAS:
+        package = importlib.import_module(f"tillhouse.{area}")
+        for entry in pkgutil.iter_modules(package.__path__, f"{package.__name__}."):
+            yield importlib.import_module(entry.name)
+
+
 def _is_query(function: Callable) -> bool:
     parameters = inspect.signature(function).parameters.values()
     required = [parameter.name for parameter in parameters if parameter.default is parameter.empty]
