@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.llm import made_up
-from tests.support import bag, frame
+from tests.support import bag, frame, sample_folder
 from tillhouse.llm import language, ngrams, queries, toxicity
 from tillhouse.llm.examples import SampleLimit, draw_examples
 
@@ -76,8 +76,8 @@ def test_the_temperature_follows_the_noise_and_the_penalty_zeroes_weights(spark)
     assert 480 <= german.count() <= 500
 
 
-def test_toxicity_of_held_out_documents(spark, larger_sample):
-    folder = larger_sample.replace("sf0.01", "sf0.1")
+def test_toxicity_of_held_out_documents(spark):
+    folder = sample_folder("sf0.1")
     truth = queries.read_table(spark, folder, "labels")
     found = queries.toxicity_scores(spark, folder).where("held_out").join(truth, "doc_id")
     flagged = dict(found.groupBy("toxic").avg("predicted").collect())

@@ -70,7 +70,7 @@ def test_only_verified_frequent_digests_are_broadcast(spark):
 
 @pytest.mark.parametrize("drop", [exact_copies.drop_exact_copies, simhash.drop_near_copies])
 def test_exactly_one_row_of_each_group_stays_whatever_the_ids(spark, drop):
-    rows = [(1, "same"), (1, "same"), (None, "same"), (1, "another"), (None, "lone"), (None, "lone")]
+    rows = [(1, "same"), (1, "same"), (None, "same"), (1, "another"), *[(None, "lone")] * 2]
     kept = drop(frame(spark, DOCS, [*rows, (7, None), (8, "")]))
     assert bag(kept) == bag([(1, "same"), (1, "another"), (None, "lone"), (7, None)])
 

@@ -74,7 +74,8 @@ def test_no_range_is_left_overfull_even_by_one_repeated_row(large):
 
 def test_written_shards_hold_every_row_unchanged(spark, tmp_path):
     rows = [(n, f"key {n}", "own") for n in range(200)]
-    records, folder = frame(spark, "doc_id long, name string, shard string", rows), f"{tmp_path}/out"
+    records = frame(spark, "doc_id long, name string, shard string", rows)
+    folder = f"{tmp_path}/out"
     sharding.write_shards(records, folder, 3, key="name", size=F.lit(1))
     written = spark.read.parquet(folder)
     assert bag(written, *records.columns) == bag(rows)

@@ -23,7 +23,8 @@ def true_neighbours(vectors: dict[int, list[float]], every: int, k: int) -> list
 
 
 def recall(found, truth) -> float:
-    return len({(hit[0], hit[2]) for hit in found} & {(hit[0], hit[2]) for hit in truth}) / len(truth)
+    wanted = {(hit[0], hit[2]) for hit in truth}
+    return len({(hit[0], hit[2]) for hit in found} & wanted) / len(wanted)
 
 
 def test_recall_and_scores_on_the_sample(spark, larger_sample):
@@ -40,7 +41,8 @@ def test_recall_and_scores_on_the_sample(spark, larger_sample):
 def test_clustered_vectors_of_any_length_with_a_third_equal(spark):
     random = np.random.default_rng(1)
     points = random.normal(size=(30, 12))[random.integers(30, size=3000)]
-    points = (points + random.normal(scale=0.3, size=points.shape)) * random.uniform(1, 2, (3000, 1))
+    points += random.normal(scale=0.3, size=points.shape)
+    points *= random.uniform(1, 2, (3000, 1))
     points[::3] = points[0]
     given = dict(enumerate(points.tolist()))
     vectors = neighbours.usable_vectors(frame(spark, VECTORS, given.items()))
@@ -65,7 +67,8 @@ def test_unusable_vectors_take_no_part_and_ties_go_to_the_smaller_id(spark, brok
 def test_all_candidates_are_returned_if_there_are_too_few(spark, count):
     given = dict(enumerate(np.random.default_rng(2).normal(size=(count, 3)).tolist()))
     vectors = neighbours.usable_vectors(frame(spark, VECTORS, given.items()))
-    found = neighbours.search(neighbours.build_index(vectors), vectors.where("id % 9 = 0"), 100, 1.0)
+    index = neighbours.build_index(vectors)
+    found = neighbours.search(index, vectors.where("id % 9 = 0"), 100, 1.0)
     assert bag(found) == bag(true_neighbours(given, 9, 100))
 
 

@@ -41,7 +41,9 @@ def test_an_empty_corpus_gives_no_sequences(spark, no_rows):
     assert corpus_pipeline.run(spark, no_rows).collect() == []
 
 
-@pytest.mark.parametrize("stage", [corpus_pipeline.remove_toxic, corpus_pipeline.remove_unidentified])
+@pytest.mark.parametrize(
+    "stage", [corpus_pipeline.remove_toxic, corpus_pipeline.remove_unidentified]
+)
 def test_a_filter_with_nothing_to_learn_from_keeps_the_prose(spark, tmp_path, stage):
     folder = made_up.write_corpus(tmp_path, documents=[(1, "some words"), (2, "other words")])
     assert stage(spark, read_table(spark, folder, "documents"), folder).count() == 2

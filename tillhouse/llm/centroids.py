@@ -74,7 +74,7 @@ def nearest_centroids(
 
 
 def _bisect(points: np.ndarray, clusters: int, random: np.random.Generator) -> list[np.ndarray]:
-    """Split by two-means into parts of prescribed size, and those again, down to single clusters."""
+    """Split by two-means into parts of prescribed size, and so on down to single clusters."""
     if clusters == 1:
         mean = points.mean(axis=0)
         length = np.linalg.norm(mean)

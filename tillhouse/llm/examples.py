@@ -37,9 +37,9 @@ def draw_examples(
 ) -> list[Example]:
     """Draw distinct examples, in random order, from the rows with a ``text`` and a ``label``.
 
-    Both are strings. The label may come from a table of ``labels`` instead, joined on ``id`` without
-    moving any text. Labels get equal shares of the sample as far as their texts last. A hash of the
-    text decides, so copies, order and partitioning of the rows make no difference.
+    Both are strings. The label may come from a table of ``labels`` instead, joined on ``id``
+    without moving any text. Labels get equal shares of the sample as far as their texts last. A
+    hash of the text decides, so copies, order and partitioning of the rows make no difference.
     """
     tagged = texts.where(F.col("text").isNotNull()).withColumn("tag", F.xxhash64("text"))
     narrow = tagged.withColumn("bytes", F.octet_length("text")).drop("text")

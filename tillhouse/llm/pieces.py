@@ -14,7 +14,6 @@ from array import array
 from collections import deque
 from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
-from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -35,6 +34,9 @@ _REMEMBERED_BYTES = 48
 _WORD_WITH_ITS_SPACES = re.compile(rb" *[^ ]+| +")
 _TEXTS_AT_ONCE = 256
 
+# A piece that ends in a state: its length, score and id, and the link to the next shorter one.
+_Output = tuple[int, float, int, "_Output | None"]
+
 
 @dataclass(frozen=True)
 class Vocabulary:
@@ -118,15 +120,6 @@ def decode(ids: Column | str, vocabulary: Vocabulary) -> Column:
     return F.make_valid_utf8(utf8.cast("string"))
 
 
-class _Output(NamedTuple):
-    """A piece that ends in a state, linked to the next shorter one that does."""
-
-    length: int
-    score: float
-    piece_id: int
-    shorter: _Output | None
-
-
 class PieceAutomaton:
     """A trie of the pieces with failure and output links. State 0 is its root."""
 
@@ -144,18 +137,19 @@ class PieceAutomaton:
             self.output[state] = self.output[self.failure[state]]
             if state in ends:
                 piece_id, score = vocabulary.pieces[ends[state]]
-                self.output[state] = _Output(len(ends[state]), score, piece_id, self.output[state])
+                self.output[state] = len(ends[state]), score, piece_id, self.output[state]
             for character, child in self.children[state].items():
                 self.failure[child] = self._step(self.failure[state], character)
                 waiting.append(child)
 
     def segment(self, text: str) -> list[int]:
         """The ids of the best-scoring way to spell the text."""
+        children, output = self.children, self.output
         best, last_pieces, state = [0.0], [None], 0
         for character in text:
-            state = self._step(state, character)
+            state = children[state].get(character) or self._step(self.failure[state], character)
             top, choice = best[-1] + self.fallback_score, None
-            piece = self.output[state]
+            piece = output[state]
             while piece:
                 length, score, _, shorter = piece
                 score += best[-length]
@@ -183,8 +177,9 @@ class PieceAutomaton:
         ids, end = [], len(text)
         while end:
             if piece := last_pieces[end]:
-                ids.append(piece.piece_id)
-                end -= piece.length
+                length, _, piece_id, _ = piece
+                ids.append(piece_id)
+                end -= length
             else:
                 end -= 1
                 ids += [self.byte_ids[byte] for byte in reversed(text[end].encode())]

@@ -53,7 +53,8 @@ WITH digests AS (
     FROM documents
 ), grouped AS (
     SELECT doc_id, text_sha256, count(*) OVER (PARTITION BY text_sha256) AS group_size,
-           first(doc_id) OVER (PARTITION BY text_sha256 ORDER BY code_points DESC, doc_id) AS keep_id
+           first(doc_id) OVER (PARTITION BY text_sha256 ORDER BY code_points DESC, doc_id)
+               AS keep_id
     FROM digests
 )
 SELECT doc_id, keep_id, group_size, doc_id = keep_id AS kept, text_sha256 FROM grouped

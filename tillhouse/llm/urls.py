@@ -73,9 +73,9 @@ def judge_urls(
     address is blocked if its ``block_score``, the model's probability, is above one half.
     ``host_words`` and ``path_words`` are its names as split by the word counts in ``unigrams``.
 
-    An address without words, such as a null or malformed one, scores the model's prior. With nothing
-    to learn from, all score one half. Repeated rows and rows without an id are judged like all
-    others. Other columns are ignored, and no rows give no rows.
+    An address without words, such as a null or malformed one, scores the model's prior. With
+    nothing to learn from, all score one half. Repeated rows and rows without an id are judged like
+    all others. Other columns are ignored, and no rows give no rows.
     """
     host, path = host_and_path(url)
     parsed = pages.select(F.col(page_id).alias("id"), host.alias("host"), path.alias("path"))
