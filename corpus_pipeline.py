@@ -71,7 +71,7 @@ def run(spark: SparkSession, sf_dir: str, target: str | None = None) -> DataFram
     """Take the folder's ``documents`` through all stages and return the packing.
 
     Each stage's result is stored as a Parquet table in ``target``, by default a new scratch folder,
-    and read again by the next. A second start in one ``target`` resumes after the last stored stage.
+    and read again by the next. A second start in one ``target`` skips the stages stored there.
     """
     target = target or scratch_folder(spark, "corpus")
     docs = read_table(spark, sf_dir, "documents")
