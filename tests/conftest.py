@@ -2,16 +2,14 @@
 
 from __future__ import annotations
 
-import os
-from pathlib import Path
-
 import pytest
 
 from tests import made_up
+from tests.support import sample_folder
 from tillhouse.session import (
     BROADCAST_BYTES,
-    FULL_REWRITE_BYTES,
     HOT_KEY_ROWS,
+    IDS_PER_RANGE,
     SHORT_HISTORY_VERSIONS,
     build_session,
 )
@@ -41,7 +39,7 @@ def large(spark):
     """A session that treats a handful of rows as huge, and so takes the plans of a cluster."""
     session = spark.newSession()
     session.conf.set(HOT_KEY_ROWS.name, 2)
-    session.conf.set(FULL_REWRITE_BYTES.name, 0)
+    session.conf.set(IDS_PER_RANGE.name, 12)
     session.conf.set(BROADCAST_BYTES.name, 0)
     session.conf.set(SHORT_HISTORY_VERSIONS.name, 12)
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
@@ -57,13 +55,13 @@ def either(request):
 @pytest.fixture(scope="session")
 def sample() -> str:
     """The smallest of the sample data sets."""
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.001"))
+    return sample_folder("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def larger_sample() -> str:
     """A sample with enough rows to learn and estimate from."""
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.01"))
+    return sample_folder("sf0.01")
 
 
 @pytest.fixture(scope="session")

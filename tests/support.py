@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 import re
 from collections import Counter
 from collections.abc import Callable, Iterable
@@ -9,6 +10,7 @@ from datetime import datetime
 from pathlib import Path
 
 import duckdb
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.frames import small_table
@@ -17,6 +19,13 @@ from tillhouse.session import materialize
 QUERY_GUIDE = Path(__file__).parents[1] / "docs" / "queries.md"
 
 
+def sample_folder(name: str) -> str:
+    """Where one of the sample data sets lies."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", False)
+    return str(Path(os.environ["TEST_DATA_DIR"], name))
+
+
 def at(text: str) -> datetime:
     """A time in 2026 from its month on, such as ``01-31`` or ``01-31 12:30``."""
     return datetime.fromisoformat(f"2026-{text}")

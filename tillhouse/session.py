@@ -21,7 +21,7 @@ MAX_CONCURRENT_JOBS = 8
 
 @dataclass(frozen=True)
 class Setting:
-    """A size that picks between two plans with equal results. Set it like any Spark setting."""
+    """A size that shapes plans and files, but no result. Set it like any Spark setting."""
 
     name: str
     default: int
@@ -32,8 +32,8 @@ class Setting:
 
 # A key value with fewer rows than this is never split over several tasks.
 HOT_KEY_ROWS = Setting("spark.tillhouse.hotKeyRows", 100_000)
-# A table up to this size is rewritten whole by a merge; a larger one only where it changes.
-FULL_REWRITE_BYTES = Setting("spark.tillhouse.fullRewriteBytes", 1024 * 1024 * 1024)
+# So many consecutive ids share a partition of a merged table. A table keeps its first choice.
+IDS_PER_RANGE = Setting("spark.tillhouse.idsPerRange", 1 << 24)
 # The library asks for a table to be broadcast only up to this size on disk.
 BROADCAST_BYTES = Setting("spark.tillhouse.broadcastBytes", 10 * 1024 * 1024)
 # A key with more versions than this is looked up through a time grid instead of one by one.

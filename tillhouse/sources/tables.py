@@ -1,8 +1,8 @@
 """Parquet tables that are safe to read while a job changes them.
 
 Spark cannot overwrite a Parquet folder that it is reading, and a failed overwrite would leave
-half a table. So each write goes to a new folder, and a small note published afterwards names
-the data of that version. Nothing is ever deleted, which keeps earlier versions readable;
+half a table. So each write goes to a new folder, and a small marker published afterwards names
+the folders of that version. Nothing is ever deleted, which keeps earlier versions readable;
 :meth:`Table.expired` tells the owner what can go.
 """
 
@@ -11,22 +11,38 @@ from __future__ import annotations
 import json
 import re
 import uuid
-from collections.abc import Callable, Iterable, Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import IntegralType, StructType
 
-from tillhouse.frames import Names, join_null_safe, names, small_table
-from tillhouse.session import FULL_REWRITE_BYTES, materialize
+from tillhouse.frames import Names, names, small_table
+from tillhouse.session import IDS_PER_RANGE, for_each
 from tillhouse.sources import files
 
 # (stored rows or None before the first write, changes, key) -> rows to store in their place
 Combine = Callable[[DataFrame | None, DataFrame, Names], DataFrame]
+# (the rows of a partition, its folders) -> the rows in a better layout, or None to keep them
+Arrange = Callable[[DataFrame, list[str]], DataFrame | None]
 # The number of bad rows by reason.
 Faults = Mapping[str, int]
 
+_ID_RANGE = "id_range"
+# Ranges further apart than this share a folder, so a table never has more.
+_MOST_RANGES = 4096
 _DATA_FOLDER = re.compile(r"v(?P<version>-?\d+)-[0-9a-f]{12}")
+# Of the markers of one version, the last revision counts.
+_MARKER = re.compile(r"(?P<version>-?\d+)\.(?P<revision>\d+)\.(json|withdrawn)")
+
+
+class _Contents(NamedTuple):
+    """What a marker says. ``ranges`` is SQL for a row's id range, if each has its own folder."""
+
+    schema: StructType
+    folders: list[str]
+    ranges: str | None = None
 
 
 class Table:
@@ -39,9 +55,9 @@ class Table:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path.rstrip("/")
-        # A version never changes, so its files are listed only once.
-        self._scans: dict[int, DataFrame] = {}
-        self._listed: list[int] = []
+        # What a marker names never changes, so its files are listed only once.
+        self._scans: dict[str, DataFrame] = {}
+        self._listed: dict[int, str] = {}
 
     @property
     def name(self) -> str:
@@ -49,16 +65,15 @@ class Table:
 
     def versions(self) -> list[int]:
         """The numbers of all complete versions, ascending."""
-        notes = files.list_names(self.spark, self._at("_versions"))
-        versions = sorted(int(n.removesuffix(".json")) for n in notes if n.endswith(".json"))
-        self._listed = versions
-        return versions
+        return list(self._markers())
 
     def latest(self, as_of: int | None = None) -> int | None:
         """The newest version up to ``as_of``; None if there is none."""
-        if as_of in self._listed:
-            return as_of
-        return max((v for v in self.versions() if as_of is None or v <= as_of), default=None)
+        return self._newest(as_of)[0]
+
+    def next_version(self) -> int:
+        """The number after the newest version."""
+        return (self.latest() or 0) + 1
 
     def has_reached(self, version: int) -> bool:
         """Whether this version, or a later one, is stored."""
@@ -66,133 +81,191 @@ class Table:
 
     def read(self, as_of: int | None = None) -> DataFrame:
         """The table as it is now, or as it was at version ``as_of``."""
-        return self._rows(self._stored_version(as_of))
+        return self._rows(self._stored(as_of)[1])
 
     def read_if_any(self, as_of: int | None = None) -> DataFrame | None:
         """Like :meth:`read`, but None where nothing had been written yet."""
-        version = self.latest(as_of)
-        return None if version is None else self._rows(version)
+        _, marker = self._newest(as_of)
+        return None if marker is None else self._rows(marker)
+
+    def folders(self) -> list[str]:
+        """Where the data files of the newest version lie."""
+        _, marker = self._newest()
+        return [] if marker is None else list(map(self._at, self._contents(marker).folders))
 
     def replace(self, rows: DataFrame, version: int | None = None) -> None:
         """Store ``rows`` as the whole table. Without a number, the next one is taken."""
         if version is None:
-            version = self._next_version()
+            version = self.next_version()
         if not self.has_reached(version):
-            self._write(rows, version)
+            self._publish(version, _Contents(rows.schema, [self._store(rows, version)]))
 
     def replace_if_sound(
         self, rows: DataFrame, columns: Sequence[str], find_faults: Callable[[DataFrame], Faults]
     ) -> Faults:
         """Write rows, examine what was written, and publish ``columns`` if it has no faults."""
-        version = self._next_version()
-        folder = self._store(rows, version)
-        faults = find_faults(self._scan(rows.schema, [folder]))
+        version = self.next_version()
+        folders = [self._store(rows, version)]
+        faults = find_faults(self._scan(rows.schema, folders))
         if not faults:
-            self._publish(version, rows.select(*columns).schema, [folder])
+            self._publish(version, _Contents(rows.select(*columns).schema, folders))
         return faults
 
     def append(self, rows: DataFrame, version: int) -> None:
         """Add ``rows`` and leave the stored files as they are."""
-        latest = self.latest()
-        if latest is None:
-            self._write(rows, version)
-        elif latest < version:
-            self._write(rows, version, kept=self._contents(latest)[1])
+        latest, marker = self._newest()
+        if latest is None or latest < version:
+            kept = [] if marker is None else self._contents(marker).folders
+            self._publish(version, _Contents(rows.schema, [*kept, self._store(rows, version)]))
 
     def merge(self, changes: DataFrame, key: Names, version: int, combine: Combine) -> None:
         """Store ``combine(stored, changes, key)``, which must leave all other keys as they are.
 
-        A large table is written in key ranges, so that changes to recent ids hit few of its files.
-        Only the files that hold a changed key are read in full and rewritten.
+        The table is partitioned by ranges of the key's first column, and only the ranges with a
+        change are read and rewritten. So ``combine`` sees all rows of a key or none of them.
         """
-        latest = self.latest()
+        latest, marker = self._newest()
         if latest is not None and latest >= version:
             return
-        stored = None if latest is None else self._rows(latest)
-        limit = FULL_REWRITE_BYTES.of(self.spark)
-        if files.reads_at_most(changes if stored is None else stored, limit):
-            self._write(combine(stored, changes, key), version)
-        elif stored is None:
-            self._write(_in_key_ranges(combine(None, changes, key), names(key)), version)
-        else:
-            changes = materialize(changes, f"{self.name}-changes")
-            touched = _files_holding(stored, changes, names(key))
-            kept = {_within_table(uri) for uri in stored.inputFiles()} - touched
-            rows = combine(self._scan(stored.schema, sorted(touched)), changes, key)
-            self._write(_in_key_ranges(rows, names(key)), version, sorted(kept))
+        old = None if marker is None else self._contents(marker)
+        ranges = old.ranges if old and old.ranges else _id_ranges(changes, names(key)[0])
+        # A lone range is rewritten without a scan to ask whether it has changed.
+        lone = old and old.ranges and len(old.folders) == 1
+        touched = {_leaf(old.folders[0])} if lone else _range_folders(changes, ranges)
+        kept, stored = [], None
+        if old:
+            kept = [folder for folder in old.folders if old.ranges and _leaf(folder) not in touched]
+            stored = self._scan(old.schema, sorted({*old.folders} - {*kept}))
+
+        rows, folder = combine(stored, changes, key), _new_folder(version)
+        by_range = rows.withColumn(_ID_RANGE, F.expr(ranges))
+        if len(touched) > 1:
+            # Otherwise every task would leave a small file in every range.
+            by_range = by_range.hint("rebalance", _ID_RANGE)
+        by_range.write.partitionBy(_ID_RANGE).parquet(self._at(folder))
+        self._publish(version, _Contents(rows.schema, [*kept, *self._ranges_in(folder)], ranges))
+
+    def rearrange(self, arrange: Arrange) -> bool:
+        """Store the newest version again with some partitions rewritten; tell whether any was."""
+        version, marker = self._stored()
+        schema, folders, ranges = self._contents(marker)
+        target = _new_folder(version + 1)
+
+        def rewrite(partition: list[str]) -> list[str]:
+            rows = arrange(self._scan(schema, partition), list(map(self._at, partition)))
+            if rows is None:
+                return partition
+            folder = f"{target}/{_leaf(partition[0])}" if ranges else target
+            rows.write.parquet(self._at(folder))
+            return [folder]
+
+        partitions = [[folder] for folder in folders] if ranges else [folders]
+        new = [folder for part in for_each(self.spark, partitions, rewrite) for folder in part]
+        if new != folders:
+            self._publish(version, _Contents(schema, new, ranges))
+        return new != folders
+
+    def withdraw(self, first: int) -> None:
+        """Take back the versions from ``first`` on, newest first, to let them be written again."""
+        for version in reversed(self.versions()):
+            if version >= first:
+                self._mark(version, "withdrawn", "")
 
     def expired(self, keep_from: int) -> list[str]:
-        """The files and folders that no read as of ``keep_from`` or later needs.
+        """The markers and folders that no read as of ``keep_from`` or later needs.
 
         They include what failed writes left behind, but never a write that may still be going on.
         """
-        oldest, versions = self._stored_version(keep_from), self.versions()
-        needed = {part for v in versions if v >= oldest for part in self._contents(v)[1]}
-        partly_needed = {part.split("/")[0] for part in needed}
-        paths = [self._note_path(version) for version in versions if version < oldest]
+        oldest, latest = self._stored(keep_from)[0], self.latest()
+        markers = {marker for version, marker in self._markers().items() if version >= oldest}
+        needed = {folder for marker in markers for folder in self._contents(marker).folders}
+        partly_needed = {folder.split("/")[0] for folder in needed}
+        paths = [marker for version, _, marker in self._revisions() if version < oldest]
         for folder in sorted(set(files.list_names(self.spark, self.path)) - needed):
             written = _DATA_FOLDER.fullmatch(folder)
             if folder in partly_needed:
-                parts = {f"{folder}/{n}" for n in files.list_names(self.spark, self._at(folder))}
-                paths += map(self._at, sorted(parts - needed))
-            elif written and int(written["version"]) <= versions[-1]:
-                paths.append(self._at(folder))
-        return paths
+                paths += sorted(set(self._ranges_in(folder)) - needed)
+            elif written and int(written["version"]) <= latest:
+                paths.append(folder)
+        return list(map(self._at, paths))
 
     def _at(self, part: str) -> str:
         return f"{self.path}/{part}"
 
-    def _stored_version(self, as_of: int | None) -> int:
-        version = self.latest(as_of)
-        if version is None:
+    def _revisions(self) -> list[tuple[int, int, str]]:
+        found = map(_MARKER.fullmatch, files.list_names(self.spark, self._at("_versions")))
+        return sorted(
+            (int(name["version"]), int(name["revision"]), f"_versions/{name[0]}")
+            for name in filter(None, found)
+        )
+
+    def _markers(self) -> dict[int, str]:
+        last = {version: marker for version, _, marker in self._revisions()}
+        markers = {version: marker for version, marker in last.items() if marker.endswith(".json")}
+        self._listed = markers
+        return markers
+
+    def _newest(self, as_of: int | None = None) -> tuple[int | None, str | None]:
+        listed = self._listed
+        markers = listed if as_of in listed else self._markers()
+        version = max((v for v in markers if as_of is None or v <= as_of), default=None)
+        return version, markers.get(version)
+
+    def _stored(self, as_of: int | None = None) -> tuple[int, str]:
+        version, marker = self._newest(as_of)
+        if marker is None:
             wanted = "" if as_of is None else f" up to {as_of}"
             raise FileNotFoundError(f"{self.path} has no stored version{wanted}")
-        return version
-
-    def _rows(self, version: int) -> DataFrame:
-        if version not in self._scans:
-            self._scans[version] = self._scan(*self._contents(version))
-        return self._scans[version]
+        return version, marker
 
-    def _next_version(self) -> int:
-        return (self.latest() or 0) + 1
+    def _rows(self, marker: str) -> DataFrame:
+        if marker not in self._scans:
+            schema, folders, _ = self._contents(marker)
+            self._scans[marker] = self._scan(schema, folders)
+        return self._scans[marker]
 
-    def _write(self, rows: DataFrame, version: int, kept: Iterable[str] = ()) -> None:
-        self._publish(version, rows.schema, [*kept, self._store(rows, version)])
+    def _scan(self, schema: StructType, folders: list[str]) -> DataFrame:
+        if not folders:
+            return small_table(self.spark, [], schema.toNullable())
+        return self.spark.read.schema(schema).parquet(*map(self._at, folders))
 
     def _store(self, rows: DataFrame, version: int) -> str:
-        folder = f"v{version}-{uuid.uuid4().hex[:12]}"
+        folder = _new_folder(version)
         rows.write.parquet(self._at(folder))
         return folder
 
-    def _publish(self, version: int, schema: StructType, data: list[str]) -> None:
-        note = json.dumps({"schema": schema.jsonValue(), "data": data})
-        files.write_note(self.spark, self._note_path(version), note)
+    def _ranges_in(self, folder: str) -> list[str]:
+        inside = sorted(files.list_names(self.spark, self._at(folder)))
+        return [f"{folder}/{name}" for name in inside if name.startswith(f"{_ID_RANGE}=")]
+
+    def _contents(self, marker: str) -> _Contents:
+        said = _Contents(**json.loads(files.read_note(self.spark, self._at(marker))))
+        return said._replace(schema=StructType.fromJson(said.schema))
+
+    def _publish(self, version: int, contents: _Contents) -> None:
+        said = contents._asdict() | {"schema": contents.schema.jsonValue()}
+        self._mark(version, "json", json.dumps(said))
 
-    def _contents(self, version: int) -> tuple[StructType, list[str]]:
-        note = json.loads(files.read_note(self.spark, self._note_path(version)))
-        return StructType.fromJson(note["schema"]), note["data"]
+    def _mark(self, version: int, kind: str, text: str) -> None:
+        revision = max((r + 1 for v, r, _ in self._revisions() if v == version), default=0)
+        files.write_note(self.spark, self._at(f"_versions/{version}.{revision}.{kind}"), text)
+        self._listed = {}
 
-    def _scan(self, schema: StructType, data: list[str]) -> DataFrame:
-        if not data:
-            return small_table(self.spark, [], schema)
-        return self.spark.read.schema(schema).parquet(*map(self._at, data))
 
-    def _note_path(self, version: int) -> str:
-        return self._at(f"_versions/{version}.json")
+def _id_ranges(rows: DataFrame, column: str) -> str:
+    """SQL for the range of an id. Recent ids lie together, so a delivery touches few ranges."""
+    is_number = isinstance(rows.schema[column].dataType, IntegralType)
+    number = f"coalesce(`{column}`, 0)" if is_number else f"xxhash64(`{column}`)"
+    return f"pmod({number} DIV {IDS_PER_RANGE.of(rows.sparkSession)}, {_MOST_RANGES})"
 
 
-def _in_key_ranges(rows: DataFrame, key: list[str]) -> DataFrame:
-    # The hash lets a key with very many rows span several ranges.
-    return rows.repartitionByRange(*key, F.xxhash64(*rows.columns)).sortWithinPartitions(*key)
+def _range_folders(rows: DataFrame, ranges: str) -> set[str]:
+    return {f"{_ID_RANGE}={number}" for (number,) in rows.selectExpr(ranges).distinct().collect()}
 
 
-def _files_holding(stored: DataFrame, changes: DataFrame, key: list[str]) -> set[str]:
-    """The stored files with a changed key, found from the key columns alone."""
-    located = stored.select(*key, F.col("_metadata.file_path").alias("_file"))
-    hit = join_null_safe(located, changes.select(*key), key, "left_semi")
-    return {_within_table(row["_file"]) for row in hit.select("_file").distinct().collect()}
+def _new_folder(version: int) -> str:
+    return f"v{version}-{uuid.uuid4().hex[:12]}"
 
 
-def _within_table(uri: str) -> str:
-    return "/".join(uri.split("/")[-2:])
+def _leaf(folder: str) -> str:
+    return folder.rsplit("/", 1)[-1]

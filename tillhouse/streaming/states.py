@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,11 +11,12 @@ from tillhouse.entities import CUSTOMERS, ENTITIES, Entity
 from tillhouse.frames import union_all
 from tillhouse.ingest.bronze import live_rows, merge_changes
 from tillhouse.operators.changes import is_delete, latest_per_key
+from tillhouse.operators.joins import lookup
 from tillhouse.operators.ordered import with_next
 from tillhouse.operators.scd2 import until, with_end_as_text
 from tillhouse.operators.skew import find_hot_keys
 from tillhouse.plans.models import version_key
-from tillhouse.session import for_each
+from tillhouse.session import for_each, materialize
 from tillhouse.sources.tables import Table
 from tillhouse.streaming.journal import Journal
 from tillhouse.streaming.triggered import StreamFolders, feed_stream, play_feeds
@@ -81,8 +84,18 @@ def stream_customer_history(spark: SparkSession, source: str) -> DataFrame:
 
 
 def _slot_in(history: DataFrame | None, arrived: DataFrame, key: str) -> DataFrame:
-    """Put new versions among the stored ones, and end each version where the next starts."""
-    known = arrived if history is None else history.drop("valid_to").unionByName(arrived)
+    """Put new versions among the stored ones of their customers. All other rows pass unchanged."""
+    if history is None:
+        return _chained(arrived, key)
+    changed = materialize(arrived.select(key).distinct(), "changed-customers")
+    hot = find_hot_keys(history, key)
+    stored = partial(lookup, history, changed, key, spread_by="valid_from", hot=hot)
+    known = stored(how="left_semi").drop("valid_to").unionByName(arrived)
+    return stored(how="left_anti").unionByName(_chained(known, key))
+
+
+def _chained(known: DataFrame, key: str) -> DataFrame:
+    """The last change of each stamp as a version that ends where the next starts."""
     versions = latest_per_key(known, [key, "valid_from"], "change_seq")
     chained = with_next(versions, key, "valid_from", "valid_from", find_hot_keys(known, key))
     return chained.withColumn("valid_to", until("next_valid_from")).drop("next_valid_from")
