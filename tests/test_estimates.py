@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import math
-from datetime import date, datetime, time
+from datetime import date, datetime, time, timedelta
 from itertools import combinations
 
 import numpy as np
@@ -11,13 +11,13 @@ import pandas as pd
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
-from pyspark.ml import PipelineModel
 
 from tests.made_up import write_inputs
 from tests.support import bag, documented_columns, duck_rows, frame
 from tillhouse.analytics import sketches
 from tillhouse.entities import ORDER_ITEMS, ORDERS
 from tillhouse.learning import baskets, cancellations, forecast, recommendations, segments
+from tillhouse.learning.fits import latest_fit
 from tillhouse.sql import LINES, current, query
 
 OPEN_ENDED = [
@@ -135,7 +135,7 @@ def test_segments_are_tighter_than_groups_cut_by_spend(spark, larger_sample, tmp
     assert set(customers.segment) == set(range(5))
     assert (nearest == customers.segment).mean() >= 0.9
     assert scatter(customers.segment) <= 0.85 * scatter(np.arange(len(points)) * 5 // len(points))
-    saved = PipelineModel.load(f"{tmp_path}/model").transform(result.drop("segment"))
+    saved = latest_fit(spark, f"{tmp_path}/model").transform(result.drop("segment"))
     assert bag(saved, *result.columns) == bag(result)
 
 
@@ -187,6 +187,20 @@ def test_the_forecast_beats_last_week_without_seeing_the_future(spark, source, t
     assert bag(forecast.demand_forecast(spark, altered), *shown) == bag(result, *shown)
 
 
+def test_orders_from_three_years_ago_still_count_in_the_forecast(spark):
+    start = datetime(2026, 10, 3)
+    schema = "store_id long, order_timestamp timestamp_ntz, total_amount long"
+
+    def forecast_from(ages):
+        orders = [(1, start - timedelta(age), None) for age in ages]
+        rows = frame(spark, schema, orders)
+        return forecast.forecast_orders(rows, start.date(), 1).first().forecast_orders
+
+    daily = [*range(1, 3 * 365)]
+    assert forecast_from(daily) == pytest.approx(1)
+    assert forecast_from(daily + daily[-365:]) < 0.99
+
+
 def test_risk_beats_the_payment_method_rate_without_seeing_new_labels(
     spark, larger_sample, tmp_path
 ):
@@ -208,7 +222,7 @@ def test_risk_beats_the_payment_method_rate_without_seeing_new_labels(
     assert learned > baseline
     reported = spark.read.parquet(f"{tmp_path}/out/evaluation/v1-*").first()
     assert (reported.model, reported.baseline) == pytest.approx((learned, baseline))
-    assert PipelineModel.load(f"{tmp_path}/out/model").stages
+    assert latest_fit(spark, f"{tmp_path}/out/model").stages
 
     cutoff = date(2026, 8, 1)
     altered = with_other_future(larger_sample, tmp_path / "in", cutoff, order_status="Cancelled")
@@ -216,7 +230,11 @@ def test_risk_beats_the_payment_method_rate_without_seeing_new_labels(
     assert bag(again, "order_id", "risk") == bag(result, "order_id", "risk")
 
 
-def test_models_score_hostile_rows(spark, hostile):
-    risks = cancellations.cancellation_risk(spark, hostile).toPandas().risk
-    assert len(risks) and risks.between(0, 1).all()
-    assert set(segments.customer_segments(spark, hostile).toPandas().segment) <= set(range(5))
+def test_models_score_hostile_rows_and_can_be_fitted_again(spark, hostile, tmp_path):
+    for _ in range(2):
+        scored = cancellations.cancellation_risk(spark, hostile, target=f"{tmp_path}/risk")
+        risks = scored.toPandas().risk
+        assert len(risks) and risks.between(0, 1).all()
+        customers = segments.customer_segments(spark, hostile, f"{tmp_path}/segments").toPandas()
+        assert set(customers.segment) <= set(range(5))
+    assert len(list(tmp_path.glob("*/model/2.saved"))) == 2

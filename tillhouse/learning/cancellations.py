@@ -7,7 +7,7 @@ from datetime import date
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
-from pyspark.ml.feature import CountVectorizer, SQLTransformer, VectorAssembler
+from pyspark.ml.feature import FeatureHasher, SQLTransformer
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,6 +16,7 @@ from tillhouse.entities import ORDERS
 from tillhouse.functions.text import folded
 from tillhouse.functions.times import time_literal
 from tillhouse.learning.evaluation import report_evaluation
+from tillhouse.learning.fits import save_fit
 from tillhouse.operators.changes import is_delete
 from tillhouse.operators.joins import lookup
 from tillhouse.session import concurrently, materialize, scratch_folder
@@ -26,15 +27,15 @@ FEATURES = ("customer_id", "store_id", "order_timestamp", "payment_method", "tot
 # Part of the saved model, so that new orders are prepared exactly like the training rows.
 _PREPARE = """
 SELECT *,
-       array(concat('payment=', coalesce(lower(trim(payment_method)), '')),
-             concat('store=', coalesce(string(store_id), '')),
-             concat('customer=', coalesce(string(customer_id), ''))) AS traits,
+       coalesce(lower(trim(payment_method)), '') AS payment,
+       coalesce(string(store_id), '') AS store,
+       coalesce(string(customer_id), '') AS customer,
        ln(1 + greatest(total_amount, 0)) AS log_amount,
        int(total_amount IS NULL) AS no_amount
 FROM __THIS__
 """
-# A trait gets its own weight if this share of the orders has it, which bounds the model's size.
-_LEAST_TRAIT_SHARE = 0.001
+# All features are hashed onto so many weights, which bounds the model and leaves none out.
+_WEIGHTS = 1 << 16
 # The pull of each weight toward zero. It stays fixed, so more data earns bolder weights.
 _PRIOR_PRECISION = 4.0
 
@@ -50,12 +51,11 @@ def first_looks(changes: DataFrame) -> DataFrame:
 
 def fit_risk_model(training: DataFrame) -> PipelineModel:
     """Learn a logistic model of ``cancelled`` from payment, store, customer and amount."""
-    inputs = ["has_trait", "log_amount", "no_amount"]
+    inputs = ["payment", "store", "customer", "log_amount", "no_amount"]
     return Pipeline(
         stages=[
             SQLTransformer(statement=_PREPARE),
-            CountVectorizer(inputCol="traits", outputCol="has_trait", minDF=_LEAST_TRAIT_SHARE),
-            VectorAssembler(inputCols=inputs, outputCol="features"),
+            FeatureHasher(inputCols=inputs, outputCol="features", numFeatures=_WEIGHTS),
             LogisticRegression(
                 family="binomial",
                 regParam=_PRIOR_PRECISION / training.count(),
@@ -99,7 +99,7 @@ def cancellation_risk(
     _, learned, baseline = concurrently(
         spark,
         [
-            lambda: model.save(f"{target}/model"),
+            lambda: save_fit(spark, model, f"{target}/model"),
             lambda: _area_under_roc(scored),
             lambda: _area_under_roc(_with_payment_method_rate(held_out, training)),
         ],

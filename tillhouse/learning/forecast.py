@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillhouse.analytics.stores import daily_orders
@@ -16,12 +16,10 @@ from tillhouse.entities import ORDERS
 from tillhouse.session import materialize
 from tillhouse.sources.feeds import Feeds
 
-# Trade from more than a year ago says little about the coming weeks.
-_LOOK_BACK_DAYS = 364
-# In a store's share, a day counts half as much as one that is this much more recent.
+# All earlier days are learned from. One counts half as much as one that is this much more recent.
 _HALF_LIFE_DAYS = 112
-# Over fewer days than this, a slope is mostly noise and is taken as flat.
-_DAYS_FOR_A_TREND = 56
+# The pull of the slope toward flat, which halves a slope that rests on about eight weeks.
+_SLOPE_PENALTY = 56**3 / 12
 
 
 def forecast_orders(orders: DataFrame, first_day: date, days: int) -> DataFrame:
@@ -32,10 +30,9 @@ def forecast_orders(orders: DataFrame, first_day: date, days: int) -> DataFrame:
     """
     calendar = materialize(_store_calendar(orders, first_day, days), "store-days")
     day, count = F.col("day"), F.col("order_count")
-    # One row per day of the look-back and the horizon.
+    # One row per calendar day.
     chain = F.broadcast(_expected_chain_orders(calendar))
-    weight = F.when(day < 0, F.pow(2, day / _HALF_LIFE_DAYS))
-    store = Window.partitionBy("store_id")
+    weight, store = _recency(day), Window.partitionBy("store_id")
     share = F.try_divide(
         F.sum(weight * count).over(store), F.sum(weight * F.col("expected")).over(store)
     )
@@ -65,8 +62,7 @@ def _store_calendar(orders: DataFrame, first_day: date, days: int) -> DataFrame:
     """Each store's orders on every day since it opened, with ``day`` 0 as the first to forecast."""
     daily = daily_orders(orders).drop("day_total")
     stores = daily.groupBy("store_id").agg(F.min("order_date").alias("opened"))
-    start = F.greatest("opened", F.lit(first_day - timedelta(_LOOK_BACK_DAYS)))
-    dates = F.explode(F.sequence(start, F.lit(first_day + timedelta(days - 1))))
+    dates = F.explode(F.sequence("opened", F.lit(first_day + timedelta(days - 1))))
     return (
         stores.where(F.col("opened") < first_day)
         .select("store_id", dates.alias("order_date"))
@@ -77,15 +73,21 @@ def _store_calendar(orders: DataFrame, first_day: date, days: int) -> DataFrame:
     )
 
 
+def _recency(day: Column) -> Column:
+    """The weight of a day before the first to forecast; null for the others."""
+    return F.when(day < 0, F.pow(2, day / _HALF_LIFE_DAYS))
+
+
 def _expected_chain_orders(calendar: DataFrame) -> DataFrame:
-    """The chain's ``expected`` orders per day: a least-squares line times a weekday factor."""
-    day, known = F.col("day"), F.col("known")
-    chain = calendar.groupBy("day", "weekday").agg(
-        F.sum(F.when(day < 0, F.col("order_count"))).alias("known")
-    )
-    slope = F.when(F.count(known) >= _DAYS_FOR_A_TREND, F.regr_slope(known, day)).otherwise(0.0)
-    mean, middle_day, per_day = chain.select(F.avg(known), F.regr_avgx(known, day), slope).first()
-    level = F.greatest(F.lit(mean) + per_day * (day - F.lit(middle_day)), F.lit(0.0))
+    """The chain's ``expected`` orders per day: a weighted ridge line times a weekday factor."""
+    day, count = F.col("day"), F.col("order_count")
+    chain = calendar.groupBy("day", "weekday").agg(F.sum(count).alias("order_count"))
+    weight = _recency(day)
+    means = [F.try_divide(F.sum(weight * value), F.sum(weight)) for value in (count, day)]
+    mean, middle_day = (F.lit(value or 0.0) for value in chain.select(*means).first())
+    offset = day - middle_day
+    slope = F.sum(weight * offset * count) / (F.sum(weight * offset * offset) + _SLOPE_PENALTY)
+    level = F.greatest(mean + (chain.select(slope).first()[0] or 0.0) * offset, F.lit(0.0))
     weekday = Window.partitionBy("weekday")
-    factor = F.try_divide(F.sum(known).over(weekday), F.sum(F.when(day < 0, level)).over(weekday))
+    factor = F.try_divide(F.sum(weight * count).over(weekday), F.sum(weight * level).over(weekday))
     return chain.select("day", (level * F.coalesce(factor, F.lit(1.0))).alias("expected"))

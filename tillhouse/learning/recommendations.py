@@ -27,8 +27,8 @@ from tillhouse.sources.feeds import Feeds
 
 PURCHASE = ["customer_id", "product_id"]
 
-# The groups settle within this many exchanges of labels between customers and products.
-_SWEEPS = 3
+# The groups have settled when an exchange of labels moves at most this share of the customers.
+_SETTLED_SHARE = 0.02
 # A group's shares are blended with the overall ones as if this many average customers joined it.
 _PRIOR_CUSTOMERS = 20
 # Taken off each product's buyers in a group, so that one stray purchase beats no best seller.
@@ -45,8 +45,13 @@ def taste_groups(bought: DataFrame) -> DataFrame:
     # At first every product is a group of its own.
     offers = edges.withColumns({"group": F.col("product_id"), "volume": F.col("product_id_degree")})
     labels = _best_groups(offers, "customer_id", total)
-    for sender, receiver in [PURCHASE, PURCHASE[::-1]] * _SWEEPS:
-        labels = _best_groups(_offers(edges, labels, sender, hot[sender]), receiver, total)
+    customers = moved = labels.count()
+    # No move lowers the modularity, and a tie goes to the smaller group, so the moves die down.
+    while moved > _SETTLED_SHARE * customers:
+        earlier = labels
+        for sender, receiver in (PURCHASE, PURCHASE[::-1]):
+            labels = _best_groups(_offers(edges, labels, sender, hot[sender]), receiver, total)
+        moved = labels.join(earlier, ["customer_id", "group"], "left_anti").count()
     return labels.select("customer_id", "group")
 
 

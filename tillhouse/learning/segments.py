@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.entities import ORDERS
 from tillhouse.functions.money import total_or_zero
+from tillhouse.learning.fits import save_fit
 from tillhouse.session import materialize, scratch_folder
 from tillhouse.sources.feeds import Feeds
 
@@ -57,10 +58,10 @@ def assign_segments(feeds: Feeds, model: PipelineModel) -> DataFrame:
 
 
 def customer_segments(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
-    """Put every buying customer in one of five segments, and save the model as ``target/model``."""
+    """Put every buying customer in one of five segments, and add the fit to ``target/model``."""
     habits = buying_habits(Feeds(spark, source).current(ORDERS))
     if habits.isEmpty():
         return habits.withColumn("segment", F.lit(0))
     model = fit_segments(habits)
-    model.save(f"{target or scratch_folder(spark, 'segments')}/model")
+    save_fit(spark, model, f"{target or scratch_folder(spark, 'segments')}/model")
     return with_segment(habits, model)
