@@ -4,13 +4,17 @@ from __future__ import annotations
 
 from datetime import date
 from decimal import Decimal
+from random import Random
 
 from tests.made_up import Shop
-from tests.support import at, bag
+from tests.support import at, bag, plan_of, sql_differences
+from tillhouse.analytics.lines import sales_between, sales_since
 from tillhouse.analytics.star import order_backlog
 from tillhouse.entities import CUSTOMERS, ORDER_ITEMS, ORDERS
 from tillhouse.history.content import customer_history_by_content
 from tillhouse.ingest.anomalies import change_log_anomalies
+from tillhouse.ingest.freshness import source_freshness
+from tillhouse.ingest.sql import SOURCE_FRESHNESS
 from tillhouse.maintenance.adjustments import order_total_adjustments
 from tillhouse.quality.audits import revenue_bridge
 from tillhouse.quality.rules import check_value_rules
@@ -97,3 +101,30 @@ def test_the_steps_of_the_bridge_lead_to_the_facts_total(spark, hostile):
     *steps, fact = revenue_bridge(spark, hostile).orderBy("step_no").collect()
     assert all(step["items"] for step in steps)
     assert sum(step.amount for step in steps) == fact.amount
+
+
+def test_freshness_over_hundreds_of_deliveries(spark, tmp_path):
+    shop, dice = Shop(), Random(1)
+    for _ in range(1_500):
+        stamp = f"{dice.randint(1, 12):02}-{dice.randint(1, 28):02}"
+        batch_no, order_id = dice.randrange(1, 900, 2), dice.randrange(60)
+        shop.change(ORDERS, batch_no, order_id, stamp, op=dice.choice("UUD"))
+    source = shop.write(tmp_path)
+    assert not sql_differences(source_freshness(spark, source), source, SOURCE_FRESHNESS)
+
+
+def test_a_time_range_narrows_the_feeds_and_follows_moved_rows(either, tmp_path):
+    shop = Shop()
+    for order_id, day in enumerate(["06-05", "06-06", "06-07", "05-01", "05-02"], 1):
+        shop.sale(1, order_id, day)
+    shop.sale(2, 1, "05-20")
+    shop.sale(2, 5, "06-20")
+    shop.change(ORDER_ITEMS, 2, 2, "07-01", order_id=4)
+    shop.change(ORDER_ITEMS, 2, 4, "07-01", order_id=3)
+    source = shop.write(tmp_path)
+    lines = sales_since(either, source)
+    assert bag(lines, "order_id", "order_item_id") == bag([(2, None), (3, 3), (3, 4), (5, 5)])
+    for query in (sales_since, sales_between):
+        plan = plan_of(query(either, source))
+        assert "GreaterThanOrEqual(order_timestamp" in plan
+        assert "LeftSemi" in plan.split("WindowGroupLimit [order_item_id")[-1]

@@ -13,11 +13,11 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.entities import CUSTOMERS, ORDER_ITEMS, ORDERS
+from tillhouse.entities import CUSTOMERS, ORDER_ITEMS, ORDERS, Entity
 from tillhouse.frames import Names, names
 from tillhouse.functions.times import time_literal
 from tillhouse.operators.changes import current_rows
-from tillhouse.operators.joins import Strategy, attach_children, lookup
+from tillhouse.operators.joins import Strategy, attach_children, fits_broadcast, lookup
 from tillhouse.operators.skew import HotKeys
 from tillhouse.plans.models import LINE_KEY, SALES_INPUTS
 from tillhouse.session import materialize
@@ -92,18 +92,20 @@ def current_lines(
 
 
 def lines_of_few(feeds: Feeds, orders: DataFrame) -> DataFrame:
-    """The current lines of a few orders, for which the item feed is scanned but not shuffled.
+    """The current lines of a few orders, for which the item feed is scanned but not shuffled."""
+    orders = materialize(orders, "few-orders")
+    item_ids = materialize(_items_ever_in(feeds, orders), "ids")
+    return current_lines(feeds, orders, _current_among(feeds, ORDER_ITEMS, item_ids))
 
-    An item can move to another order, so all changes of any item that was ever theirs are read.
-    """
 
-    def changes_of(wanted: DataFrame, key: str) -> DataFrame:
-        changes, hot = feeds.changes(ORDER_ITEMS), feeds.hot_keys(ORDER_ITEMS, key)
-        return lookup(changes, wanted, key, how="left_semi", spread_by="change_seq", hot=hot)
+def lines_within(feeds: Feeds, start: date, end: date | None = None) -> DataFrame:
+    """The current lines of a time range, from the changes of just the orders that were ever in it.
 
-    orders = materialize(orders, "few-orders")
-    item_ids = materialize(changes_of(orders, "order_id").select("order_item_id").distinct(), "ids")
-    items = current_rows(changes_of(item_ids, "order_item_id"), "order_item_id")
+    An order can move out of the range, so the filter is applied again to its current row.
+    """
+    order_ids = ordered_within(feeds.changes(ORDERS), start, end).select("order_id").distinct()
+    orders = ordered_within(_current_among(feeds, ORDERS, order_ids), start, end)
+    items = _current_among(feeds, ORDER_ITEMS, _items_ever_in(feeds, order_ids))
     return current_lines(feeds, orders, items)
 
 
@@ -125,14 +127,14 @@ def sales_lines(spark: SparkSession, source: str) -> DataFrame:
 
 def sales_since(spark: SparkSession, source: str, start: date = date(2026, 6, 1)) -> DataFrame:
     """The lines ordered on or after a day."""
-    return ordered_within(current_lines(Feeds(spark, source)), start).select(*SALES_COLUMNS)
+    return lines_within(Feeds(spark, source), start).select(*SALES_COLUMNS)
 
 
 def sales_between(
     spark: SparkSession, source: str, start: date = date(2026, 6, 1), end: date = date(2026, 7, 1)
 ) -> DataFrame:
     """The lines ordered from ``start`` up to but excluding ``end``, without their item id."""
-    lines = ordered_within(current_lines(Feeds(spark, source)), start, end)
+    lines = lines_within(Feeds(spark, source), start, end)
     return lines.select(*SALES_COLUMNS).drop("order_item_id")
 
 
@@ -171,3 +173,22 @@ def grain_profile(spark: SparkSession, source: str) -> DataFrame:
 def customer_sales(spark: SparkSession, source: str) -> DataFrame:
     """The number of lines and the total sales of every customer id, known or not."""
     return sales_per_customer(current_lines(Feeds(spark, source)))
+
+
+def _items_ever_in(feeds: Feeds, orders: DataFrame) -> DataFrame:
+    """The ids of all items that these orders have or had, as an item can move to another."""
+    return _changes_of(feeds, ORDER_ITEMS, orders, "order_id").select("order_item_id").distinct()
+
+
+def _current_among(feeds: Feeds, entity: Entity, ids: DataFrame) -> DataFrame:
+    changes = _changes_of(feeds, entity, ids, entity.key)
+    return current_rows(changes, entity.key).select(*entity.columns)
+
+
+def _changes_of(feeds: Feeds, entity: Entity, wanted: DataFrame, key: str) -> DataFrame:
+    """A feed's changes with a wanted key."""
+    changes, hot = feeds.changes(entity), feeds.hot_keys(entity, key)
+    if not fits_broadcast(wanted):
+        # Ids grow with time, so their bounds keep most of the feed out of the shuffle.
+        changes = changes.where(F.col(key).between(*wanted.agg(F.min(key), F.max(key)).first()))
+    return lookup(changes, wanted, key, how="left_semi", spread_by="change_seq", hot=hot)

@@ -100,11 +100,16 @@ def payroll_against_orders(state: WarehouseState) -> DataFrame:
         .agg(F.count("*").alias("order_count"), F.sum("total_amount").alias("order_total"))
     )
     # The calendar bounds this list, whatever the number of orders.
-    months = orders.select(F.collect_set("month_start")).scalar()
+    months = [month for (month,) in orders.select("month_start").distinct().collect()]
+    first, last = (F.lit(pick(months, default=None)).cast("date") for pick in (min, max))
+    since = F.greatest(month_start("valid_from"), first)
+    further = F.months_between(F.least(month_start("valid_to"), last), since).cast("int")
     staff = (
         state.dimension(EMPLOYEES)
-        .withColumn("months", months)
-        .withColumn("month_start", F.explode("months"))
+        .where(first.isNotNull() & (further >= 0))
+        .withColumn("month_no", F.explode(F.sequence(F.lit(0), further)))
+        .withColumn("month_start", F.add_months(since, "month_no"))
+        .where(F.col("month_start").isin(months))
         .where(valid_at(F.col("month_start").cast("timestamp_ntz")))
         .groupBy(*key)
         .agg(F.count("*").alias("headcount"), F.sum("salary").alias("yearly_payroll"))
