@@ -15,6 +15,7 @@ from tillhouse.operators.incremental import replace_keys
 from tillhouse.operators.joins import lookup
 from tillhouse.operators.skew import find_hot_keys
 from tillhouse.plans.totals import LEDGER_ITEM_COLUMNS, LEDGER_ORDER_COLUMNS, OrderLedger
+from tillhouse.session import materialize
 from tillhouse.sources.tables import Table
 from tillhouse.streaming.journal import Journal, once_per_change
 from tillhouse.streaming.triggered import StreamFolders, feed_stream, play_feeds
@@ -29,11 +30,12 @@ _ORDER_COLUMNS = ("customer_id", "store_id", "order_timestamp")
 def join_order_lines(spark: SparkSession, folders: StreamFolders) -> DataFrame:
     """One start of the join of new items to the new orders that arrived within an hour of them.
 
-    An item without such an order is appended at once with ``matched`` false, so none waits for the
-    stream to move on. If a later start brings the order after all, that match is appended with
-    ``is_correction`` set, and the returned lines leave out the row that it corrects.
+    Matches are final, and are appended to ``order_lines``. An item without one goes to
+    ``lone_items`` at once, so none waits for the stream to move on, and leaves it if a later start
+    brings its order after all. The two tables are returned together.
     """
     lines = Table(spark, f"{folders.target}/order_lines")
+    lone_items = Table(spark, f"{folders.target}/lone_items")
     items, orders = (feed_stream(spark, folders.landing, e) for e in (ORDER_ITEMS, ORDERS))
     arrival = ["change_seq", "arrived_at"]
     journal = Journal(
@@ -46,15 +48,10 @@ def join_order_lines(spark: SparkSession, folders: StreamFolders) -> DataFrame:
     journal.catch_up()
     for start in journal.pending(lines):
         nearby = journal.around(start, MATCH_WITHIN)
-        lines.append(_new_lines(nearby["items"], nearby["orders"]), start)
-    return standing_lines(lines.read())
-
-
-def standing_lines(appended: DataFrame) -> DataFrame:
-    """The stored order lines without the unmatched ones that a later start has corrected."""
-    corrected = appended.where("is_correction").select("item_seq")
-    still_alone = appended.where("NOT matched").join(corrected, "item_seq", "left_anti")
-    return appended.where("matched").unionByName(still_alone).drop("is_correction")
+        new = materialize(_new_lines(nearby["items"], nearby["orders"]), "new-lines")
+        lone_items.merge(new.where("is_correction OR NOT matched"), "item_seq", start, _keep_lone)
+        lines.append(new.where("matched").drop("is_correction"), start)
+    return lines.read().unionByName(lone_items.read())
 
 
 def reconcile_orders(spark: SparkSession, folders: StreamFolders) -> DataFrame:
@@ -128,6 +125,10 @@ def _new_lines(items: DataFrame, orders: DataFrame) -> DataFrame:
     )
 
 
+def _keep_lone(stored: DataFrame | None, changes: DataFrame, key: Names) -> DataFrame:
+    return replace_keys(stored, changes, key, changes.where("NOT matched").drop("is_correction"))
+
+
 def _judged(ledger_rows: DataFrame) -> DataFrame:
     """Each order id with its ``problem``, which is null where there is none."""
     has_order, has_items = F.coalesce("has_order", F.lit(False)), F.col("item_count") > 0
