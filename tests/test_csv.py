@@ -6,11 +6,12 @@ from datetime import datetime
 from decimal import Decimal
 
 from tests.made_up import csv_line
-from tests.support import at, bag, frame
+from tests.support import at, bag, frame, plan_of
 from tillhouse.entities import BIGINT, ENTITIES, PRICE, TEXT, TIME, Entity, Field
 from tillhouse.ingest.exports import sort_records
 from tillhouse.ingest.initial_load import audit_load, load_export
-from tillhouse.sources.csv import parse_records, read_records
+from tillhouse.session import HOT_KEY_ROWS
+from tillhouse.sources.csv import MAX_RECORD_LINES, parse_records, read_records, write_records
 from tillhouse.sources.feeds import Feeds
 from tillhouse.sources.tables import Table
 
@@ -78,6 +79,28 @@ def test_only_first_lines_are_left_out_however_the_files_are_split(spark, tmp_pa
         session.conf.set("spark.sql.files.maxPartitionBytes", split_bytes)
         assert session.read.text(str(tmp_path)).rdd.getNumPartitions() > len(counts)
         assert bag(records, "line_text") == expected
+    assert "hashpartitioning" not in plan_of(records)
+
+
+def test_quoted_line_breaks_survive_a_dump_however_the_files_are_split(large, tmp_path):
+    texts = ["a\nb", "\r\n", "\n\n", "a\r", "\r", '"\n"', '""', ' ,"\\', "", None, "é🙂\u2028"]
+    rows = [(n, text, Decimal("-0.1"), at("03-08 02:30:00.000001")) for n, text in enumerate(texts)]
+    session = large.newSession()
+    for name in (HOT_KEY_ROWS.name, "spark.sql.files.openCostInBytes"):
+        session.conf.set(name, 2)
+    write_records(frame(session, THINGS.schema, rows * 3).coalesce(2), f"{tmp_path}/things")
+    session.conf.set("spark.sql.files.maxPartitionBytes", 97)
+    lines = read_records(session, [str(tmp_path)], multiline=True)
+    session.conf.unset("spark.sql.files.maxPartitionBytes")
+    found = bag(parse_records(lines, THINGS), *THINGS.columns, "reason")
+    assert found == bag((*row, None) for row in rows * 3)
+
+
+def test_an_unclosed_quote_is_a_fault_of_bounded_size(spark, tmp_path):
+    (tmp_path / "things.csv").write_text('header\n1,a,,\n2,"b,,\n' + "3,c,,\n" * 5_000)
+    records = parse_records(read_records(spark, [str(tmp_path)], multiline=True), THINGS).collect()
+    found = [(record.reason, record.line_text.count("\n") + 1) for record in records]
+    assert bag(found) == bag([(None, 1), ("layout", MAX_RECORD_LINES)])
 
 
 def test_bytes_that_are_not_utf8_are_a_fault(spark, tmp_path):

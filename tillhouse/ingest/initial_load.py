@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import re
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from functools import partial
 from typing import Literal
 
@@ -29,12 +29,21 @@ class TableLoad:
     faults: Faults = field(default_factory=dict)
 
 
-def load_export(spark: SparkSession, folder: str, target: str) -> list[TableLoad]:
+def load_export(
+    spark: SparkSession,
+    folder: str,
+    target: str,
+    *,
+    multiline: bool = False,
+    limit_lengths: bool = True,
+) -> list[TableLoad]:
     """Load the six tables of an export, parents first, and stop at the first that fails.
 
     A table's headered files are ``<table>.csv``, ``<table>-<part>.csv`` or those in a folder
     ``<table>`` or ``table_name=<table>``. It is stored under ``target`` whole or not at all, and
     earlier tables stay. Loading again replaces the tables instead of doubling their rows.
+
+    ``multiline`` accepts line breaks inside quotes, at the price of shuffling the lines.
     """
     present = files.list_names(spark, folder)
     loads: list[TableLoad] = []
@@ -47,7 +56,9 @@ def load_export(spark: SparkSession, folder: str, target: str) -> list[TableLoad
         elif not paths:
             loads.append(TableLoad(entity, table, "missing"))
         else:
-            loads.append(_load_table(read_records(spark, paths), entity, table))
+            lines = read_records(spark, paths, multiline)
+            records = parse_records(lines, entity if limit_lengths else _without_limits(entity))
+            loads.append(_load_table(records, entity, table))
     return loads
 
 
@@ -66,8 +77,12 @@ def audit_load(spark: SparkSession, loads: list[TableLoad]) -> DataFrame:
     return statuses.join(figures, "table_name", "left").fillna({"row_count": 0})
 
 
-def _load_table(lines: DataFrame, entity: Entity, table: Table) -> TableLoad:
-    records = parse_records(lines, entity).select(*entity.columns, "reason")
+def _without_limits(entity: Entity) -> Entity:
+    return replace(entity, fields=tuple(replace(f, max_length=None) for f in entity.fields))
+
+
+def _load_table(parsed: DataFrame, entity: Entity, table: Table) -> TableLoad:
+    records = parsed.select(*entity.columns, "reason")
     faults = table.replace_if_sound(records, entity.columns, partial(count_faults, key=entity.key))
     return TableLoad(entity, table, "failed" if faults else "loaded", faults)
 

@@ -2,19 +2,27 @@
 
 Spark's own CSV reader forgives stray quotes, skips blank lines and cannot say which record was
 bad or why. So files are read as lines, which stay splittable, and are parsed by built-in column
-functions. No record spans lines.
+functions.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType, IntegerType, LongType, TimestampNTZType
 
 from tillhouse.entities import TEXT, Entity, Field
+from tillhouse.operators.changes import top_per_key
 from tillhouse.operators.constraints import broken_constraint
+from tillhouse.operators.joins import lookup
+from tillhouse.operators.ordered import with_running_total
+from tillhouse.operators.skew import find_hot_keys
+from tillhouse.session import materialize
+
+# A quote that is still open after so many lines counts as never closed, which is a fault.
+MAX_RECORD_LINES = 1000
 
 # A field is wholly quoted, with inner quotes doubled, or holds no quote or comma.
 _ANY_FIELD = r'"(?:[^"]++|"")*+"|[^",]*+'
@@ -28,21 +36,34 @@ _NOTATIONS = {
 }
 
 
-def read_records(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
-    """The ``line_text`` of every line but the first of UTF-8 files with LF or CRLF line ends.
+def read_records(spark: SparkSession, paths: Sequence[str], multiline: bool = False) -> DataFrame:
+    """The ``line_text`` of every record but the first of UTF-8 files with LF or CRLF line ends.
 
-    Lines are numbered within each split of a file, so a huge file is still read by many tasks.
-    There is only one scan, as Spark splits files differently once executors come or go.
+    With ``multiline``, a line break inside quotes belongs to its field. Either way a huge file is
+    read by many tasks. The lines are stored with their places, as two scans need not agree on
+    these: Spark splits files differently once executors come or go.
     """
     lines = spark.read.text(list(paths), lineSep="\n", recursiveFileLookup=True).select(
         F.col("_metadata.file_path").alias("file"),
         F.col("_metadata.file_block_start").alias("split_start"),
         F.monotonically_increasing_id().alias("position"),
-        _without_carriage_return(F.col("value")).alias("line_text"),
+        F.col("value").alias("line_text"),
+    )
+    lines = materialize(lines, "csv-lines")
+    records = _join_quoted_lines(lines) if multiline else _drop_first_lines(lines)
+    return records.select(_without_carriage_return(F.col("line_text")).alias("line_text"))
+
+
+def write_records(rows: DataFrame, folder: str) -> None:
+    """Write headered files to a new folder, in the notation that :func:`parse_records` reads."""
+    rows.write.options(timestampNTZFormat="yyyy-MM-dd HH:mm:ss.SSSSSS").csv(
+        folder,
+        header=True,
+        escape='"',
+        lineSep="\n",
+        ignoreLeadingWhiteSpace=False,
+        ignoreTrailingWhiteSpace=False,
     )
-    in_split = Window.partitionBy("file", "split_start").orderBy("position")
-    is_header = (F.col("split_start") == 0) & (F.row_number().over(in_split) == 1)
-    return lines.withColumn("is_header", is_header).where("NOT is_header").select("line_text")
 
 
 def parse_records(records: DataFrame, entity: Entity) -> DataFrame:
@@ -75,6 +96,26 @@ def parse_records(records: DataFrame, entity: Entity) -> DataFrame:
     return parsed.select(*records.columns, F.inline(F.array(F.struct(*entity.columns, reason))))
 
 
+def _drop_first_lines(lines: DataFrame) -> DataFrame:
+    firsts = lines.where("split_start = 0").groupBy("file").agg(F.min("position").alias("position"))
+    headers = materialize(firsts.select("position"), "csv-headers")
+    return lookup(lines, headers, "position", how="left_anti", spread_by="position")
+
+
+def _join_quoted_lines(lines: DataFrame) -> DataFrame:
+    """The records after the header. One starts wherever a file has had an even number of quotes."""
+    order, hot = ["split_start", "position"], find_hot_keys(lines, "file")
+    quotes = F.regexp_count("line_text", F.lit('"'))
+    counted = with_running_total(lines.withColumn("quotes", quotes), "file", order, "quotes", hot)
+    starts = 1 - (F.col("running_quotes") - F.col("quotes")) % 2
+    marked = counted.withColumn("starts", starts)
+    body = with_running_total(marked, "file", order, "starts", hot).where("running_starts > 1")
+    record = ["file", "running_starts"]
+    parts = top_per_key(body, record, order, MAX_RECORD_LINES, "part")
+    in_order = F.sort_array(F.collect_list(F.struct("part", "line_text")))
+    return parts.groupBy(*record).agg(F.array_join(in_order["line_text"], "\n").alias("line_text"))
+
+
 def _without_carriage_return(line: Column) -> Column:
     """Cutting bytes, not characters, leaves a broken encoding as it is, to be found later."""
     cut = F.substring(line.cast("binary"), 1, F.octet_length(line) - 1).cast("string")
