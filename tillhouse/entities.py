@@ -88,6 +88,10 @@ class Entity:
     def surrogate_key(self) -> str:
         return f"{self.singular}_sk"
 
+    def undeclared(self, columns: list[str]) -> list[str]:
+        """Those of these columns that are neither the table's nor its feed's."""
+        return [name for name in columns if name.lower() not in self.feed_schema.names]
+
 
 def _schema_of(fields: tuple[Field, ...]) -> StructType:
     return StructType([StructField(field.name, field.type) for field in fields])
@@ -181,6 +185,8 @@ MASTER_DATA = (CUSTOMERS, STORES, PRODUCTS, EMPLOYEES)
 SALES = (ORDERS, ORDER_ITEMS)
 FACT_DIMENSIONS = (CUSTOMERS, PRODUCTS, STORES)
 FACT_SOURCES = (*SALES, *FACT_DIMENSIONS)
+# The silver tables of these take whatever columns the source delivers.
+OPEN_ENDED = (EMPLOYEES, ORDERS, ORDER_ITEMS)
 
 # (child, parent) pairs. The child's column is named like the parent's key.
 FOREIGN_KEYS = (

@@ -2,6 +2,7 @@
 
 A bronze table holds each id's last change. Deletes stay as tombstones, so that an older change
 that arrives late cannot revive a row, and ``written_in`` is the version that stored the change.
+Columns that the source adds are kept, whether or not they are declared.
 """
 
 from __future__ import annotations
@@ -10,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.entities import ORDERS, Entity
+from tillhouse.ingest.receipts import reopen_grown_deliveries, sign_for_deliveries
 from tillhouse.operators.changes import apply_changes, is_delete
 from tillhouse.session import scratch_folder
 from tillhouse.sources.feeds import Feeds
@@ -24,7 +26,8 @@ def merge_changes(table: Table, changes: DataFrame, key: str, version: int) -> N
 
 def ingest_batch(table: Table, feeds: Feeds, entity: Entity, batch_no: int) -> None:
     """Merge the deliveries that a bronze table lacks, up to and including ``batch_no``."""
-    changes = feeds.changes(entity).where(F.col("batch_no") <= batch_no)
+    sign_for_deliveries(table, feeds, entity, batch_no)
+    changes = feeds.whole_changes(entity).where(F.col("batch_no") <= batch_no)
     ingested = table.latest()
     if ingested is not None:
         changes = changes.where(F.col("batch_no") > ingested)
@@ -51,9 +54,13 @@ def signed_changes(table: Table, key: str, version: int) -> DataFrame:
 
 
 def bronze_orders(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
-    """Apply the order feed delivery by delivery to a stored table and return its orders."""
+    """Apply the order feed delivery by delivery to a stored table and return its orders.
+
+    Run again on the same ``target``, it takes the deliveries that have come or grown since.
+    """
     feeds = Feeds(spark, source)
     table = Table(spark, target or scratch_folder(spark, "bronze-orders"))
+    reopen_grown_deliveries(feeds, {ORDERS: table})
     for batch_no in feeds.batches([ORDERS]) or [0]:
         ingest_batch(table, feeds, ORDERS, batch_no)
     return live_rows(table).select(*ORDERS.columns, "change_seq")

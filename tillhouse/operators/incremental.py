@@ -27,12 +27,12 @@ def newer_than(source: DataFrame, stamp: str, mark: datetime) -> DataFrame:
 def upsert(stored: DataFrame | None, changes: DataFrame, key: Names) -> DataFrame:
     """Replace the stored rows that have a changed key, add the new ones and keep the rest.
 
-    As in a SQL merge, a null key matches nothing.
+    As in a SQL merge, a null key matches nothing. A column that one side lacks is null there.
     """
     if stored is None:
         return changes
     untouched = stored.join(changes.select(*names(key)), names(key), "left_anti")
-    return untouched.select(*stored.columns).unionByName(changes)
+    return untouched.select(*stored.columns).unionByName(changes, allowMissingColumns=True)
 
 
 def replace_keys(

@@ -89,7 +89,7 @@ def backfill(warehouse: Warehouse, source: str) -> Run:
 
     Refreshing the returned run completes it; later deliveries then follow run by run.
     """
-    replay = Replay.of(warehouse.spark, source, ENTITIES)
+    replay = Replay.of(warehouse.spark, source, ENTITIES, all_columns=True)
     return store_replay(replay, warehouse, ENTITIES, DIMENSIONS)
 
 

@@ -21,7 +21,7 @@ from tillhouse.entities import (
     STORES,
     Entity,
 )
-from tillhouse.operators.changes import is_delete
+from tillhouse.operators.changes import current_rows, is_delete
 from tillhouse.operators.loads import run_winners
 from tillhouse.operators.scd2 import with_end_as_text
 from tillhouse.plans import models
@@ -40,19 +40,16 @@ def silver_runs(feeds: Feeds, entity: Entity, rebuild_last: bool = False) -> Ite
     What each delivery changes at the source is found for all of them in one shuffle, so no bronze
     table is rewritten on the way. With ``rebuild_last``, the last run loads silver from scratch.
     """
-
-    def store_changed_rows() -> DataFrame:
-        hot = feeds.hot_keys(entity, entity.key)
-        winners = run_winners(feeds.changes(entity), entity.key, "batch_no", hot)
-        rows = winners.where(~is_delete()).select(*entity.columns, "batch_no")
-        return materialize(rows, f"{entity.name}-by-delivery", partition_by="batch_no")
-
-    jobs = [partial(runs_from_scratch, feeds, [entity]), store_changed_rows]
-    runs, changed = concurrently(feeds.spark, jobs)
+    runs = runs_from_scratch(feeds, [entity])
+    changes, hot = feeds.whole_changes(entity), feeds.hot_keys(entity, entity.key)
+    winners = run_winners(changes, entity.key, "batch_no", hot).where(~is_delete())
+    added = [f"`{name}`" for name in entity.undeclared(changes.columns)]
+    rows = winners.select(*entity.columns, *added, "batch_no")
+    changed = materialize(rows, f"{entity.name}-by-delivery", partition_by="batch_no")
     for run in runs:
         source = changed.where(F.col("batch_no") == run.batch_no)
         if rebuild_last and run is runs[-1]:
-            run, source = replace(run, rebuild=True), feeds.current(entity)
+            run, source = replace(run, rebuild=True), current_rows(changes, entity.key)
         run.load_silver(entity, source)
         yield run
 

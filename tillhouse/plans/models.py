@@ -13,6 +13,7 @@ from tillhouse.entities import (
     CUSTOMERS,
     FACT_DIMENSIONS,
     MASTER_DATA,
+    OPEN_ENDED,
     ORDER_ITEMS,
     ORDERS,
     PRODUCTS,
@@ -85,7 +86,8 @@ def silver_rows(
     """Source rows as a run stores them in silver.
 
     Master data also gets the time from which its history counts the row: its creation in a first
-    load, so that past sales find it, and its update afterwards.
+    load, so that past sales find it, and its update afterwards. Undeclared source columns follow
+    last, in the tables that take them.
     """
     effective = F.when(first_load, F.col("created_timestamp")).otherwise(F.col("updated_timestamp"))
     return source.select(
@@ -93,6 +95,7 @@ def silver_rows(
         *([effective.alias("snapshot_updated_at")] if entity in MASTER_DATA else []),
         batch_no.alias("loaded_batch"),
         time_literal(processed_at).alias("processed_at"),
+        *[f"`{name}`" for name in entity.undeclared(source.columns) if entity in OPEN_ENDED],
     )
 
 
@@ -211,8 +214,8 @@ def has_unknown_key() -> Column:
 
 
 def _wide_part(silver: DataFrame, entity: Entity) -> DataFrame:
-    shown = silver.drop("snapshot_updated_at", "loaded_batch")
-    return shown.toDF(*[_qualified(entity, name) for name in shown.columns])
+    shown = [name for name in silver.columns if name in (*entity.columns, "processed_at")]
+    return silver.selectExpr(*[f"{name} AS {_qualified(entity, name)}" for name in shown])
 
 
 def _qualified(entity: Entity, name: str) -> str:

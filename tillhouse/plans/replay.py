@@ -34,12 +34,15 @@ class Replay(WarehouseState):
     processed_at: datetime = field(default_factory=utc_now)
 
     @classmethod
-    def of(cls, spark: SparkSession, source: str, entities: Sequence[Entity]) -> Replay:
-        """Trace the loads of these feeds."""
+    def of(
+        cls, spark: SparkSession, source: str, entities: Sequence[Entity], all_columns: bool = False
+    ) -> Replay:
+        """Trace the loads of these feeds, with undeclared columns too if ``all_columns``."""
         feeds = Feeds(spark, source)
+        read = feeds.whole_changes if all_columns else feeds.changes
 
         def trace(entity: Entity) -> Loads:
-            changes, hot = feeds.changes(entity), feeds.hot_keys(entity, entity.key)
+            changes, hot = read(entity), feeds.hot_keys(entity, entity.key)
             return trace_loads(changes, entity.key, "batch_no", "updated_timestamp", hot=hot)
 
         return cls(feeds, dict(zip(entities, for_each(spark, entities, trace), strict=True)))

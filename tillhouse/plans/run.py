@@ -78,6 +78,7 @@ class Run(StoredState):
             source = live_rows(self.warehouse.bronze(entity), self.batch_no)
             if mark is not None:
                 source = source.where(F.col("written_in") > silver.latest())
+            source = source.drop("written_in")
         taken = source if mark is None else newer_than(source, "updated_timestamp", mark)
         rows = models.silver_rows(
             taken, entity, F.lit(mark is None), F.lit(self.batch_no), self.processed_at

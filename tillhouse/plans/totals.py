@@ -9,6 +9,7 @@ from tillhouse.entities import ORDER_ITEMS, ORDERS, SALES
 from tillhouse.frames import Names, names, union_all
 from tillhouse.functions.money import as_total, total_or_zero
 from tillhouse.ingest.bronze import merge_changes, signed_changes
+from tillhouse.ingest.receipts import reopen_grown_deliveries, sign_for_deliveries
 from tillhouse.operators.changes import is_delete
 from tillhouse.session import scratch_folder
 from tillhouse.sources.feeds import Feeds
@@ -84,12 +85,16 @@ def customer_sales_incremental(
 ) -> DataFrame:
     """Keep sales totals per customer delivery by delivery, and return each change to them.
 
-    Run again on the same ``target``, it merges only the deliveries that have come since.
+    Run again on the same ``target``, it starts at the first delivery that has come or grown since.
     """
     feeds, folder = Feeds(spark, source), target or scratch_folder(spark, "customer-sales")
     ledger, totals = OrderLedger(spark, folder), Table(spark, f"{folder}/customer_sales")
     batches = feeds.batches(SALES) or [0]
+    takers = {ORDERS: ledger.orders, ORDER_ITEMS: ledger.items}
+    reopen_grown_deliveries(feeds, takers, [totals])
     for batch_no in batches:
+        for entity, table in takers.items():
+            sign_for_deliveries(table, feeds, entity, batch_no)
         delivered = F.col("batch_no") == batch_no
         orders, items = (feeds.changes(e).where(delivered) for e in (ORDERS, ORDER_ITEMS))
         ledger.apply(orders, items, batch_no)

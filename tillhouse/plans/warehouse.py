@@ -69,17 +69,31 @@ class Warehouse:
             "gold_fact": [self.fact],
         }
 
-    def register_views(self, as_of: int | None = None) -> None:
-        """Let ``spark.sql`` read every stored table, as it is now or as an earlier run left it.
+    def models(self) -> dict[str, Table]:
+        """The 13 silver and gold tables by name, each after those that it is built from."""
+        return {table.name: table for tables in self.layers().values() for table in tables}
 
-        Silver and gold tables go by their own names, the others as ``bronze_*`` and ``audit_*``.
-        """
+    def tables(self) -> dict[str, Table]:
+        """Every table by name: ``bronze_*``, then the ``audit_*`` logs, then the :meth:`models`."""
+        bronze = {f"bronze_{entity.name}": self.bronze(entity) for entity in ENTITIES}
         logs = files.list_names(self.spark, f"{self.root}/audit")
-        views = {table.name: table for tables in self.layers().values() for table in tables}
-        for name, table in (views | {f"audit_{log}": self.audit(log) for log in logs}).items():
-            if table.latest(as_of) is not None:
-                table.read(as_of).createOrReplaceTempView(name)
-        for entity in ENTITIES:
-            if self.bronze(entity).latest(as_of) is not None:
-                rows = live_rows(self.bronze(entity), as_of).select(*entity.columns)
-                rows.createOrReplaceTempView(f"bronze_{entity.name}")
+        return bronze | {f"audit_{log}": self.audit(log) for log in logs} | self.models()
+
+    def withdrawn(self) -> list[int]:
+        """The deliveries that refreshes have to leave out."""
+        notes = files.list_names(self.spark, f"{self.root}/_withdrawn")
+        return [int(note) for note in notes if note.lstrip("-").isdigit()]
+
+    def record_withdrawal(self, batch_no: int) -> None:
+        """Bar a delivery from all later refreshes."""
+        files.write_note(self.spark, f"{self.root}/_withdrawn/{batch_no}", "")
+
+    def register_views(self, as_of: int | None = None) -> None:
+        """Let ``spark.sql`` read all :meth:`tables`, as they are now or as a run left them."""
+        for name, table in self.tables().items():
+            if table.latest(as_of) is None:
+                continue
+            rows = table.read(as_of)
+            if name.startswith("bronze_"):
+                rows = live_rows(table, as_of).drop("change_seq", "op", "written_in")
+            rows.createOrReplaceTempView(name)

@@ -6,29 +6,47 @@ from collections.abc import Iterable
 from datetime import datetime
 from itertools import accumulate
 from threading import Lock
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tillhouse.entities import ENTITIES, Entity, foreign_keys
-from tillhouse.frames import union_all
+from tillhouse.frames import labelled, union_all
 from tillhouse.operators.changes import current_rows
 from tillhouse.operators.skew import HotKeys, hot_keys_by_column
 
 
+class Delivery(NamedTuple):
+    """What has landed of one delivery to one feed, repeats included."""
+
+    rows: int
+    last_arrival: datetime
+
+
 class Feeds:
     """A folder with one Parquet file or folder per input, such as ``order_changes.parquet``.
 
-    A feed's files are listed once, so all steps of a job see the same deliveries.
+    A feed's files are listed once, so all steps of a job see the same deliveries. Those that have
+    been ``withdrawn`` are left out.
     """
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str, withdrawn: Iterable[int] = ()):
         self.spark = spark
         self.folder = folder.rstrip("/")
+        self.withdrawn = frozenset(withdrawn)
         self._changes: dict[Entity, DataFrame] = {}
+        self._whole_changes: dict[Entity, DataFrame] = {}
+        self._deliveries: dict[Entity, dict[int, Delivery]] = {}
         self._hot_keys: dict[Entity, dict[str, HotKeys]] = {}
         self._locks = {entity: Lock() for entity in ENTITIES}
 
+    def without(self, batches: Iterable[int]) -> Feeds:
+        """The same feeds as if these deliveries had never come."""
+        withdrawn = self.withdrawn.union(batches)
+        return self if withdrawn == self.withdrawn else Feeds(self.spark, self.folder, withdrawn)
+
     def path(self, name: str) -> str:
         """Where the input of this name lies."""
         return f"{self.folder}/{name}.parquet"
@@ -38,25 +56,41 @@ class Feeds:
         return self.spark.read.parquet(self.path(name))
 
     def changes(self, entity: Entity) -> DataFrame:
-        """Every delivered change of a source table, repeats included."""
+        """Every delivered change of a source table in its declared columns, repeats included."""
         if entity not in self._changes:
-            reader = self.spark.read.schema(entity.feed_schema)
-            self._changes[entity] = reader.parquet(self.path(entity.feed_name))
+            self._changes[entity] = self._read(entity, entity.feed_schema)
         return self._changes[entity]
 
+    def whole_changes(self, entity: Entity) -> DataFrame:
+        """The :meth:`changes`, followed by the undeclared columns that any of their files has."""
+        if entity not in self._whole_changes:
+            rows = self.changes(entity)
+            if self.deliveries(entity):
+                found = self.spark.read.parquet(self.path(entity.feed_name), mergeSchema=True)
+                if added := [found.schema[name] for name in entity.undeclared(found.columns)]:
+                    rows = self._read(entity, StructType([*entity.feed_schema, *added]))
+            self._whole_changes[entity] = rows
+        return self._whole_changes[entity]
+
     def current(self, entity: Entity) -> DataFrame:
         """The source table as it stands after all changes."""
         return current_rows(self.changes(entity), entity.key).select(*entity.columns)
 
+    def deliveries(self, entity: Entity) -> dict[int, Delivery]:
+        """The deliveries that brought rows for a table, by their number."""
+        self._count_deliveries([entity])
+        return self._deliveries[entity]
+
     def batches(self, entities: Iterable[Entity]) -> list[int]:
         """The numbers of the deliveries that brought rows for any of these tables, ascending."""
-        delivered = union_all(self.changes(entity).select("batch_no") for entity in entities)
-        return sorted(row.batch_no for row in delivered.distinct().collect())
+        return list(self.closing_times(entities))
 
     def closing_times(self, entities: Iterable[Entity]) -> dict[int, datetime]:
         """For each delivery, the last arrival in it or in any delivery before it."""
-        arrivals = union_all(self.changes(e).select("batch_no", "arrived_at") for e in entities)
-        last = dict(sorted(arrivals.groupBy("batch_no").agg(F.max("arrived_at")).collect()))
+        entities = list(entities)
+        self._count_deliveries(entities)
+        arrivals = [(n, d.last_arrival) for e in entities for n, d in self._deliveries[e].items()]
+        last = dict(sorted(arrivals))
         return dict(zip(last, accumulate(last.values(), max), strict=True))
 
     def hot_keys(self, entity: Entity, column: str) -> HotKeys:
@@ -69,3 +103,22 @@ class Feeds:
                 keys = [entity.key, *foreign_keys(entity)]
                 self._hot_keys[entity] = hot_keys_by_column(self.changes(entity), keys)
         return self._hot_keys[entity][column]
+
+    def _read(self, entity: Entity, schema: StructType) -> DataFrame:
+        rows = self.spark.read.schema(schema).parquet(self.path(entity.feed_name))
+        return rows.where(~F.col("batch_no").isin(*self.withdrawn)) if self.withdrawn else rows
+
+    def _arrivals(self, entity: Entity) -> DataFrame:
+        return self.changes(entity).select("batch_no", "arrived_at")
+
+    def _count_deliveries(self, entities: list[Entity]) -> None:
+        """One scan answers for all these feeds and all later steps."""
+        uncounted = {entity.name: entity for entity in entities if entity not in self._deliveries}
+        if not uncounted:
+            return
+        arrivals = union_all(labelled(self._arrivals(e), feed=n) for n, e in uncounted.items())
+        counted = arrivals.groupBy("feed", "batch_no").agg(F.count("*"), F.max("arrived_at"))
+        found: dict[Entity, dict[int, Delivery]] = {entity: {} for entity in uncounted.values()}
+        for name, batch_no, *figures in counted.collect():
+            found[uncounted[name]][batch_no] = Delivery(*figures)
+        self._deliveries |= found
