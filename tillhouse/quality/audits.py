@@ -23,9 +23,12 @@ from tillhouse.operators.joins import lookup
 from tillhouse.operators.loads import Loads
 from tillhouse.operators.scd2 import is_open, until
 from tillhouse.operators.skew import with_hot_null
+from tillhouse.plans.backfill import replayed_runs
+from tillhouse.plans.models import LINE_KEY
 from tillhouse.plans.replay import Replay
 from tillhouse.plans.state import WarehouseState
 from tillhouse.plans.warehouse import DIMENSIONS
+from tillhouse.session import for_each
 
 
 def skipped_changes(spark: SparkSession, source: str) -> DataFrame:
@@ -215,8 +218,15 @@ def layer_row_counts(spark: SparkSession, source: str) -> DataFrame:
 
 
 def dimension_health(spark: SparkSession, source: str) -> DataFrame:
-    """The size of each of the five dimensions, and the flaws in its members' histories."""
-    return examine_histories(Replay.of(spark, source, DIMENSIONS))
+    """Merge and store the five dimensions run by run, and count the flaws in their histories."""
+    runs = replayed_runs(Replay.of(spark, source, ENTITIES), {ORDER_ITEMS: LINE_KEY})
+
+    def merge_in_turn(entity: Entity) -> None:
+        for run in runs:
+            run.merge_dimension(entity, run.wide_rows(SALES) if entity == ORDERS else None)
+
+    for_each(spark, DIMENSIONS, merge_in_turn)
+    return examine_histories(runs[-1])
 
 
 def examine_histories(state: WarehouseState) -> DataFrame:

@@ -220,6 +220,7 @@ LAYER_ROW_COUNTS = query(
     *map(current, ENTITIES),
 )
 
+# Whatever the feeds hold, the merges must leave no member with a broken history.
 DIMENSION_HEALTH = query(
     union(
         f"""SELECT '{e.dimension_name}' AS dimension, count(*) AS members,
