@@ -186,6 +186,12 @@ def test_compaction_leaves_one_file_per_small_partition(spark, tmp_path):
     assert len(list(tmp_path.glob("new/*/part-*"))) == 2
 
 
+def test_a_stored_table_can_be_copied_compactly(warehouse, tmp_path):
+    orders = warehouse.silver(ORDERS).path
+    assert run("compact", orders, tmp_path / "new", "store_id", "order_id") == 0
+    assert len(list(tmp_path.glob("new/*/part-*"))) == 2
+
+
 def test_a_query_takes_its_parameters_as_options(source, output_of):
     days = ["--start", "2026-02-02", "--end", "2026-02-03"]
     assert bag(output_of("query", "sales_between", source, *days), "order_id") == bag([(2,)])

@@ -12,8 +12,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import at, bag, frame
+from tillhouse.entities import ENTITIES
+from tillhouse.ingest.database import load_tables
+from tillhouse.maintenance.compaction import compact_table
 from tillhouse.operators.incremental import upsert, upsert_evolving
-from tillhouse.operators.layout import compact, describe_layout, write_partitioned
+from tillhouse.operators.layout import compact, describe_layout, measure_files, write_partitioned
 from tillhouse.session import materialize, scratch_folder, staggered
 from tillhouse.sources.jdbc import embedded_database
 from tillhouse.sources.tables import Table
@@ -49,17 +52,17 @@ def test_a_failed_write_never_shows(spark, tmp_path):
 
 def test_a_large_table_keeps_the_files_that_a_merge_does_not_touch(large, tmp_path):
     table = Table(large, str(tmp_path))
-    table.replace(large.range(0, 400, 1, 4).withColumn("city", F.lit("a")), 1)
+    table.merge(large.range(48).withColumn("city", F.lit("a")), "id", 1, upsert)
     table.merge(frame(large, "id bigint, tier int", [(5, 1), (999, 2)]), "id", 2, upsert_evolving)
     assert len(set(table.read(1).inputFiles()) & set(table.read(2).inputFiles())) == 3
-    expected = [(n, "a", 1 if n == 5 else None) for n in range(400)] + [(999, None, 2)]
+    expected = [(n, "a", 1 if n == 5 else None) for n in range(48)] + [(999, None, 2)]
     assert bag(table.read()) == bag(expected)
 
 
 def test_a_copy_without_the_expired_files_has_exactly_the_kept_versions(large, tmp_path):
     table = Table(large, str(tmp_path / "whole"))
     table.replace(large.range(7).withColumn("city", F.lit("dropped")), 1)
-    table.replace(large.range(0, 400, 1, 4).withColumn("city", F.lit("a")), 2)
+    table.merge(large.range(48).withColumn("city", F.lit("a")), "id", 2, upsert)
     table.merge(frame(large, PAIRS, [(5, "b")]), "id", 3, upsert)
     table.append(frame(large, PAIRS, [(999, "c")]), 5)
     failed, running = (tmp_path / "whole" / f"v{version}-{'0' * 12}" for version in (5, 6))
@@ -76,7 +79,7 @@ def test_a_copy_without_the_expired_files_has_exactly_the_kept_versions(large, t
     kept = Table(large, shutil.copytree(table.path, str(tmp_path / "kept"), ignore=left_out))
     assert kept.versions() == [3, 5]
     assert [bag(kept.read(n)) for n in (4, 5)] == [bag(table.read(n)) for n in (4, 5)]
-    assert len(list(tmp_path.glob("kept/*/part-*"))) == len(kept.read().inputFiles())
+    assert len(list(tmp_path.glob("kept/**/part-*"))) == len(kept.read().inputFiles())
 
 
 def test_layout_describes_the_real_files(spark, tmp_path):
@@ -100,9 +103,36 @@ def test_compaction_keeps_every_row_and_splits_a_large_partition(spark, tmp_path
     assert bag(describe_layout(compacted, "part"), "part", "file_count") == bag(
         [("small", 1), ("large", 3)]
     )
-    for file in (tmp_path / "t").glob("*/part-*"):
-        positions = pq.ParquetFile(file).read()["position"].to_pylist()
-        assert positions == sorted(positions)
+    for part in ("small", "large"):
+        assert_sorted_and_separate((tmp_path / "t").glob(f"part={part}/part-*"))
+
+
+def test_a_stored_table_is_compacted_in_place_and_merged_further(large, tmp_path):
+    table = Table(large, str(tmp_path))
+    rows = large.range(0, 60_000, 1, 24).selectExpr("id % 24 AS id", "xxhash64(id) AS position")
+    table.replace(rows, 1)
+    fragmented = table.read()
+    compact_table(table, "position", measure_files(large, table.folders()).bytes // 3)
+    assert len(table.read().inputFiles()) == 3
+    assert_sorted_and_separate(uri.removeprefix("file:") for uri in table.read().inputFiles())
+    assert table.read().exceptAll(fragmented).isEmpty()
+    table.merge(rows.where("false"), "id", 2, upsert)
+    assert table.read().count() == 60_000
+
+
+def assert_sorted_and_separate(data_files):
+    parts = sorted(pq.ParquetFile(Path(file)).read()["position"].to_pylist() for file in data_files)
+    positions = [position for part in parts for position in part]
+    assert positions == sorted(positions)
+
+
+def test_a_table_that_breaks_its_constraints_is_not_sent_to_the_database(spark, tmp_path):
+    for entity in ENTITIES:
+        Table(spark, f"{tmp_path}/{entity.name}").replace(
+            spark.range(2).select(F.lit(1).alias(entity.key)).to(entity.schema)
+        )
+    with embedded_database(spark) as database, pytest.raises(ValueError, match="duplicate_key"):
+        load_tables(str(tmp_path), database)
 
 
 def test_the_database_round_trip_changes_nothing(spark):

@@ -12,19 +12,23 @@ import logging
 from collections.abc import Callable, Iterable, Sequence
 from dataclasses import replace
 from datetime import date, datetime, timedelta
+from functools import partial
 from pathlib import Path
 
 from pyspark.errors import AnalysisException
-from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.catalog import REPORTS, SCORERS, STREAM_JOBS, Query, find_queries
 from tillhouse.entities import ENTITIES
 from tillhouse.ingest.capture import capture_delivery, stored_copies
 from tillhouse.ingest.database import extract_table, load_tables
+from tillhouse.ingest.dumps import dump_tables
 from tillhouse.ingest.initial_load import audit_load, load_export
+from tillhouse.learning.fits import latest_fit
+from tillhouse.maintenance.compaction import compact_warehouse
 from tillhouse.maintenance.files import store_by_month
 from tillhouse.maintenance.repairs import repair_fact
+from tillhouse.maintenance.rollback import withdraw_delivery
 from tillhouse.operators.layout import compact, describe_layout
 from tillhouse.plans.backfill import backfill, catch_up_orders
 from tillhouse.plans.refresh import (
@@ -41,6 +45,7 @@ from tillhouse.session import build_session
 from tillhouse.sources.feeds import Feeds
 from tillhouse.sources.jdbc import Database
 from tillhouse.sources.tables import Table
+from tillhouse.streaming.landed import refresh_landed
 from tillhouse.streaming.logs import key_order_changes
 from tillhouse.streaming.triggered import StreamFolders
 
@@ -60,7 +65,7 @@ _FOLDERS = {
     "target": "folder for the job's tables",
     "landing": "folder with one subfolder of Parquet files per feed",
     "checkpoint": "folder for the job's progress",
-    "model": "folder of a saved model",
+    "model": "folder of a model's fits, of which the newest is used",
 }
 # How a query's option is read, by the type of its default. Any other is text.
 _OPTION_TYPES = {int: int, date: date.fromisoformat, datetime: datetime.fromisoformat}
@@ -82,7 +87,7 @@ def main(argv: Sequence[str] | None = None) -> int:
 
 def _load_csv(args: argparse.Namespace) -> bool:
     """Load a CSV export into typed raw tables."""
-    loads = load_export(_spark(), args.export, args.raw)
+    loads = load_export(_spark(), args.export, args.raw, multiline=args.multiline)
     audit_load(_spark(), loads).show(truncate=False)
     for load in loads:
         for reason, records in load.faults.items():
@@ -90,6 +95,14 @@ def _load_csv(args: argparse.Namespace) -> bool:
     return any(load.status != "loaded" for load in loads)
 
 
+def _dump_csv(args: argparse.Namespace) -> None:
+    """Write the six tables, as the feeds leave them, to a CSV export."""
+    feeds = Feeds(_spark(), args.source)
+    tables = {entity: feeds.current(entity) for entity in ENTITIES}
+    for entity, rows in dump_tables(_spark(), tables, args.export).items():
+        print(f"{entity.name}: {rows} rows")
+
+
 def _load_database(args: argparse.Namespace) -> None:
     """Fill a relational database with the raw tables."""
     load_tables(args.raw, _database(args))
@@ -122,6 +135,21 @@ def _refresh(args: argparse.Namespace) -> bool:
     return _tell(with_retries(lambda: refresh_in_turn(runs, args.gates), args.retries, pause))
 
 
+def _refresh_landed(args: argparse.Namespace) -> bool:
+    """Take the change files that have landed since the last start through to gold."""
+    folders = StreamFolders(args.landing, args.warehouse, args.checkpoint)
+    start = partial(refresh_landed, _spark(), folders, args.gates)
+    outcomes = with_retries(start, args.retries, timedelta(seconds=args.retry_pause))
+    # A run that passes has also caught up with those that a gate stopped before.
+    return _tell(outcomes[-1:])
+
+
+def _withdraw(args: argparse.Namespace) -> bool:
+    """Take a bad delivery out of a warehouse for good, and repeat the later runs."""
+    feeds, warehouse = Feeds(_spark(), args.source), Warehouse(_spark(), args.warehouse)
+    return _tell(withdraw_delivery(feeds, warehouse, args.batch, args.gates))
+
+
 def _backfill(args: argparse.Namespace) -> bool:
     """Give a new warehouse the history of all deliveries in one pass."""
     return _tell([refresh(backfill(Warehouse(_spark(), args.warehouse), args.source), args.gates)])
@@ -169,7 +197,7 @@ def _repair_keys(args: argparse.Namespace) -> None:
 def _score(args: argparse.Namespace) -> None:
     """Apply a saved model to the feeds."""
     feeds = Feeds(_spark(), args.source)
-    _deliver(SCORERS[args.name](feeds, PipelineModel.load(args.model)), args)
+    _deliver(SCORERS[args.name](feeds, latest_fit(_spark(), args.model)), args)
 
 
 def _expired(args: argparse.Namespace) -> None:
@@ -184,12 +212,18 @@ def _read(args: argparse.Namespace) -> None:
 
 
 def _compact(args: argparse.Namespace) -> None:
-    """Copy a Parquet folder into few large files, partitioned and sorted."""
-    stored = _spark().read.parquet(args.table)
+    """Copy a stored table or any Parquet folder into few large files, partitioned and sorted."""
+    table = Table(_spark(), args.table)
+    stored = table.read() if table.versions() else _spark().read.parquet(args.table)
     compacted = compact(stored, args.target, args.partition, args.sort_by)
     describe_layout(compacted, args.partition).show(truncate=False)
 
 
+def _compact_warehouse(args: argparse.Namespace) -> None:
+    """Merge the small files of a warehouse's tables, in place."""
+    _deliver(compact_warehouse(Warehouse(_spark(), args.warehouse), args.tables), args)
+
+
 def _partition_sales(args: argparse.Namespace) -> None:
     """Copy the wide table into one folder per order month, for queries on a time range."""
     wide = last_complete_state(Warehouse(_spark(), args.warehouse)).wide()
@@ -259,7 +293,9 @@ def _parser() -> argparse.ArgumentParser:
 
 
 def _add_loads(add: AddCommand) -> None:
-    add("load-csv", _load_csv, "export", "raw")
+    reading = add("load-csv", _load_csv, "export", "raw")
+    reading.add_argument("--multiline", action="store_true", help="accept quoted line breaks")
+    add("dump-csv", _dump_csv, "source", "export")
     loading = add("load-database", _load_database, "raw")
     for command in (loading, add("extract", _extract, "bronze")):
         command.add_argument("url", help="JDBC address of the database")
@@ -282,9 +318,14 @@ def _add_refreshes(add: AddCommand) -> None:
         choices=[entity.name for entity in ENTITIES],
         help="publish this silver table's row-level changes; can be repeated",
     )
-    refreshing.add_argument("--retries", type=int, default=2, help="restarts after an error")
-    refreshing.add_argument("--retry-pause", type=float, default=300, help="in seconds")
-    for command in (refreshing, add("backfill", _backfill, "source", "warehouse")):
+    landed = add("refresh-landed", _refresh_landed, "landing", "warehouse", "checkpoint")
+    for command in (refreshing, landed):
+        command.add_argument("--retries", type=int, default=2, help="restarts after an error")
+        command.add_argument("--retry-pause", type=float, default=300, help="in seconds")
+    withdrawing = add("withdraw", _withdraw, "source", "warehouse")
+    withdrawing.add_argument("batch", type=int, help="the delivery to withdraw")
+    backfilling = add("backfill", _backfill, "source", "warehouse")
+    for command in (refreshing, landed, withdrawing, backfilling):
         explanation = "log failed checks and go on"
         command.add_argument("--no-gates", dest="gates", action="store_false", help=explanation)
 
@@ -327,6 +368,9 @@ def _add_upkeep(add: AddCommand) -> None:
     compacting = add("compact", _compact, "table", "target")
     compacting.add_argument("partition", help="column with one subfolder per value")
     compacting.add_argument("sort_by", help="column that orders each file")
+    in_place = add("compact-warehouse", _compact_warehouse, "warehouse")
+    in_place.add_argument("tables", nargs="*", help="names of the tables; by default all")
+    _add_output(in_place)
     expiring = add("expired", _expired, "table")
     expiring.add_argument("keep_from", type=int, help="the oldest delivery to keep readable")
 

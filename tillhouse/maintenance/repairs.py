@@ -172,9 +172,13 @@ def silver_rebuild(spark: SparkSession, source: str) -> DataFrame:
 def schema_evolving_upsert(
     spark: SparkSession, source: str, target: str | None = None
 ) -> DataFrame:
-    """Store the current customers, then merge a delivery that adds two columns and lacks one."""
+    """Store the current customers, then merge a delivery that adds two columns and lacks one.
+
+    A ``target`` that has its customers already takes only the delivery, as its next version.
+    """
     feeds = Feeds(spark, source)
     customers = Table(spark, target or scratch_folder(spark, "customers"))
     customers.replace(feeds.current(CUSTOMERS), version=1)
-    customers.merge(feeds.table("customer_extract"), "customer_id", 2, upsert_evolving)
+    extract = feeds.table("customer_extract")
+    customers.merge(extract, "customer_id", customers.next_version(), upsert_evolving)
     return customers.read()

@@ -5,7 +5,9 @@ Counts and sizes of files depend on the writer and are left out.
 
 from __future__ import annotations
 
-from tillhouse.entities import CUSTOMERS, FACT_DIMENSIONS
+from tillhouse.entities import CUSTOMERS, ENTITIES, FACT_DIMENSIONS
+from tillhouse.plans import sql as plans_sql
+from tillhouse.plans.warehouse import DIMENSIONS
 from tillhouse.sql import FACT, LINES, OPEN_END, WIDE, current, dimension, query, union, version_key
 
 HISTORY_REPAIR = query(
@@ -118,3 +120,50 @@ ORDER_TOTAL_ADJUSTMENTS = query(
             FROM weighted""",
     },
 )
+
+_MODELS = [
+    *(entity.silver_name for entity in ENTITIES),
+    *(entity.dimension_name for entity in DIMENSIONS),
+    "one_big_table",
+    "fact_orders",
+]
+
+
+def _of_batches(model: str, wanted: str) -> str:
+    """A warehouse table's rows, had the feeds delivered only the wanted batches."""
+    statement = getattr(plans_sql, model.upper()).replace("_changes", "_wanted")
+    feeds = {f"{e.singular}_wanted": f"FROM {e.feed_name} WHERE {wanted}" for e in ENTITIES}
+    return query(f"FROM ({statement})", feeds)
+
+
+WAREHOUSE_ROLLBACK = union(
+    query(
+        f"""SELECT '{model}' AS table_name, (SELECT count(*) FROM earlier) AS rows_before,
+                (SELECT count(*) FROM restored) AS rows_restored,
+                (SELECT count(*) FROM later) AS rows_after,
+                (SELECT count(*) FROM (FROM earlier EXCEPT ALL FROM later)) AS rows_removed,
+                (SELECT count(*) FROM (FROM later EXCEPT ALL FROM earlier)) AS rows_added""",
+        {
+            "earlier": _of_batches(model, "true"),
+            "restored": _of_batches(model, "batch_no < 3"),
+            "later": _of_batches(model, "batch_no <> 3"),
+        },
+    )
+    for model in _MODELS
+)
+
+# The files and their sizes are compared with the real ones instead.
+ROWS_AROUND_COMPACTION = query(
+    f"""SELECT table_name, coalesce(compacted_rows, 0) AS compacted_rows,
+            coalesce(row_count, 0) AS row_count,
+            if(table_name LIKE 'dim%', coalesce(open_versions, 0), NULL) AS open_versions,
+            line_total,
+            if(table_name = 'fact_orders', coalesce(unknown_rows, 0), NULL) AS unknown_rows
+        FROM (SELECT unnest({_MODELS}) AS table_name) LEFT JOIN last_run USING (table_name)""",
+    {
+        "last_run": f"""
+            SELECT *,
+                lag(row_count) OVER (PARTITION BY table_name ORDER BY batch_no) AS compacted_rows
+            FROM ({plans_sql.WAREHOUSE_REFRESH}) QUALIFY batch_no = max(batch_no) OVER ()"""
+    },
+)

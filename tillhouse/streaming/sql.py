@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from tillhouse.entities import CUSTOMERS, ENTITIES, ORDER_ITEMS, ORDERS, STORES
+from tillhouse.plans.sql import WAREHOUSE_REFRESH
 from tillhouse.sql import OPEN_END, current, dimension, query, seconds, union, version_key
 
 CDC_INGEST = query(
@@ -94,3 +95,39 @@ STREAM_FEED_MONITOR = union(
         GROUP BY arrival_date"""
     for entity in ENTITIES
 )
+
+_IS_LATE = "arrived_at >= TIMESTAMP '2026-07-01'"
+_STEPS = union(f"SELECT batch_no AS batch, {_IS_LATE} AS late FROM {e.feed_name}" for e in ENTITIES)
+
+LANDED_REFRESH = query(
+    union(
+        [
+            f"""SELECT batch_no AS run_no, table_name, NULL::BIGINT AS rows_read, row_count,
+                    open_versions, line_total, unknown_rows
+                FROM ({WAREHOUSE_REFRESH.replace("_changes", "_landed")})""",
+            *(
+                f"""SELECT run, 'bronze_{e.name}',
+                        (SELECT count(*) FROM {e.singular}_landed c WHERE c.batch_no = l.run),
+                        count({e.key}), NULL,
+                        sum({"line_amount" if e == ORDER_ITEMS else "NULL::DECIMAL(12, 2)"}), NULL
+                    FROM landings l LEFT JOIN (
+                        FROM landings JOIN {e.singular}_landed ON batch_no <= run
+                        QUALIFY op <> 'D' AND row_number() OVER (
+                            PARTITION BY run, {e.key} ORDER BY change_seq DESC) = 1) USING (run)
+                    GROUP BY l.run"""
+                for e in ENTITIES
+            ),
+        ]
+    ),
+    {
+        "landings": f"""
+            SELECT *, (row_number() OVER (ORDER BY batch, late))::INTEGER AS run
+            FROM (SELECT DISTINCT * FROM ({_STEPS}))"""
+    },
+    {
+        f"{e.singular}_landed": f"""
+            SELECT c.* REPLACE (run AS batch_no)
+            FROM {e.feed_name} c JOIN landings ON batch = c.batch_no AND late = ({_IS_LATE})"""
+        for e in ENTITIES
+    },
+)
