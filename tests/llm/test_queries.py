@@ -6,6 +6,7 @@ import pytest
 
 from tests.support import bag, plan_of, sql_differences
 from tillhouse.llm import queries, sql
+from tillhouse.llm.__main__ import main
 
 COLUMNS = {
     queries.url_verdicts: "page_id:bigint,host:string,path:string,rule:string,verdict:string,"
@@ -70,3 +71,9 @@ def test_scoring_calls_python_once_and_shuffles_nothing(spark, sample, query):
     plan = plan_of(query(spark, sample).where("score > 0.1"))
     assert plan.count("apply(") == 1
     assert "Exchange" not in plan
+
+
+def test_the_command_line_stores_a_whole_result(spark, awkward, tmp_path):
+    main(["license_findings", awkward, f"{tmp_path}/found"])
+    docs = queries.read_table(spark, awkward, "documents")
+    assert bag(spark.read.parquet(f"{tmp_path}/found"), "doc_id") == bag(docs, "doc_id")
