@@ -81,6 +81,10 @@ def test_odd_texts_survive_the_round_trip(spark, awkward):
     assert [row[1:3] for row in rows[:2]] == [(None, None), ([], 0)]
 
 
+def test_every_sample_text_survives_the_round_trip(spark, larger_sample):
+    assert bag(queries.document_tokens(spark, larger_sample), "round_trip") == {(True,): 1_000}
+
+
 def test_pieces_may_reach_across_words(spark):
     vocabulary = small_vocabulary({" a": -1, " b": -1, " a b": -1.5})
     texts = frame(spark, "text string", [("a b",)])

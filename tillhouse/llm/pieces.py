@@ -17,12 +17,11 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 import sentencepiece
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.llm.rows import as_column
+from tillhouse.llm.rows import as_column, constant
 
 # How far below the worst piece a character scores when it is spelt in bytes.
 _FALLBACK_PENALTY = 10.0
@@ -95,7 +94,9 @@ def encode(text: Column | str, vocabulary: Vocabulary) -> Column:
     def encode_batches(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         encoder = _WordEncoder(vocabulary)
         for texts in batches:
-            yield pa.array((encoder.encode(text.as_py()) for text in texts), pa.list_(pa.int32()))
+            for start in range(0, len(texts), _TEXTS_AT_ONCE):
+                some = texts.slice(start, _TEXTS_AT_ONCE).to_pylist()
+                yield pa.array(map(encoder.encode, some), pa.list_(pa.int32()))
 
     utf8 = F.make_valid_utf8(as_column(text).cast("string")).cast("binary")
     # The mark stops the optimizer from copying the call into every expression that uses it.
@@ -108,15 +109,10 @@ def decode(ids: Column | str, vocabulary: Vocabulary) -> Column:
     Null gives null. Control tokens and ids that are null or unknown spell nothing, and bytes that
     make no character become U+FFFD.
     """
-    surfaces = vocabulary.surfaces
-
-    def decode_batches(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        table = pa.array([*surfaces, b""], pa.binary())
-        for lists in batches:
-            starts = range(0, len(lists), _TEXTS_AT_ONCE)
-            yield pa.concat_arrays([_spell(lists.slice(n, _TEXTS_AT_ONCE), table) for n in starts])
-
-    utf8 = F.arrow_udf(decode_batches, "binary")(as_column(ids).cast("array<int>"))
+    # Latin-1 has a character for each byte, so strings can carry parts of a UTF-8 sequence.
+    surfaces = constant([piece.decode("latin-1") for piece in vocabulary.surfaces], "array<string>")
+    spelt = F.array_join(F.transform(ids, lambda number: F.get(surfaces, number)), "")
+    utf8 = F.encode(F.regexp_replace(spelt, "^ ", ""), "ISO-8859-1")
     return F.make_valid_utf8(utf8.cast("string"))
 
 
@@ -210,13 +206,3 @@ class _WordEncoder(dict):
         if len(word) <= _REMEMBERED_BYTES:
             self[word] = ids
         return ids
-
-
-def _spell(lists: pa.ListArray, surfaces: pa.Array) -> pa.Array:
-    """Join the surfaces of each list of ids. The last surface is that of all unknown ids."""
-    ids = lists.flatten().fill_null(-1).to_numpy()
-    known = np.minimum(ids.view(np.uint32), len(surfaces) - 1)
-    offsets = np.cumsum([0, *lists.value_lengths().fill_null(0).to_numpy()], dtype=np.int32)
-    parts = pa.ListArray.from_arrays(offsets, surfaces.take(known), mask=lists.is_null())
-    spelt = pc.binary_join(parts, pa.scalar(b""))
-    return pc.if_else(pc.starts_with(spelt, " "), pc.binary_replace_slice(spelt, 0, 1, ""), spelt)
