@@ -48,7 +48,8 @@ def segment_names(names: DataFrame, unigrams: DataFrame) -> DataFrame:
         .withColumn("end", F.explode(F.sequence(F.col("start") + 1, last_end)))
         .withColumn("word", F.substring("name", F.col("start") + 1, F.col("end") - F.col("start")))
     )
-    counted = lookup(spans, unigrams, "word", spread_by="name")
+    # Words take ten times the room in memory that they do on disk, so none are broadcast unasked.
+    counted = lookup(spans, unigrams, "word", spread_by="name", strategy="auto")
     chance = F.log(F.col("count") / total).alias("chance")
     known = F.when(F.col("count").isNotNull(), F.struct("start", "end", chance))
     lattices = counted.groupBy("name").agg(F.sort_array(F.collect_list(known)).alias("spans"))
