@@ -8,9 +8,10 @@ shard needs it in one place. All row work is built-in Spark functions.
 
 from __future__ import annotations
 
-import json
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from itertools import groupby
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
@@ -27,19 +28,23 @@ _OVERFULL = 2.5
 _WHOLE_KEY_SHARE = 0.04
 
 
+class Position(NamedTuple):
+    """A place among the records of a key, or without a ticket, before all of them."""
+
+    key: int | str | None
+    ticket: int | None = None
+
+
 @dataclass(frozen=True)
 class Splitters:
-    """Ascending positions, each a ``key`` and a ``ticket``, at which a new range starts.
+    """Ascending positions at which a new range starts."""
 
-    One without a ticket lies before all records of its key. One with a ticket divides the key.
-    """
-
-    positions: list[dict]
+    positions: list[Position]
     data_type: str
 
     def range_of(self, position: Column) -> Column:
         """The number of splitters up to a position, by binary search."""
-        splitters = constant(self.positions, self.data_type)
+        splitters = constant([position._asdict() for position in self.positions], self.data_type)
         strides = [1 << bit for bit in range(len(self.positions).bit_length())]
 
         def advance(passed: Column, stride: Column) -> Column:
@@ -48,17 +53,17 @@ class Splitters:
 
         return F.aggregate(constant(strides[::-1], "array<int>"), F.lit(0), advance)
 
-    def plus(self, more: DataFrame) -> Splitters:
-        """These splitters and those in the column ``position``, in Spark's order."""
-        united = F.array_union(F.collect_set("position"), constant(self.positions, self.data_type))
-        (text,) = more.agg(F.to_json(F.sort_array(united))).first()
-        return Splitters(json.loads(text), self.data_type)
+    def plus(self, more: Iterable[Position]) -> Splitters:
+        """These splitters and more, in Spark's order, which has null first."""
+        united = {*self.positions, *more}
+        ordered = sorted(united, key=lambda position: [(v is not None, v) for v in position])
+        return Splitters(ordered, self.data_type)
 
     def key_starts(self) -> list[int]:
         """For each range, the nearest one up to it that doesn't start inside a key."""
         starts = [0]
         for number, position in enumerate(self.positions, 1):
-            starts.append(number if position.get("ticket") is None else starts[-1])
+            starts.append(number if position.ticket is None else starts[-1])
         return starts
 
 
@@ -167,15 +172,20 @@ def _weighted_sample(records: DataFrame, step: float, seed: int) -> DataFrame:
     return drawn.withColumn("weight", F.greatest("weight", F.lit(step)))
 
 
-def _quantiles(sample: DataFrame, share: float, divide_keys: bool) -> DataFrame:
-    """The positions at which the running weight of a range's sample passes another share."""
-    in_order = Window.partitionBy("range").orderBy("key", "ticket", "weight")
-    running = F.sum("weight").over(in_order.rowsBetween(Window.unboundedPreceding, 0))
-    passes = F.floor(running / share) > F.floor((running - F.col("weight")) / share)
-    before_key = F.struct("key", F.lit(None).cast("long").alias("ticket"))
-    cuts = F.array(before_key, "position") if divide_keys else F.array(before_key)
-    marked = sample.withColumn("passes", passes).where("passes")
-    return marked.select(F.explode(cuts).alias("position"))
+def _quantiles(sample: DataFrame, share: float, divide_keys: bool) -> Iterator[Position]:
+    """The positions at which the running weight of a range's sample passes another share.
+
+    The sample has a few records per wanted range, however many there are in all.
+    """
+    drawn = sample.groupBy("range", F.col("key").isNotNull(), "key", "ticket").sum("weight")
+    for _, of_range in groupby(sorted(drawn.collect()), lambda row: row["range"]):
+        running = 0.0
+        for *_, key, ticket, weight in of_range:
+            if (running + weight) // share > running // share:
+                yield Position(key)
+                if divide_keys:
+                    yield Position(key, ticket)
+            running += weight
 
 
 def _deal(ranges: list[Row], splitters: Splitters, shards: int) -> list[tuple[int, int] | None]:
