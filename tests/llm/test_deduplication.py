@@ -12,7 +12,7 @@ import xxhash
 from pyspark.sql import functions as F
 
 from tests.llm import made_up
-from tests.support import bag, frame
+from tests.support import bag, frame, plan_of
 from tillhouse.llm import exact_copies, pivots, queries, simhash
 
 DOCS = "doc_id long, text string"
@@ -75,6 +75,14 @@ def test_exactly_one_row_of_each_group_stays_whatever_the_ids(spark, drop):
     assert bag(kept) == bag([(1, "same"), (1, "another"), (None, "lone"), (7, None)])
 
 
+@pytest.mark.parametrize(
+    ("drop", "shuffles"), [(exact_copies.drop_exact_copies, 1), (simhash.drop_near_copies, 2)]
+)
+def test_removal_shuffles_the_texts_only_once(large, drop, shuffles):
+    kept = drop(frame(large, DOCS, [(1, "one"), (2, "two")]))
+    assert plan_of(kept).count("Exchange hashpartitioning") == shuffles
+
+
 def assert_equal_to_brute_force(spark, folder: str) -> int:
     """Returns the number of links between different fingerprints."""
     docs = queries.read_table(spark, folder, "documents").select("doc_id", "text").collect()

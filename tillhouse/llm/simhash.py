@@ -78,9 +78,10 @@ def drop_near_copies(
     prints = _store_fingerprints(docs, doc_id, text, shingle_words)
     row = unused_name(docs, "row")
     leaders = _component_leaders(prints, max_distance).where(F.col("leader") == F.col("first"))
-    # Repeats of a row are removed ahead of the shuffle, and the join reuses its partitions.
-    distinct = docs.withColumn(row, _row_key(doc_id, text)).dropDuplicates([row])
-    return distinct.join(leaders.select(F.col("leader").alias(row)), row, "left_semi").drop(row)
+    # Repeats of a row are removed ahead of the shuffle. With a flat key, the join reuses that.
+    distinct = docs.withColumn(row, _row_key(doc_id, text).cast("string")).dropDuplicates([row])
+    staying = leaders.select(F.col("leader").cast("string").alias(row))
+    return distinct.join(staying, distinct[row] == staying[row], "left_semi").drop(row)
 
 
 def _store_fingerprints(docs: DataFrame, doc_id: str, text: str, shingle_words: int) -> DataFrame:
