@@ -1,4 +1,4 @@
-"""The piece encoder against brute force, the tokenizer's own Viterbi search and a round trip."""
+"""The piece encoder against brute force, the tokenizer's own ids and a round trip."""
 
 from __future__ import annotations
 
@@ -8,7 +8,7 @@ from random import Random
 
 import pytest
 import sentencepiece
-from hypothesis import given
+from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tests.llm import made_up
@@ -29,10 +29,10 @@ def vocabulary(spark, model_file) -> pieces.Vocabulary:
     return pieces.Vocabulary.read(spark, str(model_file))
 
 
-def small_vocabulary(scores: dict[str, float]) -> pieces.Vocabulary:
+def small_vocabulary(scores: dict[str, float], merges: bool = False) -> pieces.Vocabulary:
     numbered = {piece: (256 + n, score) for n, (piece, score) in enumerate(scores.items())}
     surfaces = [bytes([byte]) for byte in range(256)] + [piece.encode() for piece in scores]
-    return pieces.Vocabulary(numbered, tuple(range(256)), tuple(surfaces))
+    return pieces.Vocabulary(numbered, tuple(range(256)), tuple(surfaces), merges)
 
 
 @given(
@@ -54,6 +54,21 @@ def test_the_automaton_finds_the_best_of_all_spellings(scores, text):
     assert sum(score_of.get(n, automaton.fallback_score) for n in ids) == best(text)
 
 
+@settings(max_examples=1_000, deadline=None)
+@given(
+    st.dictionaries(st.text("ab", min_size=2, max_size=4), st.integers(-6, -1)),
+    st.text("ab", max_size=12) | st.text("abc", max_size=12),
+)
+def test_the_search_gives_what_merging_the_whole_text_does(ranks, text):
+    parts = list(text)
+    while joins := [at for at in range(len(parts) - 1) if parts[at] + parts[at + 1] in ranks]:
+        first = max(joins, key=lambda at: ranks[parts[at] + parts[at + 1]])
+        parts[first : first + 2] = [parts[first] + parts[first + 1]]
+    vocabulary = small_vocabulary({**ranks, "a": -7, "b": -8}, merges=True)
+    ids = pieces.PieceAutomaton(vocabulary).segment(text)
+    assert [vocabulary.surfaces[n].decode() for n in ids] == parts
+
+
 def test_the_search_scores_like_that_of_a_unigram_tokenizer(model_file, vocabulary):
     model = sentencepiece.SentencePieceProcessor(model_proto=model_file.read_bytes() + AS_UNIGRAM)
     raw = {piece: (n, model.get_score(n)) for piece, (n, _) in vocabulary.pieces.items()}
@@ -63,18 +78,27 @@ def test_the_search_scores_like_that_of_a_unigram_tokenizer(model_file, vocabula
     assert sum(map(model.get_score, ours)) == sum(map(model.get_score, theirs))
 
 
-def test_the_tokenizer_decodes_our_ids_which_are_no_more_than_its_own(
-    spark, sample, model_file, vocabulary
-):
+def test_the_ids_of_the_sample_are_the_tokenizers_own(spark, larger_sample, model_file, vocabulary):
     model = sentencepiece.SentencePieceProcessor(model_file=str(model_file))
-    docs = queries.read_table(spark, sample, "documents")
+    docs = queries.read_table(spark, larger_sample, "documents")
     texts, ids = zip(*docs.select("text", pieces.encode("text", vocabulary)).collect())
     assert model.decode(list(ids)) == list(texts)
-    assert sum(map(len, ids)) < 1.02 * sum(len(model.encode(text)) for text in texts)
+    assert model.encode(list(texts)) == list(ids)
     automaton = pieces.PieceAutomaton(vocabulary)
     assert [automaton.segment(f" {text}") for text in texts[:20]] == list(ids[:20])
 
 
+def test_the_ids_of_odd_texts_are_the_tokenizers_own(spark, model_file, vocabulary):
+    model = sentencepiece.SentencePieceProcessor(model_file=str(model_file))
+    texts = [text for _, text, *_ in made_up.awkward_tables()["documents"] if text]
+    texts = [text.replace("\u2581", "") for text in texts]
+    texts += [f"{mark * run}x{mark * run}" for mark in " =-a\n" for run in range(1, 40)]
+    texts += ["<s> </s> <unk> <0x41>", "=" * 50_000]
+    docs = frame(spark, "text string", zip(texts))
+    found = docs.select("text", pieces.encode("text", vocabulary))
+    assert dict(found.collect()) == {text: model.encode(text) for text in texts}
+
+
 def test_odd_texts_survive_the_round_trip(spark, awkward):
     rows = queries.document_tokens(spark, awkward).orderBy("doc_id").collect()
     assert all(row["round_trip"] for row in rows)

@@ -4,6 +4,10 @@ An Aho-Corasick automaton over the pieces reads a text once. At each character i
 list the pieces that end there, and each relaxes the best score for that position: the Viterbi
 search of a unigram model (Kudo, ACL 2018). Texts are not normalised, and characters without a piece
 fall back to their UTF-8 bytes, so decoding restores every text exactly.
+
+A BPE model goes through the same search with fewer transitions: a piece may follow another only if
+merging the letters of just these two gives them back. The one spelling whose neighbours all pass is
+the one that merging the whole text gives, so the ids are the tokenizer's own for both model types.
 """
 
 from __future__ import annotations
@@ -14,6 +18,8 @@ from array import array
 from collections import deque
 from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
+from functools import lru_cache, partial
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -30,23 +36,26 @@ _SCORE_STEPS = 1 << 20
 # A task remembers the ids of so many words, of at most so many bytes each.
 _REMEMBERED_WORDS = 1 << 19
 _REMEMBERED_BYTES = 48
+_REMEMBERED_TRANSITIONS = 1 << 17
 _WORD_WITH_ITS_SPACES = re.compile(rb" *[^ ]+| +")
 _TEXTS_AT_ONCE = 256
 
-# A piece that ends in a state: its length, score and id, and the link to the next shorter one.
-_Output = tuple[int, float, int, "_Output | None"]
+# A piece that ends in a state, its length and score, and the link to the next shorter one.
+_Output = tuple[str, int, float, "_Output | None"]
 
 
 @dataclass(frozen=True)
 class Vocabulary:
     """The pieces of a model, written with plain spaces."""
 
-    # The id and the log-probability of each ordinary piece.
+    # The id and the score of each ordinary piece.
     pieces: Mapping[str, tuple[int, float]]
     # The id of each of the 256 bytes.
     byte_ids: tuple[int, ...]
     # What each id decodes to; nothing for control tokens.
     surfaces: tuple[bytes, ...]
+    # Whether the scores are the negated merge ranks of BPE instead of log-probabilities.
+    merges: bool = False
 
     @classmethod
     def read(cls, spark: SparkSession, path: str) -> Vocabulary:
@@ -58,8 +67,7 @@ class Vocabulary:
     def parse(cls, serialized: bytes) -> Vocabulary:
         """Take the pieces from a serialized model, which must have byte fallback.
 
-        A BPE model holds merge ranks, which cannot be added up. They become the log-probabilities
-        that Zipf's law gives those ranks, so its texts may split otherwise than by merging.
+        A BPE model is known by its scores, which are whole numbers.
         """
         model = sentencepiece.SentencePieceProcessor(model_proto=serialized)
         ordinary, byte_ids, surfaces = [], {}, []
@@ -76,19 +84,18 @@ class Vocabulary:
         if len(byte_ids) < 256:
             raise ValueError("without byte fallback, the model cannot encode every text")
         scores = [model.get_score(number) for number in ordinary]
-        if all(score.is_integer() for score in scores):
-            harmonic = sum(1 / rank for rank in range(1, len(scores) + 1))
-            scores = [-math.log(rank * harmonic) for rank in range(1, len(scores) + 1)]
+        merges = all(score.is_integer() for score in scores)
         scores = [round(score * _SCORE_STEPS) / _SCORE_STEPS for score in scores]
         pieces = {surfaces[n].decode(): (n, score) for n, score in zip(ordinary, scores)}
-        return cls(pieces, tuple(byte_ids[byte] for byte in range(256)), tuple(surfaces))
+        return cls(pieces, tuple(byte_ids[byte] for byte in range(256)), tuple(surfaces), merges)
 
 
 def encode(text: Column | str, vocabulary: Vocabulary) -> Column:
     """The ids of the best-scoring pieces for the whole text, with a space put in front.
 
     Null gives null, and an empty text no ids. Among equal scores the longer last piece wins.
-    Bytes that are not UTF-8 are read as U+FFFD.
+    Bytes that are not UTF-8 are read as U+FFFD. The model's own mark for a space, U+2581, is spelt
+    in bytes where a text holds it, so that it comes back as itself.
     """
 
     def encode_batches(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
@@ -120,9 +127,10 @@ class PieceAutomaton:
     """A trie of the pieces with failure and output links. State 0 is its root."""
 
     def __init__(self, vocabulary: Vocabulary):
-        self.byte_ids = vocabulary.byte_ids
-        worst = min((score for _, score in vocabulary.pieces.values()), default=0.0)
-        self.fallback_score = worst - _FALLBACK_PENALTY
+        self.vocabulary = vocabulary
+        scores = {piece: score for piece, (_, score) in vocabulary.pieces.items()}
+        self.fallback_score = min(scores.values(), default=0.0) - _FALLBACK_PENALTY
+        self.may_follow = lru_cache(_REMEMBERED_TRANSITIONS)(partial(_survive_merging, scores))
         self.children: list[dict[str, int]] = [{}]
         ends = {self._insert(piece): piece for piece in vocabulary.pieces}
         self.failure = [0] * len(self.children)
@@ -131,28 +139,31 @@ class PieceAutomaton:
         while waiting:
             state = waiting.popleft()
             self.output[state] = self.output[self.failure[state]]
-            if state in ends:
-                piece_id, score = vocabulary.pieces[ends[state]]
-                self.output[state] = len(ends[state]), score, piece_id, self.output[state]
+            if piece := ends.get(state):
+                self.output[state] = piece, len(piece), scores[piece], self.output[state]
             for character, child in self.children[state].items():
                 self.failure[child] = self._step(self.failure[state], character)
                 waiting.append(child)
 
     def segment(self, text: str) -> list[int]:
         """The ids of the best-scoring way to spell the text."""
-        children, output = self.children, self.output
-        best, last_pieces, state = [0.0], [None], 0
+        children, output, may_follow = self.children, self.output, self.may_follow
+        merges = self.vocabulary.merges
+        # For each prefix, its best score and its last piece, which is empty for a fallback.
+        best, last_pieces, state = [0.0], [""], 0
         for character in text:
             state = children[state].get(character) or self._step(self.failure[state], character)
-            top, choice = best[-1] + self.fallback_score, None
-            piece = output[state]
-            while piece:
-                length, score, _, shorter = piece
+            in_bytes = best[-1] + self.fallback_score
+            top, choice = -math.inf if merges else in_bytes, ""
+            link = output[state]
+            while link:
+                piece, length, score, link = link
                 score += best[-length]
-                if score > top:
+                if score > top and (not merges or may_follow(last_pieces[-length], piece)):
                     top, choice = score, piece
-                piece = shorter
-            best.append(top)
+                    if merges:
+                        break
+            best.append(top if choice else in_bytes)
             last_pieces.append(choice)
         return self._trace_back(text, last_pieces)
 
@@ -169,19 +180,33 @@ class PieceAutomaton:
             state = self.failure[state]
         return self.children[state].get(character, 0)
 
-    def _trace_back(self, text: str, last_pieces: list[_Output | None]) -> list[int]:
+    def _trace_back(self, text: str, last_pieces: list[str]) -> list[int]:
         ids, end = [], len(text)
         while end:
             if piece := last_pieces[end]:
-                length, _, piece_id, _ = piece
-                ids.append(piece_id)
-                end -= length
+                ids.append(self.vocabulary.pieces[piece][0])
+                end -= len(piece)
             else:
                 end -= 1
-                ids += [self.byte_ids[byte] for byte in reversed(text[end].encode())]
+                ids += [self.vocabulary.byte_ids[byte] for byte in reversed(text[end].encode())]
         return ids[::-1]
 
 
+def _survive_merging(scores: Mapping[str, float], left: str, right: str) -> bool:
+    """Whether the letters of two pieces merge into just these two. ``left`` may be empty."""
+    parts = list(left + right)
+    gains = [scores.get(first + second, -math.inf) for first, second in pairwise(parts)]
+    while (gain := max(gains, default=-math.inf)) > -math.inf:
+        at = gains.index(gain)
+        parts[at] += parts.pop(at + 1)
+        del gains[at]
+        if at:
+            gains[at - 1] = scores.get(parts[at - 1] + parts[at], -math.inf)
+        if at < len(gains):
+            gains[at] = scores.get(parts[at] + parts[at + 1], -math.inf)
+    return parts == ([left, right] if left else [right])
+
+
 class _WordEncoder(dict):
     """Encodes word by word, and remembers the packed ids of the words that it has met.
 
