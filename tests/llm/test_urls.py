@@ -76,3 +76,36 @@ def test_rules_decide_first_and_hidden_words_the_rest(spark):
     assert [(row["rule"], row["verdict"]) for row in rows] == list(wanted.values())
     assert (rows[0]["host"], rows[0]["path"]) == ("www.example.org", "/en/12")
     assert (rows[5]["host_words"], rows[5]["path_words"]) == (["cheap", "pills", "com"], ["fr"])
+
+
+def test_a_table_of_rules_equals_trying_each_in_turn(either):
+    random = Random(5)
+
+    def address() -> tuple[str, str]:
+        labels = random.choices(["a", "b", "ab", "org", "net", ""], k=random.randint(1, 4))
+        return ".".join(labels), "/" + "".join(random.choices("xy/", k=random.randint(0, 3)))
+
+    rules = [(random.choice([urls.ALLOW, urls.BLOCK]), *address()) for _ in range(150)]
+    addresses, wanted = [address() for _ in range(300)], []
+    for number, (host, path) in enumerate(addresses):
+        fitting = [
+            (len(domain + prefix), verdict, domain + prefix)
+            for verdict, domain, prefix in [*rules, (urls.BLOCK, "b.net", "")]
+            if f".{host}".endswith(f".{domain}") and path.startswith(prefix)
+        ]
+        wanted += [(number, *max(fitting)[1:])] if fitting else []
+    odd = [(urls.BLOCK, "b.net", None), (None, "a.org", "/x"), (urls.BLOCK, None, "/")]
+    table = frame(either, "verdict string, host string, path string", rules * 2 + odd)
+    links = enumerate(f"https://{host}{path}" for host, path in addresses)
+    pages = frame(either, "page_id long, url string", links)
+    judged = urls.judge_urls(pages, table, unigrams(either))
+    assert judged.count() == 300 > len(wanted)
+    assert bag(judged.dropna(subset="rule"), "page_id", "verdict", "rule") == bag(wanted)
+
+
+def test_very_long_names_are_split_whole(spark):
+    url = f"https://{'city.' * 5_000}net/{'cheappills' * 10_000}\U00010428library"
+    pages = frame(spark, "page_id long, url string", [(1, url)])
+    judged = urls.judge_urls(pages, [], unigrams(spark)).first()
+    assert judged["host_words"] == ["city"] * 5_000 + ["net"]
+    assert judged["path_words"] == ["cheap", "pills"] * 10_000 + ["\U00010428", "library"]

@@ -22,6 +22,7 @@ from tillhouse.session import materialize
 MAX_WORD_LETTERS = 32
 # An unknown word is as likely as one seen once, divided by ten for each of its letters.
 _PER_UNKNOWN_LETTER = -math.log(10)
+_DIGEST_LETTERS = 64
 
 
 def letter_runs(text: Column | str) -> Column:
@@ -39,29 +40,40 @@ def segment_names(names: DataFrame, unigrams: DataFrame) -> DataFrame:
     """Give each distinct non-empty ``name`` its ``words``, which spell it when joined.
 
     Among equally likely readings a known word beats an unknown one, and then the longer last word.
+    The work for a name is in proportion to its length.
     """
     total = unigrams.agg(F.sum("count")).first()[0] or 1
-    names = names.select("name").where(F.length("name") > 0).distinct()
-    last_end = F.least(F.col("start") + MAX_WORD_LETTERS, F.length("name"))
-    spans = (
-        names.withColumn("start", F.explode(F.sequence(F.lit(0), F.length("name") - 1)))
-        .withColumn("end", F.explode(F.sequence(F.col("start") + 1, last_end)))
-        .withColumn("word", F.substring("name", F.col("start") + 1, F.col("end") - F.col("start")))
-    )
+    # A long name has a span for each letter and length, and these carry only its digest.
+    key = F.when(F.length("name") < _DIGEST_LETTERS, F.col("name")).otherwise(F.sha2("name", 256))
+    names = names.select("name").where(F.length("name") > 0).distinct().withColumn("key", key)
+    names = materialize(names, "names")
     # Words take ten times the room in memory that they do on disk, so none are broadcast unasked.
-    counted = lookup(spans, unigrams, "word", spread_by="name", strategy="auto")
-    chance = F.log(F.col("count") / total).alias("chance")
-    known = F.when(F.col("count").isNotNull(), F.struct("start", "end", chance))
-    lattices = counted.groupBy("name").agg(F.sort_array(F.collect_list(known)).alias("spans"))
+    known = lookup(
+        _spans(names), unigrams, "word", how="inner", spread_by=["key", "start"], strategy="auto"
+    )
+    span = F.struct("start", "end", F.log(F.col("count") / total).alias("chance"))
+    lattices = known.groupBy("key").agg(F.sort_array(F.collect_list(span)).alias("spans"))
     viterbi = partial(_likeliest_words, -math.log(total))
-    return lattices.select(
+    return names.join(lattices, "key", "left").select(
         "name", map_values(viterbi, F.struct("name", "spans"), "array<string>").alias("words")
     )
 
 
+def _spans(names: DataFrame) -> DataFrame:
+    """Every ``word`` that a name could hold, with the name's ``key``, its ``start`` and ``end``."""
+    ahead = F.regexp_extract_all("name", F.lit(f"(?s)(?=(.{{1,{MAX_WORD_LETTERS}}}))."))
+    starts = names.select("key", F.posexplode(ahead).alias("start", "ahead"))
+    return starts.withColumn("letters", F.explode(F.sequence(F.lit(1), F.length("ahead")))).select(
+        "key",
+        "start",
+        (F.col("start") + F.col("letters")).alias("end"),
+        F.left("ahead", "letters").alias("word"),
+    )
+
+
 def _likeliest_words(seen_once: float, lattice: dict) -> list[str]:
     name, ending_at = lattice["name"], defaultdict(list)
-    for span in lattice["spans"]:
+    for span in lattice["spans"] or ():
         ending_at[span["end"]].append(span)
     # For each prefix, its best log-probability and where its last word starts.
     best, unknown = [(0.0, 0)], (-math.inf, 0)

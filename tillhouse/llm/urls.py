@@ -1,8 +1,8 @@
 """URL filtering by rules, and by a naive Bayes model for the addresses that no rule fits.
 
 Names in host and path are split into words first, so that ``casino`` counts wherever it hides.
-The model learns from all addresses that the rules or a list of blocked words decide. Word counts
-and model weights stay tables, so neither vocabulary has a limit.
+The model learns from all addresses that the rules or a list of blocked words decide. Rules, word
+counts and model weights stay tables, so none of them has a limit.
 """
 
 from __future__ import annotations
@@ -10,12 +10,12 @@ from __future__ import annotations
 import math
 import string
 from collections.abc import Sequence
-from dataclasses import dataclass
-from typing import Literal
+from typing import Literal, NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.frames import small_table
 from tillhouse.llm.rows import constant, text_or_empty
 from tillhouse.llm.segmentation import letter_runs, segment_names
 from tillhouse.operators.joins import lookup
@@ -30,22 +30,13 @@ BLOCKED_WORDS = (
 )
 
 
-@dataclass(frozen=True)
-class Rule:
+class Rule(NamedTuple):
     """A verdict for a host and all its subdomains, where the path starts with ``path``."""
 
     verdict: Literal["allow", "block"]
     host: str
     path: str = ""
 
-    @property
-    def name(self) -> str:
-        return self.host + self.path
-
-    def fits(self, host: Column, path: Column) -> Column:
-        """Whether the rule applies to an address."""
-        return ((host == self.host) | host.endswith(f".{self.host}")) & path.startswith(self.path)
-
 
 def host_and_path(url: Column | str) -> tuple[Column, Column]:
     """A URL's host, with A-Z lower-cased, and its path. Both are empty without a ``://``."""
@@ -60,7 +51,7 @@ def visible_text(html: Column | str) -> Column:
 
 def judge_urls(
     pages: DataFrame,
-    rules: Sequence[Rule],
+    rules: DataFrame | Sequence[Rule],
     unigrams: DataFrame,
     page_id: str = "page_id",
     url: str = "url",
@@ -69,19 +60,23 @@ def judge_urls(
 ) -> DataFrame:
     """Give every row's id with its ``host``, ``path``, ``rule``, ``verdict`` and the evidence.
 
-    The longest rule that fits decides, and among equally long ones the first. Without a rule, an
-    address is blocked if its ``block_score``, the model's probability, is above one half.
+    ``rules`` may be a table with the fields of :class:`Rule`, in which a null path fits all and a
+    null host or verdict nothing. The longest rule that fits decides; on a tie, one that blocks.
+    Without one, an address is blocked if ``block_score``, the model's probability, is over a half.
     ``host_words`` and ``path_words`` are its names as split by the word counts in ``unigrams``.
 
     An address without words, such as a null or malformed one, scores the model's prior. With
     nothing to learn from, all score one half. Repeated rows and rows without an id are judged like
     all others. Other columns are ignored, and no rows give no rows.
     """
+    if not isinstance(rules, DataFrame):
+        rules = small_table(pages.sparkSession, rules, "verdict string, host string, path string")
     host, path = host_and_path(url)
     parsed = pages.select(F.col(page_id).alias("id"), host.alias("host"), path.alias("path"))
     parsed = materialize(parsed.withColumn("serial", F.monotonically_increasing_id()), "urls")
     addresses = parsed.join(_words_by_row(parsed, unigrams), "serial")
-    addresses = materialize(addresses.withColumn("rule", _longest_rule(rules)), "addresses")
+    addresses = addresses.join(_longest_rules(parsed, rules), "serial", "left")
+    addresses = materialize(addresses, "addresses")
 
     suspect = F.arrays_overlap("host_words", constant(list(blocked_words), "array<string>"))
     examples = addresses.select(
@@ -121,22 +116,36 @@ def naive_bayes_scores(examples: DataFrame) -> DataFrame:
     return weighed.agg((1 / (1 + F.exp(-odds))).alias("block_score"))
 
 
-def _longest_rule(rules: Sequence[Rule]) -> Column:
-    fitting = [
-        F.when(
-            rule.fits(F.col("host"), F.col("path")),
-            F.struct(F.lit(rule.name).alias("name"), F.lit(rule.verdict).alias("verdict")),
-        )
-        for rule in sorted(rules, key=lambda rule: -len(rule.name))
-    ]
-    return F.coalesce(*fitting, F.lit(None).cast("struct<name:string,verdict:string>"))
+def _longest_rules(parsed: DataFrame, rules: DataFrame) -> DataFrame:
+    """Each ``serial`` that a rule fits, with the ``name`` and ``verdict`` of its longest ``rule``.
+
+    An address meets only the rules of its own host and of the domains above it.
+    """
+    prefix = text_or_empty("path")
+    name = F.concat("host", prefix)
+    rule = F.struct(F.length(name).alias("length"), "verdict", name.alias("name"))
+    rules = rules.dropna(subset=["verdict", "host"]).select("host", prefix, rule)
+    rules = materialize(rules.toDF("domain", "prefix", "rule").distinct(), "rules")
+    (depth,) = rules.agg(F.max(F.size(F.split("domain", r"\.")))).first()
+
+    above = [F.substring_index("host", ".", -labels) for labels in range(1, (depth or 1) + 1)]
+    domains = parsed.withColumn("domain", F.explode(F.array_distinct(F.array(*above))))
+    fitting = lookup(
+        domains,
+        rules,
+        "domain",
+        how="inner",
+        where=F.startswith("path", "prefix"),
+        spread_by="serial",
+    )
+    return fitting.groupBy("serial").agg(F.max("rule").alias("rule"))
 
 
 def _words_by_row(parsed: DataFrame, unigrams: DataFrame) -> DataFrame:
     """Each ``serial`` with its ``host_words`` and ``path_words``, in their order."""
-    names = parsed.select(
+    names = parsed.withColumn("in_host", F.size(letter_runs("host"))).select(
         "serial",
-        F.size(letter_runs("host")).alias("in_host"),
+        "in_host",
         F.posexplode_outer(F.concat(letter_runs("host"), letter_runs("path"))).alias("at", "name"),
     )
     readings = materialize(segment_names(names, unigrams), "readings")
