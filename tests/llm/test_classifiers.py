@@ -97,6 +97,16 @@ def test_unseen_misspellings_are_caught_through_their_subwords():
     assert model.predict(late) > 0.5
 
 
+def test_many_variants_of_a_toxic_text_do_not_taint_its_harmless_words():
+    random = Random(6)
+    harmless = made_up.prose(random, 200, "de")
+    variants = [f"{harmless} blockhead numbskull {number}" for number in range(80)]
+    texts = [make(random, 100) for make in (made_up.prose, made_up.abusive) for _ in range(100)]
+    model = toxicity.train(texts + variants, np.repeat([0, 1], [100, 180]), toxicity.Training())
+    assert model.predict(harmless) < 0.1
+    assert model.predict(made_up.abusive(random, 100)) > 0.5
+
+
 @pytest.mark.parametrize("texts", [[], ["calm words", "more calm words"]])
 def test_without_toxic_examples_nothing_is_toxic(texts):
     model = toxicity.train(texts, np.zeros(len(texts), int), toxicity.Training())

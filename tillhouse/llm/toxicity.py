@@ -22,6 +22,10 @@ from tillhouse.llm.ngrams import Ngrams
 SUBWORDS = Ngrams(shortest=3, longest=5, bits=20, within_words=True)
 THRESHOLD = 0.5
 
+# Two texts are taken for variants of one if they share most of their smallest phrase hashes.
+_PHRASES = Ngrams(shortest=24, longest=24, bits=32)
+_SKETCH_PHRASES = 16
+
 # A text's rows in the embedding table, and the share of its subwords that each has.
 Bag = tuple[np.ndarray, np.ndarray]
 
@@ -34,12 +38,12 @@ class Training:
     max_subwords: int = 20_000
     # To earn a vector, a subword must be so many times likelier in a toxic text than in another,
     # with such a G statistic. Chance reaches 10.8 once in a thousand times.
-    min_lift: float = 3.0
+    min_lift: float = 6.0
     min_evidence: float = 10.8
     steps: int = 600
     batch_size: int = 64
-    learning_rate: float = 0.1
-    weight_decay: float = 1e-7
+    learning_rate: float = 0.3
+    weight_decay: float = 1e-8
     seed: int = 0
 
 
@@ -75,7 +79,7 @@ def fit_toxicity_model(
 ) -> ToxicityModel:
     """Learn from the texts whose id has a label, which is 0 or false for a harmless text.
 
-    Null ids, texts and labels take no part, and a repeated example counts once.
+    Null ids, texts and labels take no part, and copies and near copies of an example count once.
     A model that has seen no toxic text, or no text at all, scores everything below one half.
     """
     texts = docs.select(doc_id, F.col(text).cast("string")).toDF("id", "text")
@@ -95,6 +99,8 @@ def drop_toxic(
 def train(texts: list[str], classes: np.ndarray, training: Training) -> ToxicityModel:
     """Fit embeddings and softmax together, by Adam on the log loss of random batches."""
     random = np.random.default_rng(training.seed)
+    originals = _originals(texts, classes)
+    texts, classes = [texts[number] for number in originals], classes[originals]
     row_of = _number_telling_subwords(texts, classes, training)
     # Two harmless texts and a toxic one are imagined, so that no evidence means harmless.
     prior = np.bincount(classes, minlength=2) + [2, 1]
@@ -124,6 +130,22 @@ def _bag(text: str, row_of: np.ndarray) -> Bag:
     return rows, counts / max(subwords, 1)
 
 
+def _originals(texts: list[str], classes: np.ndarray) -> list[int]:
+    """The texts that are not mostly made of the phrases of earlier ones in their class.
+
+    Fifty variants of one toxic text would otherwise be fifty witnesses against its harmless words.
+    """
+    seen: tuple[set[int], set[int]] = set(), set()
+    originals = []
+    for number, (text, label) in enumerate(zip(texts, classes, strict=True)):
+        phrases = np.sort(np.concatenate(list(_PHRASES.scan(text))))
+        sketch = set(phrases[:_SKETCH_PHRASES].tolist())
+        if 2 * len(sketch & seen[label]) <= len(sketch):
+            originals.append(number)
+        seen[label].update(sketch)
+    return originals
+
+
 def _number_telling_subwords(
     texts: list[str], classes: np.ndarray, training: Training
 ) -> np.ndarray:
