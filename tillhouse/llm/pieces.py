@@ -18,7 +18,6 @@ from array import array
 from collections import deque
 from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
-from functools import lru_cache, partial
 from itertools import pairwise
 
 import numpy as np
@@ -36,12 +35,15 @@ _SCORE_STEPS = 1 << 20
 # A task remembers the ids of so many words, of at most so many bytes each.
 _REMEMBERED_WORDS = 1 << 19
 _REMEMBERED_BYTES = 48
-_REMEMBERED_TRANSITIONS = 1 << 17
+_REMEMBERED_TRANSITIONS = 1 << 20
 _WORD_WITH_ITS_SPACES = re.compile(rb" *[^ ]+| +")
+# Where an ASCII letter meets an ASCII character that is neither a letter nor a space.
+_MARK = rb"[^A-Za-z \x80-\xff]"
+_LETTER_BORDER = re.compile(rb"(?<=[A-Za-z])(?=%b)|(?<=%b)(?=[A-Za-z])" % (_MARK, _MARK))
 _TEXTS_AT_ONCE = 256
 
-# A piece that ends in a state, its length and score, and the link to the next shorter one.
-_Output = tuple[str, int, float, "_Output | None"]
+# A piece that ends in a state, its length and score, what it may follow, and the next shorter one.
+_Output = tuple[str, int, float, "_Predecessors", "_Output | None"]
 
 
 @dataclass(frozen=True)
@@ -130,7 +132,7 @@ class PieceAutomaton:
         self.vocabulary = vocabulary
         scores = {piece: score for piece, (_, score) in vocabulary.pieces.items()}
         self.fallback_score = min(scores.values(), default=0.0) - _FALLBACK_PENALTY
-        self.may_follow = lru_cache(_REMEMBERED_TRANSITIONS)(partial(_survive_merging, scores))
+        transitions = _Transitions(scores)
         self.children: list[dict[str, int]] = [{}]
         ends = {self._insert(piece): piece for piece in vocabulary.pieces}
         self.failure = [0] * len(self.children)
@@ -140,15 +142,15 @@ class PieceAutomaton:
             state = waiting.popleft()
             self.output[state] = self.output[self.failure[state]]
             if piece := ends.get(state):
-                self.output[state] = piece, len(piece), scores[piece], self.output[state]
+                follows = _Predecessors(piece, transitions)
+                self.output[state] = piece, len(piece), scores[piece], follows, self.output[state]
             for character, child in self.children[state].items():
                 self.failure[child] = self._step(self.failure[state], character)
                 waiting.append(child)
 
     def segment(self, text: str) -> list[int]:
         """The ids of the best-scoring way to spell the text."""
-        children, output, may_follow = self.children, self.output, self.may_follow
-        merges = self.vocabulary.merges
+        children, output, merges = self.children, self.output, self.vocabulary.merges
         # For each prefix, its best score and its last piece, which is empty for a fallback.
         best, last_pieces, state = [0.0], [""], 0
         for character in text:
@@ -157,9 +159,9 @@ class PieceAutomaton:
             top, choice = -math.inf if merges else in_bytes, ""
             link = output[state]
             while link:
-                piece, length, score, link = link
+                piece, length, score, follows, link = link
                 score += best[-length]
-                if score > top and (not merges or may_follow(last_pieces[-length], piece)):
+                if score > top and (not merges or follows[last_pieces[-length]]):
                     top, choice = score, piece
                     if merges:
                         break
@@ -192,30 +194,83 @@ class PieceAutomaton:
         return ids[::-1]
 
 
-def _survive_merging(scores: Mapping[str, float], left: str, right: str) -> bool:
-    """Whether the letters of two pieces merge into just these two. ``left`` may be empty."""
-    parts = list(left + right)
-    gains = [scores.get(first + second, -math.inf) for first, second in pairwise(parts)]
-    while (gain := max(gains, default=-math.inf)) > -math.inf:
-        at = gains.index(gain)
-        parts[at] += parts.pop(at + 1)
-        del gains[at]
-        if at:
-            gains[at - 1] = scores.get(parts[at - 1] + parts[at], -math.inf)
-        if at < len(gains):
-            gains[at] = scores.get(parts[at] + parts[at + 1], -math.inf)
-    return parts == ([left, right] if left else [right])
+class _Transitions(dict):
+    """Which piece may follow which under BPE, from the edges that each has while it is merged.
+
+    It maps a piece to its successive first and last parts, each with the score of the merge that
+    ends it; or to None if merging doesn't build the piece in the order of falling scores.
+    """
+
+    def __init__(self, scores: Mapping[str, float]):
+        self.scores = scores
+        self.remembered = 0
+
+    def allows(self, left: str, right: str) -> bool:
+        """Whether the letters of two pieces merge into just these two. ``left`` may be empty."""
+        before, after = left and self[left], self[right]
+        if not (before and after):
+            *_, (parts, _) = self._merging(left + right)
+            return parts == ([left, right] if left else [right])
+        scores, heads = self.scores, iter(after[0])
+        head, head_ends = next(heads)
+        for tail, tail_ends in before[1]:
+            while True:
+                across = scores.get(tail + head)
+                if across is not None and across > tail_ends and across >= head_ends:
+                    return False
+                if tail_ends >= head_ends:
+                    break
+                head, head_ends = next(heads)
+        return True
+
+    def __missing__(self, piece: str) -> tuple[list, list] | None:
+        heads, tails, gains = {}, {}, []
+        for parts, gain in self._merging(piece):
+            heads[parts[0]] = tails[parts[-1]] = gain
+            gains.append(gain)
+        regular = piece in heads and gains == sorted(gains, reverse=True)
+        self[piece] = (list(heads.items()), list(tails.items())) if regular else None
+        return self[piece]
+
+    def _merging(self, letters: str) -> Iterator[tuple[list[str], float]]:
+        """The parts before each merge with its score, and the final ones with minus infinity."""
+        parts, gain = list(letters), 0.0
+        while gain > -math.inf:
+            gains = [self.scores.get(one + other, -math.inf) for one, other in pairwise(parts)]
+            gain = max(gains, default=-math.inf)
+            yield parts, gain
+            if gains:
+                at = gains.index(gain)
+                parts = [*parts[:at], parts[at] + parts[at + 1], *parts[at + 2 :]]
+
+
+class _Predecessors(dict):
+    """Tells which pieces one piece may follow, and remembers the answers while there is room."""
+
+    __slots__ = ("piece", "transitions")
+
+    def __init__(self, piece: str, transitions: _Transitions):
+        self.piece, self.transitions = piece, transitions
+
+    def __missing__(self, left: str) -> bool:
+        allowed = self.transitions.allows(left, self.piece)
+        if self.transitions.remembered < _REMEMBERED_TRANSITIONS:
+            self.transitions.remembered += 1
+            self[left] = allowed
+        return allowed
 
 
 class _WordEncoder(dict):
     """Encodes word by word, and remembers the packed ids of the words that it has met.
 
     That is exact if no piece reaches from one word to the next. Otherwise texts are taken whole.
+    Digits and punctuation are split off a word on the same condition.
     """
 
     def __init__(self, vocabulary: Vocabulary):
         self.automaton = PieceAutomaton(vocabulary)
         self.by_word = not any(" " in piece.lstrip(" ") for piece in vocabulary.pieces)
+        self.by_letters = not any(map(_LETTER_BORDER.search, map(str.encode, vocabulary.pieces)))
 
     def encode(self, text: bytes | None) -> np.ndarray | None:
         if text is None:
@@ -225,7 +280,11 @@ class _WordEncoder(dict):
         return np.frombuffer(b"".join(map(self.__getitem__, words)), np.int32)
 
     def __missing__(self, word: bytes) -> bytes:
-        ids = array("i", self.automaton.segment(word.decode())).tobytes()
+        mixed = self.by_letters and not word.lstrip(b" ").isalpha()
+        if mixed and len(parts := _LETTER_BORDER.split(word)) > 1:
+            ids = b"".join(map(self.__getitem__, parts))
+        else:
+            ids = array("i", self.automaton.segment(word.decode())).tobytes()
         if len(self) >= _REMEMBERED_WORDS:
             self.clear()
         if len(word) <= _REMEMBERED_BYTES:
