@@ -18,7 +18,7 @@ from array import array
 from collections import deque
 from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
-from itertools import pairwise
+from itertools import chain, filterfalse, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -36,10 +36,9 @@ _SCORE_STEPS = 1 << 20
 _REMEMBERED_WORDS = 1 << 19
 _REMEMBERED_BYTES = 48
 _REMEMBERED_TRANSITIONS = 1 << 20
+_TRANSITION_SLOTS = 4_194_301
+_WORDS_AT_ONCE = 1 << 14
 _WORD_WITH_ITS_SPACES = re.compile(rb" *[^ ]+| +")
-# Where an ASCII letter meets an ASCII character that is neither a letter nor a space.
-_MARK = rb"[^A-Za-z \x80-\xff]"
-_LETTER_BORDER = re.compile(rb"(?<=[A-Za-z])(?=%b)|(?<=%b)(?=[A-Za-z])" % (_MARK, _MARK))
 _TEXTS_AT_ONCE = 256
 
 # A piece that ends in a state, its length and score, what it may follow, and the next shorter one.
@@ -105,7 +104,7 @@ def encode(text: Column | str, vocabulary: Vocabulary) -> Column:
         for texts in batches:
             for start in range(0, len(texts), _TEXTS_AT_ONCE):
                 some = texts.slice(start, _TEXTS_AT_ONCE).to_pylist()
-                yield pa.array(map(encoder.encode, some), pa.list_(pa.int32()))
+                yield pa.array(encoder.encode(some), pa.list_(pa.int32()))
 
     utf8 = F.make_valid_utf8(as_column(text).cast("string")).cast("binary")
     # The mark stops the optimizer from copying the call into every expression that uses it.
@@ -132,7 +131,7 @@ class PieceAutomaton:
         self.vocabulary = vocabulary
         scores = {piece: score for piece, (_, score) in vocabulary.pieces.items()}
         self.fallback_score = min(scores.values(), default=0.0) - _FALLBACK_PENALTY
-        transitions = _Transitions(scores)
+        self.transitions = _Transitions(scores)
         self.children: list[dict[str, int]] = [{}]
         ends = {self._insert(piece): piece for piece in vocabulary.pieces}
         self.failure = [0] * len(self.children)
@@ -142,7 +141,7 @@ class PieceAutomaton:
             state = waiting.popleft()
             self.output[state] = self.output[self.failure[state]]
             if piece := ends.get(state):
-                follows = _Predecessors(piece, transitions)
+                follows = _Predecessors(piece, self.transitions)
                 self.output[state] = piece, len(piece), scores[piece], follows, self.output[state]
             for character, child in self.children[state].items():
                 self.failure[child] = self._step(self.failure[state], character)
@@ -260,33 +259,115 @@ class _Predecessors(dict):
         return allowed
 
 
+class _LockstepSearch:
+    """The automaton of a BPE vocabulary as arrays, through which many words advance together.
+
+    Pieces are numbered from 1, and 0 stands for none.
+    """
+
+    def __init__(self, automaton: PieceAutomaton):
+        pieces = automaton.vocabulary.pieces
+        self.pieces, self.transitions = ["", *pieces], automaton.transitions
+        number = {piece: n for n, piece in enumerate(self.pieces)}
+        self.ids = np.array([0, *(piece_id for piece_id, _ in pieces.values())], np.int32)
+        self.lengths = np.array([1, *map(len, pieces)])
+        self.failure = np.array(automaton.failure)
+        self.longest = np.array([number[link[0]] if link else 0 for link in automaton.output])
+        self.shorter = np.zeros(len(self.pieces), np.int64)
+        for piece, *_, link in filter(None, automaton.output):
+            self.shorter[number[piece]] = number[link[0]] if link else 0
+        edges = sorted(
+            (state << 32 | ord(character), child)
+            for state, children in enumerate(automaton.children)
+            for character, child in children.items()
+        )
+        self.edges, self.targets = np.array([*edges, (2**63 - 1, 0)]).T.copy()
+        # Each slot holds the last pair of pieces that fell into it, with its answer in bit 0.
+        self.answers = np.zeros(_TRANSITION_SLOTS, np.int64)
+
+    def encode(self, words: list[bytes]) -> Iterator[tuple[bytes, bytes]]:
+        """Each of these short words that needs no byte fallback, with its packed ids."""
+        texts = list(map(bytes.decode, words))
+        ends = np.array(list(map(len, texts)))
+        last = self._last_pieces(np.array(texts).view(np.uint32).reshape(len(texts), -1), ends)
+        chosen, rows = np.zeros(last.shape, bool), np.arange(len(words))
+        while len(rows):
+            chosen[rows, ends] = True
+            ends = ends - self.lengths[last[rows, ends]]
+            rows, ends = rows[ends > 0], ends[ends > 0]
+        packed = self.ids[last[chosen]].tobytes()
+        spans = pairwise([0, *(self.ids.itemsize * chosen.sum(axis=1).cumsum()).tolist()])
+        gaps = (chosen & (last == 0)).any(axis=1).tolist()
+        return ((word, packed[a:b]) for word, (a, b), gap in zip(words, spans, gaps) if not gap)
+
+    def _last_pieces(self, codes: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        last = np.zeros((len(codes), codes.shape[1] + 1), np.int32)
+        states = np.zeros(len(codes), np.int64)
+        for end in range(1, last.shape[1]):
+            rows = np.flatnonzero(ends >= end)
+            states[rows] = self._step(states[rows], codes[rows, end - 1])
+            pieces = self.longest[states[rows]]
+            while len(rows := rows[pieces > 0]):
+                pieces = pieces[pieces > 0]
+                allowed = self._allowed(last[rows, end - self.lengths[pieces]], pieces)
+                last[rows[allowed], end] = pieces[allowed]
+                pieces = np.where(allowed, 0, self.shorter[pieces])
+        return last
+
+    def _step(self, states: np.ndarray, codes: np.ndarray) -> np.ndarray:
+        wanted, asked_by = np.unique(states << 32 | codes, return_inverse=True)
+        places = self.edges.searchsorted(wanted)
+        reached = np.where(self.edges[places] == wanted, self.targets[places], 0)
+        if (failed := (reached == 0) & (wanted >> 32 > 0)).any():
+            states, codes = np.divmod(wanted[failed], 1 << 32)
+            reached[failed] = self._step(self.failure[states], codes)
+        return reached[asked_by]
+
+    def _allowed(self, lefts: np.ndarray, rights: np.ndarray) -> np.ndarray:
+        pairs = rights * len(self.pieces) + lefts
+        answers = self.answers[pairs % _TRANSITION_SLOTS]
+        unknown = answers >> 1 != pairs
+        new, asked_by = np.unique(pairs[unknown], return_inverse=True)
+        allowed = [
+            self.transitions.allows(self.pieces[left], self.pieces[right])
+            for right, left in np.transpose(np.divmod(new, len(self.pieces))).tolist()
+        ]
+        self.answers[new % _TRANSITION_SLOTS] = fresh = new << 1 | np.array(allowed, bool)
+        answers[unknown] = fresh[asked_by]
+        return answers & 1 == 1
+
+
 class _WordEncoder(dict):
     """Encodes word by word, and remembers the packed ids of the words that it has met.
 
     That is exact if no piece reaches from one word to the next. Otherwise texts are taken whole.
-    Digits and punctuation are split off a word on the same condition.
     """
 
     def __init__(self, vocabulary: Vocabulary):
         self.automaton = PieceAutomaton(vocabulary)
+        self.lockstep = _LockstepSearch(self.automaton) if vocabulary.merges else None
         self.by_word = not any(" " in piece.lstrip(" ") for piece in vocabulary.pieces)
-        self.by_letters = not any(map(_LETTER_BORDER.search, map(str.encode, vocabulary.pieces)))
 
-    def encode(self, text: bytes | None) -> np.ndarray | None:
-        if text is None:
-            return None
-        spaced = text and b" " + text
-        words = _WORD_WITH_ITS_SPACES.findall(spaced) if self.by_word else [spaced]
-        return np.frombuffer(b"".join(map(self.__getitem__, words)), np.int32)
-
-    def __missing__(self, word: bytes) -> bytes:
-        mixed = self.by_letters and not word.lstrip(b" ").isalpha()
-        if mixed and len(parts := _LETTER_BORDER.split(word)) > 1:
-            ids = b"".join(map(self.__getitem__, parts))
-        else:
-            ids = array("i", self.automaton.segment(word.decode())).tobytes()
+    def encode(self, texts: list[bytes | None]) -> Iterator[np.ndarray | None]:
+        split = list(map(self._words, texts))
+        if self.lockstep:
+            new = set(filterfalse(self.__contains__, chain.from_iterable(split)))
+            short = [word for word in new if len(word) <= _REMEMBERED_BYTES]
+            for start in range(0, len(short), _WORDS_AT_ONCE):
+                self.update(self.lockstep.encode(short[start : start + _WORDS_AT_ONCE]))
+        for text, words in zip(texts, split):
+            packed = b"".join(map(self.__getitem__, words))
+            yield None if text is None else np.frombuffer(packed, np.int32)
         if len(self) >= _REMEMBERED_WORDS:
             self.clear()
+
+    def _words(self, text: bytes | None) -> list[bytes]:
+        if not text:
+            return []
+        return _WORD_WITH_ITS_SPACES.findall(b" " + text) if self.by_word else [b" " + text]
+
+    def __missing__(self, word: bytes) -> bytes:
+        ids = array("i", self.automaton.segment(word.decode())).tobytes()
         if len(word) <= _REMEMBERED_BYTES:
             self[word] = ids
         return ids
