@@ -6,6 +6,7 @@ import os
 from pathlib import Path
 from random import Random
 
+import pyarrow as pa
 import pytest
 import sentencepiece
 from hypothesis import given, settings
@@ -69,6 +70,19 @@ def test_the_search_gives_what_merging_the_whole_text_does(ranks, text):
     assert [vocabulary.surfaces[n].decode() for n in ids] == parts
 
 
+@settings(max_examples=300, deadline=None)
+@given(
+    st.dictionaries(st.text("a\xe9\u4e2d ", min_size=2, max_size=3), st.integers(-6, -1)),
+    st.lists(st.none() | st.text("a\xe9\u4e2d \n\0", max_size=12), max_size=5),
+    st.booleans(),
+)
+def test_searching_run_by_run_equals_searching_whole_texts(scores, texts, merges):
+    vocabulary = small_vocabulary({**scores, "a": -7, "\xe9": -8, "\u4e2d": -9, " ": -9}, merges)
+    automaton = pieces.PieceAutomaton(vocabulary)
+    found = pieces._RunEncoder(vocabulary).encode(pa.array(texts, pa.binary()))
+    assert found.to_pylist() == [None if t is None else automaton.segment(t) for t in texts]
+
+
 def test_the_search_scores_like_that_of_a_unigram_tokenizer(model_file, vocabulary):
     model = sentencepiece.SentencePieceProcessor(model_proto=model_file.read_bytes() + AS_UNIGRAM)
     raw = {piece: (n, model.get_score(n)) for piece, (n, _) in vocabulary.pieces.items()}

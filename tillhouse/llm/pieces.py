@@ -13,15 +13,15 @@ the one that merging the whole text gives, so the ids are the tokenizer's own fo
 from __future__ import annotations
 
 import math
-import re
 from array import array
 from collections import deque
 from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
-from itertools import chain, filterfalse, pairwise
+from itertools import filterfalse, pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import sentencepiece
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
@@ -32,14 +32,14 @@ from tillhouse.llm.rows import as_column, constant
 _FALLBACK_PENALTY = 10.0
 # Scores on this binary grid add up without rounding, so a tie is one wherever in a text it falls.
 _SCORE_STEPS = 1 << 20
-# A task remembers the ids of so many words, of at most so many bytes each.
-_REMEMBERED_WORDS = 1 << 19
+# A task remembers the ids of so many runs of characters, of at most so many bytes each.
+_REMEMBERED_RUNS = 1 << 19
 _REMEMBERED_BYTES = 48
 _REMEMBERED_TRANSITIONS = 1 << 20
 _TRANSITION_SLOTS = 4_194_301
-_WORDS_AT_ONCE = 1 << 14
-_WORD_WITH_ITS_SPACES = re.compile(rb" *[^ ]+| +")
-_TEXTS_AT_ONCE = 256
+_RUNS_AT_ONCE = 1 << 14
+_BYTES_AT_ONCE = 1 << 21
+_ID_BYTES = 4
 
 # A piece that ends in a state, its length and score, what it may follow, and the next shorter one.
 _Output = tuple[str, int, float, "_Predecessors", "_Output | None"]
@@ -100,13 +100,13 @@ def encode(text: Column | str, vocabulary: Vocabulary) -> Column:
     """
 
     def encode_batches(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        encoder = _WordEncoder(vocabulary)
+        encoder = _RunEncoder(vocabulary)
         for texts in batches:
-            for start in range(0, len(texts), _TEXTS_AT_ONCE):
-                some = texts.slice(start, _TEXTS_AT_ONCE).to_pylist()
-                yield pa.array(encoder.encode(some), pa.list_(pa.int32()))
+            yield from map(encoder.encode, _portions(texts))
 
-    utf8 = F.make_valid_utf8(as_column(text).cast("string")).cast("binary")
+    text = as_column(text).cast("string")
+    spaced = F.when(text == "", "").otherwise(F.concat(F.lit(" "), text))
+    utf8 = F.make_valid_utf8(spaced).cast("binary")
     # The mark stops the optimizer from copying the call into every expression that uses it.
     return F.arrow_udf(encode_batches, "array<int>").asNondeterministic()(utf8)
 
@@ -260,7 +260,7 @@ class _Predecessors(dict):
 
 
 class _LockstepSearch:
-    """The automaton of a BPE vocabulary as arrays, through which many words advance together.
+    """The automaton of a BPE vocabulary as arrays, through which many runs advance together.
 
     Pieces are numbered from 1, and 0 stands for none.
     """
@@ -285,12 +285,12 @@ class _LockstepSearch:
         # Each slot holds the last pair of pieces that fell into it, with its answer in bit 0.
         self.answers = np.zeros(_TRANSITION_SLOTS, np.int64)
 
-    def encode(self, words: list[bytes]) -> Iterator[tuple[bytes, bytes]]:
-        """Each of these short words that needs no byte fallback, with its packed ids."""
-        texts = list(map(bytes.decode, words))
+    def encode(self, runs: list[bytes]) -> Iterator[tuple[bytes, bytes]]:
+        """Each of these short runs that needs no byte fallback, with its packed ids."""
+        texts = list(map(bytes.decode, runs))
         ends = np.array(list(map(len, texts)))
         last = self._last_pieces(np.array(texts).view(np.uint32).reshape(len(texts), -1), ends)
-        chosen, rows = np.zeros(last.shape, bool), np.arange(len(words))
+        chosen, rows = np.zeros(last.shape, bool), np.arange(len(runs))
         while len(rows):
             chosen[rows, ends] = True
             ends = ends - self.lengths[last[rows, ends]]
@@ -298,7 +298,7 @@ class _LockstepSearch:
         packed = self.ids[last[chosen]].tobytes()
         spans = pairwise([0, *(self.ids.itemsize * chosen.sum(axis=1).cumsum()).tolist()])
         gaps = (chosen & (last == 0)).any(axis=1).tolist()
-        return ((word, packed[a:b]) for word, (a, b), gap in zip(words, spans, gaps) if not gap)
+        return ((run, packed[a:b]) for run, (a, b), gap in zip(runs, spans, gaps) if not gap)
 
     def _last_pieces(self, codes: np.ndarray, ends: np.ndarray) -> np.ndarray:
         last = np.zeros((len(codes), codes.shape[1] + 1), np.int32)
@@ -337,37 +337,64 @@ class _LockstepSearch:
         return answers & 1 == 1
 
 
-class _WordEncoder(dict):
-    """Encodes word by word, and remembers the packed ids of the words that it has met.
+class _RunEncoder(dict):
+    """Encodes texts run by run, and remembers the packed ids of the runs that it has met.
 
-    That is exact if no piece reaches from one word to the next. Otherwise texts are taken whole.
+    A run ends between two characters that stand side by side in no piece, such as a letter and the
+    space after it. Every spelling has a border there, so the runs can be searched one by one.
     """
 
     def __init__(self, vocabulary: Vocabulary):
         self.automaton = PieceAutomaton(vocabulary)
         self.lockstep = _LockstepSearch(self.automaton) if vocabulary.merges else None
-        self.by_word = not any(" " in piece.lstrip(" ") for piece in vocabulary.pieces)
-
-    def encode(self, texts: list[bytes | None]) -> Iterator[np.ndarray | None]:
-        split = list(map(self._words, texts))
-        if self.lockstep:
-            new = set(filterfalse(self.__contains__, chain.from_iterable(split)))
-            short = [word for word in new if len(word) <= _REMEMBERED_BYTES]
-            for start in range(0, len(short), _WORDS_AT_ONCE):
-                self.update(self.lockstep.encode(short[start : start + _WORDS_AT_ONCE]))
-        for text, words in zip(texts, split):
-            packed = b"".join(map(self.__getitem__, words))
-            yield None if text is None else np.frombuffer(packed, np.int32)
-        if len(self) >= _REMEMBERED_WORDS:
+        # Whether a run ends between two bytes. It never does before a UTF-8 continuation byte.
+        self.ends_run = np.ones((256, 256), bool)
+        self.ends_run[:, 0x80:0xC0] = False
+        for pair in {pair for piece in vocabulary.pieces for pair in pairwise(piece.encode())}:
+            self.ends_run[pair] = False
+
+    def encode(self, texts: pa.Array) -> pa.ListArray:
+        """The ids of these UTF-8 texts. Only their distinct runs pass through Python."""
+        filled = texts.fill_null(b"")
+        utf8 = np.frombuffer(b"".join(filled.to_pylist()), np.uint8)
+        text_borders = _borders(filled)
+        is_border = np.ones(len(utf8) + 1, bool)
+        is_border[1:-1] = self.ends_run.take(utf8[:-1].astype(np.uint16) << 8 | utf8[1:])
+        is_border[text_borders] = True
+        run_borders = np.flatnonzero(is_border)
+
+        buffers = [None, pa.py_buffer(run_borders), pa.py_buffer(utf8)]
+        runs = pa.Array.from_buffers(pa.large_binary(), len(run_borders) - 1, buffers)
+        runs = runs.dictionary_encode()
+        packed = self._packed_ids(runs.dictionary.to_numpy(zero_copy_only=False).tolist())
+        spelt = pa.array(packed, pa.large_binary()).take(runs.indices)
+        id_borders = _borders(spelt)[run_borders.searchsorted(text_borders)] // _ID_BYTES
+        ids = pa.Array.from_buffers(pa.int32(), id_borders[-1], [None, spelt.buffers()[2]])
+        return pa.ListArray.from_arrays(id_borders, ids, mask=texts.is_null())
+
+    def _packed_ids(self, runs: list[bytes]) -> list[bytes]:
+        if len(self) >= _REMEMBERED_RUNS:
             self.clear()
+        if self.lockstep:
+            new = filterfalse(self.__contains__, runs)
+            short = sorted((run for run in new if len(run) <= _REMEMBERED_BYTES), key=len)
+            for start in range(0, len(short), _RUNS_AT_ONCE):
+                self.update(self.lockstep.encode(short[start : start + _RUNS_AT_ONCE]))
+        return list(map(self.__getitem__, runs))
+
+    def __missing__(self, run: bytes) -> bytes:
+        ids = array("i", self.automaton.segment(run.decode())).tobytes()
+        if len(run) <= _REMEMBERED_BYTES:
+            self[run] = ids
+        return ids
 
-    def _words(self, text: bytes | None) -> list[bytes]:
-        if not text:
-            return []
-        return _WORD_WITH_ITS_SPACES.findall(b" " + text) if self.by_word else [b" " + text]
 
-    def __missing__(self, word: bytes) -> bytes:
-        ids = array("i", self.automaton.segment(word.decode())).tobytes()
-        if len(word) <= _REMEMBERED_BYTES:
-            self[word] = ids
-        return ids
+def _borders(values: pa.Array) -> np.ndarray:
+    """Where each of these binary values starts when they are joined, and where the last ends."""
+    return np.append(0, pc.binary_length(values).fill_null(0).to_numpy()).cumsum()
+
+
+def _portions(texts: pa.Array) -> Iterator[pa.Array]:
+    """A batch in slices of whole texts, each with about ``_BYTES_AT_ONCE`` or one long text."""
+    _, starts = np.unique(_borders(texts)[:-1] // _BYTES_AT_ONCE, return_index=True)
+    return (texts[start:end] for start, end in pairwise([*starts, len(texts)]))
