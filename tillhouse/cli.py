@@ -26,6 +26,7 @@ from tillhouse.ingest.dumps import dump_tables
 from tillhouse.ingest.initial_load import audit_load, load_export
 from tillhouse.learning.fits import latest_fit
 from tillhouse.maintenance.compaction import compact_warehouse
+from tillhouse.maintenance.erasure import deleted_customers, erase_customers
 from tillhouse.maintenance.files import store_by_month
 from tillhouse.maintenance.repairs import repair_fact
 from tillhouse.maintenance.rollback import withdraw_delivery
@@ -60,6 +61,7 @@ _FOLDERS = {
     "raw": "folder of the six typed tables",
     "bronze": "folder for the extracted tables",
     "source": "folder of change feeds",
+    "successor": "new folder for the warehouse",
     "warehouse": "root folder of the warehouse",
     "table": "folder of a table",
     "target": "folder for the job's tables",
@@ -150,6 +152,14 @@ def _withdraw(args: argparse.Namespace) -> bool:
     return _tell(withdraw_delivery(feeds, warehouse, args.batch, args.gates))
 
 
+def _erase_customers(args: argparse.Namespace) -> None:
+    """Write a warehouse anew without some customers' personal data, in any version."""
+    warehouse = Warehouse(_spark(), args.warehouse)
+    ids = _spark().read.parquet(args.ids) if args.ids else deleted_customers(warehouse)
+    successor = erase_customers(warehouse, ids, args.successor)
+    print(f"use {successor.root} from now on, and remove {warehouse.root} to finish the erasure")
+
+
 def _backfill(args: argparse.Namespace) -> bool:
     """Give a new warehouse the history of all deliveries in one pass."""
     return _tell([refresh(backfill(Warehouse(_spark(), args.warehouse), args.source), args.gates)])
@@ -363,6 +373,8 @@ def _add_queries(add: AddCommand) -> None:
 
 
 def _add_upkeep(add: AddCommand) -> None:
+    erasing = add("erase-customers", _erase_customers, "warehouse", "successor")
+    erasing.add_argument("--ids", help="Parquet with a customer_id; by default all deleted ones")
     _add_output(add("repair-keys", _repair_keys, "warehouse"))
     add("partition-sales", _partition_sales, "warehouse", "target")
     compacting = add("compact", _compact, "table", "target")

@@ -30,7 +30,13 @@ def sign_for_deliveries(table: Table, feeds: Feeds, entity: Entity, up_to: int)
     for batch_no, (rows, _) in feeds.deliveries(entity).items():
         is_due = (taken is None or taken < batch_no) and batch_no <= up_to
         if is_due and rows > received.get(batch_no, 0):
-            files.write_note(table.spark, f"{table.path}/_receipts/{batch_no}.{rows}.rows", "")
+            _sign(table, batch_no, rows)
+
+
+def copy_receipts(table: Table, copy: Table) -> None:
+    """Let a new copy of a table go on from the deliveries that the table has taken."""
+    for batch_no, rows in received_rows(table).items():
+        _sign(copy, batch_no, rows)
 
 
 def reopen_grown_deliveries(
@@ -48,6 +54,10 @@ def reopen_grown_deliveries(
             table.withdraw(first)
 
 
+def _sign(table: Table, batch_no: int, rows: int) -> None:
+    files.write_note(table.spark, f"{table.path}/_receipts/{batch_no}.{rows}.rows", "")
+
+
 def _grown(table: Table, feeds: Feeds, entity: Entity) -> list[int]:
     taken, received = table.latest(), received_rows(table)
     if taken is None:

@@ -8,7 +8,19 @@ from __future__ import annotations
 from tillhouse.entities import CUSTOMERS, ENTITIES, FACT_DIMENSIONS
 from tillhouse.plans import sql as plans_sql
 from tillhouse.plans.warehouse import DIMENSIONS
-from tillhouse.sql import FACT, LINES, OPEN_END, WIDE, current, dimension, query, union, version_key
+from tillhouse.sql import (
+    FACT,
+    FACT_STATES,
+    LINES,
+    OPEN_END,
+    WIDE,
+    current,
+    dimension,
+    query,
+    silver_in_runs,
+    union,
+    version_key,
+)
 
 HISTORY_REPAIR = query(
     f"""SELECT * EXCLUDE (merged_versions),
@@ -167,3 +179,27 @@ ROWS_AROUND_COMPACTION = query(
             FROM ({plans_sql.WAREHOUSE_REFRESH}) QUALIFY batch_no = max(batch_no) OVER ()"""
     },
 )
+
+PERSONAL_VALUES_AROUND_ERASURE = query(
+    """SELECT run AS batch_no, table_name, d.customer_id, count(*) AS row_count,
+            count(first_name) + count(last_name) + count(email) + count(phone) + count(city)
+                AS values_before,
+            if(d.customer_id IS NULL, values_before, 0) AS values_after
+        FROM stored s LEFT JOIN deleted d ON d.customer_id = s.customer_id
+        GROUP BY run, table_name, d.customer_id""",
+    FACT_STATES,
+    {
+        "deleted": """
+            SELECT customer_id FROM customer_changes
+            GROUP BY customer_id HAVING arg_max(op, change_seq) = 'D'""",
+        "loaded": silver_in_runs(CUSTOMERS),
+        "stored": """
+            SELECT 'silver_customers' AS table_name, * FROM loaded
+            UNION ALL BY NAME
+            SELECT 'one_big_table' AS table_name, *
+            FROM wide_states LEFT JOIN loaded USING (run, customer_id)
+            UNION ALL BY NAME
+            SELECT 'dim_customers' AS table_name, r.run, o.* EXCLUDE (run)
+            FROM runs r JOIN customers_opened o ON o.run <= r.run""",
+    },
+)

@@ -79,6 +79,15 @@ class Warehouse:
         logs = files.list_names(self.spark, f"{self.root}/audit")
         return bronze | {f"audit_{log}": self.audit(log) for log in logs} | self.models()
 
+    def stored_names(self) -> list[tuple[str, str]]:
+        """The layer and name of each table under the root, whichever job has written it."""
+        layers = [name for name in files.list_names(self.spark, self.root) if name[0] not in "_."]
+        return sorted(
+            (layer, name)
+            for layer in layers
+            for name in files.list_names(self.spark, f"{self.root}/{layer}")
+        )
+
     def withdrawn(self) -> list[int]:
         """The deliveries that refreshes have to leave out."""
         notes = files.list_names(self.spark, f"{self.root}/_withdrawn")

@@ -12,6 +12,7 @@ import json
 import re
 import uuid
 from collections.abc import Callable, Mapping, Sequence
+from itertools import groupby
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -165,6 +166,23 @@ class Table:
             self._publish(version, _Contents(schema, new, ranges))
         return new != folders
 
+    def copy_to(self, target: Table, amend: Callable[[DataFrame], DataFrame]) -> None:
+        """Store every version in a new table. ``amend`` may change values, but no key or row count.
+
+        A folder that several versions share is copied once.
+        """
+        copied: set[str] = set()
+        for version, marker in self._markers().items():
+            contents = self._contents(marker)
+            due = sorted({*contents.folders} - copied)
+            for written, folders in groupby(due, lambda folder: folder.split("/")[0]):
+                rows = amend(self._scan(contents.schema, list(folders)))
+                if contents.ranges:
+                    rows = rows.withColumn(_ID_RANGE, F.expr(contents.ranges))
+                rows.write.parquet(target._at(written), partitionBy=contents.ranges and _ID_RANGE)
+            copied.update(due)
+            target._publish(version, contents)
+
     def withdraw(self, first: int) -> None:
         """Take back the versions from ``first`` on, newest first, to let them be written again."""
         for version in reversed(self.versions()):
