@@ -11,6 +11,7 @@ from typing import Literal
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
 from tillhouse.frames import Names, all_of, names
 from tillhouse.operators.skew import HotKeys, find_hot_keys
@@ -20,6 +21,8 @@ from tillhouse.sources.files import reads_at_most
 Strategy = Literal["auto", "broadcast", "merge"]
 
 _PIECE = "_piece"
+# A row of a bitmap holds 64 bits and their place.
+_BYTES_PER_WORD = 16
 
 
 def lookup(
@@ -92,6 +95,29 @@ def denormalize(
     return joined
 
 
+def sieve(rows: DataFrame, wanted: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
+    """Split rows, without shuffling them, into those that may have a wanted key and the rest.
+
+    The wanted keys, null included, are broadcast as a bitmap that wraps around at the size allowed
+    for broadcasts. Keys that share a bit only add rows to the first part, so an exact step must
+    follow. Ids above those of the rows, as most new ones are, take no bit.
+    """
+    types = {side.schema[key].dataType for side in (rows, wanted)}
+    if all(isinstance(kind, IntegralType) for kind in types):
+        number = f"coalesce(bigint(`{key}`), 0)"
+    elif len(types) == 1:
+        number = f"xxhash64(`{key}`)"
+    else:
+        return rows, rows.limit(0)
+    words = max(1, BROADCAST_BYTES.of(rows.sparkSession) // _BYTES_PER_WORD)
+    word, bit = f"pmod({number} >> 6, {words})", f"shiftleft(1L, int({number} & 63))"
+    reachable = wanted.where(F.expr(number) <= rows.selectExpr(f"max({number})").scalar())
+    bitmap = reachable.groupBy(F.expr(f"{word} AS _word")).agg(F.expr(f"bit_or({bit}) AS _bits"))
+    marked = rows.join(F.broadcast(bitmap), F.expr(f"{word} = _word"), "left")
+    is_set = F.expr(f"(coalesce(_bits, 0) & {bit}) != 0")
+    return marked.where(is_set).drop(*bitmap.columns), marked.where(~is_set).drop(*bitmap.columns)
+
+
 def fits_broadcast(members: DataFrame) -> bool:
     """Whether a stored table, or rows picked from one, can be sent to every executor."""
     return reads_at_most(members, BROADCAST_BYTES.of(members.sparkSession))

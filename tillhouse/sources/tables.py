@@ -20,6 +20,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType, StructType
 
 from tillhouse.frames import Names, names, small_table
+from tillhouse.operators.joins import sieve
+from tillhouse.operators.skew import fits_one_task
 from tillhouse.session import IDS_PER_RANGE, PARQUET_OPTIONS, for_each
 from tillhouse.sources import files
 
@@ -123,7 +125,8 @@ class Table:
         """Store ``combine(stored, changes, key)``, which must leave all other keys as they are.
 
         The table is partitioned by ranges of the key's first column, and only the ranges with a
-        change are read and rewritten. So ``combine`` sees all rows of a key or none of them.
+        change are read and rewritten. Within them, rows without a change are copied past
+        ``combine`` and its shuffles. So ``combine`` sees all rows of a key or none of them.
         """
         latest, marker = self._newest()
         if latest is not None and latest >= version:
@@ -133,16 +136,22 @@ class Table:
         # A lone range is rewritten without a scan to ask whether it has changed.
         lone = old and old.ranges and len(old.folders) == 1
         touched = {_leaf(old.folders[0])} if lone else _range_folders(changes, ranges)
-        kept, stored = [], None
+        kept, stored, unchanged = [], None, None
         if old:
             kept = [folder for folder in old.folders if old.ranges and _leaf(folder) not in touched]
             stored = self._scan(old.schema, sorted({*old.folders} - {*kept}))
+            if old.ranges and len(kept) < len(old.folders) and not fits_one_task(stored):
+                stored, unchanged = sieve(stored, changes, names(key)[0])
 
         rows, folder = combine(stored, changes, key), _new_folder(version)
         by_range = rows.withColumn(_ID_RANGE, F.expr(ranges))
         if len(touched) > 1:
             # Otherwise every task would leave a small file in every range.
             by_range = by_range.hint("rebalance", _ID_RANGE)
+        if unchanged is not None:
+            copied = unchanged.withColumn(_ID_RANGE, F.expr(ranges))
+            by_range = by_range.unionByName(copied, allowMissingColumns=True)
+            rows = by_range.drop(_ID_RANGE)
         self._write(by_range, folder, _ID_RANGE)
         self._publish(version, _Contents(rows.schema, [*kept, *self._ranges_in(folder)], ranges))
 
