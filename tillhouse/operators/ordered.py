@@ -40,15 +40,24 @@ def with_previous(
 
 
 def with_running_total(
-    rows: DataFrame, key: str, order_by: Names, column: str, hot: HotKeys | None = None
+    rows: DataFrame,
+    key: str,
+    order_by: Names,
+    column: str,
+    hot: HotKeys | None = None,
+    sliced_by: Names = (),
 ) -> DataFrame:
-    """Add ``running_<column>``: the sum of a non-null column over the key's rows so far."""
+    """Add ``running_<column>``: the sum of a non-null column over the key's rows so far.
+
+    ``sliced_by`` names columns that already cut the keys into consecutive slices, in ascending
+    order and few enough to broadcast. That saves sampling, shuffling and storing the rows for it.
+    """
 
     def work(part: DataFrame, order: _WholeKeys) -> DataFrame:
         summed = order.sums(part, F.col(column))
         return summed.withColumnRenamed("_so_far", f"running_{column}").drop("_in_all")
 
-    return _in_order(rows, key, names(order_by), hot, work)
+    return _in_order(rows, key, names(order_by), hot, work, sliced_by)
 
 
 def with_position(
@@ -107,10 +116,10 @@ class _WholeKeys:
 class _SlicedKeys(_WholeKeys):
     """The same steps for keys cut into slices."""
 
-    def __init__(self, key: str, order_by: list[str]):
-        self.slice_key = [key, _SLICE]
+    def __init__(self, key: str, order_by: list[str], sliced_by: Names = _SLICE):
+        self.slice_key = [key, *names(sliced_by)]
         self.position = F.struct(*order_by)
-        self.slices = Window.partitionBy(key).orderBy(_SLICE)
+        self.slices = Window.partitionBy(key).orderBy(*names(sliced_by))
         super().__init__(self.slice_key, order_by)
 
     def neighbour(self, rows: DataFrame, name: str, value: Column, offset: int) -> DataFrame:
@@ -154,11 +163,14 @@ def _in_order(
     order_by: list[str],
     hot: HotKeys | None,
     work: Callable[[DataFrame, _WholeKeys], DataFrame],
+    sliced_by: Names = (),
 ) -> DataFrame:
     hot = find_hot_keys(rows, key) if hot is None else hot
     whole = _WholeKeys([key], order_by)
     if not hot:
         return work(rows, whole)
+    if sliced_by:
+        return work(rows, _SlicedKeys(key, order_by, sliced_by))
     is_hot = hot.holds([key])
     ranged = rows.where(is_hot).repartitionByRange(sum(hot.pieces.values()), key, *order_by)
     # Range borders differ from one evaluation to the next, so the slices are written down.

@@ -76,14 +76,19 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared.rstrip('/')}/tillhouse/{context.applicationId}/{purpose}-{uuid.uuid4().hex}"
 
 
-def materialize(rows: DataFrame, purpose: str, partition_by: str | None = None) -> DataFrame:
+def materialize(
+    rows: DataFrame, purpose: str, partition_by: str | None = None, dense: bool = False
+) -> DataFrame:
     """Write rows to shared scratch space and read them back.
 
     This cuts the lineage, survives the loss of any executor and tells the planner the true size.
+    ``dense`` encodes the files like a table's. That suits large inputs, but makes them look smaller
+    to the planner.
     """
     spark = rows.sparkSession
     folder = scratch_folder(spark, purpose)
-    rows.write.parquet(folder, partitionBy=partition_by)
+    writer = rows.write.options(**PARQUET_OPTIONS) if dense else rows.write
+    writer.parquet(folder, partitionBy=partition_by)
     stored = spark.read.schema(rows.schema).parquet(folder)
     return stored.select(*rows.columns) if partition_by else stored
 

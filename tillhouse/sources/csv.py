@@ -19,10 +19,12 @@ from tillhouse.operators.constraints import broken_constraint
 from tillhouse.operators.joins import lookup
 from tillhouse.operators.ordered import with_running_total
 from tillhouse.operators.skew import find_hot_keys
-from tillhouse.session import materialize
+from tillhouse.session import HOT_KEY_ROWS, materialize, shuffle_partitions
 
 # A quote that is still open after so many lines counts as never closed, which is a fault.
 MAX_RECORD_LINES = 1000
+# Blocks of lines are well below a task's share, so that a few meeting in one task do no harm.
+_BLOCKS_PER_TASK = 8
 
 # A field is wholly quoted, with inner quotes doubled, or holds no quote or comma.
 _ANY_FIELD = r'"(?:[^"]++|"")*+"|[^",]*+'
@@ -49,7 +51,7 @@ def read_records(spark: SparkSession, paths: Sequence[str], multiline: bool = Fa
         F.monotonically_increasing_id().alias("position"),
         F.col("value").alias("line_text"),
     )
-    lines = materialize(lines, "csv-lines")
+    lines = materialize(lines, "csv-lines", dense=True)
     records = _join_quoted_lines(lines) if multiline else _drop_first_lines(lines)
     return records.select(_without_carriage_return(F.col("line_text")).alias("line_text"))
 
@@ -106,16 +108,25 @@ def _join_quoted_lines(lines: DataFrame) -> DataFrame:
     """The records after the header. One starts wherever a file has had an even number of quotes."""
     order, hot = ["split_start", "position"], find_hot_keys(lines, "file")
     quotes = F.regexp_count("line_text", F.lit('"'))
-    counted = with_running_total(lines.withColumn("quotes", quotes), "file", order, "quotes", hot)
+    placed = lines.withColumns({"quotes": quotes, "block": _block(lines) if hot else F.lit(0)})
+    slices = ["split_start", "block"]
+    counted = with_running_total(placed, "file", order, "quotes", hot, slices)
     starts = 1 - (F.col("running_quotes") - F.col("quotes")) % 2
     marked = counted.withColumn("starts", starts)
-    body = with_running_total(marked, "file", order, "starts", hot).where("running_starts > 1")
+    numbered = with_running_total(marked, "file", order, "starts", hot, slices)
+    body = numbered.where("running_starts > 1")
     record = ["file", "running_starts"]
     parts = top_per_key(body, record, order, MAX_RECORD_LINES, "part")
     in_order = F.sort_array(F.collect_list(F.struct("part", "line_text")))
     return parts.groupBy(*record).agg(F.array_join(in_order["line_text"], "\n").alias("line_text"))
 
 
+def _block(lines: DataFrame) -> Column:
+    """A line's block within its split. Positions there have no gaps, so dividing is enough."""
+    even_size = lines.count() // (_BLOCKS_PER_TASK * shuffle_partitions(lines))
+    return F.expr(f"position DIV {max(1, even_size, HOT_KEY_ROWS.of(lines.sparkSession))}")
+
+
 def _without_carriage_return(line: Column) -> Column:
     """Cutting bytes, not characters, leaves a broken encoding as it is, to be found later."""
     cut = F.substring(line.cast("binary"), 1, F.octet_length(line) - 1).cast("string")
