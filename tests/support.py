@@ -70,6 +70,19 @@ def plan_of(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
+def shuffled_rows(rows: DataFrame) -> int:
+    """How many rows the shuffles of a plan wrote when it was collected."""
+
+    def below(node) -> int:
+        if node.nodeName().endswith("QueryStage"):
+            return below(node.plan())
+        written, inputs = node.metrics().get("shuffleRecordsWritten"), node.children()
+        own = written.get().value() if written.isDefined() else 0
+        return own + sum(below(inputs.apply(n)) for n in range(inputs.size()))
+
+    return below(rows._jdf.queryExecution().executedPlan().executedPlan())
+
+
 def documented_columns(query: Callable) -> list[tuple[str, str]]:
     """The column names and types that the query guide promises for a query."""
     section = rf"### \[{query.__name__}\].*?```text(.*?)```"

@@ -54,7 +54,8 @@ def replayed_runs(replay: Replay, only: Mapping[Entity, Sequence[str]] | None =
         rows = replay.silver_log(entity)
         if only and entity in only:
             rows = rows.select(*only[entity], "loaded_batch", "replaced_in")
-        return materialize(rows, f"{entity.silver_name}-log", partition_by="loaded_batch")
+        purpose = f"{entity.silver_name}-log"
+        return materialize(rows, purpose, partition_by="loaded_batch", dense=True)
 
     logs = dict(zip(replay.loads, for_each(spark, replay.loads, store_log), strict=True))
     warehouse = Warehouse.scratch(spark)
