@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import re
+import uuid
 from collections import Counter
 from collections.abc import Callable, Iterable
 from datetime import datetime
@@ -83,6 +84,22 @@ def shuffled_rows(rows: DataFrame) -> int:
     return below(rows._jdf.queryExecution().executedPlan().executedPlan())
 
 
+def shuffled_by(spark: SparkSession, job: Callable[[], object]) -> Counter:
+    """The ``rows`` and ``bytes`` that the shuffles of all of a job's actions wrote."""
+    context, tag = spark.sparkContext, uuid.uuid4().hex
+    context.addJobTag(tag)
+    try:
+        job()
+    finally:
+        context.removeJobTag(tag)
+    core, tracker = context._jsc.sc(), context.statusTracker()
+    core.listenerBus().waitUntilEmpty()
+    jobs = map(tracker.getJobInfo, core.statusTracker().getJobIdsForTag(tag))
+    stages = map(core.statusStore().lastStageAttempt, {n for info in jobs for n in info.stageIds})
+    written = (Counter(rows=s.shuffleWriteRecords(), bytes=s.shuffleWriteBytes()) for s in stages)
+    return sum(written, Counter())
+
+
 def documented_columns(query: Callable) -> list[tuple[str, str]]:
     """The column names and types that the query guide promises for a query."""
     section = rf"### \[{query.__name__}\].*?```text(.*?)```"
