@@ -179,21 +179,30 @@ def with_version_keys(
 
     Hot members of large dimensions are looked for in the ``stored`` rows that the lines come from.
     The orders alone would not do, as a customer with few but huge orders is hot among lines only.
+
+    Keys are long and don't compress, so they stay out of the lines' shuffles: small dimensions come
+    last, and a key found before the last shuffle travels as the stamp that it is made from.
     """
-    large = [entity.key for entity, versions in dimensions.items() if not fits_broadcast(versions)]
-    keyed, hot = lines, hot_keys_by_column(stored, large)
-    for entity, versions in dimensions.items():
+    large = [entity for entity, versions in dimensions.items() if not fits_broadcast(versions)]
+    keyed, hot = lines, hot_keys_by_column(stored, [entity.key for entity in large])
+    keys = {entity: F.col(entity.surrogate_key) for entity in dimensions}
+    for entity in dict.fromkeys([*large, *dimensions]):
+        versions, columns = dimensions[entity], [entity.surrogate_key]
+        if entity in large[:-1] and _qualified(entity, "updated_timestamp") in versions.columns:
+            columns.append(stamp := f"_{entity.singular}_stamp")
+            versions, keys[entity] = _keys_as_stamps(versions, entity, stamp)
         keyed = point_in_time_join(
             keyed,
             versions,
             entity.key,
             "order_timestamp",
-            [entity.surrogate_key],
+            columns,
             spread_by=[name for name in LINE_KEY if name in lines.columns],
             hot=hot.get(entity.key, HotKeys()),
             most_versions=most_versions,
         )
-    return keyed
+    own = [f"`{name}`" for name in lines.columns]
+    return keyed.select(*own, *[key.alias(entity.surrogate_key) for entity, key in keys.items()])
 
 
 def fact_inputs(lines: DataFrame, *also: str) -> DataFrame:
@@ -213,6 +222,19 @@ def has_unknown_key() -> Column:
     return any_of(F.col(entity.surrogate_key) == UNKNOWN for entity in FACT_DIMENSIONS)
 
 
+def _keys_as_stamps(versions: DataFrame, entity: Entity, stamp: str) -> tuple[DataFrame, Column]:
+    """The versions with a ``stamp`` in place of their key, and what gives the key back.
+
+    A stored key that doesn't follow from its version's update time stays as it is.
+    """
+    key, updated = F.col(entity.surrogate_key), _qualified(entity, "updated_timestamp")
+    follows = key == surrogate_key(entity.key, updated)
+    stamped = versions.withColumn(stamp, F.when(follows, F.col(updated)))
+    kept = F.when(F.col(stamp).isNull(), key)
+    restored = kept.otherwise(surrogate_key(entity.key, stamp))
+    return stamped.withColumn(entity.surrogate_key, kept), restored
+
+
 def _wide_part(silver: DataFrame, entity: Entity) -> DataFrame:
     shown = [name for name in silver.columns if name in (*entity.columns, "processed_at")]
     return silver.selectExpr(*[f"{name} AS {_qualified(entity, name)}" for name in shown])
