@@ -58,9 +58,9 @@ class HotKeys:
         return F.pmod(F.xxhash64(*names(spread_by)), self.piece_count(key)).cast("int")
 
 
-def fits_one_task(rows: DataFrame) -> bool:
-    """Whether the whole input is too small to hold a hot key, so that no care is needed."""
-    return reads_at_most(rows, HOT_KEY_ROWS.of(rows.sparkSession) * _STORED_BYTES_PER_ROW)
+def fits_one_task(rows: DataFrame, shares: int = 1) -> bool:
+    """Whether the input, or each of so many ``shares`` of it, is too small to hold a hot key."""
+    return reads_at_most(rows, shares * HOT_KEY_ROWS.of(rows.sparkSession) * _STORED_BYTES_PER_ROW)
 
 
 def with_hot_null(hot: HotKeys, rows: DataFrame) -> HotKeys:

@@ -35,6 +35,8 @@ Faults = Mapping[str, int]
 _ID_RANGE = "id_range"
 # Ranges further apart than this share a folder, so a table never has more.
 _MOST_RANGES = 4096
+# A task of a large merge leaves up to so many files before its rows are shuffled by range instead.
+_FILES_PER_TASK = 16
 _DATA_FOLDER = re.compile(r"v(?P<version>-?\d+)-[0-9a-f]{12}")
 # Of the markers of one version, the last revision counts.
 _MARKER = re.compile(r"(?P<version>-?\d+)\.(?P<revision>\d+)\.(json|withdrawn)")
@@ -145,7 +147,7 @@ class Table:
 
         rows, folder = combine(stored, changes, key), _new_folder(version)
         by_range = rows.withColumn(_ID_RANGE, F.expr(ranges))
-        if len(touched) > 1:
+        if _would_fragment(changes, len(touched)):
             # Otherwise every task would leave a small file in every range.
             by_range = by_range.hint("rebalance", _ID_RANGE)
         if unchanged is not None:
@@ -293,6 +295,12 @@ def _range_folders(rows: DataFrame, ranges: str) -> set[str]:
     return {f"{_ID_RANGE}={number}" for (number,) in rows.selectExpr(ranges).distinct().collect()}
 
 
+def _would_fragment(changes: DataFrame, ranges: int) -> bool:
+    """Whether a file per task and range would make too many files, or too small ones."""
+    shares = ranges * changes.sparkSession.sparkContext.defaultParallelism
+    return ranges > _FILES_PER_TASK or (ranges > 1 and fits_one_task(changes, shares))
+
+
 def _new_folder(version: int) -> str:
     return f"v{version}-{uuid.uuid4().hex[:12]}"
 
