@@ -85,7 +85,7 @@ def shuffled_rows(rows: DataFrame) -> int:
 
 
 def shuffled_by(spark: SparkSession, job: Callable[[], object]) -> Counter:
-    """The ``rows`` and ``bytes`` that the shuffles of all of a job's actions wrote."""
+    """The ``rows`` and ``bytes`` that all of a job's shuffles wrote, and bytes ``spilled``."""
     context, tag = spark.sparkContext, uuid.uuid4().hex
     context.addJobTag(tag)
     try:
@@ -96,7 +96,12 @@ def shuffled_by(spark: SparkSession, job: Callable[[], object]) -> Counter:
     core.listenerBus().waitUntilEmpty()
     jobs = map(tracker.getJobInfo, core.statusTracker().getJobIdsForTag(tag))
     stages = map(core.statusStore().lastStageAttempt, {n for info in jobs for n in info.stageIds})
-    written = (Counter(rows=s.shuffleWriteRecords(), bytes=s.shuffleWriteBytes()) for s in stages)
+    written = (
+        Counter(
+            rows=s.shuffleWriteRecords(), bytes=s.shuffleWriteBytes(), spilled=s.diskBytesSpilled()
+        )
+        for s in stages
+    )
     return sum(written, Counter())
 
 
