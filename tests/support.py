@@ -95,7 +95,9 @@ def shuffled_by(spark: SparkSession, job: Callable[[], object]) -> Counter:
     core, tracker = context._jsc.sc(), context.statusTracker()
     core.listenerBus().waitUntilEmpty()
     jobs = map(tracker.getJobInfo, core.statusTracker().getJobIdsForTag(tag))
-    stages = map(core.statusStore().lastStageAttempt, {n for info in jobs for n in info.stageIds})
+    # A long session forgets skipped stages first. They never ran, so they wrote nothing.
+    known = filter(tracker.getStageInfo, {n for info in jobs for n in info.stageIds})
+    stages = map(core.statusStore().lastStageAttempt, known)
     written = (
         Counter(
             rows=s.shuffleWriteRecords(), bytes=s.shuffleWriteBytes(), spilled=s.diskBytesSpilled()
